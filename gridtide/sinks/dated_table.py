@@ -1,0 +1,53 @@
+"""A table stored by date in which a run replaces only the dates that it processed."""
+
+import posixpath
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridtide import filesystem
+from gridtide.errors import MissingInputError
+from gridtide.sinks.releases import OutputFolder
+
+DATE_COLUMN = "activity_date"
+
+
+class DatedTable:
+    """Each release holds whole dates, and the latest release that holds a date speaks for it.
+
+    Spark's dynamic partition overwrite swaps dates one by one and removes the old files first, so a
+    stop can leave a mixed or incomplete table. Here all dates of a run become visible at once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = OutputFolder(spark, path)
+
+    def date_folders(self) -> list[str]:
+        """The folder in force for each stored date."""
+        oldest_first = self.folder.locations(f"{DATE_COLUMN}=*")
+        return sorted({posixpath.basename(path): path for path in oldest_first}.values())
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The table as it stands. With a ``schema``, a table that holds no date yet reads as empty."""
+        folders = self.date_folders()
+        reader = self.folder.spark.read.schema(schema) if schema else self.folder.spark.read
+        if folders:
+            return reader.option("basePath", self.folder.path).parquet(*folders).drop("release")
+        if schema is None:
+            raise MissingInputError(f"no date has been published in {self.folder.path}")
+        return reader.parquet()
+
+    def replace_dates(self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None) -> list[date]:
+        """Replace every date that occurs in ``rows``, and return those dates.
+
+        ``check`` sees the written rows before anybody else; if it raises, the table stays as it was.
+        """
+        spark = self.folder.spark
+        with self.folder.release(addition=True) as release:
+            rows.write.mode("append").partitionBy(DATE_COLUMN).parquet(release.path)
+            if check:
+                check(spark.read.schema(rows.schema).parquet(release.path))
+            written = filesystem.matching_paths(spark, f"{release.path}/{DATE_COLUMN}=*")
+            release.report(dates=[date.fromisoformat(path.rpartition("=")[2]) for path in written])
+        return release.figures["dates"]
