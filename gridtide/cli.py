@@ -4,7 +4,6 @@ A job's options are the parameters of its function, so the two cannot drift apar
 """
 
 import argparse
-import dataclasses
 import inspect
 import json
 import logging
@@ -62,6 +61,7 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "refresh-dates": hourly_table.refresh_dates,
     "upsert-hours": hourly_table.upsert_hours,
     "check-keys": quality.find_repeated_keys,
+    "check-hourly": quality.verify_hourly_table,
     "check-leakage": quality.check_feature_leakage,
     "reconcile": quality.reconcile_summaries,
     "flatten-uploads": maps.flatten_uploads,
@@ -93,6 +93,7 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
 
 # Parameters of these types are spelled out as one option per field.
 _GROUPED = (AlertRules, Feed)
+_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -112,7 +113,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             required = parameter.default is parameter.empty
             parser.add_argument(
                 flag,
-                type=datetime.fromisoformat if datetime in kinds else next((k for k in (int, float) if k in kinds), str),
+                type=next((parse for kind, parse in _PARSERS.items() if kind in kinds), str),
                 choices=next((get_args(kind) for kind in kinds if get_origin(kind) is Literal), None),
                 required=required,
                 default=parameter.default,
@@ -123,7 +124,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 def _arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
     return {
         each.name: each.annotation(**_arguments(each.annotation, options))
-        if dataclasses.is_dataclass(each.annotation)
+        if each.annotation in _GROUPED
         else getattr(options, each.name)
         for each in _parameters(job)
     }

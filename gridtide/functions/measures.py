@@ -42,6 +42,6 @@ def is_finite(name: str) -> Column:
 def whole_number_text(value: Column) -> Column:
     """The nearest integer as text, with halves going to the even neighbour."""
     nearest = F.rint(value)
-    return F.when(F.abs(nearest) < 1e18, nearest.cast("bigint").cast("string")).otherwise(
+    return F.when(F.abs(nearest) < 2.0**63, nearest.cast("bigint").cast("string")).otherwise(
         F.format_string("%.0f", nearest)
     )

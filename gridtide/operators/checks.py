@@ -1,13 +1,17 @@
 """Invariants that jobs check before they publish."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.errors import DataQualityError
-from gridtide.functions.measures import sum_or_zero
+from gridtide.functions.measures import is_finite, sum_or_zero
+from gridtide.functions.times import hour_start
 from gridtide.operators.frames import figures
+from gridtide.schema import HOURLY_KEY, MEASURES
 
 
 def require(condition: bool, problem: str) -> None:
@@ -31,3 +35,20 @@ def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> int:
         example = duplicate_keys(rows, keys).first().asDict()
         raise DataQualityError(f"{table} has {found['rows']} rows for {found['keys']} keys, such as {example}")
     return found["rows"]
+
+
+def check_hourly_table(hourly: DataFrame, lowest_id: int | None, highest_id: int | None) -> DataFrame:
+    """One row per invariant of an hourly table, with the ``failing_rows`` and whether it ``passed``."""
+    bad_measure = reduce(or_, (~is_finite(name) | (F.col(name) < 0) for name in MEASURES))
+    keys = hourly.groupBy(*HOURLY_KEY).agg(F.count("*").alias("rows"), F.count_if(bad_measure).alias("bad_measures"))
+    rows = F.col("rows")
+    failing = {
+        "keys_present": F.when(F.col("grid_id").isNull() | F.col("ts").isNull(), rows),
+        "keys_unique": rows - 1,
+        "times_on_the_hour": F.when(F.col("ts") != hour_start("ts"), rows),
+        "ids_in_map_range": F.when(~F.col("grid_id").between(lowest_id, highest_id), rows),
+        "measures_valid": F.col("bad_measures"),
+    }
+    counts = keys.agg(*(sum_or_zero(count).alias(name) for name, count in failing.items()))
+    checks = counts.unpivot([], list(failing), "invariant", "failing_rows")
+    return checks.withColumn("passed", F.col("failing_rows") == 0)

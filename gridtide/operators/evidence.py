@@ -15,9 +15,15 @@ from gridtide.operators.frames import latest_time
 from gridtide.operators.geography import cell_locations, mapped_cells
 from gridtide.operators.risk import ATTENTION, HIGH, NORMAL
 from gridtide.operators.serving import hotspots
+from gridtide.sinks.scratch import materialize
 
 # Each kind of evidence and the column that is null without it. All but the location are needed for a grade.
-_REQUIRED = {"current": "current_activity", "baseline": "baseline_activity", "anomaly": "anomaly_score", "status": "area_state"}
+_REQUIRED = {
+    "current": "current_activity",
+    "baseline": "baseline_activity",
+    "anomaly": "anomaly_score",
+    "status": "area_state",
+}
 _EVIDENCE = {**_REQUIRED, "location": "centroid_latitude"}
 
 
@@ -41,13 +47,16 @@ def _signals_at(hourly: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def gather_evidence(hourly: DataFrame, cells: DataFrame, area_states: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def gather_evidence(
+    hourly: DataFrame, cells: DataFrame, area_states: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
     """One row per cell with everything known about it at ``as_of``; gaps are named, never estimated."""
     now = time_literal(as_of or latest_time(hourly))
     features = features_at(hourly, now).withColumnsRenamed(
         {"total_activity": "current_activity", "earlier_mean": "baseline_activity"}
     )
-    places = cell_locations(cells).join(area_states.select("area", F.col("state").alias("area_state")), "area", "left")
+    states = materialize(area_states.select("area", F.col("state").alias("area_state")))
+    places = cell_locations(cells).join(states, "area", "left")
     return (
         _signals_at(hourly, now)
         .join(features, "grid_id", "left")
@@ -95,7 +104,9 @@ def grade_evidence(evidence: DataFrame) -> DataFrame:
     )
 
 
-def map_statuses(hourly: DataFrame, cells: DataFrame, as_of: datetime | None = None, hotspot_count: int = 20) -> DataFrame:
+def map_statuses(
+    hourly: DataFrame, cells: DataFrame, as_of: datetime | None = None, hotspot_count: int = 20
+) -> DataFrame:
     """One status for each mapped cell that is a hotspot or has an alert at ``as_of``, and where to draw it."""
     as_of = as_of or latest_time(hourly)
     alerts = raise_alerts(hourly, apply_floor(hourly)).where(F.col("ts") == time_literal(as_of))

@@ -10,8 +10,9 @@ from gridtide.functions.labels import holds
 from gridtide.functions.times import plus_hours, time_literal
 from gridtide.operators.alerts import HIGH_ACTIVITY, apply_floor, with_rule_flags
 from gridtide.operators.checks import require
-from gridtide.operators.features import hours_around, with_clock, with_features
+from gridtide.operators.features import with_features
 from gridtide.operators.frames import figures
+from gridtide.operators.periods import Period, with_clock
 from gridtide.operators.quantiles import exact_quantile
 from gridtide.schema import FEATURES
 from gridtide.sinks.scratch import materialize
@@ -52,7 +53,7 @@ def pair_with_next_hour(rows: DataFrame, outcome: str = "total_activity") -> Dat
 
     It uses the features' own sort, so pairing rows that have just got their features needs no shuffle.
     """
-    next_hour = hours_around(1, 1)
+    next_hour = Period(1, 1).frame
     paired = with_clock(rows).withColumns(
         {"label_timestamp": F.max("ts").over(next_hour), "outcome": F.max(outcome).over(next_hour)}
     )

@@ -20,44 +20,18 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from gridtide.functions.labels import all_labels
 from gridtide.functions.measures import is_finite, ratio_or_zero
-from gridtide.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between, plus_hours, time_literal
-from gridtide.operators.frames import figures, named, with_every_label
-from gridtide.operators.quantiles import exact_quantiles
+from gridtide.functions.times import hours_between, time_literal
+from gridtide.operators.frames import figures
+from gridtide.operators.periods import Period, with_clock, with_lost_digits
 from gridtide.schema import FEATURES, MEASURES, TOTALS
-from gridtide.sinks.scratch import materialize
 
 RECENT_HOURS = 24
 LOOKBACK_HOURS = 168
-
-# Applies an aggregate function to a value over one period.
-OverPeriod = Callable[[Callable[[Column], Column], Column], Column]
-
-
-def with_clock(hourly: DataFrame) -> DataFrame:
-    """Add the numeric time that ``hours_around`` orders by. Steps that share it share one sort."""
-    return hourly if "clock" in hourly.columns else hourly.withColumn("clock", epoch_micros("ts"))
-
-
-def hours_around(start: int, end: int) -> WindowSpec:
-    """The same cell's rows from ``start`` to ``end`` hours after a row, both included."""
-    return Window.partitionBy("grid_id").orderBy("clock").rangeBetween(start * MICROS_PER_HOUR, end * MICROS_PER_HOUR)
-
-
-def _statistics(recent: OverPeriod, earlier: OverPeriod) -> dict[str, Column]:
-    total = F.col("total_activity")
-    return {
-        "recent_rows": recent(F.count, total),
-        "recent_sum": recent(F.sum, total),
-        "recent_peak": recent(F.max, total),
-        "recent_internet": recent(F.sum, F.col("internet_activity")),
-        "active_hours": recent(F.count, F.when(total > 0, True)).cast("int"),
-        "variability": recent(F.stddev_pop, total),
-        "earlier_mean": earlier(F.avg, total),
-    }
+RECENT = Period(1 - RECENT_HOURS, 0)
+EARLIER = Period(-LOOKBACK_HOURS, -RECENT_HOURS)
 
 
 def _derive_features(statistics: DataFrame) -> DataFrame:
@@ -72,14 +46,44 @@ def _derive_features(statistics: DataFrame) -> DataFrame:
     ).drop("recent_sum", "recent_peak", "recent_internet")
 
 
+def _variability() -> Column:
+    """The recent standard deviation from running sums of squares, as long as they leave ten good digits.
+
+    For a nearly constant cell, or after a huge value, they don't, and the recent totals are gone through.
+    """
+    rows, mean = F.col("recent_rows"), F.col("recent_sum") / F.col("recent_rows")
+    spread = F.nanvl(F.col("recent_squares") - F.col("recent_sum") * mean, F.lit(0.0))
+    listed = F.aggregate("recent_totals", F.lit(0.0), lambda so_far, total: F.hypot(so_far, total - mean))
+    root = (
+        F.when(spread > 1e-5 * F.col("all_squares"), F.sqrt(spread))
+        .when(F.array_min("recent_totals") == F.array_max("recent_totals"), 0.0)
+        .otherwise(listed)
+    )
+    return root / F.sqrt(rows)
+
+
 def with_features(hourly: DataFrame) -> DataFrame:
     """Add the features, ``recent_rows`` and ``earlier_mean`` to every row, with one shuffle and one sort."""
-    recent, earlier = hours_around(1 - RECENT_HOURS, 0), hours_around(-LOOKBACK_HOURS, -RECENT_HOURS)
-    statistics = _statistics(
-        lambda aggregate, value: aggregate(value).over(recent),
-        lambda aggregate, value: aggregate(value).over(earlier),
+    total, rows = F.col("total_activity"), F.count("*")
+    summed = ("total_activity", "internet_activity")
+    for_variability = {
+        "recent_totals": F.collect_list(total).over(RECENT.frame),
+        "recent_squares": RECENT.increase(F.sum(total * total)),
+        "all_squares": F.sum(total * total).over(RECENT.up_to_end),
+    }
+    statistics = {
+        "recent_rows": RECENT.increase(rows),
+        "recent_sum": RECENT.sum("total_activity"),
+        "recent_internet": RECENT.sum("internet_activity"),
+        "active_hours": RECENT.increase(F.count_if(total > 0)).cast("int"),
+        "earlier_mean": F.try_divide(EARLIER.sum("total_activity"), EARLIER.increase(rows)),
+    }
+    return _derive_features(
+        with_lost_digits(with_clock(hourly), *summed)
+        .withColumns(statistics | for_variability)
+        .withColumns({"recent_peak": F.array_max("recent_totals"), "variability": _variability()})
+        .drop(*for_variability, *(f"{name}_lost" for name in summed))
     )
-    return _derive_features(with_clock(hourly).withColumns(statistics))
 
 
 def feature_table(hourly: DataFrame) -> DataFrame:
@@ -89,19 +93,25 @@ def feature_table(hourly: DataFrame) -> DataFrame:
 
 def features_at(hourly: DataFrame, moment: Column) -> DataFrame:
     """What ``with_features`` gives for each cell's row at ``moment``, from a plain aggregation of one week."""
-    ts, anchor = F.col("ts"), F.col("anchor")
-    statistics = _statistics(
-        lambda aggregate, value: aggregate(F.when(ts >= plus_hours(anchor, 1 - RECENT_HOURS), value)),
-        lambda aggregate, value: aggregate(F.when(ts <= plus_hours(anchor, -RECENT_HOURS), value)),
-    )
-    statistics["total_activity"] = F.max(F.when(ts == anchor, F.col("total_activity")))
+    ts, anchor, total = F.col("ts"), F.col("anchor"), F.col("total_activity")
+    is_recent = RECENT.contains(ts, anchor)
+    recent_total = F.when(is_recent, total)
     cells = (
         hourly.withColumn("anchor", moment)
-        .where(ts.between(plus_hours(anchor, -LOOKBACK_HOURS), anchor))
+        .where(Period(EARLIER.start, RECENT.end).contains(ts, anchor))
         .groupBy("grid_id", "anchor")
-        .agg(*named(statistics))
+        .agg(
+            F.max(F.when(ts == anchor, total)).alias("total_activity"),
+            F.count(recent_total).alias("recent_rows"),
+            F.sum(recent_total).alias("recent_sum"),
+            F.max(recent_total).alias("recent_peak"),
+            F.sum(F.when(is_recent, F.col("internet_activity"))).alias("recent_internet"),
+            F.count_if(recent_total > 0).cast("int").alias("active_hours"),
+            F.stddev_pop(recent_total).alias("variability"),
+            F.avg(F.when(EARLIER.contains(ts, anchor), total)).alias("earlier_mean"),
+        )
     )
-    return _derive_features(cells.where(F.col("total_activity").isNotNull()).withColumnRenamed("anchor", "ts"))
+    return _derive_features(cells.where(total.isNotNull()).withColumnRenamed("anchor", "ts"))
 
 
 def newest_features(hourly: DataFrame, now: datetime | None) -> DataFrame:
@@ -127,29 +137,6 @@ def faulty_features() -> Column:
     return all_labels(faults)
 
 
-def describe_distribution(features: DataFrame) -> DataFrame:
-    """One row per feature: counts of good and bad values, mean, spread, extremes and exact quartiles."""
-    stored = materialize(features.select(*(F.col(name).cast("double") for name in FEATURES)))
-    values = stored.unpivot([], list(FEATURES), "feature", "value")
-    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    quartiles = (
-        exact_quantiles(values, "value", list(shares.values()), by=["feature"])
-        .groupBy("feature")
-        .agg(*(F.max(F.when(F.col("probability") == p, F.col("quantile"))).alias(name) for name, p in shares.items()))
-    )
-    good = F.when(is_finite("value"), F.col("value"))
-    summary = values.groupBy("feature").agg(
-        F.count(good).alias("value_count"),
-        F.count_if(good.isNull()).alias("bad_count"),
-        F.avg(good).alias("mean"),
-        F.stddev_samp(good).alias("stddev"),
-        F.min(good).alias("min_value"),
-        F.max(good).alias("max_value"),
-    )
-    described = with_every_label(summary.join(quartiles, "feature", "left"), "feature", FEATURES)
-    return described.select("feature", "value_count", "bad_count", "mean", "stddev", "min_value", *shares, "max_value")
-
-
 def count_leaks(
     hourly: DataFrame,
     add_features: Callable[[DataFrame], DataFrame] = with_features,

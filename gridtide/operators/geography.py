@@ -29,6 +29,12 @@ def listed_ids(cells: DataFrame) -> DataFrame:
     return cells.select(F.col("cell_id").alias("grid_id")).where(F.col("grid_id").isNotNull()).distinct()
 
 
+def id_range(cells: DataFrame) -> tuple[int | None, int | None]:
+    """The lowest and the highest cell id on the map."""
+    ids = figures(cells, lowest=F.min("cell_id"), highest=F.max("cell_id"))
+    return ids["lowest"], ids["highest"]
+
+
 def with_shape(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Add each row's cell ``shape``, null if it has none. No row is added or lost."""
     return rows.join(mapped_cells(cells).select("grid_id", "shape"), "grid_id", "left")
@@ -53,10 +59,9 @@ def coverage(activity: DataFrame, cells: DataFrame) -> DataFrame:
 
 def cells_without_shape(clean: DataFrame, cells: DataFrame) -> DataFrame:
     """The active cells that cannot be drawn, with the ``reason`` and the activity at stake."""
-    ids = figures(cells, lowest=F.min("cell_id"), highest=F.max("cell_id"))
     reasons = {
         "no_geometry": F.col("area").isNotNull(),
-        "out_of_range": ~F.col("grid_id").between(ids["lowest"], ids["highest"]),
+        "out_of_range": ~F.col("grid_id").between(*id_range(cells)),
     }
     return (
         clean.groupBy("grid_id")

@@ -8,10 +8,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtide.functions.times import date_of
+from gridtide.functions.times import MICROS_PER_HOUR, date_of, epoch_micros
+
+
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    """All rows of the group. Keeping the order lets Spark serve ranks and aggregates from one sort."""
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_median_of_others(rows: DataFrame, group: Sequence[Column | str], median: str, count: str) -> DataFrame:
@@ -21,7 +26,7 @@ def with_median_of_others(rows: DataFrame, group: Sequence[Column | str], median
     around the middle answer every row, and one sort replaces a median per row.
     """
     ordered = Window.partitionBy(*group).orderBy("total_activity")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _whole(ordered)
     place, others = F.col("_place"), F.col(count)
     middle = F.shiftright(others + 1, 1)
     around_middle = {
@@ -40,25 +45,31 @@ def with_median_of_others(rows: DataFrame, group: Sequence[Column | str], median
 
 
 def with_median_of_other_hours(rows: DataFrame, median: str, count: str) -> DataFrame:
-    """Add the ``median`` total of the cell's rows in the other hours of the same date, and their ``count``."""
-    whole_day = (
-        Window.partitionBy("grid_id", date_of("ts"))
-        .orderBy("total_activity")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    others = F.col("_others")
+    """Add the ``median`` total of the cell's rows in the other hours of the same date, and their ``count``.
+
+    These are simply the date's other rows, unless rows off the hour let several share an hour. Only such a
+    cell-day is listed, so that each row can strike its own hour from the list.
+    """
+    day = ["grid_id", "_date"]
+    whole_day = _whole(Window.partitionBy(*day).orderBy("total_activity"))
+    irregular, others = F.col("_irregular"), F.col("_others")
     size = F.array_size(others)
+    listed_median = (F.get(others, F.shiftright(size - 1, 1)) + F.get(others, F.shiftright(size, 1))) / 2
+    since_midnight = F.pmod(epoch_micros("ts"), F.lit(24 * MICROS_PER_HOUR))
+    dated = rows.withColumns({"_date": date_of("ts"), "_hours": since_midnight / MICROS_PER_HOUR})
+    hour = F.floor("_hours")
     return (
-        rows.withColumn("_hour", F.hour("ts"))
-        .withColumn("_day", F.collect_list(F.struct("total_activity", "_hour")).over(whole_day))
-        .withColumn("_others", F.filter("_day", lambda row: row["_hour"] != F.col("_hour"))["total_activity"])
+        with_median_of_others(dated, day, median, count)
+        .withColumn("_irregular", F.bool_or(F.col("_hours") != hour).over(whole_day))
+        .withColumn("_day", F.collect_list(F.when(irregular, F.struct("total_activity", "_hours"))).over(whole_day))
+        .withColumn("_others", F.filter("_day", lambda row: F.floor(row["_hours"]) != hour)["total_activity"])
         .withColumns(
             {
-                median: (F.get(others, F.shiftright(size - 1, 1)) + F.get(others, F.shiftright(size, 1))) / 2,
-                count: size.cast("bigint"),
+                median: F.when(irregular, listed_median).otherwise(F.col(median)),
+                count: F.when(irregular, size).otherwise(F.col(count)),
             }
         )
-        .drop("_hour", "_day", "_others")
+        .drop("_date", "_hours", "_irregular", "_day", "_others")
     )
 
 

@@ -1,9 +1,9 @@
-"""The risk models: fitting them with Spark ML, applying them, and testing them on held-out rows."""
+"""The risk models: fitting them, applying them, and testing them on held-out rows."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridtide.errors import UntrainableError
 from gridtide.functions.measures import ratio_or_zero
 from gridtide.operators.frames import figures, single_row
+from gridtide.operators.logistic import fit_coefficients
 from gridtide.schema import FEATURES
 
 DEFAULT_VERSION = "1.0"
@@ -65,16 +66,14 @@ class TreeModel:
 RiskModel = LogisticModel | TreeModel
 
 
-def _fit_logistic(weighted: DataFrame, row_count: int, version: str) -> LogisticModel:
-    # Spark averages the loss, so 1/n makes the penalty half the squared coefficients against the summed loss.
-    estimator = LogisticRegression(weightCol="weight", regParam=1 / row_count, standardization=False, maxIter=1000)
-    fitted = estimator.fit(weighted)
-    return LogisticModel(version, fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
+def _fit_logistic(weighted: DataFrame, version: str) -> LogisticModel:
+    intercept, *coefficients = fit_coefficients(weighted, FEATURES)
+    return LogisticModel(version, intercept, dict(zip(FEATURES, coefficients, strict=True)))
 
 
-def _fit_tree(weighted: DataFrame, row_count: int, version: str) -> TreeModel:
+def _fit_tree(weighted: DataFrame, version: str) -> TreeModel:
     estimator = DecisionTreeClassifier(weightCol="weight", maxDepth=5, minInstancesPerNode=10, maxBins=64, seed=0)
-    return TreeModel(version, estimator.fit(weighted))
+    return TreeModel(version, estimator.fit(_with_vector(weighted)))
 
 
 _FITTERS = {LogisticModel.kind: _fit_logistic, TreeModel.kind: _fit_tree}
@@ -90,8 +89,8 @@ def fit(kind: str, train: DataFrame, label: str, version: str = DEFAULT_VERSION)
     if positives in (0, rows):
         raise UntrainableError(f"{positives} of {rows} training rows are positive; both classes are needed")
     class_size = F.when(F.col(label) == 1, positives).otherwise(rows - positives)
-    weighted = _with_vector(train).select("features", F.col(label).alias("label"), (rows / 2 / class_size).alias("weight"))
-    return _FITTERS[kind](weighted, rows, version)
+    weighted = train.select(*FEATURES, F.col(label).alias("label"), (rows / 2 / class_size).alias("weight"))
+    return _FITTERS[kind](weighted, version)
 
 
 def with_prediction(rows: DataFrame, model: RiskModel) -> DataFrame:

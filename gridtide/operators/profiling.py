@@ -4,10 +4,10 @@ Every per-file or per-cell figure is first aggregated on a finer key, so a file
 of the data is spread over all tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.measures import sum_or_zero, sums
+from gridtide.functions.measures import is_missing, sum_or_zero, sums
 from gridtide.functions.parsing import parse_time
 from gridtide.functions.times import date_of
 from gridtide.operators.cleaning import clean_records, has_negative, is_clean, null_counts, with_parsed_time
@@ -65,6 +65,18 @@ def profile_records(records: DataFrame) -> DataFrame:
     )
 
 
+def profile_nulls(records: DataFrame) -> DataFrame:
+    """One row per field of the daily record: its null or NaN values, and their share of all rows."""
+
+    def counted(name: str, kind: str) -> Column:
+        missing = F.count_if(is_missing(name) if kind == "double" else F.col(name).isNull())
+        share = F.try_divide(missing, F.count("*"))
+        return F.struct(F.lit(name).alias("field"), missing.alias("missing_values"), share.alias("missing_share"))
+
+    fields = F.array(*(counted(name, kind) for name, kind in RECORD_FIELDS.items()))
+    return records.agg(fields.alias("fields")).select(F.inline("fields"))
+
+
 def check_cadence(records: DataFrame) -> DataFrame:
     """Per file and date: which hours are missing, how many rows are off the hour, and the longest step."""
     day = ["source_file", "activity_date"]
@@ -126,7 +138,7 @@ def estimate_reach(clean: DataFrame, precision_bits: int = 14) -> DataFrame:
     14 bits give a standard error of 0.8% in at most 16 KB per sketch, and small counts come out exact.
     """
 
-    def estimate(value):
+    def estimate(value: Column | str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(value, precision_bits))
 
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.measures import is_finite
+from gridtide.sinks.scratch import materialize
 
 _BANDS_PER_DOUBLING = 128
 _SMALLEST_EXPONENT = -1075
@@ -58,7 +59,8 @@ def _order_statistics(values: DataFrame, probabilities: Sequence[float], by: Seq
         brackets = values.sparkSession.createDataFrame(found)
         if not pc.any(pc.less(found["low"], found["high"])).as_py():
             return brackets
-        inside = values.join(brackets, [*by, "band"]).where(value.between(low, high))
+        nearby = values.where(value.between(pc.min(found["low"]).as_py(), pc.max(found["high"]).as_py()))
+        inside = nearby.join(brackets, [*by, "band"]).where(value.between(low, high))
         histogram = _histogram(inside, [*search, "fraction", "band", "rank"], finer_bin.alias("bin"), search)
 
 
@@ -84,3 +86,27 @@ def exact_quantile(rows: DataFrame, column: str, probability: float) -> float |
     """One quantile of a whole column, or None if it has no values."""
     found = exact_quantiles(rows, column, [probability]).first()
     return found and found["quantile"]
+
+
+def describe_columns(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """One row per column, named in ``label``: finite and other values, mean, spread and exact quartiles."""
+    stored = materialize(rows.select(*(F.col(name).cast("double") for name in columns)))
+    values = stored.select(F.posexplode(F.array(*columns)).alias("column", "value"))
+    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    found = exact_quantiles(values, "value", list(shares.values()), by=["column"]).collect()
+    quartiles = {(columns[row.column], row.probability): row.quantile for row in found}
+
+    def described(name: str) -> Column:
+        good = F.when(is_finite(name), F.col(name))
+        return F.struct(
+            F.lit(name).alias(label),
+            F.count(good).alias("value_count"),
+            F.count_if(good.isNull()).alias("bad_count"),
+            F.avg(good).alias("mean"),
+            F.stddev_samp(good).alias("stddev"),
+            F.min(good).alias("min_value"),
+            *(F.lit(quartiles.get((name, share))).cast("double").alias(title) for title, share in shares.items()),
+            F.max(good).alias("max_value"),
+        )
+
+    return stored.agg(F.array(*map(described, columns)).alias("columns")).select(F.inline("columns"))

@@ -27,7 +27,8 @@ def risk_level() -> Column:
 
 def with_risk(featured: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_score``, ``risk_level`` and ``model_version`` to rows that have the six features."""
-    return model.with_risk_score(featured).withColumns({"risk_level": risk_level(), "model_version": F.lit(model.version)})
+    scored = model.with_risk_score(featured)
+    return scored.withColumns({"risk_level": risk_level(), "model_version": F.lit(model.version)})
 
 
 def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:

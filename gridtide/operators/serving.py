@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.labels import first_label
 from gridtide.functions.measures import sums
 from gridtide.functions.times import date_of, plus_hours, time_literal
-from gridtide.operators.features import RECENT_HOURS, features_at
+from gridtide.operators.features import RECENT, features_at
 from gridtide.operators.frames import latest_time
 from gridtide.operators.geography import cell_locations, listed_ids
 from gridtide.operators.ranking import top, top_per_group
@@ -157,7 +157,7 @@ def _answers_question() -> Column:
     """Whether an hourly row lies in the day up to ``as_of`` and passes the filters that are set."""
     ts, as_of, on_date, at_hour = F.col("ts"), F.col("as_of"), F.col("on_date"), F.col("at_hour")
     return (
-        ts.between(plus_hours(as_of, 1 - RECENT_HOURS), as_of)
+        RECENT.contains(ts, as_of)
         & (on_date.isNull() | (on_date == date_of("ts")))
         & (at_hour.isNull() | (at_hour == F.hour("ts")))
     )
@@ -184,24 +184,24 @@ def answer_lookups(lookups: DataFrame, hourly: DataFrame, cells: DataFrame) -> D
     """``cell_activity`` for a table of requests: one row per match, or one row that says why there is none.
 
     Each different question is answered once, from the two dates it can touch rather than from its cell's
-    whole history. A cell that many callers ask about therefore costs no more than its distinct questions.
+    whole history. The questions are stored first, so a small batch is broadcast and the history stays put.
     """
     fields = ["grid_id", "as_of", "on_date", "at_hour"]
-    asked = lookups.withColumn("as_of", F.coalesce("as_of", _moment(hourly, None))).withColumn(
-        "question", F.struct(*fields)
-    )
-    first_day = plus_hours(F.col("as_of"), 1 - RECENT_HOURS).cast("date")
-    question_days = (
+    question = F.struct(*fields).alias("question")
+    asked = lookups.withColumn("as_of", F.coalesce("as_of", _moment(hourly, None))).select("*", question)
+    first_day = plus_hours(F.col("as_of"), RECENT.start).cast("date")
+    question_days = materialize(
         asked.select(*fields)
         .distinct()
-        .join(listed_ids(cells), "grid_id", "left_semi")
+        .join(materialize(listed_ids(cells)), "grid_id", "left_semi")
         .withColumn("day", F.explode(F.array_distinct(F.array(first_day, date_of("as_of")))))
     )
-    match = F.when(_answers_question(), F.struct("ts", *_activity_columns()))
+    matches = question_days.join(hourly.withColumn("day", date_of("ts")), ["grid_id", "day"]).where(_answers_question())
     answers = materialize(
-        question_days.join(hourly.withColumn("day", date_of("ts")), ["grid_id", "day"], "left")
-        .groupBy(F.struct(*fields).alias("question"))
-        .agg(F.collect_list(match).alias("matches"))
+        matches.select(question, F.struct("ts", *_activity_columns()).alias("match"))
+        .unionByName(question_days.select(question), allowMissingColumns=True)
+        .groupBy("question")
+        .agg(F.collect_list("match").alias("matches"))
     )
     found = F.array_size("matches")
     return asked.join(answers, "question", "left").select(
@@ -212,3 +212,15 @@ def answer_lookups(lookups: DataFrame, hourly: DataFrame, cells: DataFrame) -> D
         F.coalesce(found, F.lit(0)).alias("interval_count"),
         F.inline_outer("matches"),
     )
+
+
+def describe_cells(lookups: DataFrame, cell_dimension: DataFrame, served_features: DataFrame) -> DataFrame:
+    """For each request, where its cell lies and its newest features.
+
+    ``status`` is unknown_grid for a cell that is not on the map, no_features for one that never reported, else ok.
+    """
+    profiles = materialize(cell_dimension.join(served_features, "grid_id", "left"))
+    gaps = {"unknown_grid": F.col("geometry_reference").isNull(), "no_features": F.col("feature_timestamp").isNull()}
+    return lookups.join(profiles, "grid_id", "left").select(
+        "lookup_id", "grid_id", first_label(gaps, "ok").alias("status"), *profiles.drop("grid_id").columns
+    )

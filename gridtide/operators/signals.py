@@ -53,8 +53,8 @@ def count_agreement(compared: DataFrame) -> DataFrame:
 
 
 def _per_setting(rows: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
-    settings = (F.struct(F.lit(name).alias("setting"), F.lit(value).alias("threshold")) for name, value in thresholds.items())
-    return rows.select("*", F.inline(F.array(*settings)))
+    settings = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(thresholds.values())))
+    return rows.select("*", F.explode(settings).alias("setting", "threshold"))
 
 
 def sweep_threshold(

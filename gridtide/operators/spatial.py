@@ -51,7 +51,8 @@ def _crowd_tallies(anomalous: DataFrame, scores: DataFrame, crowds: DataFrame) -
     """
     touches = crowds.select("crowd").distinct().withColumn("point", F.explode("crowd"))
     touching = touches.join(touches.withColumnRenamed("crowd", "other"), "point").select("crowd", "other").distinct()
-    per_crowd = _tallies(scores).join(crowds, "grid_id").groupBy(F.col("crowd").alias("other"), "ts").agg(*sums(*_TALLY))
+    in_crowds = _tallies(scores).join(crowds.withColumnRenamed("crowd", "other"), "grid_id")
+    per_crowd = in_crowds.groupBy("other", "ts").agg(*sums(*_TALLY))
     around = materialize(per_crowd.join(touching, "other").groupBy("crowd", "ts").agg(*sums(*_TALLY)))
     members = anomalous.join(crowds, "grid_id")
     own = _tallies(members).withColumns({name: -F.col(name) for name in _TALLY})

@@ -1,19 +1,22 @@
-"""Checks that publish their findings."""
+"""Checks of the data that run as jobs of their own."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.measures import sum_or_zero
 from gridtide.functions.times import hour_start
-from gridtide.operators.checks import require
+from gridtide.operators.checks import check_hourly_table, require
 from gridtide.operators.cleaning import clean_records
 from gridtide.operators.features import count_leaks
 from gridtide.operators.frames import figures
+from gridtide.operators.geography import id_range
 from gridtide.operators.profiling import repeated_record_keys
 from gridtide.operators.reconciliation import compare_by_key, compare_totals
 from gridtide.schema import HOURLY_KEY
 from gridtide.sinks.releases import JobResult, OutputFolder
+from gridtide.sinks.scratch import materialize
 from gridtide.sources.daily_files import read_records
+from gridtide.sources.maps import read_map
 from gridtide.sources.tables import Source, read_hourly
 
 _COMPARED = {"sms": "total_sms", "calls": "total_calls", "total": "total_activity"}
@@ -29,6 +32,14 @@ def find_repeated_keys(spark: SparkSession, records: Source, output: str) -> Job
     return release.result(stored)
 
 
+def verify_hourly_table(spark: SparkSession, hourly: Source, cell_map: Source) -> JobResult:
+    """Fail unless an hourly table has unique keys on whole hours, ids in the map's range and valid measures."""
+    checks = materialize(check_hourly_table(read_hourly(spark, hourly), *id_range(read_map(spark, cell_map))))
+    failing = {row.invariant: row.failing_rows for row in checks.collect()}
+    require(not any(failing.values()), f"rows that break an invariant of the hourly table: {failing}")
+    return JobResult(checks, failing)
+
+
 def reconcile_summaries(
     spark: SparkSession, records: Source, output: str, name_contains: str | None = None
 ) -> JobResult:

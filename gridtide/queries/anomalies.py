@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridtide.operators import anomalies, spatial
 from gridtide.operators.examples import high_activity_threshold
 from gridtide.operators.frames import latest_time
+from gridtide.operators.quantiles import describe_columns
 from gridtide.plans.alerting import score_anomalies
 from gridtide.queries.inputs import load_cells, load_hourly
 from gridtide.sinks.scratch import scratch_folder
@@ -32,6 +33,12 @@ def past_only_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_table(load_hourly(spark, data_dir), anomalies.past_only_baseline).select(*_BRIEF)
 
 
+def anomaly_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of baselines, deviations and scores, for judging where a threshold would bite."""
+    measures = ("baseline_activity", "absolute_deviation", "pct_deviation", "anomaly_score", "baseline_confidence")
+    return describe_columns(anomalies.anomaly_table(load_hourly(spark, data_dir)), measures, "measure")
+
+
 def anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how strongly each cell was anomalous before the latest hour."""
     return anomalies.summarize_history(_scored(spark, data_dir), latest_time(load_hourly(spark, data_dir)))

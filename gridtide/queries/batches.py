@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.operators.checks import check_hourly_table
+from gridtide.operators.geography import id_range
 from gridtide.plans.activity_batch import run_activity_batch, run_clamped_batch
 from gridtide.plans.hourly_table import refresh_dates, upsert_hours
 from gridtide.plans.usage_summary import summarize_usage
@@ -27,6 +29,11 @@ def usage_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_usage(spark, load_raw(spark, data_dir), scratch_folder(spark, "usage")).table
 
 
+def hourly_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which invariants the raw records' hourly summary keeps: unique keys, whole hours and ids on the map."""
+    return check_hourly_table(load_arrived_hours(spark, data_dir), *id_range(load_cells(spark, data_dir)))
+
+
 def date_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, stored by date, after the dates of the raw records have been replaced as a whole."""
     table = scratch_folder(spark, "hourly")

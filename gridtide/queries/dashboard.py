@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.operators import serving
 from gridtide.operators.evidence import map_statuses
+from gridtide.operators.features import newest_features
+from gridtide.operators.frames import latest_time
+from gridtide.operators.star_schema import cell_rows
 from gridtide.queries.inputs import load_cells, load_hourly
 from gridtide.sources.tables import load_table
 
@@ -19,6 +22,13 @@ def grid_activity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_lookups(lookups, load_hourly(spark, data_dir), load_cells(spark, data_dir))
 
 
+def grid_profile_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every drill-down request, its cell's location and newest features, or why there are none."""
+    hourly = load_hourly(spark, data_dir)
+    lookups, cells = load_table(spark, data_dir, "grid_lookups"), cell_rows(load_cells(spark, data_dir))
+    return serving.describe_cells(lookups, cells, newest_features(hourly, latest_time(hourly)))
+
+
 def current_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest cells of the latest hour."""
     return serving.hotspots(load_hourly(spark, data_dir))

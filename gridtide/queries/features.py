@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.operators.features import describe_distribution, feature_table
+from gridtide.operators.features import feature_table
+from gridtide.operators.quantiles import describe_columns
 from gridtide.plans.feature_store import append_features, build_features, publish_newest_features
 from gridtide.plans.quality import check_feature_leakage
 from gridtide.queries.inputs import load_arrived_hours, load_hourly
+from gridtide.schema import FEATURES
 from gridtide.sinks.scratch import scratch_folder
 
 
@@ -27,7 +29,7 @@ def latest_grid_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread and quality of each feature."""
-    return describe_distribution(feature_table(load_hourly(spark, data_dir)))
+    return describe_columns(feature_table(load_hourly(spark, data_dir)), FEATURES, "feature")
 
 
 def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:

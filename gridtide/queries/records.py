@@ -29,6 +29,11 @@ def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_records(load_raw(spark, data_dir))
 
 
+def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field of the raw records has no value, before anything is filled."""
+    return profiling.profile_nulls(load_raw(spark, data_dir))
+
+
 def hourly_cadence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file covers each of its dates in 24 hourly steps, and which hours it lacks."""
     return profiling.check_cadence(load_raw(spark, data_dir))

@@ -5,7 +5,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -37,7 +36,3 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not got.equals(wanted):
             at = next(row for row, (a, b) in enumerate(zip(got.to_pylist(), wanted.to_pylist())) if a != b)
             raise AssertionError(f"{name}: {actual.take([at]).to_pylist()} != {expected.take([at]).to_pylist()}")
-
-
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    assert_same_rows(result.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
