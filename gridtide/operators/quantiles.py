@@ -2,19 +2,21 @@
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the values stay where
 they are: each pass builds a histogram of bounded size, finds the bin that holds a wanted rank, and the
-next pass looks into that bin alone. A few million values take two passes and no input takes more than five.
+next pass looks into that bin alone. Millions of values take two passes, and no input takes more than five.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.measures import is_finite
+from gridtide.operators.frames import named
 from gridtide.sinks.scratch import materialize
 
-_BANDS_PER_DOUBLING = 128
+_BANDS_PER_DOUBLING = 512
 _SMALLEST_EXPONENT = -1075
 BINS_PER_PASS = 65_536
 
@@ -37,31 +39,38 @@ def _histogram(values: DataFrame, keys: Sequence[str], bin_key: Column, total_ov
     )
 
 
-def _order_statistics(values: DataFrame, probabilities: Sequence[float], by: Sequence[str], bins: int) -> DataFrame:
+def _brackets(histogram: DataFrame, carried: Sequence[str]) -> pa.Table:
+    """For each wanted ``rank``: the bin that holds it, and its rank there. A bin's two ends are known values."""
+    rank, size = F.col("rank") - F.col("before"), F.col("size")
+    known = F.when(rank == 0, F.col("low")).when(rank == size - 1, F.col("high"))
+    bracket = {
+        "rank": F.when(known.isNull(), rank).otherwise(0),
+        "low": F.coalesce(known, "low"),
+        "high": F.coalesce(known, "high"),
+    }
+    return histogram.where((rank >= 0) & (rank < size)).select(*carried, size, *named(bracket)).toArrow()
+
+
+def _order_statistics(values: DataFrame, probabilities: Sequence[float], by: Sequence[str], bins: int) -> pa.Table:
     """The values (``low``) just below (``side`` 0) and just above (``side`` 1) each quantile's position."""
     search = [*by, "probability", "side"]
+    carried = [*search, "fraction", "band"]
     position = F.col("probability") * (F.col("total") - 1)
-    histogram = (
+    found = _brackets(
         _histogram(values, by, F.col("band"), by)
         .withColumn("probability", F.explode(F.lit([float(share) for share in probabilities])))
         .withColumn("fraction", position - F.floor(position))
-        .select("*", F.posexplode(F.array(F.floor(position), F.ceil(position))).alias("side", "rank"))
+        .select("*", F.posexplode(F.array(F.floor(position), F.ceil(position))).alias("side", "rank")),
+        carried,
     )
-    value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("size")
-    finer_bin = F.when((size <= bins) | (low == high), value).otherwise(F.floor((value - low) / (high - low) * bins))
-    while True:
-        rank_in_bin = F.col("rank") - F.col("before")
-        found = (
-            histogram.where((rank_in_bin >= 0) & (rank_in_bin < size))
-            .select(*search, "fraction", "band", rank_in_bin.alias("rank"), "size", "low", "high")
-            .toArrow()
-        )
-        brackets = values.sparkSession.createDataFrame(found)
-        if not pc.any(pc.less(found["low"], found["high"])).as_py():
-            return brackets
+    while pc.any(pc.less(found["low"], found["high"])).as_py():
+        value, low, high = F.col("value"), F.col("low"), F.col("high")
+        is_small = (F.col("size") <= bins) | (low == high)
+        finer_bin = F.when(is_small, value).otherwise(F.floor((value - low) / (high - low) * bins))
         nearby = values.where(value.between(pc.min(found["low"]).as_py(), pc.max(found["high"]).as_py()))
-        inside = nearby.join(brackets, [*by, "band"]).where(value.between(low, high))
-        histogram = _histogram(inside, [*search, "fraction", "band", "rank"], finer_bin.alias("bin"), search)
+        inside = nearby.join(values.sparkSession.createDataFrame(found), [*by, "band"]).where(value.between(low, high))
+        found = _brackets(_histogram(inside, [*carried, "rank"], finer_bin.alias("bin"), search), carried)
+    return found
 
 
 def exact_quantiles(
@@ -74,12 +83,10 @@ def exact_quantiles(
     """
     values = rows.where(is_finite(column)).select(*by, F.col(column).cast("double").alias("value"))
     sides = _order_statistics(values.withColumn("band", _band(F.col("value"))), probabilities, by, bins)
-    below, above = F.min("low"), F.max("low")
-    return (
-        sides.coalesce(1)
-        .groupBy(*by, "probability")
-        .agg((below + (above - below) * F.first("fraction")).alias("quantile"))
-    )
+    pairs = sides.group_by([*by, "probability", "fraction"]).aggregate([("low", "min"), ("low", "max")])
+    below, above, fraction = (pairs[name].to_numpy() for name in ("low_min", "low_max", "fraction"))
+    quantiles = pairs.select([*by, "probability"]).append_column("quantile", [below + (above - below) * fraction])
+    return rows.sparkSession.createDataFrame(quantiles)
 
 
 def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:

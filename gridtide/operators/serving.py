@@ -183,34 +183,29 @@ def cell_activity(
 def answer_lookups(lookups: DataFrame, hourly: DataFrame, cells: DataFrame) -> DataFrame:
     """``cell_activity`` for a table of requests: one row per match, or one row that says why there is none.
 
-    Each different question is answered once, from the two dates it can touch rather than from its cell's
-    whole history. The questions are stored first, so a small batch is broadcast and the history stays put.
+    A request meets only the two dates it can touch, never its cell's whole history, so the work grows with
+    the answers. The requests are stored first: a small batch is then broadcast and the history stays put.
     """
-    fields = ["grid_id", "as_of", "on_date", "at_hour"]
-    question = F.struct(*fields).alias("question")
-    asked = lookups.withColumn("as_of", F.coalesce("as_of", _moment(hourly, None))).select("*", question)
+    request = ["lookup_id", "grid_id", "as_of", "listed"]
+    listed = materialize(listed_ids(cells)).withColumn("listed", F.lit(True))
+    asked = materialize(
+        lookups.withColumn("as_of", F.coalesce("as_of", _moment(hourly, None))).join(listed, "grid_id", "left")
+    )
     first_day = plus_hours(F.col("as_of"), RECENT.start).cast("date")
-    question_days = materialize(
-        asked.select(*fields)
-        .distinct()
-        .join(materialize(listed_ids(cells)), "grid_id", "left_semi")
+    matches = (
+        asked.where("listed")
         .withColumn("day", F.explode(F.array_distinct(F.array(first_day, date_of("as_of")))))
+        .join(hourly.withColumn("day", date_of("ts")), ["grid_id", "day"])
+        .where(_answers_question())
+        .select(*request, "ts", *_activity_columns())
     )
-    matches = question_days.join(hourly.withColumn("day", date_of("ts")), ["grid_id", "day"]).where(_answers_question())
-    answers = materialize(
-        matches.select(question, F.struct("ts", *_activity_columns()).alias("match"))
-        .unionByName(question_days.select(question), allowMissingColumns=True)
-        .groupBy("question")
-        .agg(F.collect_list("match").alias("matches"))
-    )
-    found = F.array_size("matches")
-    return asked.join(answers, "question", "left").select(
-        "lookup_id",
-        "grid_id",
-        "as_of",
-        first_label({"unknown_grid": found.isNull(), "empty": found == 0}, "ok").alias("status"),
-        F.coalesce(found, F.lit(0)).alias("interval_count"),
-        F.inline_outer("matches"),
+    found = F.col("interval_count")
+    status = first_label({"unknown_grid": F.col("listed").isNull(), "empty": found == 0}, "ok")
+    return (
+        matches.unionByName(asked.select(*request), allowMissingColumns=True)
+        .withColumn("interval_count", F.count("ts").over(Window.partitionBy("lookup_id")).cast("int"))
+        .where(F.col("ts").isNotNull() | (found == 0))
+        .select("lookup_id", "grid_id", "as_of", status.alias("status"), found, *matches.drop(*request).columns)
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.errors import MissingInputError
 from gridtide.functions.times import calendar_columns
 from gridtide.operators.checks import require, require_unique
 from gridtide.operators.cleaning import (
@@ -19,12 +20,20 @@ from gridtide.operators.rollups import daily_totals, hourly_summary
 from gridtide.schema import HOURLY_KEY, MEASURES, TOTALS
 from gridtide.sinks.releases import JobResult, OutputFolder, Release
 from gridtide.sources.daily_files import read_records
-from gridtide.sources.maps import read_map
+from gridtide.sources.maps import read_cells, read_map
 from gridtide.sources.tables import Source
 
 CLEAN_RECORDS, HOURLY_SUMMARY, DAILY_TOTALS = "clean_activity", "hourly_summary", "daily_totals"
 
 
+def _read_some_records(spark: SparkSession, records: Source) -> DataFrame:
+    """Fail without input, so that an empty summary never replaces a good one."""
+    raw = read_records(spark, records)
+    if raw.isEmpty():
+        raise MissingInputError("there are no daily records")
+    return raw
+
+
 def _write_clean_records(release: Release, records: DataFrame, negatives: NegativePolicy) -> DataFrame:
     """Write the clean layer by date. The input is counted on the way, so it is read only once."""
     nulls = null_counts()
@@ -52,7 +61,7 @@ def run_activity_batch(spark: SparkSession, records: Source, cell_map: Source, o
     Rows with a negative measure are rejected. The clean records, the hourly summary and the daily totals
     are published together, and only after the stored summary has passed its checks.
     """
-    raw, cells = read_records(spark, records), mapped_cells(read_map(spark, cell_map))
+    raw, cells = _read_some_records(spark, records), mapped_cells(read_map(spark, cell_map))
     drawable = cells.select("grid_id", F.col("shape").isNotNull().alias("has_geometry"))
     with OutputFolder(spark, output).release() as release:
         clean = _write_clean_records(release, raw, "reject")
@@ -75,7 +84,7 @@ def run_activity_batch(spark: SparkSession, records: Source, cell_map: Source, o
 
 def run_clamped_batch(spark: SparkSession, records: Source, cell_map: Source, output: str) -> JobResult:
     """Raise negative measures to 0 instead of losing their rows, and publish a dated summary with outlines."""
-    raw, cells = read_records(spark, records), mapped_cells(read_map(spark, cell_map))
+    raw, cells = _read_some_records(spark, records), mapped_cells(read_cells(spark, cell_map))
     outlines = cells.select(
         "grid_id", F.col("coordinates").alias("geometry"), F.array_size("shape").alias("ring_points")
     )

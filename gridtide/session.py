@@ -3,7 +3,6 @@
 Library functions work in any session. They neither change its settings nor depend on its time zone.
 """
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -20,7 +19,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "gridtide") -> SparkSession:
     """Start or join a session and apply the recommended settings that the launcher left unset."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    launched_with: SparkConf = spark.sparkContext.getConf()
+    launched_with = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not launched_with.contains(key):
             spark.conf.set(key, value)

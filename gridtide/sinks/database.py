@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +46,18 @@ class Database:
         """
         if not runs_in_one_process(spark):
             raise MissingInputError(f"name a database that all executors can reach in {SETTINGS_PREFIX}url")
-        folder = scratch_folder(spark, "database").removeprefix("file:")
-        spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(f"jdbc:derby:{folder}/warehouse;create=true")
+        folder = urlsplit(scratch_folder(spark, "database"), "file")
+        if folder.scheme != "file":
+            raise MissingInputError(f"an embedded database needs a local disk; name another in {SETTINGS_PREFIX}url")
+        properties = {
+            "derby.stream.error.file": f"{folder.path}/derby.log",
+            "derby.storage.pageSize": "32768",
+            # A large insert locks its whole table, and the other tasks should wait for it rather than fail.
+            "derby.locks.waitTimeout": "-1",
+        }
+        for name, value in properties.items():
+            spark.sparkContext.setSystemProperty(name, value)
+        return cls(f"jdbc:derby:{folder.path}/warehouse;create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace a table. Each task inserts in one transaction, so a lost task leaves nothing behind."""

@@ -78,15 +78,19 @@ class OutputFolder:
     def _markers(self) -> list[str]:
         return filesystem.matching_paths(self.spark, f"{self.path}/release=*/_published.*")
 
-    def published(self) -> list[str]:
-        """The folders of all published releases, oldest first."""
-        return [posixpath.dirname(marker) for marker in self._markers()]
+    def _split_at_latest_full(self) -> tuple[list[str], list[str]]:
+        markers = self._markers()
+        start = max((at for at, marker in enumerate(markers) if marker.endswith(_FULL)), default=0)
+        folders = [posixpath.dirname(marker) for marker in markers]
+        return folders[:start], folders[start:]
+
+    def superseded(self) -> list[str]:
+        """The folders of the releases that a later one replaced, oldest first. No job reads them any more."""
+        return self._split_at_latest_full()[0]
 
     def current(self) -> list[str]:
         """The folders in force: the latest full release and the additions made to it."""
-        markers = self._markers()
-        start = max((at for at, marker in enumerate(markers) if marker.endswith(_FULL)), default=0)
-        return [posixpath.dirname(marker) for marker in markers[start:]]
+        return self._split_at_latest_full()[1]
 
     def locations(self, name: str) -> list[str]:
         """The folders that make up the output ``name`` now; the name may be a glob pattern."""

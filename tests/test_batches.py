@@ -81,10 +81,15 @@ def test_the_batch_needs_a_map_with_features(spark, folders):
     assert not output.exists()
 
 
-@pytest.mark.parametrize("rows", [[], [record(cell=None)]])
-def test_the_batch_copes_with_no_clean_record(spark, folders, rows):
-    result = run_activity_batch(spark, table(spark, "raw_activity", rows), *folders[1:])
-    assert (result.table.count(), result.report["input_rows"], result.report["clean_rows"]) == (0, len(rows), 0)
+def test_the_batch_copes_with_no_clean_record(spark, folders):
+    result = run_activity_batch(spark, table(spark, "raw_activity", [record(cell=None)]), *folders[1:])
+    assert (result.table.count(), result.report["input_rows"], result.report["clean_rows"]) == (0, 1, 0)
+
+
+@pytest.mark.parametrize("batch", [run_activity_batch, run_clamped_batch])
+def test_a_batch_fails_without_any_record(spark, folders, batch):
+    with pytest.raises(MissingInputError, match="no daily records"):
+        batch(spark, table(spark, "raw_activity", []), *folders[1:])
 
 
 def test_the_lenient_batch_repairs_negatives_and_carries_outlines(spark, folders):

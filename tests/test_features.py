@@ -88,4 +88,4 @@ def test_the_serving_table_refuses_a_missing_feature_by_name(spark, tmp_path):
     hourly = hourly_table(spark, {1: [4.0]}).withColumn("internet_activity", F.lit(float("nan")))
     with pytest.raises(DataQualityError, match="missing features: internet_share"):
         publish_newest_features(spark, hourly, tmp_path)
-    assert OutputFolder(spark, tmp_path).published() == []
+    assert OutputFolder(spark, tmp_path).current() == []

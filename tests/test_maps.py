@@ -31,5 +31,5 @@ def test_uploads_give_the_same_map_in_any_order_and_the_prior_version_stays(spar
             update_map(spark, uploads, tmp_path / name, first_map)
         shapes = rows_of(read_map(spark, tmp_path / name / MAP_TABLE), "cell_id", "coordinates")
         assert shapes == [(1, square(7, 7)), (2, square(1, 0)), (3, square(6, 6))]
-        oldest = OutputFolder(spark, tmp_path / name).published()[0]
+        oldest = OutputFolder(spark, tmp_path / name).superseded()[0]
         assert rows_of(read_map(spark, f"{oldest}/{MAP_TABLE}")) == rows_of(first_map)

@@ -51,7 +51,7 @@ def test_invalid_scores_are_not_published(spark, hourly, models, tmp_path):
     for faulty in (features.union(features), features.withColumn("peak_ratio", F.lit(None).cast("double"))):
         with pytest.raises(DataQualityError):
             score_risk(spark, faulty, models, tmp_path)
-    assert OutputFolder(spark, tmp_path).published() == []
+    assert OutputFolder(spark, tmp_path).current() == []
 
 
 def test_scoring_needs_a_model_and_all_feature_columns(spark, hourly, models, tmp_path):

@@ -22,7 +22,7 @@ def test_a_full_release_replaces_and_an_addition_adds(spark, tmp_path):
         release.write_table("numbers", spark.range(2, 3))
         assert rows_of(folder.read("numbers")) == [(1,)]
     assert rows_of(folder.read("numbers")) == [(1,), (2,)]
-    assert rows_of(spark.read.parquet(f"{folder.published()[0]}/numbers")) == [(0,)]
+    assert rows_of(spark.read.parquet(f"{folder.superseded()[0]}/numbers")) == [(0,)]
 
 
 def test_a_release_that_fails_is_never_seen(spark, tmp_path):
@@ -38,7 +38,7 @@ def test_a_release_built_on_an_outdated_state_is_refused(spark, tmp_path):
     folder = OutputFolder(spark, tmp_path)
     with pytest.raises(GridtideError, match="another run"), folder.release(addition=True):
         folder.publish("numbers", spark.range(1))
-    assert len(folder.published()) == 1
+    assert len(folder.current()) == 1
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -44,7 +44,7 @@ def test_a_load_refuses_empty_inputs_and_repeated_facts(spark, tmp_path, hourly,
     for inputs in ((hourly.union(hourly), cells), (hourly, cell_map(spark, {None: None}))):
         with pytest.raises(DataQualityError):
             load_star(spark, *inputs, tmp_path)
-    assert OutputFolder(spark, tmp_path).published() == []
+    assert OutputFolder(spark, tmp_path).current() == []
 
 
 def test_appending_continues_the_keys_and_adds_nothing_twice(spark, tmp_path, hourly, cells):
