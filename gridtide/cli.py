@@ -8,12 +8,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.errors import GridtideError, MissingInputError
+from gridtide.operators import serving
 from gridtide.operators.alerts import AlertRules
 from gridtide.plans import (
     activity_batch,
@@ -34,6 +35,7 @@ from gridtide.plans import (
 from gridtide.queries.catalog import all_queries
 from gridtide.session import build_session
 from gridtide.sinks.releases import JobResult, OutputFolder
+from gridtide.sources.tables import read_hourly
 from gridtide.streaming import hourly, live_state, raw_zone
 from gridtide.streaming.events import Feed
 
@@ -70,6 +72,13 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "warehouse-append": warehouse.append_new_hours,
     "warehouse-surrogate": warehouse.load_with_surrogate_keys,
     "warehouse-publish": warehouse.publish_to_database,
+    "warehouse-sql": warehouse.query_warehouse,
+    "overview": serving.overview,
+    "cell": serving.cell_activity,
+    "hotspots": serving.hotspots,
+    "graded-alerts": serving.graded_alerts,
+    "movers": serving.movers_by_growth,
+    "movers-ratio": serving.movers_by_ratio,
     "alerts": alerting.export_alerts,
     "anomalies": alerting.score_anomalies,
     "features": feature_store.build_features,
@@ -93,16 +102,14 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
 
 # Parameters of these types are spelled out as one option per field.
 _GROUPED = (AlertRules, Feed)
-_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
-
-
-def _parameters(job: Callable) -> list[inspect.Parameter]:
-    # A database comes from Spark settings, so that its password stays out of the process list.
-    return [each for each in inspect.signature(job).parameters.values() if each.name not in ("spark", "database")]
+_PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    for parameter in _parameters(job):
+    for parameter in inspect.signature(job).parameters.values():
+        # A database is named in Spark settings, which keeps its password out of the process list.
+        if parameter.name in ("spark", "database"):
+            continue
         flag = "--" + parameter.name.replace("_", "-")
         kinds = (parameter.annotation, *get_args(parameter.annotation))
         if parameter.annotation in _GROUPED:
@@ -121,13 +128,18 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def _arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
-    return {
-        each.name: each.annotation(**_arguments(each.annotation, options))
-        if each.annotation in _GROUPED
-        else getattr(options, each.name)
-        for each in _parameters(job)
-    }
+def _arguments(job: Callable, options: argparse.Namespace, spark: SparkSession) -> dict[str, Any]:
+    arguments = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.annotation is SparkSession:
+            arguments[name] = spark
+        elif parameter.annotation is DataFrame:
+            arguments[name] = read_hourly(spark, getattr(options, name))
+        elif parameter.annotation in _GROUPED:
+            arguments[name] = parameter.annotation(**_arguments(parameter.annotation, options, spark))
+        elif name in options:
+            arguments[name] = getattr(options, name)
+    return arguments
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -146,7 +158,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("gridtide").setLevel(logging.INFO)
     job = JOBS[options.job]
     try:
-        result = job(build_session(f"gridtide {options.job}"), **_arguments(job, options))
+        result = job(**_arguments(job, options, build_session(f"gridtide {options.job}")))
     except GridtideError as error:
         logger.error("%s failed: %s", options.job, error)
         return 1

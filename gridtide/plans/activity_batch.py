@@ -18,6 +18,7 @@ from gridtide.operators.frames import named
 from gridtide.operators.geography import mapped_cells
 from gridtide.operators.rollups import daily_totals, hourly_summary
 from gridtide.schema import HOURLY_KEY, MEASURES, TOTALS
+from gridtide.sinks.dated_table import grouped_by_date
 from gridtide.sinks.releases import JobResult, OutputFolder, Release
 from gridtide.sources.daily_files import read_records
 from gridtide.sources.maps import read_cells, read_map
@@ -91,8 +92,8 @@ def run_clamped_batch(spark: SparkSession, records: Source, cell_map: Source, ou
     calendar = calendar_columns("activity_date", "hour_of_day", "day_of_week")
     with OutputFolder(spark, output).release() as release:
         hours = hourly_summary(_write_clean_records(release, raw, "clamp"))
-        dated = hours.select(*HOURLY_KEY, *named(calendar), *MEASURES, *TOTALS)
-        summary = release.write_table(HOURLY_SUMMARY, dated.join(outlines, "grid_id", "left"), "activity_date")
+        dated = hours.select(*HOURLY_KEY, *named(calendar), *MEASURES, *TOTALS).join(outlines, "grid_id", "left")
+        summary = release.write_table(HOURLY_SUMMARY, grouped_by_date(dated), "activity_date")
     return release.result(summary)
 
 

@@ -1,5 +1,7 @@
 """Publish rule alerts and anomaly scores."""
 
+from typing import Literal
+
 from pyspark.sql import SparkSession
 
 from gridtide.operators.alerts import (
@@ -38,11 +40,14 @@ def export_alerts(spark: SparkSession, hourly: Source, output: str, rules: Alert
 
 
 def score_anomalies(
-    spark: SparkSession, hourly: Source, output: str, baseline: str | Baseline = "hour_of_day"
+    spark: SparkSession,
+    hourly: Source,
+    output: str,
+    baseline: Literal["hour_of_day", "within_day", "past_only"] | Baseline = "hour_of_day",
 ) -> JobResult:
     """Publish an anomaly score for every cell-hour.
 
-    ``baseline`` is hour_of_day, within_day, past_only, or a function of your own; see ``operators.anomalies``.
+    ``baseline`` names a built-in baseline or is a function of your own; see ``operators.anomalies``.
     """
     if not callable(baseline) and baseline not in BASELINES:
         raise ValueError(f"unknown baseline {baseline}; choose from {', '.join(BASELINES)}")

@@ -20,7 +20,11 @@ def build_session(app_name: str = "gridtide") -> SparkSession:
     """Start or join a session and apply the recommended settings that the launcher left unset."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
     launched_with = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    settings = dict(RECOMMENDED_SETTINGS)
+    if runs_in_one_process(spark):
+        # Streams keep one state store per shuffle partition, and Spark's default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if not launched_with.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -1,10 +1,11 @@
-"""A table stored by date in which a run replaces only the dates that it processed."""
+"""An hourly table stored by date, in which a run replaces only the dates that it processed."""
 
 import posixpath
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtide import filesystem
 from gridtide.errors import MissingInputError
@@ -13,6 +14,15 @@ from gridtide.sinks.releases import OutputFolder
 DATE_COLUMN = "activity_date"
 
 
+def grouped_by_date(hourly: DataFrame, slices: int = 8) -> DataFrame:
+    """Bring each date's cell-hours together, so that not every task writes a small file for every date.
+
+    A date starts out in several slices, and adaptive execution cuts those further to its target size.
+    """
+    sliced = hourly.withColumn("slice", F.pmod(F.hash("grid_id"), F.lit(slices)))
+    return sliced.hint("rebalance", DATE_COLUMN, "slice").drop("slice")
+
+
 class DatedTable:
     """Each release holds whole dates, and the latest release that holds a date speaks for it.
 
@@ -45,7 +55,7 @@ class DatedTable:
         """
         spark = self.folder.spark
         with self.folder.release(addition=True) as release:
-            rows.write.mode("append").partitionBy(DATE_COLUMN).parquet(release.path)
+            grouped_by_date(rows).write.mode("append").partitionBy(DATE_COLUMN).parquet(release.path)
             if check:
                 check(spark.read.schema(rows.schema).parquet(release.path))
             written = filesystem.matching_paths(spark, f"{release.path}/{DATE_COLUMN}=*")

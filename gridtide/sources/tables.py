@@ -62,9 +62,11 @@ def find_table(spark: SparkSession, source: Source) -> DataFrame | None:
 def read_table(spark: SparkSession, source: Source) -> DataFrame:
     """A table, or else CSV files whose common header names the columns; CSV columns come as text."""
     table = find_table(spark, source)
-    if table is None:
-        return spark.read.csv(os.fspath(source), header=True, enforceSchema=False)
-    return table
+    if table is not None:
+        return table
+    if outputs := sorted({posixpath.basename(path) for path in OutputFolder(spark, source).locations("[!_]*")}):
+        raise MissingInputError(f"{source} is a job's output folder; add one of its tables: {', '.join(outputs)}")
+    return spark.read.csv(os.fspath(source), header=True, enforceSchema=False)
 
 
 def with_types(rows: DataFrame, kinds: dict[str, str]) -> DataFrame:

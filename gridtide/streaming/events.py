@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide import filesystem
+from gridtide.errors import MissingInputError
 from gridtide.functions.labels import first_label, holds
 from gridtide.functions.measures import is_missing
 from gridtide.functions.times import plus_hours, to_instant
@@ -28,6 +30,8 @@ class Feed:
     disorder_minutes: int = 10
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not filesystem.exists(spark, str(self.folder)):
+            raise MissingInputError(f"{self.folder} does not exist")
         reader = spark.readStream.schema(TABLE_SCHEMAS["live_events"])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -18,7 +18,7 @@ def run(spark, monkeypatch, capsys):
     return call
 
 
-def test_jobs_chain_through_their_output_folders(run, tmp_path):
+def test_jobs_chain_through_their_output_folders(run, tmp_path, caplog):
     write_daily_file(tmp_path / "raw", daily_name(12), GOOD_LINE, "2024-03-12 01:00:00,1,214,,,,,99")
     (tmp_path / "abc-grid.geojson").write_text(geojson(feature(1, square(0, 0))))
     inputs = ("--records", tmp_path / "raw", "--cell-map", tmp_path)
@@ -27,11 +27,16 @@ def test_jobs_chain_through_their_output_folders(run, tmp_path):
     hourly = tmp_path / "batch" / "hourly_summary"
     status, printed = run("alerts", "--hourly", hourly, "--output", tmp_path / "alerts", "--high-factor", 50)
     assert (status, json.loads(printed)["report"]["alerts_by_type"]["ALL"]) == (0, 2)
+    status, printed = run("cell", "--hourly", hourly, "--grid-id", 1, "--as-of", "2024-03-12 00:30")
+    assert (status, printed.count("2024-03-12")) == (0, 1)
+    assert run("hotspots", "--hourly", hourly.parent) == (1, "")
+    assert "add one of its tables: clean_activity, daily_totals, hourly_summary" in caplog.text
 
 
 def test_a_failed_job_exits_with_an_error(run, tmp_path, caplog):
     assert run("batch", "--records", tmp_path, "--cell-map", tmp_path, "--output", tmp_path) == (1, "")
     assert "no file named" in caplog.text
+    assert run("stream-hours", "--folder", tmp_path / "absent", "--output", tmp_path) == (1, "")
 
 
 def test_a_query_is_shown(run, sample_tables):
@@ -46,7 +51,7 @@ def test_every_job_has_help(job, capsys):
     assert f"gridtide {job}" in capsys.readouterr().out
 
 
-def test_grouped_options_become_objects():
+def test_grouped_options_become_objects(spark):
     words = "stream-spikes --folder in --files-per-batch 3 --output out --spike-factor 2".split()
-    arguments = cli._arguments(cli.JOBS["stream-spikes"], cli.build_parser().parse_args(words))
-    assert arguments == {"feed": Feed("in", 3), "output": "out", "every": None, "rules": AlertRules(spike_factor=2.0)}
+    arguments = cli._arguments(cli.JOBS["stream-spikes"], cli.build_parser().parse_args(words), spark)
+    assert list(arguments.values()) == [spark, Feed("in", 3), "out", None, AlertRules(spike_factor=2.0)]

@@ -10,6 +10,7 @@ from gridtide.plans.warehouse import (
     load_star,
     load_with_surrogate_keys,
     publish_to_database,
+    query_warehouse,
     read_star,
 )
 from gridtide.queries.warehouse import warehouse_surrogate_load
@@ -35,6 +36,8 @@ def test_a_load_replaces_all_three_tables(spark, tmp_path, hourly, cells):
     grids = OutputFolder(spark, tmp_path).read(DIM_GRID)
     assert rows_of(grids, "grid_id", "centroid_latitude") == [(1, 0.4), (2, None)]
     assert rows_of(serving.overview(read_star(spark, tmp_path))) == rows_of(serving.overview(hourly))
+    sql = f"SELECT day_name, sum(total_activity) FROM {FACTS} NATURAL JOIN dim_time NATURAL JOIN dim_grid GROUP BY 1"
+    assert dict(query_warehouse(spark, tmp_path, sql).collect()) == {"Monday": 4.0, "Tuesday": 8.0}
 
 
 def test_a_load_refuses_empty_inputs_and_repeated_facts(spark, tmp_path, hourly, cells):
