@@ -25,6 +25,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file at a path, or in its partition folders, is Parquet. The rest is not listed."""
+    system, location = _locate(spark, path)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if entry.isFile() and not name.startswith(("_", ".")):
+            return name.endswith(".parquet")
+        if "=" in name:
+            return holds_parquet(spark, entry.getPath().toString())
+    return False
+
+
 def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The names of the matching files that hold no bytes, with their modification times in milliseconds."""
     system, location = _locate(spark, pattern)

@@ -63,9 +63,13 @@ def to_instant(ts: str) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def from_instant(instant: str) -> Column:
     """An instant as a zoneless UTC time."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def calendar_columns(*names: str) -> dict[str, Column]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gridtide.functions.labels import holds, label_slots, translate
 from gridtide.functions.measures import sum_or_zero
 from gridtide.operators.frames import figures, with_every_label
-from gridtide.operators.medians import with_median_of_others
+from gridtide.operators.medians import with_cell_median, with_median_of_others
+from gridtide.operators.periods import with_clock
 from gridtide.operators.quantiles import exact_quantile, exact_quantiles
 from gridtide.operators.ranking import top
 from gridtide.sinks.scratch import materialize
@@ -72,20 +73,19 @@ def apply_floor(hourly: DataFrame, rules: AlertRules = DEFAULT_RULES, period: Se
 def with_rule_flags(
     hourly: DataFrame, floor: DataFrame, rules: AlertRules = DEFAULT_RULES, period: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``rule_baseline``, ``floor_value`` and one boolean column per alert type, named after it.
+    """Add ``cell_median``, ``floor_value`` and one boolean column per alert type, named after it.
 
-    All rows stay, so the flags can be added next to features and anomaly scores under the same shuffle.
+    The rows of every cell in ``floor`` stay, so the flags can join features and anomaly scores on the same
+    rows and reuse their median and their sort.
     """
     series = ["grid_id", *period]
-    rows = (
-        with_median_of_others(hourly, series, "rule_baseline", "rule_rows")
-        .withColumn("previous", F.lag("total_activity").over(Window.partitionBy(*series).orderBy("ts")))
-        .join(floor.select(*series, "floor_value", "kept"), series)
-    )
+    rows = hourly.join(floor.select(*series, "floor_value", "kept"), series)
+    rows = with_median_of_others(rows, series, "cell_median", "cell_rows") if period else with_cell_median(rows)
     current = F.col("total_activity")
-    fired = rules.against_baseline(current, F.col("rule_baseline")) | rules.against_previous(current, F.col("previous"))
+    previous = F.lag(current).over(Window.partitionBy(*series).orderBy("clock"))
+    fired = rules.against_baseline(current, F.col("cell_median")) | rules.against_previous(current, F.col("previous"))
     flags = {name: F.col("kept") & holds(condition) for name, condition in fired.items()}
-    return rows.withColumns(flags).drop("kept", "previous", "rule_rows")
+    return with_clock(rows).withColumn("previous", previous).withColumns(flags).drop("kept", "previous")
 
 
 def one_row_per_alert(rows: DataFrame, fired: dict[str, Column]) -> DataFrame:
@@ -104,7 +104,7 @@ def raise_alerts(
         "ts",
         "alert_type",
         F.col("total_activity").alias("current_activity"),
-        F.col("rule_baseline").alias("baseline_activity"),
+        F.col("cell_median").alias("baseline_activity"),
         "floor_value",
         translate(F.col("alert_type"), rules.reasons()).alias("reason"),
     )

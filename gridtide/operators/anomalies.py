@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from gridtide.functions.labels import first_label, holds
 from gridtide.functions.measures import ratio_or_zero, whole_number_text
 from gridtide.functions.times import MICROS_PER_HOUR, date_of, epoch_micros, plus_hours, time_literal
-from gridtide.operators.medians import medians_of_earlier_rows, with_median_of_other_hours, with_median_of_others
+from gridtide.operators.medians import (
+    medians_of_earlier_rows,
+    with_cell_median,
+    with_median_of_other_hours,
+    with_median_of_others,
+)
 
 Baseline = Callable[[DataFrame], DataFrame]
 
@@ -22,36 +27,31 @@ LOW_BELOW_SHARE = 0.5
 WORTH_MENTIONING_ABOVE = 0.5
 
 
-def _with_cell_median(hourly: DataFrame) -> DataFrame:
-    # Coming first, this partitions the rows by cell, which also serves every finer bucket after it.
-    return with_median_of_others(hourly, ["grid_id"], "cell_median", "cell_rows")
-
-
-def _bucket_or_cell(rows: DataFrame) -> DataFrame:
-    """Use the bucket's median where the bucket holds other rows, and otherwise the whole cell's."""
+def _bucket_or(rows: DataFrame, median: str = "cell_median", count: str = "cell_rows") -> DataFrame:
+    """Use the bucket's median where the bucket holds other rows, and otherwise the wider one."""
     in_bucket = F.col("bucket_rows") > 0
     return rows.withColumns(
         {
-            "baseline_activity": F.when(in_bucket, F.col("bucket_median")).otherwise(F.col("cell_median")),
-            "baseline_confidence": F.when(in_bucket, F.col("bucket_rows")).otherwise(F.col("cell_rows")),
+            "baseline_activity": F.when(in_bucket, F.col("bucket_median")).otherwise(F.col(median)),
+            "baseline_confidence": F.when(in_bucket, F.col("bucket_rows")).otherwise(F.col(count)),
         }
-    ).drop("bucket_median", "bucket_rows", "cell_median", "cell_rows")
+    ).drop("bucket_median", "bucket_rows")
 
 
 def hour_of_day_baseline(hourly: DataFrame) -> DataFrame:
     """The median of the cell's other rows at the same hour of day, on earlier and later days."""
-    rows = _with_cell_median(hourly).withColumn("hour_of_day", F.hour("ts"))
-    return _bucket_or_cell(with_median_of_others(rows, ["grid_id", "hour_of_day"], "bucket_median", "bucket_rows"))
+    rows = with_cell_median(hourly).withColumn("hour_of_day", F.hour("ts"))
+    return _bucket_or(with_median_of_others(rows, ["grid_id", "hour_of_day"], "bucket_median", "bucket_rows"))
 
 
 def within_day_baseline(hourly: DataFrame) -> DataFrame:
     """The median of the cell's other hours on the same date; it needs no long history."""
-    return _bucket_or_cell(with_median_of_other_hours(_with_cell_median(hourly), "bucket_median", "bucket_rows"))
+    return _bucket_or(with_median_of_other_hours(with_cell_median(hourly), "bucket_median", "bucket_rows"))
 
 
 def past_only_baseline(hourly: DataFrame) -> DataFrame:
     """The median of the cell's earlier rows at the same hour of day; later rows never change it."""
-    return _bucket_or_cell(medians_of_earlier_rows(hourly))
+    return _bucket_or(medians_of_earlier_rows(hourly), "past_median", "past_rows")
 
 
 BASELINES = {"hour_of_day": hour_of_day_baseline, "within_day": within_day_baseline, "past_only": past_only_baseline}

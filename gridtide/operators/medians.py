@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtide.functions.times import MICROS_PER_HOUR, date_of, epoch_micros
+from gridtide.functions.times import MICROS_PER_HOUR, date_of, epoch_micros, from_epoch_micros
 
 
 def _whole(ordered: WindowSpec) -> WindowSpec:
@@ -44,6 +44,16 @@ def with_median_of_others(rows: DataFrame, group: Sequence[Column | str], median
     )
 
 
+def with_cell_median(hourly: DataFrame) -> DataFrame:
+    """Add ``cell_median`` and ``cell_rows`` over all other rows of the cell, unless an earlier step has.
+
+    It partitions the rows by cell, which also serves every finer window after it, so apply it first.
+    """
+    if "cell_median" in hourly.columns:
+        return hourly
+    return with_median_of_others(hourly, ["grid_id"], "cell_median", "cell_rows")
+
+
 def with_median_of_other_hours(rows: DataFrame, median: str, count: str) -> DataFrame:
     """Add the ``median`` total of the cell's rows in the other hours of the same date, and their ``count``.
 
@@ -87,7 +97,7 @@ def medians_of_earlier_rows(hourly: DataFrame) -> DataFrame:
                 return end - self.index_array, end
 
         def finish(cells: pd.DataFrame) -> pd.DataFrame:
-            for name, group in (("cell", ["grid_id"]), ("bucket", ["grid_id", "hour"])):
+            for name, group in (("past", ["grid_id"]), ("bucket", ["grid_id", "hour"])):
                 cells = cells.sort_values(group, kind="stable", ignore_index=True)
                 earlier = cells.groupby(group).cumcount().to_numpy(np.int64)
                 cells[f"{name}_median"] = cells["total_activity"].rolling(EarlierRows(earlier), 1).median()
@@ -105,13 +115,13 @@ def medians_of_earlier_rows(hourly: DataFrame) -> DataFrame:
             yield finish(pd.concat(held))
 
     return (
-        hourly.select("grid_id", "ts", "total_activity")
+        hourly.select("grid_id", epoch_micros("ts").alias("clock"), F.hour("ts").alias("hour"), "total_activity")
         .repartition("grid_id")
-        .sortWithinPartitions("grid_id", "ts")
-        .withColumn("hour", F.hour("ts"))
+        .sortWithinPartitions("grid_id", "clock")
         .mapInPandas(
             add_medians,
-            "grid_id bigint, ts timestamp_ntz, total_activity double, "
-            "cell_median double, cell_rows bigint, bucket_median double, bucket_rows bigint",
+            "grid_id bigint, clock bigint, total_activity double, "
+            "past_median double, past_rows bigint, bucket_median double, bucket_rows bigint",
         )
+        .withColumn("ts", from_epoch_micros(F.col("clock")))
     )

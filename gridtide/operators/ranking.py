@@ -40,5 +40,6 @@ def number_rows(rows: DataFrame, name: str, bucket: Column, key: str, after: int
     earlier_rows = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
     offsets = bucketed.groupBy("_bucket").count().select("_bucket", earlier_rows.alias("_offset"))
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    numbered = bucketed.withColumn("_position", position).join(offsets, "_bucket")
+    # An inner join would push a null check into one side only, and Spark could no longer share their input.
+    numbered = bucketed.withColumn("_position", position).join(offsets, "_bucket", "left")
     return numbered.select((F.col("_offset") + F.col("_position") + after).alias(name), *rows.columns)

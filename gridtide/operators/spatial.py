@@ -49,7 +49,7 @@ def _crowd_tallies(anomalous: DataFrame, scores: DataFrame, crowds: DataFrame) -
     Cells on the same crowded points have the same neighbours there. So scores are summed once per such
     ``crowd``, a cell takes the sums of all crowds that touch its own, and its own row is taken off.
     """
-    touches = crowds.select("crowd").distinct().withColumn("point", F.explode("crowd"))
+    touches = crowds.select("crowd", F.explode("points").alias("point")).distinct()
     touching = touches.join(touches.withColumnRenamed("crowd", "other"), "point").select("crowd", "other").distinct()
     in_crowds = _tallies(scores).join(crowds.withColumnRenamed("crowd", "other"), "grid_id")
     per_crowd = in_crowds.groupBy("other", "ts").agg(*sums(*_TALLY))
@@ -81,12 +81,13 @@ def _neighbour_tallies(anomalous: DataFrame, scores: DataFrame, cells: DataFrame
     crowds = materialize(
         points.join(crowded, _POINT, "left_semi")
         .groupBy("grid_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("crowd"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("points"))
+        .withColumn("crowd", F.sha2(F.to_json("points"), 256))
     )
     in_touching_crowds = (
         pairs.join(crowds, "grid_id")
-        .join(crowds.toDF("neighbour", "other"), "neighbour")
-        .where(F.arrays_overlap("crowd", "other"))
+        .join(crowds.toDF("neighbour", "other_points", "other"), "neighbour")
+        .where(F.arrays_overlap("points", "other_points"))
     )
     other_pairs = pairs.join(in_touching_crowds, ["grid_id", "neighbour"], "left_anti")
     return over(other_pairs).unionByName(_crowd_tallies(anomalous, scores, crowds))

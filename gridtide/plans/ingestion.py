@@ -23,6 +23,7 @@ def _route_lines(lines: DataFrame, verdicts: DataFrame, folder: str, lines_per_p
     """Write each delivery's lines, unchanged and in order, under its route, name and arrival time.
 
     A long file is cut into numbered parts that different tasks write; in name order they are the file.
+    Only line endings are made uniform, and a byte-order mark is left out.
     """
     layout = {
         "route": F.when(F.col("status") == VALID, ACCEPTED_ROUTE).otherwise(QUARANTINE_ROUTE),

@@ -53,10 +53,12 @@ def find_table(spark: SparkSession, source: Source) -> DataFrame | None:
         if published is None:
             raise MissingInputError(f"{path} does not exist")
         return published
-    if path.endswith(".parquet") or filesystem.any_match(spark, f"{path}/{{*,*=*/*}}.parquet"):
+    if (dated := DatedTable(spark, path)).date_folders():
+        return dated.read()
+    is_plain = not filesystem.any_match(spark, f"{path}/release=*")
+    if is_plain and (path.endswith(".parquet") or filesystem.holds_parquet(spark, path)):
         return spark.read.parquet(path)
-    dated = DatedTable(spark, path)
-    return dated.read() if dated.date_folders() else None
+    return None
 
 
 def read_table(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams into and out of the raw zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.measures import sums
@@ -13,6 +13,11 @@ from gridtide.streaming.events import Feed, amount_of, refused_events, usable_ev
 from gridtide.streaming.runner import append_to, read_appended, run_streams
 
 
+def _as_decimal_text(amount: Column) -> Column:
+    """Daily records know no word for infinity, but a number too large for a double reads back as it."""
+    return F.when(amount == float("inf"), "1e999").otherwise(amount.cast("string"))
+
+
 def land_events(spark: SparkSession, feed: Feed, zone: str, every: str | None = None) -> JobResult:
     """Append each usable event to the raw zone as a daily record, so that the batch keeps reading one zone.
 
@@ -23,7 +28,7 @@ def land_events(spark: SparkSession, feed: Feed, zone: str, every: str | None =
         hour_start("event_ts").cast("string").alias("datetime"),
         F.col("cell_id").alias("cellid"),
         F.col("country_code").alias("countrycode"),
-        *(amount_of(name).alias(raw) for name, raw in zip(MEASURES, RAW_MEASURES, strict=True)),
+        *(_as_decimal_text(amount_of(name)).alias(raw) for name, raw in zip(MEASURES, RAW_MEASURES, strict=True)),
     )
     quarantine = append_to(refused_events(spark, feed, check_timing=False), zone, "refused_events")
     progress = run_streams([append_to(records, zone, LIVE_RECORDS, "csv"), quarantine], every)

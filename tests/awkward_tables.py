@@ -155,7 +155,7 @@ def _events(rng: random.Random):
         sent = happened if rng.random() > 0.02 else None
         received = happened + rng.choice(delays)
         events.append((event, sent, received, cell, rng.choice((214, None)), rng.choice(kinds), amount))
-    return events + events[::9]
+    return [*events, *events[::9], (-1, at(141), at(141), 5, 214, "internet", INFINITY)]
 
 
 def _requests(rng: random.Random):

@@ -60,7 +60,7 @@ def test_running_medians_carry_over_between_batches(spark, settings):
     rng = random.Random(3)
     cells = {cell: [float(rng.randrange(20)) for _ in range(size)] for cell, size in enumerate((16, 1, 100, 3, 60))}
     found = medians_of_earlier_rows(hourly_table(spark, cells))
-    assert rows_of(found, "grid_id", "ts", "cell_median", "bucket_median") == [
+    assert rows_of(found, "grid_id", "ts", "past_median", "bucket_median") == [
         (cell, at(hour), median(totals[:hour] or [None]), median(totals[hour % 24 : hour : 24] or [None]))
         for cell, totals in cells.items()
         for hour in range(len(totals))
