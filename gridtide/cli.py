@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.errors import GridtideError, MissingInputError
 from gridtide.operators import serving
 from gridtide.operators.alerts import AlertRules
+from gridtide.operators.examples import Labelling
 from gridtide.plans import (
     activity_batch,
     alerting,
@@ -101,7 +102,7 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
 }
 
 # Parameters of these types are spelled out as one option per field.
-_GROUPED = (AlertRules, Feed)
+_GROUPED = (AlertRules, Feed, Labelling)
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 

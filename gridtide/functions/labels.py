@@ -1,5 +1,6 @@
-"""Turn named conditions into labels. A null condition never applies."""
+"""Turn named conditions into labels and texts. A null condition never applies."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -26,6 +27,12 @@ def translate(code: Column, meanings: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(code == key, F.lit(text)) for key, text in meanings.items()))
 
 
+def fill(template: str, **texts: Column) -> Column:
+    """A template with its ``{name}`` fields filled in, by plain concatenation."""
+    pieces = re.split(r"{(\w+)}", template)
+    return F.concat(*(texts[piece] if at % 2 else F.lit(piece) for at, piece in enumerate(pieces)))
+
+
 def holds(condition: Column) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))

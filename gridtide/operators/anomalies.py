@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.labels import first_label, holds
+from gridtide.functions.labels import fill, first_label, holds
 from gridtide.functions.measures import ratio_or_zero, whole_number_text
 from gridtide.functions.times import MICROS_PER_HOUR, date_of, epoch_micros, plus_hours, time_literal
 from gridtide.operators.medians import (
@@ -22,8 +22,14 @@ from gridtide.operators.medians import (
 
 Baseline = Callable[[DataFrame], DataFrame]
 
+# A cell-hour is an anomaly above this score, and LOW below this share of its baseline.
 ANOMALOUS_ABOVE = 3.0
 LOW_BELOW_SHARE = 0.5
+
+# The explanations that saved scores carry, and the deviation beyond which they give a percentage.
+_ABOVE = "Activity {current} is {percent}% above baseline {baseline}"
+_BELOW = "Activity {current} is {percent}% below baseline {baseline}"
+_WITHIN = "Activity {current} within normal range of baseline {baseline}"
 WORTH_MENTIONING_ABOVE = 0.5
 
 
@@ -68,18 +74,15 @@ def with_anomaly_scores(hourly: DataFrame, baseline: Baseline = hour_of_day_base
 
 def _explanation() -> Column:
     deviation = F.col("pct_deviation")
-    distance = F.concat(
-        F.lit("is "),
-        whole_number_text(100 * F.abs(deviation)),
-        F.when(deviation > 0, "% above").otherwise("% below"),
-    )
-    return F.concat_ws(
-        " ",
-        F.lit("Activity"),
-        whole_number_text(F.col("total_activity")),
-        F.when(F.abs(deviation) > WORTH_MENTIONING_ABOVE, distance).otherwise("within normal range of"),
-        F.lit("baseline"),
-        whole_number_text(F.col("baseline_activity")),
+    texts = {
+        "current": whole_number_text(F.col("total_activity")),
+        "baseline": whole_number_text(F.col("baseline_activity")),
+        "percent": whole_number_text(100 * F.abs(deviation)),
+    }
+    return (
+        F.when(deviation > WORTH_MENTIONING_ABOVE, fill(_ABOVE, **texts))
+        .when(deviation < -WORTH_MENTIONING_ABOVE, fill(_BELOW, **texts))
+        .otherwise(fill(_WITHIN, **texts))
     )
 
 

@@ -17,8 +17,31 @@ from gridtide.operators.quantiles import exact_quantile
 from gridtide.schema import FEATURES
 from gridtide.sinks.scratch import materialize
 
-HIGH_ACTIVITY_QUANTILE = 0.75
-TRAIN_SHARE = 0.7
+
+@dataclass(frozen=True)
+class Labelling:
+    """What counts as high activity, and where training ends and testing starts.
+
+    High activity starts at ``high_quantile`` of all totals, or with ``threshold_from_train`` of those before
+    the cut, so that test data has no say in the label. Unless ``cut`` is given, it is the midnight that
+    starts the day holding the point ``train_share`` of the way from the first label to the last.
+    """
+
+    high_quantile: float = 0.75
+    threshold_from_train: bool = False
+    train_share: float = 0.7
+    cut: datetime | None = None
+
+    def threshold_of(self, hourly: DataFrame) -> float | None:
+        return exact_quantile(hourly, "total_activity", self.high_quantile)
+
+    def cut_between(self, first: datetime | None, last: datetime | None) -> datetime | None:
+        if self.cut is not None or first is None:
+            return self.cut
+        return datetime.combine((first + (last - first) * self.train_share).date(), time.min)
+
+
+DEFAULT_LABELLING = Labelling()
 
 
 @dataclass(frozen=True)
@@ -38,16 +61,6 @@ class Examples:
         return self.rows.where(F.col("split") == "test")
 
 
-def high_activity_threshold(hourly: DataFrame) -> float | None:
-    """The total from which a cell-hour counts as high activity."""
-    return exact_quantile(hourly, "total_activity", HIGH_ACTIVITY_QUANTILE)
-
-
-def split_point(first: datetime | None, last: datetime | None, train_share: float = TRAIN_SHARE) -> datetime | None:
-    """The midnight that starts the day holding the point ``train_share`` of the way from first to last."""
-    return first and datetime.combine((first + (last - first) * train_share).date(), time.min)
-
-
 def pair_with_next_hour(rows: DataFrame, outcome: str = "total_activity") -> DataFrame:
     """The hourly rows whose cell has a row exactly one hour later, with that row's time and ``outcome``.
 
@@ -71,7 +84,7 @@ def join_with_next_hour(features: DataFrame, hourly: DataFrame) -> DataFrame:
     return features.join(outcomes, ["grid_id", "feature_timestamp"])
 
 
-def _split_in_time(paired: DataFrame, cut: datetime | None) -> tuple[DataFrame, datetime | None]:
+def _split_in_time(paired: DataFrame, labelling: Labelling) -> tuple[DataFrame, datetime | None]:
     """Store the pairs, check their gap and mark the earlier ones as train; a random split would leak."""
     features = [name for name in FEATURES if name in paired.columns]
     rows = materialize(paired.select("grid_id", "feature_timestamp", "label_timestamp", *features, "outcome"))
@@ -83,35 +96,33 @@ def _split_in_time(paired: DataFrame, cut: datetime | None) -> tuple[DataFrame,
         misaligned=F.count_if(labelled_at != plus_hours(F.col("feature_timestamp"), 1)),
     )
     require(found["misaligned"] == 0, f"{found['misaligned']} labels are not one hour after their features")
-    cut = cut or split_point(found["first"], found["last"])
+    cut = labelling.cut_between(found["first"], found["last"])
     return rows.withColumn("split", F.when(labelled_at < time_literal(cut), "train").otherwise("test")), cut
 
 
 def _labelled(rows: DataFrame, label: str, positive: Column, threshold: float | None = None) -> Examples:
-    others = [name for name in rows.columns if name not in ("outcome", "split")]
+    others = rows.drop("outcome", "split").columns
     return Examples(rows.select(*others, holds(positive).cast("int").alias(label), "split"), label, threshold)
 
 
 def high_activity_examples(
-    hourly: DataFrame, paired: DataFrame | None = None, cut: datetime | None = None, threshold_from_train: bool = False
+    hourly: DataFrame, labelling: Labelling = DEFAULT_LABELLING, paired: DataFrame | None = None
 ) -> Examples:
-    """Examples labelled ``high_activity`` if the next hour's total reaches the upper quartile.
+    """Examples labelled ``high_activity`` if the next hour's total reaches the threshold.
 
-    ``paired`` replaces the default pairs of freshly built features and next hours, and ``cut`` the default
-    start of the test period. The quartile covers the whole table, or with ``threshold_from_train`` only
-    the time before the cut, so that test data has no say in the label.
+    ``paired`` replaces the default pairs of freshly built features and next hours.
     """
-    rows, cut = _split_in_time(pair_with_next_hour(with_features(hourly)) if paired is None else paired, cut)
-    if threshold_from_train:
+    rows, cut = _split_in_time(pair_with_next_hour(with_features(hourly)) if paired is None else paired, labelling)
+    if labelling.threshold_from_train:
         hourly = hourly.where(F.col("ts") < time_literal(cut))
-    threshold = high_activity_threshold(hourly)
+    threshold = labelling.threshold_of(hourly)
     return _labelled(rows, "high_activity", F.col("outcome") >= threshold, threshold)
 
 
-def rule_examples(hourly: DataFrame, cut: datetime | None = None) -> Examples:
+def rule_examples(hourly: DataFrame, labelling: Labelling = DEFAULT_LABELLING) -> Examples:
     """Examples labelled ``rule_label`` if the high-activity rule fires in the next hour."""
     flagged = with_features(with_rule_flags(hourly, apply_floor(hourly)))
-    rows, _ = _split_in_time(pair_with_next_hour(flagged, HIGH_ACTIVITY), cut)
+    rows, _ = _split_in_time(pair_with_next_hour(flagged, HIGH_ACTIVITY), labelling)
     return _labelled(rows, "rule_label", F.col("outcome"))
 
 

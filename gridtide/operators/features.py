@@ -62,21 +62,21 @@ def _variability() -> Column:
     return root / F.sqrt(rows)
 
 
-def with_features(hourly: DataFrame) -> DataFrame:
+def with_features(hourly: DataFrame, recent: Period = RECENT, earlier: Period = EARLIER) -> DataFrame:
     """Add the features, ``recent_rows`` and ``earlier_mean`` to every row, with one shuffle and one sort."""
     total, rows = F.col("total_activity"), F.count("*")
     summed = ("total_activity", "internet_activity")
     for_variability = {
-        "recent_totals": F.collect_list(total).over(RECENT.frame),
-        "recent_squares": RECENT.increase(F.sum(total * total)),
-        "all_squares": F.sum(total * total).over(RECENT.up_to_end),
+        "recent_totals": F.collect_list(total).over(recent.frame),
+        "recent_squares": recent.increase(F.sum(total * total)),
+        "all_squares": F.sum(total * total).over(recent.up_to_end),
     }
     statistics = {
-        "recent_rows": RECENT.increase(rows),
-        "recent_sum": RECENT.sum("total_activity"),
-        "recent_internet": RECENT.sum("internet_activity"),
-        "active_hours": RECENT.increase(F.count_if(total > 0)).cast("int"),
-        "earlier_mean": F.try_divide(EARLIER.sum("total_activity"), EARLIER.increase(rows)),
+        "recent_rows": recent.increase(rows),
+        "recent_sum": recent.sum("total_activity"),
+        "recent_internet": recent.sum("internet_activity"),
+        "active_hours": recent.increase(F.count_if(total > 0)).cast("int"),
+        "earlier_mean": F.try_divide(earlier.sum("total_activity"), earlier.increase(rows)),
     }
     return _derive_features(
         with_lost_digits(with_clock(hourly), *summed)
@@ -86,9 +86,9 @@ def with_features(hourly: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(hourly: DataFrame) -> DataFrame:
+def feature_table(hourly: DataFrame, recent: Period = RECENT, earlier: Period = EARLIER) -> DataFrame:
     """The features of every cell and hour, keyed by ``grid_id`` and ``feature_timestamp``."""
-    return with_features(hourly).select("grid_id", F.col("ts").alias("feature_timestamp"), *FEATURES)
+    return with_features(hourly, recent, earlier).select("grid_id", F.col("ts").alias("feature_timestamp"), *FEATURES)
 
 
 def features_at(hourly: DataFrame, moment: Column) -> DataFrame:

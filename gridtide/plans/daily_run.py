@@ -37,7 +37,7 @@ _REASON_TEXTS = {
 
 
 class UnhealthyRunError(GridtideError):
-    """The run ended unhealthy. ``result`` holds its status record, which has been written."""
+    """The run ended unhealthy. ``result`` holds its written status, and a failed task's error is the cause."""
 
     def __init__(self, result: JobResult):
         super().__init__("; ".join(result.report["reasons"]))
@@ -90,17 +90,17 @@ class _Day:
         return figures(facts, rows_published=F.count("*"), total_activity=F.sum("total_activity"), as_of=F.max("ts"))
 
 
-def _run_in_order(tasks: Mapping[str, Callable[[], None]]) -> dict[str, str]:
-    """Run tasks until one fails, and return how each ended."""
+def _run_in_order(tasks: Mapping[str, Callable[[], None]]) -> tuple[dict[str, str], Exception | None]:
+    """Run tasks until one fails. Return how each ended, and the failure if there was one."""
     states = dict.fromkeys(tasks, UPSTREAM_FAILED)
     for name, task in tasks.items():
         try:
             task()
-        except Exception:
+        except Exception as failure:
             logger.exception("the %s task failed", name)
-            return states | {name: FAILED}
+            return states | {name: FAILED}, failure
         states[name] = SUCCESS
-    return states
+    return states, None
 
 
 def _collect_figures(day: _Day, states: Mapping[str, str]) -> dict:
@@ -148,10 +148,12 @@ def run_day(
     """
     started = utc_now()
     day = _Day(spark, landing, cell_map, workspace, run_id, earlier_log, earlier_records)
-    states = _run_in_order({"ingest": day.ingest, "validate": day.validate, "process": day.process, "load": day.load})
-    status = _status_record(spark, states, {"run_id": run_id, "run_ts": started, **_collect_figures(day, states)})
+    tasks = {"ingest": day.ingest, "validate": day.validate, "process": day.process, "load": day.load}
+    states, failure = _run_in_order(tasks)
+    identity = {"run_id": run_id, "run_ts": started, "error": failure and f"{type(failure).__name__}: {failure}"}
+    status = _status_record(spark, states, identity | _collect_figures(day, states))
     write_status(status, f"{workspace}/status", f"{run_id}-{started:%Y%m%dT%H%M%S%f}")
     result = JobResult(status, status.first().asDict(recursive=True), str(workspace))
     if not result.report["healthy"]:
-        raise UnhealthyRunError(result)
+        raise UnhealthyRunError(result) from failure
     return result

@@ -53,7 +53,7 @@ def run_learning(
     anomalies = OutputFolder(spark, f"{workspace}/anomalies")
 
     def train() -> JobResult:
-        examples = high_activity_examples(rows, join_with_next_hour(read_table(spark, features), rows))
+        examples = high_activity_examples(rows, paired=join_with_next_hour(read_table(spark, features), rows))
         return train_on_examples(examples, f"{workspace}/training", kind)
 
     stages = {

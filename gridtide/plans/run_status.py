@@ -28,6 +28,7 @@ STATUS_FIELDS = {
     "as_of": "timestamp_ntz",
     "healthy": "boolean",
     "reasons": "array<string>",
+    "error": "string",
 }
 
 

@@ -1,13 +1,19 @@
 """Train, test and save risk models."""
 
 import logging
-from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.operators.examples import Examples, describe_splits, high_activity_examples, rule_examples
+from gridtide.operators.examples import (
+    DEFAULT_LABELLING,
+    Examples,
+    Labelling,
+    describe_splits,
+    high_activity_examples,
+    rule_examples,
+)
 from gridtide.operators.models import DEFAULT_VERSION, MODEL_KINDS, evaluate, fit, with_prediction
 from gridtide.sinks.model_store import save_model
 from gridtide.sinks.releases import JobResult, OutputFolder
@@ -17,6 +23,8 @@ logger = logging.getLogger(__name__)
 
 MODEL = "model"
 
+_EXAMPLE_BUILDERS = {"high_activity": high_activity_examples, "rule": rule_examples}
+
 
 def report_splits(examples: Examples) -> dict[str, dict]:
     """Log and return the threshold, class balance and time range of the train and test split."""
@@ -48,21 +56,16 @@ def train_model(
     output: str,
     kind: Literal["logistic", "tree"] = "logistic",
     label: Literal["high_activity", "rule"] = "high_activity",
-    cut: datetime | None = None,
-    threshold_from_train: bool = False,
+    labelling: Labelling = DEFAULT_LABELLING,
     version: str = DEFAULT_VERSION,
 ) -> JobResult:
     """Train a model of a cell's next hour: whether it is high activity, or whether the high-activity rule fires.
 
     Earlier days train and later days test. Raises ``UntrainableError`` if training lacks a class.
     """
-    rows = read_hourly(spark, hourly)
-    if label == "high_activity":
-        examples = high_activity_examples(rows, cut=cut, threshold_from_train=threshold_from_train)
-    elif label == "rule":
-        examples = rule_examples(rows, cut)
-    else:
+    if label not in _EXAMPLE_BUILDERS:
         raise ValueError(f"unknown label: {label}")
+    examples = _EXAMPLE_BUILDERS[label](read_hourly(spark, hourly), labelling)
     return train_on_examples(examples, output, kind, version)
 
 

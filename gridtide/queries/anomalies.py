@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.operators import anomalies, spatial
-from gridtide.operators.examples import high_activity_threshold
+from gridtide.operators.examples import DEFAULT_LABELLING
 from gridtide.operators.frames import latest_time
 from gridtide.operators.quantiles import describe_columns
 from gridtide.plans.alerting import score_anomalies
@@ -67,4 +67,5 @@ def area_wide_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hour's high-activity cells, joined into contiguous zones."""
     hourly = load_hourly(spark, data_dir)
-    return spatial.zones(hourly, load_cells(spark, data_dir), latest_time(hourly), high_activity_threshold(hourly))
+    threshold = DEFAULT_LABELLING.threshold_of(hourly)
+    return spatial.zones(hourly, load_cells(spark, data_dir), latest_time(hourly), threshold)

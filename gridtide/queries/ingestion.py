@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.errors import GridtideError
 from gridtide.operators.health import area_states, audit_ingestion
 from gridtide.plans.daily_run import UnhealthyRunError, run_day
 from gridtide.plans.ingestion import read_unchecked_records, route_deliveries
@@ -30,7 +31,10 @@ def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a day from the landing files to the warehouse; its one status row, also when it is unhealthy."""
+    """Run a day from the landing files to the warehouse; its one status row.
+
+    Missing or bad data gives an unhealthy row. A crash of a task says nothing about the data and is raised.
+    """
     try:
         result = run_day(
             spark,
@@ -42,8 +46,10 @@ def end_to_end_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
             earlier_records=load_table(spark, data_dir, "raw_activity"),
         )
     except UnhealthyRunError as unhealthy:
+        if not isinstance(unhealthy.__cause__, GridtideError | None):
+            raise
         result = unhealthy.result
-    return result.table.drop("run_id", "run_ts", "task_states").fillna(0)
+    return result.table.drop("run_id", "run_ts", "task_states", "error").fillna(0)
 
 
 def run_status_records(spark: SparkSession, data_dir: str) -> DataFrame:

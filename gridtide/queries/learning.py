@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.errors import UntrainableError
-from gridtide.operators.examples import describe_splits, high_activity_examples, pair_with_next_hour
+from gridtide.operators.examples import Labelling, describe_splits, high_activity_examples, pair_with_next_hour
 from gridtide.operators.models import MODEL_KINDS, describe_weights, evaluate
 from gridtide.plans.learning_run import run_learning
 from gridtide.plans.training import MODEL, compare_model_kinds, report_splits, train_model, train_on_examples
@@ -44,7 +44,8 @@ def next_hour_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance and time range of each split when the training period alone sets the threshold."""
     hourly = load_hourly(spark, data_dir)
-    return describe_splits(high_activity_examples(hourly, pair_with_next_hour(hourly), threshold_from_train=True))
+    examples = high_activity_examples(hourly, Labelling(threshold_from_train=True), pair_with_next_hour(hourly))
+    return describe_splits(examples)
 
 
 @_empty_if_untrainable(_PREDICTIONS.format(label="high_activity"))

@@ -6,6 +6,7 @@ import pytest
 from gridtide.plans.daily_run import UnhealthyRunError, run_day
 from gridtide.plans.run_status import publish_run_statuses, read_status
 from gridtide.plans.warehouse import read_star
+from gridtide.queries.ingestion import end_to_end_daily_run
 from tests.builders import (
     GOOD_LINE,
     at,
@@ -39,6 +40,7 @@ def test_three_days_with_a_failure_and_a_restart(spark, tmp_path):
     with pytest.raises(UnhealthyRunError, match="process task"):
         run_day(spark, landing, tmp_path / "no map", workspace, run_id=2)
     assert list(latest()["task_states"].values()) == ["success", "success", "failed", "upstream_failed"]
+    assert "no map does not exist" in latest()["error"]
     assert published() == [(1.0,), (15.0,)]
 
     restarted = run_day(spark, landing, cells, workspace, run_id=2).report
@@ -56,6 +58,15 @@ def test_a_missing_landing_folder_still_leaves_a_status(spark, tmp_path):
     assert (status.task_states.ingest, status.healthy, status.freshness_hours) == ("failed", False, None)
 
 
+def test_the_query_does_not_pass_a_crash_off_as_a_result(spark, awkward_tables, monkeypatch):
+    def crash(*arguments):
+        raise OSError("disk full")
+
+    monkeypatch.setattr("gridtide.plans.daily_run.route_deliveries", crash)
+    with pytest.raises(UnhealthyRunError, match="validate task"):
+        end_to_end_daily_run(spark, awkward_tables)
+
+
 def test_no_status_reads_as_unhealthy(spark, tmp_path):
     status = read_status(spark, tmp_path).first()
     assert (status.healthy, len(status.reasons), status.run_id) == (False, 1, None)

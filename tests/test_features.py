@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridtide.errors import DataQualityError
 from gridtide.functions.times import time_literal
 from gridtide.operators.features import count_leaks, feature_table, features_at, with_features
+from gridtide.operators.periods import Period
 from gridtide.plans import quality
 from gridtide.plans.feature_store import FEATURE_TABLE, append_features, build_features, publish_newest_features
 from gridtide.schema import FEATURES
@@ -57,6 +58,11 @@ def test_features_at_one_time_equal_the_full_table(spark):
     assert_same_rows(features_at(hourly, moment).select("grid_id", *FEATURES).toArrow(), expected.toArrow())
 
 
+def test_the_periods_can_be_changed(spark):
+    features = feature_table(hourly_table(spark, {1: [1.0, 2.0, 4.0, 8.0, 16.0]}), Period(-1, 0), Period(-3, -2))
+    assert rows_of(features)[-1][2:] == (12.0, 3.0, 2, 16 / 12, pytest.approx(4.0), 0.5)
+
+
 def test_later_hours_and_other_cells_never_change_a_feature(spark):
     calm = [100.1 + hour % 7 for hour in range(48)]
     before = feature_table(hourly_table(spark, {1: calm}))

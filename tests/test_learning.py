@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridtide.errors import MissingInputError
-from gridtide.operators.examples import describe_splits, high_activity_examples
+from gridtide.operators.examples import Labelling, describe_splits, high_activity_examples
 from gridtide.plans.learning_run import run_learning
 from gridtide.plans.training import MODEL, train_model
 from gridtide.queries import learning
@@ -153,7 +153,7 @@ def test_stages_run_alone_and_go_on_from_saved_outputs(spark, separable, tmp_pat
 
 
 def test_the_split_can_be_set_by_hand(separable):
-    splits = describe_splits(high_activity_examples(separable, cut=at(10)))
+    splits = describe_splits(high_activity_examples(separable, Labelling(cut=at(10))))
     ranges = rows_of(splits, "split", "first_label_ts", "last_label_ts")
     assert ranges == [("test", at(10), at(95)), ("train", at(1), at(9))]
 
