@@ -100,10 +100,10 @@ def test_the_tree_keeps_up_with_the_naive_rule_and_reloads_unchanged(spark, fold
     assert rescored.toPandas().risk_score.tolist() == scored.risk_score.tolist()
 
 
-def test_the_comparison_of_both_models_adds_up(spark, sample_tables):
-    examples = defined(sample_tables, "next_hour_training_set")
+def test_the_comparison_of_both_models_adds_up(spark, folder):
+    examples = defined(folder, "next_hour_training_set")
     test = examples[examples.split == "test"]
-    rows = {row.model_type: row for row in learning.classifier_evaluation(spark, sample_tables).collect()}
+    rows = {row.model_type: row for row in learning.classifier_evaluation(spark, folder).collect()}
     assert set(rows) == {"logistic", "tree"}
     for row in rows.values():
         assert (row.train_rows, row.test_rows) == (len(examples) - len(test), len(test))
@@ -114,9 +114,9 @@ def test_the_comparison_of_both_models_adds_up(spark, sample_tables):
     assert rows["logistic"].accuracy == pytest.approx((exact == test.high_activity).mean(), abs=0.002)
 
 
-def test_saved_weights_minimise_the_objective_and_are_ranked(spark, sample_tables):
-    weights = learning.model_feature_weights(spark, sample_tables).toPandas().set_index(["model_type", "feature"])
-    objective = Objective(defined(sample_tables, "next_hour_training_set"), "high_activity")
+def test_saved_weights_minimise_the_objective_and_are_ranked(spark, folder):
+    weights = learning.model_feature_weights(spark, folder).toPandas().set_index(["model_type", "feature"])
+    objective = Objective(defined(folder, "next_hour_training_set"), "high_activity")
     logistic, tree = weights.loc["logistic"], weights.loc["tree"]
     saved = np.array([logistic.intercept.iloc[0], *logistic.weight[list(FEATURES)]])
     assert objective(saved) <= 1.001 * objective(objective.minimiser())
