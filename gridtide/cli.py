@@ -86,6 +86,7 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "features-append": feature_store.append_features,
     "features-newest": feature_store.publish_newest_features,
     "train": training.train_model,
+    "model-info": training.describe_model,
     "score": scoring.score_risk,
     "score-requests": scoring.answer_risk_requests,
     "daily-risk": scoring.publish_daily_risk,

@@ -24,7 +24,7 @@ def parse_time(text: Column, layout: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """A real time with every separator where ``layout`` has it.
 
     With the separators in place, Spark's cast accepts only digits between them, except for a sign at the
-    start and a zone or point at the end. Checking just that makes a scan a third faster than a regex does.
+    start and a zone or point at the end. Checking just that takes a quarter less scan time than a regex.
     """
     spelled = text.cast("binary")
     checks = [F.length(spelled) == len(layout), text >= "0001", F.substring(spelled, -1, 1).between(b"0", b"9")]

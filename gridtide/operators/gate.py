@@ -34,9 +34,9 @@ _FAULT_TEXTS = {
 }
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_text_fields(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Split each line once and name its text fields by position."""
-    split = lines.withColumn("fields", split_fields(F.col("line_text")))
+    split = lines.withColumn("fields", split_fields(F.col(text)))
     return split.withColumns({name: field_at(F.col("fields"), at) for at, name in enumerate(RECORD_FIELDS)})
 
 
@@ -66,7 +66,7 @@ def inspect_deliveries(lines: DataFrame) -> DataFrame:
     """
     faults = _line_faults()
     counted = (
-        _with_fields(lines.where(matches_whole(F.col("file_name"), _DELIVERY_NAME)))
+        with_text_fields(lines.where(matches_whole(F.col("file_name"), _DELIVERY_NAME)))
         .groupBy(*DELIVERY_KEY)
         .agg(
             F.min(F.when(_has_text(), F.col("line_no"))).alias("first_line"),
@@ -121,7 +121,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     written = lines.where(is_daily_file() & _has_text())
     headers = materialize(written.groupBy(*DELIVERY_KEY).agg(F.min("line_no").alias("line_no")))
     data = written.join(headers, [*DELIVERY_KEY, "line_no"], "left_anti")
-    records = _with_fields(data).select(
+    records = with_text_fields(data).select(
         F.col("file_name").alias("source_file"), *typed_record([F.col(name) for name in RECORD_FIELDS])
     )
     return with_parsed_time(records).withColumns(calendar_columns("hour_of_day"))

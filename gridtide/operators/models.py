@@ -73,7 +73,9 @@ def _fit_logistic(weighted: DataFrame, version: str) -> LogisticModel:
 
 def _fit_tree(weighted: DataFrame, version: str) -> TreeModel:
     estimator = DecisionTreeClassifier(weightCol="weight", maxDepth=5, minInstancesPerNode=10, maxBins=64, seed=0)
-    return TreeModel(version, estimator.fit(_with_vector(weighted)))
+    # Told the number of classes, Spark ML skips the pass that would count them.
+    two_classes = weighted.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return TreeModel(version, estimator.fit(_with_vector(two_classes)))
 
 
 _FITTERS = {LogisticModel.kind: _fit_logistic, TreeModel.kind: _fit_tree}

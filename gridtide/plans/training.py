@@ -14,8 +14,8 @@ from gridtide.operators.examples import (
     high_activity_examples,
     rule_examples,
 )
-from gridtide.operators.models import DEFAULT_VERSION, MODEL_KINDS, evaluate, fit, with_prediction
-from gridtide.sinks.model_store import save_model
+from gridtide.operators.models import DEFAULT_VERSION, MODEL_KINDS, describe_weights, evaluate, fit, with_prediction
+from gridtide.sinks.model_store import load_model, save_model
 from gridtide.sinks.releases import JobResult, OutputFolder
 from gridtide.sources.tables import Source, read_hourly
 
@@ -69,6 +69,11 @@ def train_model(
     return train_on_examples(examples, output, kind, version)
 
 
+def describe_model(spark: SparkSession, model: Source) -> DataFrame:
+    """Show the kind of the newest saved model and the weight of each feature in it."""
+    return describe_weights(spark, [load_model(spark, model)])
+
+
 def compare_model_kinds(examples: Examples) -> DataFrame:
     """Fit every kind of model to the same train rows and put their test metrics side by side."""
     models = {kind: fit(kind, examples.train, examples.label) for kind in MODEL_KINDS}

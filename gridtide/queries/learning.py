@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.errors import UntrainableError
 from gridtide.operators.examples import Labelling, describe_splits, high_activity_examples, pair_with_next_hour
-from gridtide.operators.models import MODEL_KINDS, describe_weights, evaluate
+from gridtide.operators.models import MODEL_KINDS, describe_weights, evaluate, fit
 from gridtide.plans.learning_run import run_learning
-from gridtide.plans.training import MODEL, compare_model_kinds, report_splits, train_model, train_on_examples
+from gridtide.plans.training import compare_model_kinds, report_splits, train_model
 from gridtide.queries.inputs import load_hourly
-from gridtide.sinks.model_store import load_all_models, load_model
+from gridtide.sinks.model_store import load_all_models, load_model, save_model
 from gridtide.sinks.scratch import scratch_folder
 from gridtide.sources.tables import load_table
 
@@ -81,8 +81,10 @@ def classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives each kind of model, read back from the saved models, largest weight first."""
     examples = high_activity_examples(load_hourly(spark, data_dir))
-    releases = [train_on_examples(examples, scratch_folder(spark, "model"), kind).path for kind in MODEL_KINDS]
-    return describe_weights(spark, [load_model(spark, f"{release}/{MODEL}") for release in releases])
+    folder = scratch_folder(spark, "models")
+    for kind in MODEL_KINDS:
+        save_model(spark, fit(kind, examples.train, examples.label), f"{folder}/{kind}")
+    return describe_weights(spark, [load_model(spark, f"{folder}/{kind}") for kind in MODEL_KINDS])
 
 
 def stored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

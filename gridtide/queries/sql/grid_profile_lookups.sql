@@ -1,5 +1,6 @@
 SELECT lookup_id, l.grid_id,
-       CASE WHEN s.grid_id IS NULL THEN 'unknown_grid' WHEN f.grid_id IS NULL THEN 'no_features' ELSE 'ok' END AS status,
+       CASE WHEN s.grid_id IS NULL THEN 'unknown_grid' WHEN f.grid_id IS NULL THEN 'no_features'
+            ELSE 'ok' END AS status,
        centroid_latitude, centroid_longitude, area || '-grid.geojson#' || s.grid_id AS geometry_reference,
        f.* EXCLUDE (grid_id)
 FROM grid_lookups l LEFT JOIN shapes s ON s.grid_id = l.grid_id LEFT JOIN served_features f ON f.grid_id = s.grid_id

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import DataStreamReader
 from gridtide import filesystem
 from gridtide.errors import MissingInputError
 from gridtide.functions.parsing import typed_record
-from gridtide.schema import DAILY_FILE_GLOB, MEASURES, RAW_MEASURES, RECORD_FIELDS, ddl
+from gridtide.operators.gate import with_text_fields
+from gridtide.schema import DAILY_FILE_GLOB, DAILY_FILE_HEADER, MEASURES, RAW_MEASURES, RECORD_FIELDS, ddl
 from gridtide.sinks.releases import OutputFolder
 from gridtide.sources.tables import (
     Source,
@@ -62,10 +63,10 @@ def read_live_records(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def _read_accepted_files(spark: SparkSession, folders: list[str]) -> DataFrame:
-    # Only a file's first part has the header, and the gate accepts no data line that resembles it.
-    fields = _as_fields(spark.read).option("recursiveFileLookup", True).load(folders)
+    # Only a file's first part has the header, and the gate accepts no data line that equals it.
+    lines = spark.read.text(folders, recursiveFileLookup=True).where(~F.col("value").isin(DAILY_FILE_HEADER, ""))
     name = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/", 1)
-    return _typed(fields.where(F.col("datetime") != "datetime"), name)
+    return _typed(with_text_fields(lines, "value"), name)
 
 
 def daily_file_names(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -44,6 +44,11 @@ def test_a_query_is_shown(run, sample_tables):
     assert (status, printed.count("high_activity")) == (0, 10)
 
 
+def test_a_saved_model_is_described(run, sample_tables):
+    status, printed = run("model-info", "--model", f"{sample_tables}/risk_models.parquet")
+    assert (status, printed.count("logistic")) == (0, 6)
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_has_help(job, capsys):
     with pytest.raises(SystemExit, match="0"):

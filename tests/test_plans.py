@@ -62,7 +62,7 @@ def test_each_time_is_parsed_once(spark, sample_tables, plan_of):
     assert plan_of(QUERIES["daily_grid_activity"](spark, sample_tables)).count("as timestamp_ntz") == 1
 
 
-def test_a_hot_question_is_split_when_its_answers_are_too_many_to_broadcast(spark, settings, plan_of):
+def test_a_hot_cell_among_lookups_is_split_when_nothing_can_be_broadcast(spark, settings, plan_of):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
