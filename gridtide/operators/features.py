@@ -18,7 +18,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.labels import all_labels
@@ -27,6 +27,7 @@ from gridtide.functions.times import hours_between, time_literal
 from gridtide.operators.frames import figures
 from gridtide.operators.periods import Period, with_clock, with_lost_digits
 from gridtide.schema import FEATURES, MEASURES, TOTALS
+from gridtide.sinks.scratch import materialize
 
 RECENT_HOURS = 24
 LOOKBACK_HOURS = 168
@@ -116,7 +117,8 @@ def features_at(hourly: DataFrame, moment: Column) -> DataFrame:
 
 def newest_features(hourly: DataFrame, now: datetime | None) -> DataFrame:
     """Each cell's features at its own latest row, whether a full day stands behind them, and their age."""
-    return features_at(hourly, F.max("ts").over(Window.partitionBy("grid_id"))).select(
+    latest = materialize(hourly.groupBy("grid_id").agg(F.max("ts").alias("latest_ts")))
+    return features_at(hourly.join(latest, "grid_id"), F.col("latest_ts")).select(
         "grid_id",
         F.col("ts").alias("feature_timestamp"),
         *FEATURES,

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.operators.checks import require
+
 logger = logging.getLogger(__name__)
 
 
@@ -68,6 +70,7 @@ def fit_coefficients(
     measure = _objective(rows, features)
     point = np.zeros(1 + len(features))
     here = measure(point)
+    require(np.isfinite(here.curvature).all(), "the training rows hold features that are NaN, infinite or too large")
     step = here.newton_step()
     for _ in range(max_passes - 1):
         if step @ here.gradient <= tolerance * here.loss:

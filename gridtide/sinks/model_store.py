@@ -5,6 +5,7 @@ A tree has null coefficients there and keeps its Spark ML files in a hidden fold
 """
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -44,7 +45,7 @@ def _models_of(rows: list[Row], table: DataFrame) -> list[RiskModel]:
     def model_of(row: Row) -> RiskModel:
         if row.intercept is not None:
             return LogisticModel(row.model_version, row.intercept, {name: row[f"w_{name}"] for name in FEATURES})
-        folder = posixpath.dirname(table.inputFiles()[0])
+        folder = posixpath.dirname(unquote(table.inputFiles()[0]))
         return TreeModel(row.model_version, DecisionTreeClassificationModel.load(f"{folder}/{_TREE_FOLDER}"))
 
     if not rows:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridtide import filesystem
+from gridtide.errors import GridtideError
 from gridtide.functions.measures import totals
 from gridtide.functions.times import from_instant, plus_hours
 from gridtide.operators.alerts import DEFAULT_RULES, AlertRules, one_row_per_alert
@@ -38,6 +39,8 @@ def _run_by_hour(
     beside: Sequence[DataStreamWriter] = (),
 ) -> JobResult:
     """Append ``finish`` of the closed windows to a table; ``ts`` is the start of a window's last hour."""
+    if set(str(output)) & set(" %#?"):
+        raise GridtideError(f"Spark cannot read a stream's state from a path with a space, %, # or ?: {output}")
 
     def rows_of(aggregated: DataFrame) -> DataFrame:
         hours = aggregated.withColumn("ts", plus_hours(from_instant("window.end"), -1))

@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from gridtide.errors import MissingInputError
+from gridtide.errors import DataQualityError, MissingInputError
 from gridtide.operators.examples import Labelling, describe_splits, high_activity_examples
+from gridtide.operators.models import fit
 from gridtide.plans.learning_run import run_learning
 from gridtide.plans.training import MODEL, train_model
 from gridtide.queries import learning
@@ -88,7 +90,7 @@ def test_the_rule_label_model_reaches_the_exact_minimiser(spark, folder):
 
 
 def test_the_tree_keeps_up_with_the_naive_rule_and_reloads_unchanged(spark, folder, tmp_path):
-    result = train_model(spark, load_hourly(spark, folder), tmp_path, kind="tree")
+    result = train_model(spark, load_hourly(spark, folder), tmp_path / "my models", kind="tree")
     test = defined(folder, "next_hour_training_set").query("split == 'test'")
     scored = test.merge(result.table.toPandas())
     naive = scored.avg_activity >= result.report["splits"]["test"]["threshold"]
@@ -96,7 +98,8 @@ def test_the_tree_keeps_up_with_the_naive_rule_and_reloads_unchanged(spark, fold
     assert mean_recall(scored.high_activity, scored.predicted) >= mean_recall(scored.high_activity, naive) - 0.05
     assert scored.risk_score.nunique() <= 32
     assert result.report["accuracy"] == pytest.approx((scored.predicted == scored.high_activity).mean())
-    rescored = load_model(spark, tmp_path / MODEL).with_risk_score(spark.createDataFrame(scored[list(FEATURES)]))
+    reloaded = load_model(spark, tmp_path / "my models" / MODEL)
+    rescored = reloaded.with_risk_score(spark.createDataFrame(scored[list(FEATURES)]))
     assert rescored.toPandas().risk_score.tolist() == scored.risk_score.tolist()
 
 
@@ -152,6 +155,12 @@ def test_stages_run_alone_and_go_on_from_saved_outputs(spark, separable, tmp_pat
     assert "look for leakage" in caplog.text
 
 
+def test_features_that_are_not_finite_stop_the_fit(separable):
+    train = high_activity_examples(separable).train.withColumn("variability", F.lit(float("nan")))
+    with pytest.raises(DataQualityError, match="NaN"):
+        fit("logistic", train, "high_activity")
+
+
 def test_the_split_can_be_set_by_hand(separable):
     splits = describe_splits(high_activity_examples(separable, Labelling(cut=at(10))))
     ranges = rows_of(splits, "split", "first_label_ts", "last_label_ts")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from gridtide.errors import GridtideError
 from gridtide.queries.catalog import sql_definition
 from gridtide.queries.inputs import load_hourly
 from gridtide.sources.daily_files import read_records
@@ -132,6 +133,12 @@ def test_an_empty_feed_gives_no_rows(spark, feed, tmp_path, name):
     assert JOBS[name](spark, feed, hourly_table(spark, {1: [4.0]}), str(tmp_path / "out")).table.collect() == []
 
 
+def test_an_output_path_whose_state_could_not_be_read_is_refused_at_once(spark, feed, tmp_path):
+    with pytest.raises(GridtideError, match="with a space"):
+        alert_on_spikes(spark, feed, str(tmp_path / "my alerts"))
+    assert not (tmp_path / "my alerts").exists()
+
+
 def test_a_continuous_job_runs_until_one_of_its_queries_is_stopped(spark, feed, tmp_path):
     results = []
     job = threading.Thread(target=lambda: results.append(land_events(spark, feed, str(tmp_path / "zone"), "1 second")))
