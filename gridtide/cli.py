@@ -63,6 +63,7 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "usage": usage_summary.summarize_usage,
     "refresh-dates": hourly_table.refresh_dates,
     "upsert-hours": hourly_table.upsert_hours,
+    "add-files": hourly_table.add_accepted_files,
     "check-keys": quality.find_repeated_keys,
     "check-hourly": quality.verify_hourly_table,
     "check-leakage": quality.check_feature_leakage,

@@ -39,14 +39,14 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The names of the matching files that hold no bytes, with their modification times in milliseconds."""
+def list_files(spark: SparkSession, pattern: str) -> list[dict]:
+    """The ``name``, ``bytes`` and modification time (``millis``) of each file that a glob pattern matches."""
     system, location = _locate(spark, pattern)
-    return {
-        status.getPath().getName(): status.getModificationTime()
+    return [
+        {"name": status.getPath().getName(), "bytes": status.getLen(), "millis": status.getModificationTime()}
         for status in system.globStatus(location) or ()
-        if status.getLen() == 0 and status.isFile()
-    }
+        if status.isFile()
+    ]
 
 
 def create_file(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:

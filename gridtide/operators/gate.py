@@ -58,15 +58,23 @@ def _line_faults() -> dict[str, Column]:
     return faults
 
 
+def pending_deliveries(rows: DataFrame, log: DataFrame | None) -> DataFrame:
+    """The rows of deliveries that are properly named and have no entry in the raw zone's log yet."""
+    named = rows.where(matches_whole(F.col("file_name"), _DELIVERY_NAME))
+    if log is None:
+        return named
+    return named.join(log.withColumnRenamed("filename", "file_name"), list(DELIVERY_KEY), "left_anti")
+
+
 def inspect_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per properly named delivery: its first ``fault`` or null, and its line counts.
+    """One row per delivery: its first ``fault`` or null, and its line counts.
 
     It takes one pass. Which line is the header is known only after the sums, so all lines are counted as
     data, and what a correct header added to each count is then taken off again.
     """
     faults = _line_faults()
     counted = (
-        with_text_fields(lines.where(matches_whole(F.col("file_name"), _DELIVERY_NAME)))
+        with_text_fields(lines)
         .groupBy(*DELIVERY_KEY)
         .agg(
             F.min(F.when(_has_text(), F.col("line_no"))).alias("first_line"),

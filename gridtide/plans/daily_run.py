@@ -19,12 +19,11 @@ from gridtide.operators.frames import figures, single_row
 from gridtide.operators.gate import VALID
 from gridtide.operators.health import FAILED, SUCCESS, TASKS, UPSTREAM_FAILED, routing_figures, with_verdict
 from gridtide.plans.activity_batch import HOURLY_SUMMARY, run_activity_batch
-from gridtide.plans.ingestion import INGESTION_LOG, route_deliveries
+from gridtide.plans.ingestion import INGESTION_LOG, read_pending, route_deliveries
 from gridtide.plans.run_status import STATUS_FIELDS, write_status
 from gridtide.plans.warehouse import load_star, read_star
 from gridtide.sinks.releases import JobResult, OutputFolder
 from gridtide.sources.daily_files import find_raw_zone_records, read_records
-from gridtide.sources.landing import read_landing
 from gridtide.sources.tables import Source
 
 logger = logging.getLogger(__name__)
@@ -62,7 +61,7 @@ class _Day:
         self.warehouse = f"{self.workspace}/warehouse"
 
     def ingest(self) -> None:
-        self.landing = read_landing(self.spark, self.landing)
+        self.landing = read_pending(self.spark, self.landing, self.zone)
 
     def validate(self) -> None:
         route_deliveries(self.spark, self.landing, self.zone, self.run_id, self.earlier_log, self.earlier_records)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from gridtide.functions.labels import first_label
 from gridtide.functions.times import date_of
 from gridtide.operators.checks import require_unique
+from gridtide.operators.cleaning import clean_records
+from gridtide.operators.rollups import hourly_summary
 from gridtide.schema import HOURLY_KEY, MEASURES, TABLE_SCHEMAS
 from gridtide.sinks.dated_table import DATE_COLUMN, DatedTable
-from gridtide.sinks.releases import JobResult
+from gridtide.sinks.releases import JobResult, release_number
 from gridtide.sinks.scratch import materialize
+from gridtide.sources.daily_files import accepted_folders, read_accepted_files
 from gridtide.sources.tables import Source, read_hourly
 
 _STORED_SCHEMA = f"{TABLE_SCHEMAS['hourly_history']}, {DATE_COLUMN} date"
@@ -67,3 +70,22 @@ def upsert_hours(spark: SparkSession, hourly: Source, table: str) -> JobResult:
     action = F.when(concerned, F.col("action")).otherwise("kept")
     rows = stored.read(f"{_STORED_SCHEMA}, action string").select(*HOURLY_KEY, *MEASURES, action.alias("action"))
     return JobResult(rows, {"dates": dates}, table)
+
+
+def add_accepted_files(spark: SparkSession, zone: str, table: str) -> JobResult:
+    """Add the activity of the files that the gate has accepted since the last call, each exactly once.
+
+    Sums add up, so late records join their own hours and the table equals a batch over all accepted files.
+    But only the new files and the dates they touch are read. A table follows one raw zone.
+    """
+    stored = DatedTable(spark, table)
+    applied = stored.applied_inputs()
+    gate_runs = {release_number(folder): folder for folder in accepted_folders(spark, zone)}
+    pending = {run: folder for run, folder in gate_runs.items() if run not in applied}
+    dates = []
+    if pending:
+        records = clean_records(read_accepted_files(spark, list(pending.values())))
+        new = materialize(_dated_rows(spark, hourly_summary(records)))
+        old = stored.read(_STORED_SCHEMA).where(F.col(DATE_COLUMN).isin(_dates_of(new)))
+        dates = stored.replace_dates(_dated_rows(spark, hourly_summary(old.unionByName(new))), inputs=pending)
+    return JobResult(stored.read(_STORED_SCHEMA), {"gate_runs": len(pending), "dates": dates}, table)

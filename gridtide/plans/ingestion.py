@@ -1,13 +1,20 @@
 """From the landing folder into the raw zone."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.errors import MissingInputError
 from gridtide.functions.times import time_literal, utc_now
-from gridtide.operators.gate import VALID, inspect_deliveries, is_daily_file, judge_deliveries, parse_lines
+from gridtide.operators.gate import (
+    VALID,
+    inspect_deliveries,
+    is_daily_file,
+    judge_deliveries,
+    parse_lines,
+    pending_deliveries,
+)
 from gridtide.schema import DAILY_FILE_GLOB, DELIVERY_KEY
 from gridtide.sinks.releases import JobResult, OutputFolder
 from gridtide.sources.daily_files import ACCEPTED_ROUTE, daily_file_names, read_records
@@ -47,6 +54,12 @@ def _valid_names(log: DataFrame) -> DataFrame:
     return log.where(F.col("status") == VALID).select(F.col("filename").alias("file_name"))
 
 
+def read_pending(spark: SparkSession, landing: Source, zone: str) -> DataFrame:
+    """The lines of the deliveries that have not been routed to this raw zone yet."""
+    log = OutputFolder(spark, zone).find(INGESTION_LOG)
+    return read_landing(spark, landing, choose=partial(pending_deliveries, log=log))
+
+
 def route_deliveries(
     spark: SparkSession,
     landing: Source,
@@ -63,10 +76,9 @@ def route_deliveries(
     occur in ``earlier_records`` count as accepted before. The result holds the new log entries.
     """
     raw_zone = OutputFolder(spark, zone)
-    lines = read_landing(spark, landing)
+    lines = read_pending(spark, landing, zone)
     accepted = [lines.select("file_name").limit(0)]
     if (log := raw_zone.find(INGESTION_LOG)) is not None:
-        lines = lines.join(log.withColumnRenamed("filename", "file_name"), list(DELIVERY_KEY), "left_anti")
         accepted.append(_valid_names(log))
     if (placed_directly := daily_file_names(spark, raw_zone.path)) is not None:
         accepted.append(placed_directly)
@@ -75,7 +87,7 @@ def route_deliveries(
     if earlier_records is not None:
         accepted.append(read_records(spark, earlier_records).select("source_file"))
 
-    entries = judge_deliveries(inspect_deliveries(lines), reduce(lambda a, b: a.union(b), accepted)).withColumns(
+    entries = judge_deliveries(inspect_deliveries(lines), reduce(DataFrame.union, accepted)).withColumns(
         {"processed_at": time_literal(utc_now()), "run_id": F.lit(run_id).cast("bigint")}
     )
     with raw_zone.release(addition=True) as release:

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.operators.checks import check_hourly_table
 from gridtide.operators.geography import id_range
 from gridtide.plans.activity_batch import run_activity_batch, run_clamped_batch
-from gridtide.plans.hourly_table import refresh_dates, upsert_hours
+from gridtide.plans.hourly_table import add_accepted_files, refresh_dates, upsert_hours
+from gridtide.plans.ingestion import route_deliveries
 from gridtide.plans.usage_summary import summarize_usage
 from gridtide.queries.inputs import load_arrived_hours, load_cells, load_hourly, load_raw
 from gridtide.sinks.scratch import scratch_folder
+from gridtide.sources.tables import load_table
 
 
 def activity_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,12 @@ def hourly_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_folder(spark, "hourly")
     refresh_dates(spark, load_hourly(spark, data_dir), table)
     return upsert_hours(spark, load_arrived_hours(spark, data_dir), table).table
+
+
+def incremental_hourly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records' hourly table after the files that pass the gate have been added, without a rebuild."""
+    zone, table = scratch_folder(spark, "raw-zone"), scratch_folder(spark, "hourly")
+    refresh_dates(spark, load_arrived_hours(spark, data_dir), table)
+    landing, log = load_table(spark, data_dir, "landing_lines"), load_table(spark, data_dir, "ingestion_log")
+    route_deliveries(spark, landing, zone, earlier_log=log, earlier_records=load_raw(spark, data_dir))
+    return add_accepted_files(spark, zone, table).table

@@ -1,7 +1,7 @@
 """An hourly table stored by date, in which a run replaces only the dates that it processed."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from gridtide.errors import MissingInputError
 from gridtide.sinks.releases import OutputFolder
 
 DATE_COLUMN = "activity_date"
+_INPUT_MARKER = "_input."
 
 
 def grouped_by_date(hourly: DataFrame, slices: int = 8) -> DataFrame:
@@ -48,16 +49,25 @@ class DatedTable:
             raise MissingInputError(f"no date has been published in {self.folder.path}")
         return reader.parquet()
 
-    def replace_dates(self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None) -> list[date]:
+    def applied_inputs(self) -> set[str]:
+        """The names of all inputs that published changes were made from."""
+        return {path.rpartition(_INPUT_MARKER)[2] for path in self.folder.locations(f"{_INPUT_MARKER}*")}
+
+    def replace_dates(
+        self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None, inputs: Iterable[str] = ()
+    ) -> list[date]:
         """Replace every date that occurs in ``rows``, and return those dates.
 
         ``check`` sees the written rows before anybody else; if it raises, the table stays as it was.
+        The names in ``inputs`` are published with the rows, which lets a job apply each input exactly once.
         """
         spark = self.folder.spark
         with self.folder.release(addition=True) as release:
             grouped_by_date(rows).write.mode("append").partitionBy(DATE_COLUMN).parquet(release.path)
             if check:
                 check(spark.read.schema(rows.schema).parquet(release.path))
+            for name in inputs:
+                filesystem.create_file(spark, f"{release.path}/{_INPUT_MARKER}{name}")
             written = filesystem.matching_paths(spark, f"{release.path}/{DATE_COLUMN}=*")
             release.report(dates=[date.fromisoformat(path.rpartition("=")[2]) for path in written])
         return release.figures["dates"]

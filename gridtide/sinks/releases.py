@@ -30,6 +30,11 @@ _ADDITION = "_published.addition"
 _CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
+def release_number(path: str) -> str:
+    """The number of the release that a path lies in, as its folder spells it."""
+    return path.rpartition("/release=")[2].partition("/")[0]
+
+
 @dataclass(frozen=True)
 class JobResult:
     """What a job hands back: its main table, the figures it reports and the folder it wrote."""
@@ -117,7 +122,7 @@ class OutputFolder:
         """
         based_on = self._markers()
         begun = filesystem.matching_paths(self.spark, f"{self.path}/release=*")
-        number = int(begun[-1].rpartition("=")[2]) + 1 if begun else 1
+        number = int(release_number(begun[-1])) + 1 if begun else 1
         release = Release(f"{self.path}/release={number:09d}")
         filesystem.create_file(self.spark, f"{release.path}/_begun")
         yield release

@@ -62,7 +62,13 @@ def read_live_records(spark: SparkSession, zone: str) -> DataFrame:
     return _typed(_as_fields(spark.read).load(f"{zone}/{LIVE_RECORDS}"), F.lit(LIVE_RECORDS))
 
 
-def _read_accepted_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+def accepted_folders(spark: SparkSession, zone: str) -> list[str]:
+    """The folders of accepted files, one for each run of the gate that accepted any."""
+    return OutputFolder(spark, zone).locations(f"route={ACCEPTED_ROUTE}")
+
+
+def read_accepted_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The records in some of those folders."""
     # Only a file's first part has the header, and the gate accepts no data line that equals it.
     lines = spark.read.text(folders, recursiveFileLookup=True).where(~F.col("value").isin(DAILY_FILE_HEADER, ""))
     name = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/", 1)
@@ -83,8 +89,8 @@ def find_raw_zone_records(spark: SparkSession, zone: str) -> DataFrame | None:
     parts = []
     if filesystem.any_match(spark, f"{zone}/{DAILY_FILE_GLOB}"):
         parts.append(read_daily_files(spark.read, zone))
-    if accepted := OutputFolder(spark, zone).locations(f"route={ACCEPTED_ROUTE}"):
-        parts.append(_read_accepted_files(spark, accepted))
+    if accepted := accepted_folders(spark, zone):
+        parts.append(read_accepted_files(spark, accepted))
     if filesystem.exists(spark, f"{zone}/{LIVE_RECORDS}"):
         parts.append(read_live_records(spark, zone))
     return reduce(DataFrame.unionByName, parts) if parts else None

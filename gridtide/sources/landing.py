@@ -4,25 +4,36 @@ A delivery is one file: the rows that share ``file_name`` and ``arrived_at`` (it
 """
 
 import os
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtide import filesystem
-from gridtide.functions.times import from_instant
-from gridtide.schema import DAILY_FILE_GLOB, DELIVERY_KEY, TABLE_SCHEMAS
+from gridtide.functions.times import from_epoch_micros, from_instant
+from gridtide.schema import DAILY_FILE_GLOB, DELIVERY_KEY
 from gridtide.sinks.scratch import materialize
 from gridtide.sources.tables import Source, find_table, input_file_name
 
 
-def _numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Number the lines of each file although several tasks read it, without shuffling the lines.
+def _list_deliveries(spark: SparkSession, pattern: str) -> DataFrame:
+    """The matching files and their sizes. Spark's own readers would pass over those of no bytes in silence."""
+    layout = pa.schema({"name": pa.string(), "bytes": pa.int64(), "millis": pa.int64()})
+    files = spark.createDataFrame(pa.Table.from_pylist(filesystem.list_files(spark, pattern), layout))
+    arrived_at = from_epoch_micros(F.col("millis") * 1000)
+    return files.select(F.col("name").alias("file_name"), arrived_at.alias("arrived_at"), "bytes")
+
+
+def _numbered_lines(spark: SparkSession, pattern: str, names: list[str]) -> DataFrame:
+    """Number the lines of the named files although several tasks read each, without shuffling the lines.
 
     The lines are copied once, so what is checked is what gets routed even if a sender rewrites a file.
     """
+    # Spark applies a filter on file metadata to its listing, so the other files are not opened.
+    text = spark.read.text(pattern).where(input_file_name().isin(names))
     lines = materialize(
-        spark.read.text(pattern).select(
+        text.select(
             input_file_name().alias("file_name"),
             from_instant("_metadata.file_modification_time").alias("arrived_at"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -38,30 +49,20 @@ def _numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One null line for each file of no bytes, which Spark's file readers would pass over in silence."""
-    modified = filesystem.empty_files(spark, pattern)
-    listing = pa.table(
-        {"file_name": pa.array(modified.keys(), pa.string()), "millis": pa.array(modified.values(), pa.int64())}
-    )
-    return (
-        spark.createDataFrame(listing)
-        .withColumn("modified", F.timestamp_millis("millis"))
-        .select(
-            "file_name",
-            from_instant("modified").alias("arrived_at"),
-            F.lit(1).cast("bigint").alias("line_no"),
-            F.lit(None).cast("string").alias("line_text"),
-        )
-    )
-
+def read_landing(
+    spark: SparkSession, source: Source, choose: Callable[[DataFrame], DataFrame] = lambda deliveries: deliveries
+) -> DataFrame:
+    """The lines of a landing table, or of a landing folder's daily files; an empty file is one null line.
 
-def read_landing(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines of a landing table, or of a landing folder's daily files. Other files are not opened."""
+    ``choose`` filters rows by their delivery. In a folder, only the files that it keeps are opened.
+    """
     table = find_table(spark, source)
     if table is not None:
-        return table
+        return choose(table)
     pattern = f"{os.fspath(source)}/{DAILY_FILE_GLOB}"
-    if not filesystem.any_match(spark, pattern):
-        return spark.createDataFrame([], TABLE_SCHEMAS["landing_lines"])
-    return _numbered_lines(spark, pattern).unionByName(_empty_files(spark, pattern))
+    deliveries = choose(_list_deliveries(spark, pattern))
+    empty = deliveries.where(F.col("bytes") == 0).select(
+        *DELIVERY_KEY, F.lit(1).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line_text")
+    )
+    names = [row.file_name for row in deliveries.where(F.col("bytes") > 0).collect()]
+    return _numbered_lines(spark, pattern, names).unionByName(empty) if names else empty

@@ -5,12 +5,16 @@ import os
 import pytest
 
 from gridtide.errors import MissingInputError
+from gridtide.operators.cleaning import clean_records
+from gridtide.operators.rollups import hourly_summary
 from gridtide.plans import ingestion
+from gridtide.plans.hourly_table import add_accepted_files
 from gridtide.plans.ingestion import INGESTION_LOG, read_unchecked_records, route_deliveries
 from gridtide.schema import DAILY_FILE_HEADER
 from gridtide.sinks.releases import OutputFolder
 from gridtide.sources.daily_files import read_records
 from gridtide.sources.landing import read_landing
+from gridtide.sources.tables import read_hourly
 from tests.builders import GOOD_LINE, daily_name, files_under, rows_of, write_daily_file
 
 
@@ -113,6 +117,32 @@ def test_a_long_file_is_read_and_written_by_many_tasks_and_stays_the_same(spark,
     assert rows_of(read_records(spark, zone), "cellid") == [(cell,) for cell in range(3000)]
 
 
+def test_routed_files_are_not_read_again(spark, landing, zone):
+    write_daily_file(landing, daily_name(1), GOOD_LINE)
+    log = route_deliveries(spark, landing, zone).table
+    write_daily_file(landing, daily_name(2), GOOD_LINE)
+    # A wrong checksum makes any attempt to read the first file fail.
+    (landing / f".{daily_name(1)}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_landing(spark, landing)
+    assert rows_of(log.union(route_deliveries(spark, landing, zone).table), "status") == [("VALID",), ("VALID",)]
+
+
+def test_adding_accepted_files_day_by_day_equals_one_batch(spark, landing, zone, tmp_path):
+    def line(day: int) -> str:
+        return GOOD_LINE.replace("03-12", f"03-{day}")
+
+    touched = []
+    for day, lines in ((11, [line(11)]), (12, [line(12)]), (13, [line(13), line(12)])):
+        write_daily_file(landing, daily_name(day), *lines)
+        route_deliveries(spark, landing, zone)
+        touched += [[date.day for date in add_accepted_files(spark, zone, tmp_path / "hourly").report["dates"]]]
+    assert touched == [[11], [12], [12, 13]]
+    assert add_accepted_files(spark, zone, tmp_path / "hourly").report == {"gate_runs": 0, "dates": []}
+    rebuilt = hourly_summary(clean_records(read_records(spark, zone)))
+    assert rows_of(read_hourly(spark, tmp_path / "hourly")) == rows_of(rebuilt)
+
+
 def test_an_empty_landing_folder_routes_nothing(spark, landing, zone):
     assert route_deliveries(spark, landing, zone).table.count() == 0
 
