@@ -83,8 +83,9 @@ def estimate_quartiles(hourly: DataFrame, accuracy: int = 10_000) -> DataFrame:
             "estimate",
         )
 
+    days = daily_grid_totals(hourly)
     return (
         quartiles("grid_hour", hourly, "total_activity")
-        .unionByName(quartiles("grid_day", daily_grid_totals(hourly), "daily_activity"))
-        .unionByName(quartiles("grid", grid_totals(hourly), "total_activity"))
+        .unionByName(quartiles("grid_day", days, "daily_activity"))
+        .unionByName(quartiles("grid", days.groupBy("grid_id").agg(*sums("daily_activity")), "daily_activity"))
     )

@@ -1,6 +1,6 @@
 """The Spark session that the command line runs jobs in.
 
-Library functions work in any session. They neither change its settings nor depend on its time zone.
+Library functions work in any session. They leave its settings as they were and ignore its time zone.
 """
 
 from pyspark.sql import SparkSession
@@ -22,11 +22,7 @@ def build_session(app_name: str = "gridtide") -> SparkSession:
     """Start or join a session and apply the recommended settings that the launcher left unset."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
     launched_with = spark.sparkContext.getConf()
-    settings = dict(RECOMMENDED_SETTINGS)
-    if runs_in_one_process(spark):
-        # Streams keep one state store per shuffle partition, and Spark's default of 200 overwhelms one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in settings.items():
+    for key, value in RECOMMENDED_SETTINGS.items():
         if not launched_with.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -21,7 +21,8 @@ def feed_from_table(events: DataFrame, min_batches: int = 2) -> Feed:
     folder = f"{scratch_folder(spark, 'feed')}/events"
     files_per_batch = spark.sparkContext.defaultParallelism
     batches = max(min_batches, math.ceil(events.count() / (files_per_batch * EVENTS_PER_FILE)))
-    events.repartitionByRange(batches * files_per_batch, "received_at", "event_id").write.parquet(folder)
+    # A stream sends all copies of an event to one task. A stored table may hold very many, so fold them first.
+    events.distinct().repartitionByRange(batches * files_per_batch, "received_at", "event_id").write.parquet(folder)
 
     files = filesystem.matching_paths(spark, f"{folder}/part-*")
     files.sort(key=lambda path: int(path.rpartition("/part-")[2].partition("-")[0]))

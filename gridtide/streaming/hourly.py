@@ -47,7 +47,7 @@ def _run_by_hour(
         return finish(hours.drop("window").withColumnRenamed("cell_id", "grid_id"))
 
     closed = rows_of(windows)
-    progress = run_streams([append_to(closed, output, name), *beside], every)
+    progress = run_streams(windows.sparkSession, [append_to(closed, output, name), *beside], every)
     table, checkpoint = read_appended(closed, output, name), checkpoint_of(output, name)
     if filesystem.any_match(windows.sparkSession, f"{checkpoint}/commits/[0-9]*"):
         table = table.unionByName(rows_of(_open_windows(windows, checkpoint)))

@@ -44,6 +44,6 @@ def track_cells(spark: SparkSession, feed: Feed, output: str, every: str | None
     )
     folder = OutputFolder(spark, output)
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_of(output, STATE_TABLE))
-    progress = run_streams([writer.foreachBatch(lambda changed, _: _upsert(folder, changed))], every)
+    progress = run_streams(spark, [writer.foreachBatch(lambda changed, _: _upsert(folder, changed))], every)
     state = folder.find(STATE_TABLE)
     return JobResult(spark.createDataFrame([], changes.schema) if state is None else state, progress, output)

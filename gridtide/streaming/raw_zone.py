@@ -31,7 +31,7 @@ def land_events(spark: SparkSession, feed: Feed, zone: str, every: str | None =
         *(_as_decimal_text(amount_of(name)).alias(raw) for name, raw in zip(MEASURES, RAW_MEASURES, strict=True)),
     )
     quarantine = append_to(refused_events(spark, feed, check_timing=False), zone, "refused_events")
-    progress = run_streams([append_to(records, zone, LIVE_RECORDS, "csv"), quarantine], every)
+    progress = run_streams(spark, [append_to(records, zone, LIVE_RECORDS, "csv"), quarantine], every)
     landed = read_live_records(spark, zone).groupBy("datetime", "cellid", "countrycode").agg(*sums(*RAW_MEASURES))
     return JobResult(landed, progress, zone)
 
@@ -55,7 +55,7 @@ def split_arriving_files(
     """
     records = _watch(spark, str(source), files_per_batch)
     streams = {"clean": clean_records(records), "rejected": rejected_records(records)}
-    progress = run_streams([append_to(stream, output, sink) for sink, stream in streams.items()], every)
+    progress = run_streams(spark, [append_to(stream, output, sink) for sink, stream in streams.items()], every)
     clean, rejected = (
         read_appended(stream, output, sink).withColumn("sink", F.lit(sink)) for sink, stream in streams.items()
     )

@@ -1,13 +1,18 @@
 """Run streaming queries. Each keeps its progress under its job's output folder, so a job resumes by itself."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridtide.session import runs_in_one_process
+
 logger = logging.getLogger(__name__)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def checkpoint_of(output: str, name: str) -> str:
     return f"{output}/checkpoints/{name}"
@@ -37,7 +42,23 @@ def _progress(query: StreamingQuery) -> dict[str, int]:
     }
 
 
-def run_streams(writers: Sequence[DataStreamWriter], every: str | None = None) -> dict[str, int]:
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """Start streams with one state store per core where a single machine would get Spark's default of 200.
+
+    Adaptive execution never merges state partitions. A query copies the setting when it starts.
+    """
+    if not runs_in_one_process(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
+
+def run_streams(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | None = None) -> dict[str, int]:
     """Run the queries of one job side by side, and return the first one's recent progress.
 
     They process what has arrived and stop, or with an interval such as "1 minute" run until one of them
@@ -46,8 +67,9 @@ def run_streams(writers: Sequence[DataStreamWriter], every: str | None = None) -
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
+        with _state_sized_to_machine(spark):
+            for writer in writers:
+                queries.append(writer.trigger(**trigger).start())
         finished = any if every else all
         while not finished([query.awaitTermination(1) for query in queries]):
             logger.debug("streams are running")
