@@ -1,79 +1,74 @@
 """Connected components of a graph given as an edge table."""
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.sinks.scratch import materialize
 
-# About 16 MB of node ids: the most that one task is asked to finish on its own.
-EDGES_PER_TASK = 1_000_000
+# A task labels this many Arrow batches at a time: a million edges with Spark's default batch size.
+BATCHES_PER_BLOCK = 100
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    """Each link once and no loops, stored so that the lineage stays short."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _label_blocks(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` of each ``block`` of edges, the ``root``: the lowest-hashing node it reaches in the block."""
 
-
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours hashes lowest.
-
-    A fresh hash order in every pass shrinks any graph, also a long chain, by a constant share.
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)
+        while block := list(itertools.islice(batches, BATCHES_PER_BLOCK)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(block).columns]
+            nodes, first, positions = np.unique(np.hstack(columns[:2]), return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.hstack(columns[2:])[first])
+            nodes, (a, b) = nodes[by_hash], np.argsort(by_hash)[positions].reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"block": np.full(len(nodes), next(numbers)), "node": nodes, "root": nodes[root]})
+
+    hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in "ab"))
+    return hashed.mapInArrow(label, "block bigint, node bigint, root bigint")
+
+
+def _merge_into_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``, the lowest-hashing of its roots, and the ``root_leader`` of each root.
+
+    One window holds a row per block and the other at most one block, so a hub overloads neither.
     """
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in "ab"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
-        .groupBy("node")
-        .agg(F.min("candidate")["id"].alias("leader"))
+    same_node = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(seed)), "block")
+    led = _label_blocks(edges, seed).withColumns(
+        {"leader": F.first("root").over(same_node), "is_first": F.row_number().over(same_node) == 1}
     )
+    own_leader = F.when(F.col("node") == F.col("root"), F.col("leader"))
+    root_leader = F.max(own_leader).over(Window.partitionBy("block", "root"))
+    return materialize(led.select("node", "leader", "is_first", root_leader.alias("root_leader")))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-    return edges
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = positions.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every linked ``node`` of the edges ``a``-``b`` with a ``component``, the id of one member.
 
-    Nodes are merged into neighbours by joins and aggregations (randomised contraction, Bögeholz, Brand
-    and Todor 2020), which takes a logarithmic number of passes whatever the length of the chains. Once
-    at most ``edges_per_task`` edges are counted, one task finishes what is left.
+    Each pass labels the edges within their partitions, merges every node into a leader and keeps the edges between
+    different leaders, until none is left. A fresh hash order in every pass shrinks any graph, also a long chain, by
+    a constant share (randomised contraction, Bögeholz, Brand and Todor 2020). Passes read stored tables, so a
+    repeated task sees the same blocks.
     """
-    edges = _simple_edges(edges)
+    proper = F.col("a") != F.col("b")
+    edges = materialize(edges.select("a", "b").where(proper))
     merges = []
-    while edges.count() > edges_per_task:
-        merges.append(materialize(_elect_leaders(edges, seed=len(merges))))
-        edges = _simple_edges(_contract(edges, merges[-1]))
-    labels = _finish_in_one_task(edges)
+    while not merges or not edges.isEmpty():
+        merged = _merge_into_leaders(edges, seed=len(merges))
+        merges.append(merged.where("is_first").select("node", "leader"))
+        edges = merged.select(F.col("leader").alias("a"), F.col("root_leader").alias("b")).where(proper)
+    labels = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
-        labels = materialize(
-            leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
-                "node", F.coalesce("component", "leader").alias("component")
-            )
-        )
+        joined = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 

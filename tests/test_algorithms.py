@@ -67,14 +67,16 @@ def test_running_medians_carry_over_between_batches(spark, settings):
     ]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 200, 1_000_000])
-def test_components_of_chains_stars_and_rings(spark, edges_per_task):
+@pytest.mark.parametrize("edges_per_block", [1, 50, 10_000])
+def test_components_of_chains_stars_and_rings(spark, settings, monkeypatch, edges_per_block):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_block)})
+    monkeypatch.setattr("gridtide.operators.components.BATCHES_PER_BLOCK", 1)
     ids = random.Random(4).sample(range(-(2**40), 2**40), 720)
     chain, ordered_chain, star, ring = ids[:300], sorted(ids[300:500]), ids[500:700], ids[700:]
     edges = [*zip(chain, chain[1:]), *zip(ordered_chain, ordered_chain[1:]), *zip(ring, ring[1:] + ring[:1])]
     edges += [(leaf, star[0]) for leaf in star] * 2
     frame = spark.createDataFrame(pa.table(list(zip(*edges)), names=["a", "b"]))
-    groups = connected_components(frame, edges_per_task).groupBy("component").agg(F.collect_list("node")).collect()
+    groups = connected_components(frame).groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in groups) == sorted(map(sorted, (chain, ordered_chain, star, ring)))
     assert all(component in nodes for component, nodes in groups)
 
