@@ -49,12 +49,12 @@ def list_files(spark: SparkSession, pattern: str) -> list[dict]:
     ]
 
 
-def create_file(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
-    """Write a small text file; an existing one is an error unless ``replace`` is set."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "", replace: bool = False) -> None:
+    """Write a small file; an existing one is an error unless ``replace`` is set."""
     system, location = _locate(spark, path)
     stream = system.create(location, replace)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 

@@ -31,3 +31,8 @@ def build_session(app_name: str = "gridtide") -> SparkSession:
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a join or an aggregation."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
