@@ -44,6 +44,10 @@ class LogisticModel:
     def with_risk_score(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("risk_score", 1 / (1 + F.exp(-self.log_odds())))
 
+    def predicts_high(self) -> Column:
+        """Judged by the log odds, because the score of tiny ones rounds to one half."""
+        return self.log_odds() > 0
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -62,6 +66,9 @@ class TreeModel:
         scored = self.tree.transform(_with_vector(rows)).withColumn("risk_score", vector_to_array("probability")[1])
         return scored.drop("features", "rawPrediction", "probability", "prediction")
 
+    def predicts_high(self) -> Column:
+        return F.col("risk_score") > PREDICT_ABOVE
+
 
 RiskModel = LogisticModel | TreeModel
 
@@ -97,7 +104,7 @@ def fit(kind: str, train: DataFrame, label: str, version: str = DEFAULT_VERSION)
 
 def with_prediction(rows: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_score`` and the 0/1 ``predicted`` class."""
-    return model.with_risk_score(rows).withColumn("predicted", (F.col("risk_score") > PREDICT_ABOVE).cast("int"))
+    return model.with_risk_score(rows).withColumn("predicted", model.predicts_high().cast("int"))
 
 
 def evaluate(models: Mapping[str, RiskModel], test: DataFrame, label: str) -> DataFrame:

@@ -5,7 +5,7 @@ from gridtide.errors import DataQualityError, MissingInputError
 from gridtide.operators.anomalies import anomaly_table
 from gridtide.operators.features import feature_table
 from gridtide.operators.frames import single_row
-from gridtide.operators.models import LogisticModel
+from gridtide.operators.models import LogisticModel, with_prediction
 from gridtide.operators.risk import risk_level
 from gridtide.plans.scoring import answer_risk_requests, score_risk
 from gridtide.schema import FEATURES
@@ -69,3 +69,9 @@ def test_requests_can_come_as_csv_with_text_in_place_of_numbers(spark, models, t
         ("1", [], True, 0.5, "ATTENTION", "a"),
         ("2", ["avg_activity", "active_hours"], False, None, None, None),
     ]
+
+
+def test_log_odds_just_above_zero_predict_high_activity(spark):
+    rows = spark.range(1).withColumns(dict.fromkeys(FEATURES, F.lit(1.0)))
+    models = (LogisticModel("1", intercept, dict.fromkeys(FEATURES, 0.0)) for intercept in (1e-17, 0.0))
+    assert [with_prediction(rows, model).first().predicted for model in models] == [1, 0]
