@@ -1,5 +1,11 @@
 """Folder listings and marker files on whatever file system a path names (HDFS, object store or local)."""
 
+import json
+import posixpath
+import re
+import uuid
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches at least one file or folder."""
     system, location = _locate(spark, pattern)
@@ -25,6 +42,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path in name order that a glob pattern matches. The others are not fetched from the JVM."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the first data file at a path, or in its partition folders, is Parquet. The rest is not listed."""
     system, location = _locate(spark, path)
@@ -39,22 +63,39 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[dict]:
-    """The ``name``, ``bytes`` and modification time (``millis``) of each file that a glob pattern matches."""
-    system, location = _locate(spark, pattern)
-    return [
-        {"name": status.getPath().getName(), "bytes": status.getLen(), "millis": status.getModificationTime()}
-        for status in system.globStatus(location) or ()
-        if status.isFile()
-    ]
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a small file; an existing one is an error."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content.encode() if isinstance(content, str) else content)
+    finally:
+        stream.close()
 
 
-def create_file(spark: SparkSession, path: str, content: str | bytes = "", replace: bool = False) -> None:
-    """Write a small file; an existing one is an error unless ``replace`` is set."""
+def rename(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
+    """Give a finished file or folder its final name in one step, as Spark does for a stream's checkpoints."""
+    old, new = (system.makeQualified(location) for system, location in (_locate(spark, source), _locate(spark, target)))
+    choices = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(choices, 1)
+    options[0] = choices.OVERWRITE if replace else choices.NONE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
+
+
+def put_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write or update a small file so that no reader sees half of it."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    create_file(spark, draft, text)
+    rename(spark, draft, path, replace=True)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, replace)
+    stream = system.open(location)
     try:
-        stream.write(content.encode() if isinstance(content, str) else content)
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 

@@ -22,11 +22,6 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def later_than(ts: str, moment: datetime | None) -> Column:
-    """Whether a time lies after ``moment``; every time does if there is no such moment."""
-    return F.lit(True) if moment is None else F.col(ts) > time_literal(moment)
-
-
 def _epoch() -> Column:
     return time_literal(datetime(1970, 1, 1))
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.errors import DataQualityError
@@ -19,22 +19,26 @@ def require(condition: bool, problem: str) -> None:
         raise DataQualityError(problem)
 
 
-def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-
-
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``."""
-    return _rows_per_key(rows, keys).where(F.col("row_count") > 1)
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
-def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> int:
-    """Fail if a key repeats, naming one that does; otherwise return the number of rows."""
-    found = figures(_rows_per_key(rows, keys), rows=sum_or_zero("row_count"), keys=F.count("*"))
-    if found["rows"] != found["keys"]:
+def count_unique(rows: DataFrame, keys: Sequence[str], table: str, **conditions: Column) -> dict[str, int]:
+    """Fail if a key repeats, naming one that does; otherwise count the ``rows`` and those that meet each condition."""
+    flags = (F.bool_or(condition).alias(name) for name, condition in conditions.items())
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("rows"), *flags)
+    counts = {name: F.count_if(name) for name in conditions}
+    found = figures(per_key, rows=sum_or_zero("rows"), keys=F.count("*"), **counts)
+    if (different := found.pop("keys")) != found["rows"]:
         example = duplicate_keys(rows, keys).first().asDict()
-        raise DataQualityError(f"{table} has {found['rows']} rows for {found['keys']} keys, such as {example}")
-    return found["rows"]
+        raise DataQualityError(f"{table} has {found['rows']} rows for {different} keys, such as {example}")
+    return found
+
+
+def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> int:
+    """Fail if a key repeats; otherwise return the number of rows."""
+    return count_unique(rows, keys, table)["rows"]
 
 
 def check_hourly_table(hourly: DataFrame, lowest_id: int | None, highest_id: int | None) -> DataFrame:

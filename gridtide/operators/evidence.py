@@ -11,7 +11,7 @@ from gridtide.functions.times import plus_hours, time_literal
 from gridtide.operators.alerts import ALERT_TYPES, HIGH_ACTIVITY, apply_floor, raise_alerts, with_rule_flags
 from gridtide.operators.anomalies import is_anomalous, with_anomaly_scores
 from gridtide.operators.features import features_at
-from gridtide.operators.frames import latest_time
+from gridtide.operators.frames import during, latest_time
 from gridtide.operators.geography import cell_locations, mapped_cells
 from gridtide.operators.risk import ATTENTION, HIGH, NORMAL
 from gridtide.operators.serving import hotspots
@@ -52,6 +52,7 @@ def gather_evidence(
 ) -> DataFrame:
     """One row per cell with everything known about it at ``as_of``; gaps are named, never estimated."""
     now = time_literal(as_of or latest_time(hourly))
+    hourly = during(hourly, None, now)
     features = features_at(hourly, now).withColumnsRenamed(
         {"total_activity": "current_activity", "earlier_mean": "baseline_activity"}
     )
@@ -109,6 +110,7 @@ def map_statuses(
 ) -> DataFrame:
     """One status for each mapped cell that is a hotspot or has an alert at ``as_of``, and where to draw it."""
     as_of = as_of or latest_time(hourly)
+    hourly = during(hourly, None, time_literal(as_of))
     alerts = raise_alerts(hourly, apply_floor(hourly)).where(F.col("ts") == time_literal(as_of))
     causes = alerts.select("grid_id", "alert_type").unionByName(
         hotspots(hourly, as_of, hotspot_count).select("grid_id"), allowMissingColumns=True

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.labels import all_labels
 from gridtide.functions.measures import is_finite, ratio_or_zero
-from gridtide.functions.times import hours_between, time_literal
-from gridtide.operators.frames import figures
+from gridtide.functions.times import date_of, hours_between, plus_hours, time_literal
+from gridtide.operators.frames import distinct_dates, during, figures, on_dates
 from gridtide.operators.periods import Period, with_clock, with_lost_digits
 from gridtide.schema import FEATURES, MEASURES, TOTALS
 from gridtide.sinks.scratch import materialize
@@ -98,8 +98,8 @@ def features_at(hourly: DataFrame, moment: Column) -> DataFrame:
     is_recent = RECENT.contains(ts, anchor)
     recent_total = F.when(is_recent, total)
     cells = (
-        hourly.withColumn("anchor", moment)
-        .where(Period(EARLIER.start, RECENT.end).contains(ts, anchor))
+        during(hourly, plus_hours(moment, EARLIER.start), moment)
+        .withColumn("anchor", moment)
         .groupBy("grid_id", "anchor")
         .agg(
             F.max(F.when(ts == anchor, total)).alias("total_activity"),
@@ -116,9 +116,14 @@ def features_at(hourly: DataFrame, moment: Column) -> DataFrame:
 
 
 def newest_features(hourly: DataFrame, now: datetime | None) -> DataFrame:
-    """Each cell's features at its own latest row, whether a full day stands behind them, and their age."""
+    """Each cell's features at its own latest row, whether a full day stands behind them, and their age.
+
+    Only the keys of the whole history are read, and the measures of the weeks in which some cell last reported.
+    """
     latest = materialize(hourly.groupBy("grid_id").agg(F.max("ts").alias("latest_ts")))
-    return features_at(hourly.join(latest, "grid_id"), F.col("latest_ts")).select(
+    week = F.sequence(plus_hours(F.col("latest_ts"), EARLIER.start).cast("date"), date_of("latest_ts"))
+    needed = on_dates(hourly, distinct_dates(latest, F.explode(week)))
+    return features_at(needed.join(latest, "grid_id"), F.col("latest_ts")).select(
         "grid_id",
         F.col("ts").alias("feature_timestamp"),
         *FEATURES,

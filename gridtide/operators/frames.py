@@ -1,12 +1,16 @@
 """Small helpers for shaping DataFrames and fetching single figures."""
 
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+import operator
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.times import date_of, time_literal
+from gridtide.schema import DATE_COLUMN, LAST_DATE
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key's name."""
@@ -32,9 +36,44 @@ def figures(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
     return rows.agg(*named(aggregates)).first().asDict()
 
 
-def latest_time(hourly: DataFrame) -> datetime | None:
-    """The table's own "now": its latest ``ts``, or None if it is empty. The wall clock plays no role."""
-    return figures(hourly, latest=F.max("ts"))["latest"]
+def latest_time(hourly: DataFrame, time: str = "ts") -> datetime | None:
+    """The table's own "now": its latest time, or None if it is empty. The wall clock plays no role.
+
+    Of a table that is stored by date, only the last date is read unless a filter has emptied it.
+    """
+    last_date = DATE_COLUMN in hourly.columns and hourly.schema[DATE_COLUMN].metadata.get(LAST_DATE)
+    on_last_date = last_date and figures(hourly.where(F.col(DATE_COLUMN) >= last_date), latest=F.max(time))["latest"]
+    return on_last_date or figures(hourly, latest=F.max(time))["latest"]
+
+
+def during(rows: DataFrame, start: Column | None, end: Column | None, time: str = "ts") -> DataFrame:
+    """The rows from ``start`` to ``end``, both included; None leaves a side open. Other dates' files are not read."""
+    for bound, compare in ((start, operator.ge), (end, operator.le)):
+        if bound is not None:
+            rows = rows.where(compare(F.col(time), bound))
+            if DATE_COLUMN in rows.columns:
+                rows = rows.where(compare(F.col(DATE_COLUMN), bound.cast("date")))
+    return rows
+
+
+def after(rows: DataFrame, moment: datetime | None, time: str = "ts") -> DataFrame:
+    """The rows later than ``moment``, or all if there is no such moment."""
+    if moment is None:
+        return rows
+    return during(rows, time_literal(moment), None, time).where(F.col(time) > time_literal(moment))
+
+
+def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The rows of some dates. In a table that isn't stored by date, their range is pushed to the scan."""
+    if not dates:
+        return rows.limit(0)
+    day = F.col(DATE_COLUMN) if DATE_COLUMN in rows.columns else date_of("ts")
+    return rows.where(day.between(min(dates), max(dates)) & day.isin(list(dates)))
+
+
+def distinct_dates(rows: DataFrame, day: Column) -> list[date]:
+    """The dates that occur, in order. The calendar bounds them, so they can serve as constants in a filter."""
+    return sorted(found for found, in rows.select(day).dropna().distinct().collect())
 
 
 def with_every_label(counts: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:

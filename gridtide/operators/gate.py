@@ -58,9 +58,14 @@ def _line_faults() -> dict[str, Column]:
     return faults
 
 
+def has_delivery_name() -> Column:
+    """Whether the gate takes a file of this name; it leaves all others alone."""
+    return matches_whole(F.col("file_name"), _DELIVERY_NAME)
+
+
 def pending_deliveries(rows: DataFrame, log: DataFrame | None) -> DataFrame:
     """The rows of deliveries that are properly named and have no entry in the raw zone's log yet."""
-    named = rows.where(matches_whole(F.col("file_name"), _DELIVERY_NAME))
+    named = rows.where(has_delivery_name())
     if log is None:
         return named
     return named.join(log.withColumnRenamed("filename", "file_name"), list(DELIVERY_KEY), "left_anti")

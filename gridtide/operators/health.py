@@ -15,7 +15,7 @@ SUCCESS, SKIPPED, FAILED, UPSTREAM_FAILED = "success", "skipped", "failed", "ups
 STALE_AFTER_HOURS = 24
 
 
-def _attempts(log: DataFrame) -> DataFrame:
+def attempts(log: DataFrame) -> DataFrame:
     """One row per file and run. The first entry speaks for it, so logging a file again changes nothing."""
     first_entry = F.min(F.struct("processed_at", "status", "row_count"))
     return log.groupBy("filename", "run_id").agg(first_entry.alias("entry")).select("filename", "run_id", "entry.*")
@@ -38,7 +38,7 @@ def audit_ingestion(log: DataFrame) -> DataFrame:
     """Per file name: how often it came, whether and when it was accepted, and the rows quarantined."""
     status = F.col("status")
     return (
-        _attempts(log)
+        attempts(log)
         .groupBy("filename")
         .agg(
             F.count("*").alias("attempts"),
@@ -70,7 +70,7 @@ def run_statuses(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Every run with the figures of its routed files and its verdict."""
     routed = routing_figures()
     files = (
-        _attempts(log.where(F.col("run_id").isNotNull()))
+        attempts(log.where(F.col("run_id").isNotNull()))
         .groupBy("run_id")
         .agg(*named(routed))
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gridtide.functions.labels import first_label, holds
 from gridtide.functions.measures import is_finite
 from gridtide.functions.times import date_of
-from gridtide.operators.checks import require, require_unique
+from gridtide.operators.checks import count_unique, require
 from gridtide.operators.features import faulty_features
-from gridtide.operators.frames import figures, with_every_label
+from gridtide.operators.frames import with_every_label
 from gridtide.operators.models import RiskModel
 from gridtide.operators.ranking import top
 from gridtide.schema import FEATURES, HOURLY_KEY
@@ -50,15 +50,11 @@ def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
 
 def validate_scores(scores: DataFrame) -> dict[str, int]:
     """Require a score within 0 to 1 on every row and one row per cell and hour; return the rows per level."""
-    counts = figures(
-        scores,
-        invalid=F.count_if(~holds(F.col("risk_score").between(0, 1))),
-        **{level: F.count_if(F.col("risk_level") == level) for level in RISK_LEVELS},
-    )
-    invalid = counts.pop("invalid")
-    require(invalid == 0, f"{invalid} risk scores are missing or outside 0 to 1")
-    require_unique(scores, HOURLY_KEY, "the risk table")
-    return counts
+    levels = {level: F.col("risk_level") == level for level in RISK_LEVELS}
+    is_invalid = ~holds(F.col("risk_score").between(0, 1))
+    counts = count_unique(scores, HOURLY_KEY, "the risk table", invalid=is_invalid, **levels)
+    require(counts["invalid"] == 0, f"{counts['invalid']} risk scores are missing or outside 0 to 1")
+    return {level: counts[level] for level in RISK_LEVELS}
 
 
 def count_levels(scores: DataFrame) -> DataFrame:

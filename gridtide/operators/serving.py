@@ -8,14 +8,16 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.labels import first_label
-from gridtide.functions.measures import sums
-from gridtide.functions.times import date_of, plus_hours, time_literal
+from gridtide.functions.labels import all_labels, first_label
+from gridtide.functions.measures import is_missing, sums
+from gridtide.functions.times import date_of, hours_between, plus_hours, time_literal
 from gridtide.operators.features import RECENT, features_at
-from gridtide.operators.frames import latest_time
+from gridtide.operators.frames import during, figures, latest_time, on_dates
 from gridtide.operators.geography import cell_locations, listed_ids
 from gridtide.operators.ranking import top, top_per_group
 from gridtide.operators.rollups import daily_grid_totals
+from gridtide.operators.skew import hot_keys, join_salted
+from gridtide.schema import FEATURES
 from gridtide.sinks.scratch import materialize
 
 # The activity levels at which a served alert becomes critical or high; anything lower is medium.
@@ -68,10 +70,15 @@ def most_internet_dominated(hourly: DataFrame, limit: int = 20, above_share: flo
 
 def hotspots(hourly: DataFrame, as_of: datetime | None = None, limit: int = 10) -> DataFrame:
     """The busiest cells of one hour."""
-    rows = hourly.where(F.col("ts") == _moment(hourly, as_of)).select("grid_id", "ts", *_activity_columns())
+    moment = _moment(hourly, as_of)
+    rows = during(hourly, moment, moment).select("grid_id", "ts", *_activity_columns())
     return top(rows, limit, F.desc("total_activity"), "grid_id").withColumn("status", F.lit("high_activity"))
 
 
+def severity_grade() -> Column:
+    return first_label({name: F.col("total_activity") >= level for name, level in SEVERITY_LEVELS.items()}, "medium")
+
+
 def graded_alerts(
     hourly: DataFrame, as_of: datetime | None = None, limit: int = 10, severity: str | None = None
 ) -> DataFrame:
@@ -80,10 +87,9 @@ def graded_alerts(
     The ``severity`` filter ignores case and narrows the list after the cut; it never pulls more cells in.
     """
     if as_of is not None:
-        hourly = hourly.where(F.col("ts") == time_literal(as_of))
-    grade = first_label({name: F.col("total_activity") >= level for name, level in SEVERITY_LEVELS.items()}, "medium")
+        hourly = during(hourly, time_literal(as_of), time_literal(as_of))
     alerts = top_per_group(hourly, ["ts"], limit, F.desc("total_activity"), "grid_id").select(
-        "ts", "rank", "grid_id", grade.alias("severity"), F.lit("open").alias("status"), *_activity_columns()
+        "ts", "rank", "grid_id", severity_grade().alias("severity"), F.lit("open").alias("status"), *_activity_columns()
     )
     return alerts if severity is None else alerts.where(F.col("severity") == severity.lower())
 
@@ -114,17 +120,21 @@ def movers_by_ratio(hourly: DataFrame, as_of: datetime | None = None, limit: int
     return _top_movers(features, limit, "total_activity", F.col("earlier_mean"), multiple)
 
 
-def _leader_per_day(hourly: DataFrame, contender: Column) -> DataFrame:
-    """Per date: its figures, and which contender active on that date leads by its total so far."""
-    history = Window.partitionBy("contender").orderBy("day")
-    days = hourly.groupBy(date_of("ts").alias("day"), contender.alias("contender")).agg(
+def _leaders_per_day(hourly: DataFrame) -> DataFrame:
+    """Per date: its figures, and which ``cell`` and ``hour`` of day active on that date lead by their totals so far."""
+    contenders = F.create_map(F.lit("cell"), F.col("grid_id"), F.lit("hour"), F.hour("ts").cast("bigint"))
+    entries = hourly.select("ts", "total_activity", F.explode(contenders).alias("contest", "contender"))
+    days = entries.groupBy(date_of("ts").alias("day"), "contest", "contender").agg(
         F.sum("total_activity").alias("activity"), F.max("ts").alias("last_ts")
     )
+    history, is_cell = Window.partitionBy("contest", "contender").orderBy("day"), F.col("contest") == "cell"
     running = days.withColumns({"so_far": F.sum("activity").over(history), "day_number": F.row_number().over(history)})
+    standing = F.struct(-F.col("so_far"), "contender")
     return running.groupBy("day").agg(
-        F.min(F.struct(-F.col("so_far"), "contender")).alias("leader"),
-        F.count_if(F.col("day_number") == 1).alias("newcomers"),
-        F.sum("activity").alias("activity"),
+        F.min(F.when(is_cell, standing)).alias("cell"),
+        F.min(F.when(~is_cell, standing)).alias("hour"),
+        F.count_if(is_cell & (F.col("day_number") == 1)).alias("newcomers"),
+        F.sum(F.when(~is_cell, F.col("activity"))).alias("activity"),
         F.max("last_ts").alias("as_of"),
     )
 
@@ -135,21 +145,19 @@ def running_overview(hourly: DataFrame) -> DataFrame:
     Running totals never fall, so the leader at a date is the best of the daily leaders up to it. That
     leaves one row per date for the last step, instead of every cell on every date.
     """
-    by_cell = _leader_per_day(hourly, F.col("grid_id")).select("day", "newcomers", F.col("leader").alias("cell"))
-    by_hour = _leader_per_day(hourly, F.hour("ts")).select("day", "as_of", "activity", F.col("leader").alias("hour"))
     so_far = Window.orderBy("day")
-    return by_cell.join(by_hour, "day").select(
+    return _leaders_per_day(hourly).select(
         "as_of",
         F.sum("activity").over(so_far).alias("total_activity"),
         F.sum("newcomers").over(so_far).alias("active_grids"),
-        F.min("hour").over(so_far)["contender"].alias("peak_hour"),
+        F.min("hour").over(so_far)["contender"].cast("int").alias("peak_hour"),
         F.min("cell").over(so_far)["contender"].alias("top_grid"),
     )
 
 
 def overview(hourly: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The overview of everything up to and including one time: one row, or none without activity rows."""
-    days = running_overview(hourly.where(F.col("ts") <= _moment(hourly, as_of)))
+    days = running_overview(during(hourly, None, _moment(hourly, as_of)))
     return days.orderBy(F.desc("as_of")).limit(1)
 
 
@@ -176,26 +184,27 @@ def cell_activity(
         "on_date": F.lit(on_date).cast("date"),
         "at_hour": F.lit(at_hour).cast("int"),
     }
-    rows = hourly.where(F.col("grid_id") == grid_id).withColumns(question).where(_answers_question())
+    last_day = during(hourly, plus_hours(question["as_of"], RECENT.start), question["as_of"])
+    rows = last_day.where(F.col("grid_id") == grid_id).withColumns(question).where(_answers_question())
     return rows.select("ts", *_activity_columns()).orderBy("ts")
 
 
 def answer_lookups(lookups: DataFrame, hourly: DataFrame, cells: DataFrame) -> DataFrame:
     """``cell_activity`` for a table of requests: one row per match, or one row that says why there is none.
 
-    A request meets only the two dates it can touch, never its cell's whole history, so the work grows with
-    the answers. The requests are stored first: a small batch is then broadcast and the history stays put.
+    Only the dates and the range of cells that are asked for are read, and a request meets only the two dates it can
+    touch. The requests are stored first: a small batch is then broadcast and the history stays put.
     """
-    request = ["lookup_id", "grid_id", "as_of", "listed"]
-    listed = materialize(listed_ids(cells)).withColumn("listed", F.lit(True))
-    asked = materialize(
-        lookups.withColumn("as_of", F.coalesce("as_of", _moment(hourly, None))).join(listed, "grid_id", "left")
-    )
+    request, hot = ["lookup_id", "grid_id", "as_of", "listed"], hot_keys(lookups, "grid_id")
+    listed = listed_ids(cells).withColumn("listed", F.lit(True))
+    timed = lookups.withColumn("as_of", F.coalesce("as_of", _moment(hourly, None)))
+    asked = materialize(join_salted(timed, listed, "grid_id", "lookup_id", "left", hot))
     first_day = plus_hours(F.col("as_of"), RECENT.start).cast("date")
+    by_day = asked.where("listed").withColumn("day", F.explode(F.array_distinct(F.array(first_day, date_of("as_of")))))
+    wanted = figures(by_day, days=F.collect_set("day"), lowest=F.min("grid_id"), highest=F.max("grid_id"))
+    rows = on_dates(hourly, wanted["days"]).where(F.col("grid_id").between(wanted["lowest"], wanted["highest"]))
     matches = (
-        asked.where("listed")
-        .withColumn("day", F.explode(F.array_distinct(F.array(first_day, date_of("as_of")))))
-        .join(hourly.withColumn("day", date_of("ts")), ["grid_id", "day"])
+        join_salted(by_day, rows.withColumn("day", date_of("ts")), ["grid_id", "day"], "lookup_id", hot=hot)
         .where(_answers_question())
         .select(*request, "ts", *_activity_columns())
     )
@@ -209,13 +218,29 @@ def answer_lookups(lookups: DataFrame, hourly: DataFrame, cells: DataFrame) -> D
     )
 
 
-def describe_cells(lookups: DataFrame, cell_dimension: DataFrame, served_features: DataFrame) -> DataFrame:
-    """For each request, where its cell lies and its newest features.
+def describe_cells(
+    lookups: DataFrame, cell_dimension: DataFrame, stored_features: DataFrame, now: datetime | None = None
+) -> DataFrame:
+    """For each request, where its cell lies, its stored features and their age, by default against the newest of all.
 
-    ``status`` is unknown_grid for a cell that is not on the map, no_features for one that never reported, else ok.
+    ``status`` is unknown_grid for a cell that is not on the map, no_features for one without a stored row,
+    missing_features if some, named in ``missing``, are null or NaN, and else ok.
     """
-    profiles = materialize(cell_dimension.join(served_features, "grid_id", "left"))
-    gaps = {"unknown_grid": F.col("geometry_reference").isNull(), "no_features": F.col("feature_timestamp").isNull()}
-    return lookups.join(profiles, "grid_id", "left").select(
+    now = time_literal(now or latest_time(stored_features, "feature_timestamp"))
+    served = stored_features.select(
+        "grid_id",
+        "feature_timestamp",
+        *FEATURES,
+        "data_quality_status",
+        hours_between(F.col("feature_timestamp"), now).alias("freshness_hours"),
+        all_labels({name: is_missing(name) for name in FEATURES}).alias("missing"),
+    )
+    profiles = cell_dimension.join(served, "grid_id", "left")
+    gaps = {
+        "unknown_grid": F.col("geometry_reference").isNull(),
+        "no_features": F.col("missing").isNull(),
+        "missing_features": F.array_size("missing") > 0,
+    }
+    return join_salted(lookups, profiles, "grid_id", "lookup_id", "left").select(
         "lookup_id", "grid_id", first_label(gaps, "ok").alias("status"), *profiles.drop("grid_id").columns
     )

@@ -17,13 +17,21 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join on ``key`` in which no task gets all ``rows`` of a hot key.
-
-    Those rows are dealt out by their ``spread_by`` column, and only their partners in ``lookup`` are copied.
-    ``rows`` is read three times, so pass a stored table.
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | list[str],
+    spread_by: str,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which no task gets all ``rows`` with a hot value of the first key.
+
+    Those rows are dealt out by their ``spread_by`` column, and only their partners in ``lookup`` are copied. Unless
+    the ``hot`` keys are known already, ``rows`` is read twice more to find them, so pass a stored table.
     """
-    hot = hot_keys(rows, key)
+    key, *other_keys = [keys] if isinstance(keys, str) else keys
+    hot = hot_keys(rows, key) if hot is None else hot
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -31,7 +39,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
 
     dealt = salted(rows, F.pmod(F.hash(spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [key, *other_keys, "_salt"], how).drop("_salt")
 
 
 def split_into_ranges(rows: DataFrame, *order: str) -> DataFrame:

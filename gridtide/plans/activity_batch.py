@@ -6,25 +6,18 @@ from pyspark.sql import functions as F
 from gridtide.errors import MissingInputError
 from gridtide.functions.times import calendar_columns
 from gridtide.operators.checks import require, require_unique
-from gridtide.operators.cleaning import (
-    NegativePolicy,
-    clean_records,
-    is_clean,
-    null_counts,
-    rejected_records,
-    with_parsed_time,
-)
+from gridtide.operators.cleaning import NegativePolicy, clean_records, rejected_records
 from gridtide.operators.frames import named
 from gridtide.operators.geography import mapped_cells
 from gridtide.operators.rollups import daily_totals, hourly_summary
-from gridtide.schema import HOURLY_KEY, MEASURES, TOTALS
-from gridtide.sinks.dated_table import grouped_by_date
-from gridtide.sinks.releases import JobResult, OutputFolder, Release
-from gridtide.sources.daily_files import read_records
+from gridtide.plans.clean_layer import add_clean_records
+from gridtide.schema import DATE_COLUMN, HOURLY_KEY, MEASURES, TOTALS
+from gridtide.sinks.releases import CSV_OPTIONS, JobResult, OutputFolder, Release
+from gridtide.sources.daily_files import read_records, unread_records
 from gridtide.sources.maps import read_cells, read_map
 from gridtide.sources.tables import Source
 
-CLEAN_RECORDS, HOURLY_SUMMARY, DAILY_TOTALS = "clean_activity", "hourly_summary", "daily_totals"
+HOURLY_SUMMARY, DAILY_TOTALS = "hourly_summary", "daily_totals"
 
 
 def _read_some_records(spark: SparkSession, records: Source) -> DataFrame:
@@ -35,25 +28,35 @@ def _read_some_records(spark: SparkSession, records: Source) -> DataFrame:
     return raw
 
 
-def _write_clean_records(release: Release, records: DataFrame, negatives: NegativePolicy) -> DataFrame:
-    """Write the clean layer by date. The input is counted on the way, so it is read only once."""
-    nulls = null_counts()
-    counters = {"input_rows": F.count("*"), "clean_rows": F.count_if(is_clean(negatives)), **nulls}
-    seen = Observation()
-    counted = with_parsed_time(records).observe(seen, *named(counters))
-    clean = release.write_table(CLEAN_RECORDS, clean_records(counted, negatives), "activity_date")
-    counts = seen.get
-    release.report(
-        **counts,
-        rejected_rows=counts["input_rows"] - counts["clean_rows"],
-        nulls_handled=sum(counts[name] for name in nulls),
-    )
-    return clean
-
-
 def _write_daily_totals(release: Release, activity: DataFrame) -> DataFrame:
-    """Write the dashboard's one CSV file. It has a row per date, so a single task is enough."""
-    return release.write_csv(DAILY_TOTALS, daily_totals(activity).coalesce(1).sortWithinPartitions("activity_date"))
+    """Write the dashboard's one CSV file, keeping the dates that ``activity`` lacks. It has a row per date."""
+    totals = daily_totals(activity)
+    if earlier := release.locations(DAILY_TOTALS):
+        stored = release.spark.read.options(**CSV_OPTIONS).csv(earlier, totals.schema)
+        totals = totals.unionByName(stored.where(~F.col(DATE_COLUMN).isin(release.written_dates(HOURLY_SUMMARY))))
+    return release.write_csv(DAILY_TOTALS, totals.coalesce(1).sortWithinPartitions(DATE_COLUMN))
+
+
+def _add_activity(release: Release, records: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add records to the clean layer, then sum and check the dates that they touch; return those dates' summary."""
+    drawable = mapped_cells(cells).select("grid_id", F.col("shape").isNotNull().alias("has_geometry"))
+    computed = Observation()
+    summary = release.write_dated(
+        HOURLY_SUMMARY,
+        hourly_summary(add_clean_records(release, records))
+        .withColumns(calendar_columns("activity_date", "hour_of_day"))
+        .join(drawable, "grid_id", "left")
+        .fillna(False, ["has_geometry"])
+        .observe(computed, F.count("*").alias("rows")),
+        replace=True,
+    )
+    stored_rows = require_unique(summary, HOURLY_KEY, HOURLY_SUMMARY)
+    if release.written_dates(HOURLY_SUMMARY):
+        require(stored_rows == computed.get["rows"], f"{HOURLY_SUMMARY} lost or gained rows while it was stored")
+    _write_daily_totals(release, summary)
+    unmatched = summary.where(~F.col("has_geometry")).select("grid_id").distinct()
+    release.report(summary_rows=stored_rows, unmatched_grids=unmatched.count())
+    return summary
 
 
 def run_activity_batch(spark: SparkSession, records: Source, cell_map: Source, output: str) -> JobResult:
@@ -62,24 +65,35 @@ def run_activity_batch(spark: SparkSession, records: Source, cell_map: Source, o
     Rows with a negative measure are rejected. The clean records, the hourly summary and the daily totals
     are published together, and only after the stored summary has passed its checks.
     """
-    raw, cells = _read_some_records(spark, records), mapped_cells(read_map(spark, cell_map))
-    drawable = cells.select("grid_id", F.col("shape").isNotNull().alias("has_geometry"))
+    raw, cells = _read_some_records(spark, records), read_map(spark, cell_map)
     with OutputFolder(spark, output).release() as release:
-        clean = _write_clean_records(release, raw, "reject")
-        computed = Observation()
-        summary = release.write_table(
-            HOURLY_SUMMARY,
-            hourly_summary(clean)
-            .withColumns(calendar_columns("activity_date", "hour_of_day"))
-            .join(drawable, "grid_id", "left")
-            .fillna(False, ["has_geometry"])
-            .observe(computed, F.count("*").alias("rows")),
-        )
-        stored_rows = require_unique(summary, HOURLY_KEY, HOURLY_SUMMARY)
-        require(stored_rows == computed.get["rows"], f"{HOURLY_SUMMARY} lost or gained rows while it was stored")
-        _write_daily_totals(release, summary)
-        unmatched = summary.where(~F.col("has_geometry")).select("grid_id").distinct()
-        release.report(summary_rows=stored_rows, unmatched_grids=unmatched.count())
+        summary = _add_activity(release, raw, cells)
+    return release.result(summary)
+
+
+def refresh_activity(
+    spark: SparkSession, zone: str, cell_map: Source, output: str, earlier_records: Source | None = None
+) -> JobResult:
+    """Bring the main batch's outputs up to date with a raw zone, reading only what the zone has gained.
+
+    Only the dates of the new records are rewritten, late rows' dates included, and the outputs equal those of a batch
+    over the whole zone. ``earlier_records`` are taken in by the first run. The result is the rewritten dates' summary.
+    """
+    folder, cells = OutputFolder(spark, output), read_map(spark, cell_map)
+    before = folder.snapshot()
+    position = before.progress.get("zone", {})
+    records, new_position = unread_records(spark, zone, position)
+    if earlier_records is not None and not position:
+        earlier = read_records(spark, earlier_records)
+        records = earlier if records is None else records.unionByName(earlier)
+    if records is None and position:
+        return JobResult(before.read(HOURLY_SUMMARY).limit(0), {"dates": []})
+    if records is None:
+        raise MissingInputError("the raw zone holds no file")
+    with folder.release(addition=bool(position)) as release:
+        summary = _add_activity(release, records if position else _read_some_records(spark, records), cells)
+        release.progress["zone"] = new_position
+        release.report(dates=release.written_dates(HOURLY_SUMMARY))
     return release.result(summary)
 
 
@@ -91,9 +105,9 @@ def run_clamped_batch(spark: SparkSession, records: Source, cell_map: Source, ou
     )
     calendar = calendar_columns("activity_date", "hour_of_day", "day_of_week")
     with OutputFolder(spark, output).release() as release:
-        hours = hourly_summary(_write_clean_records(release, raw, "clamp"))
+        hours = hourly_summary(add_clean_records(release, raw, "clamp"))
         dated = hours.select(*HOURLY_KEY, *named(calendar), *MEASURES, *TOTALS).join(outlines, "grid_id", "left")
-        summary = release.write_table(HOURLY_SUMMARY, grouped_by_date(dated), "activity_date")
+        summary = release.write_dated(HOURLY_SUMMARY, dated)
     return release.result(summary)
 
 
@@ -103,7 +117,7 @@ def publish_clean_records(
     """Publish only the clean record layer, partitioned by date."""
     raw = read_records(spark, records)
     with OutputFolder(spark, output).release() as release:
-        clean = _write_clean_records(release, raw, negatives)
+        clean = add_clean_records(release, raw, negatives)
     return release.result(clean)
 
 

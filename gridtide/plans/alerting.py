@@ -52,4 +52,6 @@ def score_anomalies(
     if not callable(baseline) and baseline not in BASELINES:
         raise ValueError(f"unknown baseline {baseline}; choose from {', '.join(BASELINES)}")
     scores = anomaly_table(read_hourly(spark, hourly), baseline if callable(baseline) else BASELINES[baseline])
-    return OutputFolder(spark, output).publish(ANOMALY_SCORES, scores)
+    with OutputFolder(spark, output).release() as release:
+        stored = release.write_dated(ANOMALY_SCORES, scores)
+    return release.result(stored)

@@ -11,19 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.errors import GridtideError, MissingInputError
+from gridtide.errors import GridtideError
 from gridtide.functions.labels import all_labels, translate
 from gridtide.functions.measures import sum_or_zero
 from gridtide.functions.times import time_literal, utc_now
 from gridtide.operators.frames import figures, single_row
 from gridtide.operators.gate import VALID
 from gridtide.operators.health import FAILED, SUCCESS, TASKS, UPSTREAM_FAILED, routing_figures, with_verdict
-from gridtide.plans.activity_batch import HOURLY_SUMMARY, run_activity_batch
+from gridtide.plans.activity_batch import refresh_activity
 from gridtide.plans.ingestion import INGESTION_LOG, read_pending, route_deliveries
 from gridtide.plans.run_status import STATUS_FIELDS, write_status
-from gridtide.plans.warehouse import load_star, read_star
+from gridtide.plans.warehouse import measure_star, refresh_star
 from gridtide.sinks.releases import JobResult, OutputFolder
-from gridtide.sources.daily_files import find_raw_zone_records, read_records
 from gridtide.sources.tables import Source
 
 logger = logging.getLogger(__name__)
@@ -61,22 +60,16 @@ class _Day:
         self.warehouse = f"{self.workspace}/warehouse"
 
     def ingest(self) -> None:
-        self.landing = read_pending(self.spark, self.landing, self.zone)
+        read_pending(self.spark, self.landing, self.zone)
 
     def validate(self) -> None:
         route_deliveries(self.spark, self.landing, self.zone, self.run_id, self.earlier_log, self.earlier_records)
 
     def process(self) -> None:
-        records = find_raw_zone_records(self.spark, self.zone)
-        if self.earlier_records is not None:
-            earlier = read_records(self.spark, self.earlier_records)
-            records = earlier if records is None else records.unionByName(earlier)
-        if records is None:
-            raise MissingInputError("the raw zone holds no file")
-        run_activity_batch(self.spark, records, self.cell_map, self.activity)
+        refresh_activity(self.spark, self.zone, self.cell_map, self.activity, self.earlier_records)
 
     def load(self) -> None:
-        load_star(self.spark, f"{self.activity}/{HOURLY_SUMMARY}", self.cell_map, self.warehouse)
+        refresh_star(self.spark, self.activity, self.cell_map, self.warehouse)
 
     def measure_gate(self) -> dict:
         # From the log, so that a restarted run also counts the files of its first attempt.
@@ -84,10 +77,6 @@ class _Day:
         nulls = sum_or_zero(F.when(F.col("status") == VALID, F.col("empty_measures")))
         return figures(entries, **routing_figures(), nulls_handled=nulls)
 
-    def measure_warehouse(self) -> dict:
-        facts = read_star(self.spark, self.warehouse)
-        return figures(facts, rows_published=F.count("*"), total_activity=F.sum("total_activity"), as_of=F.max("ts"))
-
 
 def _run_in_order(tasks: Mapping[str, Callable[[], None]]) -> tuple[dict[str, str], Exception | None]:
     """Run tasks until one fails. Return how each ended, and the failure if there was one."""
@@ -109,7 +98,7 @@ def _collect_figures(day: _Day, states: Mapping[str, str]) -> dict:
         if states["validate"] == SUCCESS:
             found |= day.measure_gate()
         if states["load"] == SUCCESS:
-            found |= day.measure_warehouse()
+            found |= measure_star(day.spark, day.warehouse)
     except Exception:
         logger.exception("the run's figures could not be collected")
     return found
@@ -138,7 +127,10 @@ def run_day(
     earlier_log: Source | None = None,
     earlier_records: Source | None = None,
 ) -> JobResult:
-    """Gate the landing folder, rebuild the hourly table and the warehouse, and record the run's health.
+    """Gate the landing folder, update the hourly table and the warehouse, and record the run's health.
+
+    Only the raw zone's new files are read and only the dates that they touch are rewritten, so a day costs the same
+    however long the history is.
 
     A task that fails skips the later ones and leaves all published outputs as they were. The status record
     is written in any case, and an unhealthy run then raises ``UnhealthyRunError``. Restart a run under the

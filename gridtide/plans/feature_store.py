@@ -1,16 +1,22 @@
 """Publish the feature table, extend it, and serve each cell's newest features."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.times import later_than, plus_hours, time_literal
 from gridtide.operators.checks import require
 from gridtide.operators.features import LOOKBACK_HOURS, feature_table, newest_features, unusable_counts
-from gridtide.operators.frames import figures, latest_time
+from gridtide.operators.frames import after, figures, latest_time
+from gridtide.operators.serving import describe_cells
+from gridtide.operators.star_schema import cell_rows
+from gridtide.schema import DATE_COLUMN
 from gridtide.sinks.releases import JobResult, OutputFolder, Release
-from gridtide.sources.tables import Source, read_hourly
+from gridtide.sources.maps import read_cells
+from gridtide.sources.tables import Source, read_hourly, read_table
 
-FEATURE_TABLE = "features"
+FEATURE_TABLE, SERVED_FEATURES = "features", "grid_features"
+FEATURE_TIME = "feature_timestamp"
 
 
 def _report_unusable(release: Release, features: DataFrame) -> list[str]:
@@ -24,7 +30,7 @@ def build_features(spark: SparkSession, hourly: Source, output: str) -> JobResul
     """Publish the six trailing features of every cell and hour."""
     features = feature_table(read_hourly(spark, hourly))
     with OutputFolder(spark, output).release() as release:
-        stored = release.write_table(FEATURE_TABLE, features)
+        stored = release.write_dated(FEATURE_TABLE, features, FEATURE_TIME)
         _report_unusable(release, stored)
     return release.result(stored)
 
@@ -37,21 +43,27 @@ def append_features(spark: SparkSession, history: Source, arrived: Source, outpu
     """
     folder, past = OutputFolder(spark, output), read_hourly(spark, history)
     end = latest_time(past)
-    last_week = past.where(F.col("ts") > plus_hours(time_literal(end), -LOOKBACK_HOURS))
-    is_new = later_than("feature_timestamp", end)
-    new = feature_table(last_week.unionByName(read_hourly(spark, arrived).where(later_than("ts", end)))).where(is_new)
+    last_week = after(past, end and end - timedelta(hours=LOOKBACK_HOURS)).drop(DATE_COLUMN)
+    known = last_week.unionByName(after(read_hourly(spark, arrived), end).drop(DATE_COLUMN))
+    new = after(feature_table(known), end, FEATURE_TIME)
     if (saved := folder.find(FEATURE_TABLE)) is not None:
-        new = new.join(saved.where(is_new), ["grid_id", "feature_timestamp"], "left_anti")
+        new = new.join(after(saved, end, FEATURE_TIME), ["grid_id", FEATURE_TIME], "left_anti")
     with folder.release(addition=True) as release:
-        _report_unusable(release, release.write_table(FEATURE_TABLE, new))
-    return release.result(folder.read(FEATURE_TABLE).where(is_new))
+        _report_unusable(release, release.write_dated(FEATURE_TABLE, new, FEATURE_TIME))
+    return release.result(after(release.read(FEATURE_TABLE), end, FEATURE_TIME).drop(DATE_COLUMN))
 
 
 def publish_newest_features(spark: SparkSession, hourly: Source, output: str) -> JobResult:
     """Publish the serving table with one row per cell; a missing feature stops it and is named."""
     rows = read_hourly(spark, hourly)
     with OutputFolder(spark, output).release() as release:
-        stored = release.write_table("grid_features", newest_features(rows, latest_time(rows)))
+        stored = release.write_table(SERVED_FEATURES, newest_features(rows, latest_time(rows)))
         missing = _report_unusable(release, stored)
         require(not missing, f"missing features: {', '.join(missing)}")
     return release.result(stored)
+
+
+def look_up_profiles(spark: SparkSession, lookups: Source, cell_map: Source, features: Source) -> DataFrame:
+    """Answer requests for a cell's location and features from the published serving table, without any history."""
+    cells = cell_rows(read_cells(spark, cell_map))
+    return describe_cells(read_table(spark, lookups), cells, read_table(spark, features))

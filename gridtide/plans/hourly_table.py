@@ -1,7 +1,5 @@
 """Keep a stored hourly table current without rewriting its whole history."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,24 +7,27 @@ from gridtide.functions.labels import first_label
 from gridtide.functions.times import date_of
 from gridtide.operators.checks import require_unique
 from gridtide.operators.cleaning import clean_records
+from gridtide.operators.frames import distinct_dates, on_dates
 from gridtide.operators.rollups import hourly_summary
-from gridtide.schema import HOURLY_KEY, MEASURES, TABLE_SCHEMAS
-from gridtide.sinks.dated_table import DATE_COLUMN, DatedTable
-from gridtide.sinks.releases import JobResult, release_number
+from gridtide.schema import DATE_COLUMN, HOURLY_KEY, MEASURES
+from gridtide.sinks.releases import MAIN_TABLE, JobResult, OutputFolder, Release
 from gridtide.sinks.scratch import materialize
-from gridtide.sources.daily_files import accepted_folders, read_accepted_files
+from gridtide.sources.daily_files import unread_records
 from gridtide.sources.tables import Source, read_hourly
 
-_STORED_SCHEMA = f"{TABLE_SCHEMAS['hourly_history']}, {DATE_COLUMN} date"
+_STORED = (*HOURLY_KEY, *MEASURES)
 
 
-def _dated_rows(spark: SparkSession, hourly: Source) -> DataFrame:
-    return read_hourly(spark, hourly).select(*HOURLY_KEY, *MEASURES, date_of("ts").alias(DATE_COLUMN))
+def _replace_dates(release: Release, rows: DataFrame) -> DataFrame:
+    written = release.write_dated(MAIN_TABLE, rows, replace=True)
+    release.report(dates=release.written_dates(MAIN_TABLE))
+    return written
 
 
-def _dates_of(rows: DataFrame) -> list[date]:
-    """The dates that occur. As constants in a filter, they keep Spark from opening any other date's files."""
-    return sorted(row[DATE_COLUMN] for row in rows.select(DATE_COLUMN).distinct().collect())
+def _stored_beside(release: Release, new: DataFrame) -> DataFrame:
+    """The stored rows on the dates of the new ones."""
+    stored = release.find(MAIN_TABLE)
+    return new.limit(0) if stored is None else on_dates(stored, distinct_dates(new, date_of("ts"))).select(*_STORED)
 
 
 def refresh_dates(spark: SparkSession, hourly: Source, table: str) -> JobResult:
@@ -34,10 +35,10 @@ def refresh_dates(spark: SparkSession, hourly: Source, table: str) -> JobResult:
 
     The first call creates the table. The result is the table afterwards, with a ``refreshed`` flag.
     """
-    stored = DatedTable(spark, table)
-    dates = stored.replace_dates(_dated_rows(spark, hourly))
-    rows = stored.read(_STORED_SCHEMA).select(*HOURLY_KEY, DATE_COLUMN, *MEASURES)
-    return JobResult(rows.withColumn("refreshed", F.col(DATE_COLUMN).isin(dates)), {"dates": dates}, table)
+    with OutputFolder(spark, table).release(addition=True) as release:
+        _replace_dates(release, read_hourly(spark, hourly).select(*_STORED))
+    refreshed = F.col(DATE_COLUMN).isin(release.figures["dates"]).alias("refreshed")
+    return release.result(release.read(MAIN_TABLE).select(*HOURLY_KEY, DATE_COLUMN, *MEASURES, refreshed))
 
 
 def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
         packed(old, "old")
         .join(packed(new, "new"), list(HOURLY_KEY), "full")
         .withColumn("winner", F.coalesce("new", "old"))
-        .select(*HOURLY_KEY, "winner.*", action.alias("action"), date_of("ts").alias(DATE_COLUMN))
+        .select(*HOURLY_KEY, "winner.*", action.alias("action"))
     )
 
 
@@ -59,33 +60,24 @@ def upsert_hours(spark: SparkSession, hourly: Source, table: str) -> JobResult:
     Only the dates concerned are read and rewritten, and they become visible at once after a check that
     no key repeats. The result is the table afterwards, with each row's ``action``.
     """
-    stored = DatedTable(spark, table)
-    new = materialize(_dated_rows(spark, hourly))
-    dates = _dates_of(new)
-    concerned = F.col(DATE_COLUMN).isin(dates)
-    stored.replace_dates(
-        _merge(stored.read(_STORED_SCHEMA).where(concerned), new),
-        check=lambda merged: require_unique(merged, HOURLY_KEY, "the merged hourly table"),
-    )
-    action = F.when(concerned, F.col("action")).otherwise("kept")
-    rows = stored.read(f"{_STORED_SCHEMA}, action string").select(*HOURLY_KEY, *MEASURES, action.alias("action"))
-    return JobResult(rows, {"dates": dates}, table)
+    new = materialize(read_hourly(spark, hourly).select(*_STORED))
+    with OutputFolder(spark, table).release(addition=True) as release:
+        merged = _replace_dates(release, _merge(_stored_beside(release, new), new))
+        require_unique(merged, HOURLY_KEY, "the merged hourly table")
+    action = F.when(F.col(DATE_COLUMN).isin(release.figures["dates"]), F.col("action")).otherwise("kept")
+    return release.result(release.read(MAIN_TABLE).select(*_STORED, action.alias("action")))
 
 
 def add_accepted_files(spark: SparkSession, zone: str, table: str) -> JobResult:
-    """Add the activity of the files that the gate has accepted since the last call, each exactly once.
+    """Add the activity that a raw zone has gained since the last call: gated files, placed files and live records.
 
-    Sums add up, so late records join their own hours and the table equals a batch over all accepted files.
-    But only the new files and the dates they touch are read. A table follows one raw zone.
+    Sums add up, so late records join their own hours and the table equals a batch over the whole zone.
+    But only the new files and the dates they touch are read, each exactly once. A table follows one raw zone.
     """
-    stored = DatedTable(spark, table)
-    applied = stored.applied_inputs()
-    gate_runs = {release_number(folder): folder for folder in accepted_folders(spark, zone)}
-    pending = {run: folder for run, folder in gate_runs.items() if run not in applied}
-    dates = []
-    if pending:
-        records = clean_records(read_accepted_files(spark, list(pending.values())))
-        new = materialize(_dated_rows(spark, hourly_summary(records)))
-        old = stored.read(_STORED_SCHEMA).where(F.col(DATE_COLUMN).isin(_dates_of(new)))
-        dates = stored.replace_dates(_dated_rows(spark, hourly_summary(old.unionByName(new))), inputs=pending)
-    return JobResult(stored.read(_STORED_SCHEMA), {"gate_runs": len(pending), "dates": dates}, table)
+    with OutputFolder(spark, table).release(addition=True) as release:
+        records, release.progress["zone"] = unread_records(spark, zone, release.progress.get("zone", {}))
+        release.report(dates=[])
+        if records is not None:
+            new = materialize(hourly_summary(clean_records(records)).select(*_STORED))
+            _replace_dates(release, hourly_summary(_stored_beside(release, new).unionByName(new)).select(*_STORED))
+    return release.result(release.read(MAIN_TABLE).select(*_STORED, DATE_COLUMN))

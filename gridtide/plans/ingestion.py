@@ -1,12 +1,15 @@
 """From the landing folder into the raw zone."""
 
+import os
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide import filesystem
 from gridtide.errors import MissingInputError
-from gridtide.functions.times import time_literal, utc_now
+from gridtide.files import copy_files, write_lines
+from gridtide.functions.times import epoch_micros, time_literal, utc_now
 from gridtide.operators.gate import (
     VALID,
     inspect_deliveries,
@@ -16,38 +19,32 @@ from gridtide.operators.gate import (
     pending_deliveries,
 )
 from gridtide.schema import DAILY_FILE_GLOB, DELIVERY_KEY
-from gridtide.sinks.releases import JobResult, OutputFolder
+from gridtide.sinks.releases import JobResult, OutputFolder, Release
 from gridtide.sources.daily_files import ACCEPTED_ROUTE, daily_file_names, read_records
 from gridtide.sources.landing import read_landing
-from gridtide.sources.tables import Source, read_table
+from gridtide.sources.tables import Source, find_table, read_table
 
 INGESTION_LOG = "ingestion_log"
 QUARANTINE_ROUTE = "quarantine"
-LINES_PER_PART = 2_000_000
 
 
-def _route_lines(lines: DataFrame, verdicts: DataFrame, folder: str, lines_per_part: int) -> None:
-    """Write each delivery's lines, unchanged and in order, under its route, name and arrival time.
-
-    A long file is cut into numbered parts that different tasks write; in name order they are the file.
-    Only line endings are made uniform, and a byte-order mark is left out.
-    """
-    layout = {
-        "route": F.when(F.col("status") == VALID, ACCEPTED_ROUTE).otherwise(QUARANTINE_ROUTE),
-        "file_name": F.col("file_name"),
-        "part": F.concat_ws("-", "stamp", F.lpad(F.floor(F.col("line_no") / lines_per_part).cast("string"), 13, "0")),
-    }
+def _destination(release: Release) -> Column:
+    """Where a delivery goes, under its own name. In quarantine, a folder per arrival time keeps namesakes apart."""
     stamp = F.translate(F.col("arrived_at").cast("string"), " -:", "T")
-    (
-        lines.join(verdicts.select(*DELIVERY_KEY, "status", stamp.alias("stamp")), list(DELIVERY_KEY))
-        .withColumns(layout)
-        .repartition(*layout)
-        .sortWithinPartitions(*layout, "line_no")
-        .select(*layout, "line_text")
-        .write.mode("append")
-        .partitionBy(*layout)
-        .text(folder)
-    )
+    route = F.when(F.col("status") == VALID, ACCEPTED_ROUTE).otherwise(F.concat_ws("/", F.lit(QUARANTINE_ROUTE), stamp))
+    return F.concat_ws("/", F.lit(filesystem.qualified(release.spark, release.path)), route, "file_name")
+
+
+def _route_files(landing: Source, lines: DataFrame, entries: DataFrame) -> None:
+    """Copy a folder's deliveries byte for byte, or write a table's deliveries out as files."""
+    spark = entries.sparkSession
+    targets = entries.select(F.col("filename").alias("file_name"), "arrived_at", F.col("path").alias("target"))
+    if find_table(spark, landing) is not None:
+        write_lines(lines.join(targets, list(DELIVERY_KEY)))
+        return
+    source = F.concat_ws("/", F.lit(filesystem.qualified(spark, os.fspath(landing))), "file_name")
+    checked_version = F.call_function("div", epoch_micros("arrived_at"), F.lit(1000))
+    copy_files(targets.select("target", F.array(source).alias("sources"), checked_version.alias("millis")))
 
 
 def _valid_names(log: DataFrame) -> DataFrame:
@@ -67,9 +64,8 @@ def route_deliveries(
     run_id: int | None = None,
     earlier_log: Source | None = None,
     earlier_records: Source | None = None,
-    lines_per_part: int = LINES_PER_PART,
 ) -> JobResult:
-    """Check each new delivery, copy it to the raw zone or to quarantine, and log the outcome.
+    """Check each new delivery, copy it unchanged to the raw zone or to quarantine, and log the outcome.
 
     Files and log entries become visible together, and logged deliveries are passed over, so a restart
     routes nothing twice. The landing folder is only read. Names that are VALID in ``earlier_log`` or
@@ -91,9 +87,12 @@ def route_deliveries(
         {"processed_at": time_literal(utc_now()), "run_id": F.lit(run_id).cast("bigint")}
     )
     with raw_zone.release(addition=True) as release:
-        logged = release.write_table(INGESTION_LOG, entries.withColumnRenamed("file_name", "filename"))
-        _route_lines(lines, logged.withColumnRenamed("filename", "file_name"), release.path, lines_per_part)
+        placed = entries.withColumn("path", _destination(release))
+        logged = release.write_table(INGESTION_LOG, placed.withColumnRenamed("file_name", "filename"))
+        _route_files(landing, lines, logged)
         release.report(deliveries=dict(logged.groupBy("status").count().collect()))
+        if VALID in release.figures["deliveries"]:
+            release.new_folder(ACCEPTED_ROUTE)
     return release.result(logged)
 
 

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import filesystem
+from gridtide.functions.parsing import parse_iso_time
 from gridtide.functions.times import hours_between, time_literal, utc_now
 from gridtide.operators.frames import single_row
 from gridtide.operators.health import TASKS, run_statuses
 from gridtide.operators.ranking import top_per_group
 from gridtide.schema import ddl
 from gridtide.sinks.releases import JobResult, OutputFolder
+from gridtide.sources.maps import read_cells
 from gridtide.sources.tables import Source, read_table
 
+LATEST_RECORDS = "latest_json"
+
 # The status record of one daily run.
 STATUS_FIELDS = {
     "run_id": "bigint",
@@ -51,16 +55,37 @@ def publish_run_statuses(spark: SparkSession, runs: Source, log: Source, output:
         stored = release.write_table("run_status", records)
         release.write_json("run_status_json", stored)
         latest = top_per_group(stored, ["area"], 1, F.desc("run_ts"), F.desc("run_id"))
-        release.write_json("latest_json", latest.drop("rank"), "area")
+        release.write_json(LATEST_RECORDS, latest.drop("rank"), "area")
     return release.result(stored)
 
 
+def view_statuses(spark: SparkSession, folder: str, cell_map: Source, now: datetime | None = None) -> DataFrame:
+    """Each area's latest stored health record as it was judged then, with the ``freshness_hours`` of its data.
+
+    An area of the map that has no record gets an unhealthy row with the reason ``no_record``.
+    """
+    figures = ("rows_in", "rows_rejected", "nulls_handled", "rows_published")
+    layout = ddl(STATUS_FIELDS | {"as_of": "string", "area": "string"})
+    records = spark.read.schema(layout).json(OutputFolder(spark, folder).snapshot().locations(LATEST_RECORDS))
+    return records.join(read_cells(spark, cell_map).select("area").distinct(), "area", "full").select(
+        "area",
+        F.coalesce("healthy", F.lit(False)).alias("healthy"),
+        F.coalesce("reasons", F.lit(["no_record"])).alias("reasons"),
+        "run_id",
+        "run_ts",
+        *(F.col("task_states")[task].alias(f"{task}_state") for task in TASKS),
+        *figures,
+        "as_of",
+        hours_between(parse_iso_time(F.col("as_of")), time_literal(now or utc_now())).alias("freshness_hours"),
+    )
+
+
 def write_status(status: DataFrame, folder: str, name: str) -> None:
     """Write a one-row status as ``runs/<name>.json``, which stays, and as ``latest.json``."""
     as_json = F.to_json(F.struct(*STATUS_FIELDS), {"ignoreNullFields": "false"})
     text = status.select(as_json).first()[0]
     filesystem.create_file(status.sparkSession, f"{folder}/runs/{name}.json", text)
-    filesystem.create_file(status.sparkSession, f"{folder}/latest.json", text, replace=True)
+    filesystem.put_file(status.sparkSession, f"{folder}/latest.json", text)
 
 
 def read_status(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def score_risk(
     extras = ["anomaly_score", F.col("direction").alias("anomaly_direction")] if "anomaly_score" in rows.columns else []
     scored = with_risk(rows, saved).select(*HOURLY_KEY, "risk_score", "risk_level", "model_version", *extras)
     with OutputFolder(spark, output).release() as release:
-        scores = release.write_table(RISK_SCORES, scored)
+        scores = release.write_dated(RISK_SCORES, scored)
         release.report(
             model_version=saved.version,
             rows_per_level=validate_scores(scores),

@@ -44,7 +44,7 @@ def train_on_examples(examples: Examples, output: str, kind: str, version: str =
     if metrics["leakage_warning"]:
         logger.warning("a test accuracy of %.3f is suspiciously high; look for leakage", metrics["accuracy"])
     with OutputFolder(spark, output).release() as release:
-        save_model(spark, model, f"{release.path}/{MODEL}")
+        save_model(spark, model, release.new_folder(MODEL))
         release.report(**metrics, weights=model.weights, splits=report_splits(examples))
     predictions = with_prediction(examples.test, model)
     return release.result(predictions.select("grid_id", "feature_timestamp", examples.label, "risk_score", "predicted"))

@@ -8,6 +8,10 @@ FEATURES = ("avg_activity", "activity_growth", "active_hours", "peak_ratio", "va
 # The key of the hourly table: one row per cell and time.
 HOURLY_KEY = ("grid_id", "ts")
 
+# The column by which large tables are stored, and the key in its metadata that names the last stored date.
+DATE_COLUMN = "activity_date"
+LAST_DATE = "last_stored_date"
+
 # The key of a delivery: a name may be sent more than once.
 DELIVERY_KEY = ("file_name", "arrived_at")
 
@@ -29,9 +33,14 @@ def ddl(fields: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in fields.items())
 
 
+_HOURLY = ddl({"grid_id": "bigint", "ts": "timestamp_ntz", **dict.fromkeys(MEASURES, "double")})
+_FEATURES = ddl(dict.fromkeys(FEATURES, "double") | {"active_hours": "int"})
+
 TABLE_SCHEMAS = {
     "raw_activity": ddl({**RECORD_FIELDS, "source_file": "string"}),
-    "hourly_history": ddl({"grid_id": "bigint", "ts": "timestamp_ntz", **dict.fromkeys(MEASURES, "double")}),
+    "hourly_history": _HOURLY,
+    "hourly_backfill": _HOURLY,
+    "stored_features": f"grid_id bigint, feature_timestamp timestamp_ntz, {_FEATURES}, data_quality_status string",
     "grid_cells": "cell_id bigint, area string, feature_id bigint, coordinates array<array<array<double>>>",
     "grid_uploads": "upload_id bigint, area string, uploaded_at timestamp_ntz, body string",
     "grid_lookups": "lookup_id bigint, grid_id bigint, as_of timestamp_ntz, on_date date, at_hour int",

@@ -10,11 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 128 groups in a task, Spark would sort all rows before it builds sketches from them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Event ids kept for de-duplication outgrow the heap on a busy feed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,6 +1,7 @@
 """Tables in a relational database, written and read by the executors over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
@@ -11,6 +12,9 @@ from gridtide.session import runs_in_one_process
 from gridtide.sinks.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.gridtide.jdbc."
+_STAGING = "_staging"
+# How to rename a table, by JDBC subprotocol, where the usual ALTER TABLE doesn't do it.
+_RENAME = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename {}, {}"}
 
 
 @dataclass(frozen=True)
@@ -59,10 +63,32 @@ class Database:
             spark.sparkContext.setSystemProperty(name, value)
         return cls(f"jdbc:derby:{folder.path}/warehouse;create=true")
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace a table. Each task inserts in one transaction, so a lost task leaves nothing behind."""
+    def stage_table(self, name: str, rows: DataFrame) -> str:
+        """Fill the staging table for ``name`` and return what it is called.
+
+        Each task inserts in one transaction, so a lost task leaves nothing behind.
+        """
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-        writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.options))
+        writer.jdbc(self.url, name + _STAGING, mode="overwrite", properties=dict(self.options))
+        return name + _STAGING
+
+    def swap_in(self, spark: SparkSession, names: Collection[str]) -> None:
+        """Put staged tables in the place of the live ones, in one transaction where the database allows it."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        options = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        tables = {name: jdbc.JdbcOptionsInWrite(self.url, name, options) for name in names}
+        rename = _RENAME.get(self.url.split(":")[1], "ALTER TABLE {} RENAME TO {}")
+        with closing(dialect.createConnectionFactory(next(iter(tables.values()))).apply(-1)) as connection:
+            live = [name for name, table in tables.items() if jdbc.JdbcUtils.tableExists(connection, table)]
+            changes = [*map(dialect.dropTable, live), *(rename.format(name + _STAGING, name) for name in names)]
+            connection.setAutoCommit(False)
+            try:
+                for change in changes:
+                    connection.createStatement().executeUpdate(change)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def read_table(self, spark: SparkSession, name: str, split_on: str, low: int, high: int) -> DataFrame:
         """Read a whole table in parallel; ``low`` and ``high`` only guide how ``split_on`` is divided."""

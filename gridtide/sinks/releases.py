@@ -1,12 +1,13 @@
 """All-or-nothing publishing.
 
-Every run of a job fills a new numbered folder, and a marker written last makes it visible::
+Every run of a job fills a new numbered folder. A manifest, written last, lists the folders that are then in force::
 
-    output/release=000000001/hourly_summary/...
-    output/release=000000001/_published.full
+    output/_releases/release=000000002/dim_time/...
+    output/_releases/release=000000002/table=facts/activity_date=2024-03-05/...
+    output/_releases/000000002.json
 
-A run that fails or is stopped leaves no marker, so readers keep seeing the previous release. Nothing is
-overwritten or removed: earlier releases stay readable until a retention rule of your own clears them.
+A run that fails or is stopped leaves no manifest, so readers keep seeing the previous release. Nothing is overwritten
+or removed. The underscore hides the tree from plain Parquet readers, which would mix old and new rows.
 """
 
 import json
@@ -15,24 +16,32 @@ import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridtide import filesystem
 from gridtide.errors import GridtideError, MissingInputError
+from gridtide.functions.times import date_of
+from gridtide.schema import DATE_COLUMN, LAST_DATE
 from gridtide.sinks.scratch import write_and_reload
 
 logger = logging.getLogger(__name__)
 
-_FULL = "_published.full"
-_ADDITION = "_published.addition"
-_CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+# The table of an output folder that is itself used as a table.
+MAIN_TABLE = "rows"
+CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def release_number(path: str) -> str:
-    """The number of the release that a path lies in, as its folder spells it."""
-    return path.rpartition("/release=")[2].partition("/")[0]
+def _release_number(folder: str) -> int:
+    return int(folder.rpartition("release=")[2].partition("/")[0])
+
+
+def _dates_of(folders: list[str]) -> list[date]:
+    names = {folder.rpartition(f"/{DATE_COLUMN}=")[2] for folder in folders}
+    return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
 
 
 @dataclass(frozen=True)
@@ -45,24 +54,94 @@ class JobResult:
 
 
 @dataclass
-class Release:
-    """The outputs of one run while they are being written."""
+class Snapshot:
+    """The outputs as of one release: their folders under ``root``, and the job's own notes on its ``progress``."""
+
+    spark: SparkSession
+    root: str
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    def locations(self, name: str, after: int = 0) -> list[str]:
+        """The folders that make up the output ``name``, or only those written later than the release ``after``."""
+        return [f"{self.root}/{folder}" for folder in self.folders.get(name, ()) if _release_number(folder) > after]
+
+    def dates(self, name: str, after: int = 0) -> list[date]:
+        """The dates of those folders, for a table that is stored by date."""
+        return _dates_of([folder for folder in self.folders.get(name, ()) if _release_number(folder) > after])
+
+    def find(self, name: str, after: int = 0) -> DataFrame | None:
+        """The rows in those folders, or None if there is no such Parquet table."""
+        if name not in self.schemas:
+            return self.spark.read.parquet(*self.locations(name, after)) if name in self.folders else None
+        schema, locations = StructType.fromJson(self.schemas[name]), self.locations(name, after)
+        reader = self.spark.read.schema(schema)
+        if any(f"/{DATE_COLUMN}=" in folder for folder in self.folders[name]):
+            reader = reader.option("basePath", self.root)
+        table = reader.parquet(*locations).select(*schema.names)
+        dates = self.dates(name, after)
+        return table.withMetadata(DATE_COLUMN, {LAST_DATE: str(dates[-1])}) if dates else table
+
+    def read(self, name: str, after: int = 0) -> DataFrame:
+        table = self.find(name, after)
+        if table is None:
+            raise MissingInputError(f"no table {name} has been published in {posixpath.dirname(self.root)}")
+        return table
+
+
+@dataclass
+class Release(Snapshot):
+    """The outputs of one run while they are being written. Writers return the new rows as read from their files."""
 
-    path: str
     figures: dict[str, Any] = field(default_factory=dict)
 
-    def write_table(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write a Parquet table and return it reloaded, so that later steps see what was stored."""
-        return write_and_reload(rows, f"{self.path}/{name}", *partition_by)
+    @property
+    def path(self) -> str:
+        return f"{self.root}/release={self.number:09d}"
+
+    def new_folder(self, name: str, replace: bool = False) -> str:
+        """A path whose files are added to the output ``name``, or replace it."""
+        path = f"{self.path}/{name}"
+        self.folders[name] = [*(() if replace else self.folders.get(name, ())), posixpath.relpath(path, self.root)]
+        return path
+
+    def write_table(self, name: str, rows: DataFrame, replace: bool = False) -> DataFrame:
+        """Add rows to a Parquet table, or replace it."""
+        self.schemas[name] = rows.schema.jsonValue()
+        return write_and_reload(rows, self.new_folder(name, replace))
+
+    def write_dated(
+        self, name: str, rows: DataFrame, time: str = "ts", replace: bool = False, regroup: bool = True
+    ) -> DataFrame:
+        """Add rows to a table that is stored by the date of their ``time``, or replace the dates that they touch.
+
+        Each date is brought together and cut to files of even size, so that not every task writes to every date.
+        Turn ``regroup`` off to spare that shuffle where tasks hold few dates anyway, as with daily files.
+        """
+        dated, path = rows.withColumn(DATE_COLUMN, date_of(time)), f"{self.path}/table={name}"
+        grouped = dated.hint("rebalance", DATE_COLUMN) if regroup else dated
+        grouped.write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
+        written = {posixpath.basename(found) for found in filesystem.matching_paths(self.spark, f"{path}/*=*")}
+        kept = [old for old in self.folders.get(name, ()) if not (replace and posixpath.basename(old) in written)]
+        self.folders[name] = sorted({*kept, *(f"{posixpath.relpath(path, self.root)}/{day}" for day in written)})
+        self.schemas[name] = dated.schema.jsonValue()
+        return self.read(name, after=self.number - 1).select(*rows.columns)
+
+    def written_dates(self, name: str) -> list[date]:
+        return self.dates(name, after=self.number - 1)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Export CSV with a header in every part file, and return it reloaded."""
-        rows.write.options(**_CSV_OPTIONS).csv(f"{self.path}/{name}")
-        return rows.sparkSession.read.options(**_CSV_OPTIONS).csv(f"{self.path}/{name}", rows.schema)
+        """Export CSV with a header in every part file."""
+        path = self.new_folder(name, replace=True)
+        rows.write.options(**CSV_OPTIONS).csv(path)
+        return self.spark.read.options(**CSV_OPTIONS).csv(path, rows.schema)
 
     def write_json(self, name: str, rows: DataFrame, *partition_by: str) -> None:
-        """Export one JSON record per line, with nulls spelled out."""
-        rows.write.partitionBy(*partition_by).json(f"{self.path}/{name}", ignoreNullFields=False)
+        """Export one JSON record per line, with nulls spelled out and times to the microsecond."""
+        writer = rows.write.partitionBy(*partition_by).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        writer.json(self.new_folder(name, replace=True), ignoreNullFields=False)
 
     def report(self, **figures: Any) -> None:
         """Log figures and keep them for the release's ``_report.json``."""
@@ -79,58 +158,49 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.root = f"{self.path}/_releases"
 
-    def _markers(self) -> list[str]:
-        return filesystem.matching_paths(self.spark, f"{self.path}/release=*/_published.*")
-
-    def _split_at_latest_full(self) -> tuple[list[str], list[str]]:
-        markers = self._markers()
-        start = max((at for at, marker in enumerate(markers) if marker.endswith(_FULL)), default=0)
-        folders = [posixpath.dirname(marker) for marker in markers]
-        return folders[:start], folders[start:]
-
-    def superseded(self) -> list[str]:
-        """The folders of the releases that a later one replaced, oldest first. No job reads them any more."""
-        return self._split_at_latest_full()[0]
+    def snapshot(self) -> Snapshot:
+        """The latest published release. Tables read from one snapshot belong together."""
+        manifest = filesystem.last_match(self.spark, f"{self.root}/[0-9]*.json")
+        return Snapshot(self.spark, self.root, **(filesystem.read_json(self.spark, manifest) if manifest else {}))
 
     def current(self) -> list[str]:
-        """The folders in force: the latest full release and the additions made to it."""
-        return self._split_at_latest_full()[1]
+        """The folders of the releases that hold something in force."""
+        folders = (folder for listed in self.snapshot().folders.values() for folder in listed)
+        return sorted({f"{self.root}/{folder.partition('/')[0]}" for folder in folders})
 
-    def locations(self, name: str) -> list[str]:
-        """The folders that make up the output ``name`` now; the name may be a glob pattern."""
-        current = set(self.current())
-        found = filesystem.matching_paths(self.spark, f"{self.path}/release=*/{name}")
-        return [path for path in found if posixpath.dirname(path) in current]
+    def superseded(self) -> list[str]:
+        """The folders of the releases that were replaced or failed, oldest first. No job reads them any more."""
+        latest, in_force = self.snapshot().number, set(map(_release_number, self.current()))
+        begun = filesystem.matching_paths(self.spark, f"{self.root}/release=*")
+        return [path for path in begun if _release_number(path) < latest and _release_number(path) not in in_force]
 
     def find(self, name: str) -> DataFrame | None:
         """The Parquet table ``name`` as it stands now, or None if it was never published."""
-        locations = self.locations(name)
-        return self.spark.read.parquet(*locations) if locations else None
+        return self.snapshot().find(name)
 
     def read(self, name: str) -> DataFrame:
-        table = self.find(name)
-        if table is None:
-            raise MissingInputError(f"no table {name} has been published in {self.path}")
-        return table
+        return self.snapshot().read(name)
 
     @contextmanager
     def release(self, addition: bool = False) -> Iterator[Release]:
         """Open a new release, which is published if the block ends without an exception.
 
-        A full release replaces everything before it; an addition adds its rows to the current tables.
+        A full release replaces everything before it; an addition starts from the outputs and progress in force.
         """
-        based_on = self._markers()
-        begun = filesystem.matching_paths(self.spark, f"{self.path}/release=*")
-        number = int(release_number(begun[-1])) + 1 if begun else 1
-        release = Release(f"{self.path}/release={number:09d}")
+        before = self.snapshot()
+        begun = filesystem.last_match(self.spark, f"{self.root}/release=*")
+        inherited = (before.folders, before.schemas, before.progress) if addition else ()
+        release = Release(self.spark, self.root, _release_number(begun) + 1 if begun else 1, *inherited)
         filesystem.create_file(self.spark, f"{release.path}/_begun")
         yield release
-        if self._markers() != based_on:
+        if self.snapshot().number != before.number:
             raise GridtideError(f"another run published to {self.path} in the meantime")
         report = json.dumps(release.figures, default=str, indent=2)
         filesystem.create_file(self.spark, f"{release.path}/_report.json", report)
-        filesystem.create_file(self.spark, f"{release.path}/{_ADDITION if addition else _FULL}")
+        manifest = {name: getattr(release, name) for name in ("number", "folders", "schemas", "progress")}
+        filesystem.put_file(self.spark, f"{self.root}/{release.number:09d}.json", json.dumps(manifest))
 
     def publish(self, name: str, rows: DataFrame) -> JobResult:
         """Publish a release that consists of one Parquet table."""

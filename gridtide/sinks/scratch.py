@@ -28,9 +28,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def write_and_reload(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_and_reload(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from its files."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -2,13 +2,16 @@
 
 The raw zone is one folder with up to three kinds of content, all in the same record layout::
 
-    sms-call-internet-*.csv                       files placed there directly
-    release=*/route=accepted/file_name=<name>/    files that the gate accepted, in parts
-    live/                                         records landed from the event stream
+    sms-call-internet-*.csv                files placed there directly
+    _releases/release=*/accepted/<name>    files that the gate accepted
+    live/batch=*/                          records landed from the event stream
 """
 
 import os
+import posixpath
+from collections.abc import Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from gridtide.errors import MissingInputError
 from gridtide.functions.parsing import typed_record
 from gridtide.operators.gate import with_text_fields
 from gridtide.schema import DAILY_FILE_GLOB, DAILY_FILE_HEADER, MEASURES, RAW_MEASURES, RECORD_FIELDS, ddl
+from gridtide.sinks.batch_table import BatchTable
 from gridtide.sinks.releases import OutputFolder
 from gridtide.sources.tables import (
     Source,
@@ -57,22 +61,16 @@ def read_daily_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
     return _typed(fields, input_file_name())
 
 
-def read_live_records(spark: SparkSession, zone: str) -> DataFrame:
-    """The records that the event stream has committed to the raw zone."""
-    return _typed(_as_fields(spark.read).load(f"{zone}/{LIVE_RECORDS}"), F.lit(LIVE_RECORDS))
+def read_live_records(spark: SparkSession, zone: str, batches: range | None = None) -> DataFrame:
+    """The records that the event stream has landed in the raw zone, in some of its batches or in all."""
+    live = BatchTable(spark, f"{zone}/{LIVE_RECORDS}")
+    return _typed(_as_fields(spark.read).load(live.folders(batches)), F.lit(LIVE_RECORDS))
 
 
-def accepted_folders(spark: SparkSession, zone: str) -> list[str]:
-    """The folders of accepted files, one for each run of the gate that accepted any."""
-    return OutputFolder(spark, zone).locations(f"route={ACCEPTED_ROUTE}")
-
-
-def read_accepted_files(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """The records in some of those folders."""
-    # Only a file's first part has the header, and the gate accepts no data line that equals it.
-    lines = spark.read.text(folders, recursiveFileLookup=True).where(~F.col("value").isin(DAILY_FILE_HEADER, ""))
-    name = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/", 1)
-    return _typed(with_text_fields(lines, "value"), name)
+def _read_accepted_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    # Blank lines may precede the header, and the gate accepts no data line that equals it.
+    lines = spark.read.text(folders).where(~F.col("value").isin(DAILY_FILE_HEADER, ""))
+    return _typed(with_text_fields(lines, "value"), input_file_name())
 
 
 def daily_file_names(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -84,23 +82,31 @@ def daily_file_names(spark: SparkSession, folder: str) -> DataFrame | None:
     return listing.select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
-def find_raw_zone_records(spark: SparkSession, zone: str) -> DataFrame | None:
-    """Every record in a raw zone, or None if it holds no file."""
+def unread_records(spark: SparkSession, zone: str, read: Mapping[str, Any]) -> tuple[DataFrame | None, dict[str, Any]]:
+    """The records that a raw zone has gained since the position ``read``, or None, and its position now.
+
+    An empty position stands for the beginning. No file from before the position is opened.
+    """
+    gated = OutputFolder(spark, zone).snapshot()
+    live_batches = BatchTable(spark, f"{zone}/{LIVE_RECORDS}").last_batch() + 1
+    placed = [posixpath.basename(path) for path in filesystem.matching_paths(spark, f"{zone}/{DAILY_FILE_GLOB}")]
     parts = []
-    if filesystem.any_match(spark, f"{zone}/{DAILY_FILE_GLOB}"):
-        parts.append(read_daily_files(spark.read, zone))
-    if accepted := accepted_folders(spark, zone):
-        parts.append(read_accepted_files(spark, accepted))
-    if filesystem.exists(spark, f"{zone}/{LIVE_RECORDS}"):
-        parts.append(read_live_records(spark, zone))
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    if names := sorted(set(placed) - set(read.get("placed_files", ()))):
+        paths = [filesystem.literal(f"{zone}/{name}") for name in names]
+        parts.append(_typed(_as_fields(spark.read).option("header", True).load(paths), input_file_name()))
+    if accepted := gated.locations(ACCEPTED_ROUTE, after=read.get("gate_release", 0)):
+        parts.append(_read_accepted_files(spark, accepted))
+    if batches := range(read.get("live_batches", 0), live_batches):
+        parts.append(read_live_records(spark, zone, batches))
+    position = {"placed_files": placed, "gate_release": gated.number, "live_batches": live_batches}
+    return reduce(DataFrame.unionByName, parts) if parts else None, position
 
 
 def read_records(spark: SparkSession, source: Source) -> DataFrame:
     """Raw records from a table of them or from a folder of daily files; fails if there are no files."""
     records = find_table(spark, source)
     if records is None:
-        records = find_raw_zone_records(spark, os.fspath(source))
+        records = unread_records(spark, os.fspath(source), {})[0]
     if records is None:
         raise MissingInputError(f"no file named {DAILY_FILE_GLOB} in {source}")
     require_columns(records, [*RECORD_FIELDS, "source_file"])

@@ -6,47 +6,21 @@ A delivery is one file: the rows that share ``file_name`` and ``arrived_at`` (it
 import os
 from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import filesystem
+from gridtide.files import list_files
 from gridtide.functions.times import from_epoch_micros, from_instant
-from gridtide.schema import DAILY_FILE_GLOB, DELIVERY_KEY
+from gridtide.operators.gate import is_daily_file
+from gridtide.schema import DELIVERY_KEY
 from gridtide.sinks.scratch import materialize
 from gridtide.sources.tables import Source, find_table, input_file_name
 
 
-def _list_deliveries(spark: SparkSession, pattern: str) -> DataFrame:
-    """The matching files and their sizes. Spark's own readers would pass over those of no bytes in silence."""
-    layout = pa.schema({"name": pa.string(), "bytes": pa.int64(), "millis": pa.int64()})
-    files = spark.createDataFrame(pa.Table.from_pylist(filesystem.list_files(spark, pattern), layout))
-    arrived_at = from_epoch_micros(F.col("millis") * 1000)
-    return files.select(F.col("name").alias("file_name"), arrived_at.alias("arrived_at"), "bytes")
-
-
-def _numbered_lines(spark: SparkSession, pattern: str, names: list[str]) -> DataFrame:
-    """Number the lines of the named files although several tasks read each, without shuffling the lines.
-
-    The lines are copied once, so what is checked is what gets routed even if a sender rewrites a file.
-    """
-    # Spark applies a filter on file metadata to its listing, so the other files are not opened.
-    text = spark.read.text(pattern).where(input_file_name().isin(names))
-    lines = materialize(
-        text.select(
-            input_file_name().alias("file_name"),
-            from_instant("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy(*DELIVERY_KEY, "block").agg(F.count("*").alias("size"), F.max("position").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy(*DELIVERY_KEY).orderBy("block"))
-    shifts = materialize(blocks.select(*DELIVERY_KEY, "block", (lines_so_far - F.col("last")).alias("shift")))
-    return lines.join(shifts, [*DELIVERY_KEY, "block"]).select(
-        *DELIVERY_KEY, (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a landing folder, with their ``path`` and ``bytes``."""
+    return list_files(spark, os.fspath(folder)).withColumn("arrived_at", from_epoch_micros(F.col("millis") * 1000))
 
 
 def read_landing(
@@ -54,15 +28,19 @@ def read_landing(
 ) -> DataFrame:
     """The lines of a landing table, or of a landing folder's daily files; an empty file is one null line.
 
-    ``choose`` filters rows by their delivery. In a folder, only the files that it keeps are opened.
+    ``choose`` filters rows by their delivery. In a folder, only the files that it keeps are opened. Several tasks may
+    read one file, so ``line_no`` is there a block and a position: it sorts like a number and needs no shuffle.
     """
     table = find_table(spark, source)
     if table is not None:
         return choose(table)
-    pattern = f"{os.fspath(source)}/{DAILY_FILE_GLOB}"
-    deliveries = choose(_list_deliveries(spark, pattern))
-    empty = deliveries.where(F.col("bytes") == 0).select(
-        *DELIVERY_KEY, F.lit(1).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line_text")
+    deliveries = materialize(choose(list_deliveries(spark, source).where(is_daily_file())))
+    paths = [filesystem.literal(row.path) for row in deliveries.where(F.col("bytes") > 0).collect()]
+    lines = spark.read.text(paths).select(
+        input_file_name().alias("file_name"),
+        from_instant("_metadata.file_modification_time").alias("arrived_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("position")).alias("line_no"),
+        F.col("value").alias("line_text"),
     )
-    names = [row.file_name for row in deliveries.where(F.col("bytes") > 0).collect()]
-    return _numbered_lines(spark, pattern, names).unionByName(empty) if names else empty
+    # A file of nothing, or of nothing but a byte-order mark, has no line of its own.
+    return lines.unionByName(deliveries.where(F.col("bytes") <= 3).select(*DELIVERY_KEY), allowMissingColumns=True)

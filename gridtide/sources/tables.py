@@ -11,9 +11,8 @@ from gridtide import filesystem
 from gridtide.errors import MissingInputError
 from gridtide.functions.measures import totals
 from gridtide.functions.times import from_instant
-from gridtide.schema import MEASURES, TABLE_SCHEMAS, TOTALS
-from gridtide.sinks.dated_table import DatedTable
-from gridtide.sinks.releases import OutputFolder
+from gridtide.schema import DATE_COLUMN, MEASURES, TABLE_SCHEMAS, TOTALS
+from gridtide.sinks.releases import MAIN_TABLE, OutputFolder
 
 Source = DataFrame | str | os.PathLike
 
@@ -53,10 +52,9 @@ def find_table(spark: SparkSession, source: Source) -> DataFrame | None:
         if published is None:
             raise MissingInputError(f"{path} does not exist")
         return published
-    if (dated := DatedTable(spark, path)).date_folders():
-        return dated.read()
-    is_plain = not filesystem.any_match(spark, f"{path}/release=*")
-    if is_plain and (path.endswith(".parquet") or filesystem.holds_parquet(spark, path)):
+    if (published := OutputFolder(spark, path).find(MAIN_TABLE)) is not None:
+        return published
+    if path.endswith(".parquet") or filesystem.holds_parquet(spark, path):
         return spark.read.parquet(path)
     return None
 
@@ -66,7 +64,7 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
     table = find_table(spark, source)
     if table is not None:
         return table
-    if outputs := sorted({posixpath.basename(path) for path in OutputFolder(spark, source).locations("[!_]*")}):
+    if outputs := sorted(OutputFolder(spark, source).snapshot().folders):
         raise MissingInputError(f"{source} is a job's output folder; add one of its tables: {', '.join(outputs)}")
     return spark.read.csv(os.fspath(source), header=True, enforceSchema=False)
 
@@ -87,7 +85,8 @@ def with_types(rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
 def read_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly table from Parquet or CSV: its key, five measures and three totals.
 
-    The time may be called ``ts`` or ``timestamp``. Totals that are not stored are added.
+    The time may be called ``ts`` or ``timestamp``. Totals that are not stored are added. A stored
+    ``activity_date`` is kept, because filters on it spare the files of all other dates.
     """
     rows = read_table(spark, source)
     if "ts" not in rows.columns:
@@ -95,4 +94,5 @@ def read_hourly(spark: SparkSession, source: Source) -> DataFrame:
     absent = {name: total for name, total in totals().items() if name not in rows.columns}
     numbers = [name for name in (*MEASURES, *TOTALS) if name not in absent]
     typed = with_types(rows, {"grid_id": "bigint", "ts": "timestamp_ntz", **dict.fromkeys(numbers, "double")})
-    return typed.withColumns(absent).select("grid_id", "ts", *MEASURES, *TOTALS)
+    stored_date = [DATE_COLUMN] if (DATE_COLUMN, "date") in rows.dtypes else []
+    return typed.withColumns(absent).select("grid_id", "ts", *MEASURES, *TOTALS, *stored_date)

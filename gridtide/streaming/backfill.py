@@ -4,6 +4,7 @@ import math
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridtide import filesystem
 from gridtide.sinks.scratch import scratch_folder
@@ -13,16 +14,19 @@ EVENTS_PER_FILE = 2_000_000
 
 
 def feed_from_table(events: DataFrame, min_batches: int = 2) -> Feed:
-    """Lay stored events out as a feed in order of arrival, in batches that keep the streams' state bounded.
+    """Lay stored events out as a feed in order of arrival, in batches of bounded size.
 
-    Streams take files by modification time. Where a file system cannot set it, the feed is one batch.
+    Streams take files by modification time. Where a file system cannot set it, the feed is one batch,
+    which gives the same result: the jobs keep no state in memory.
     """
     spark = events.sparkSession
     folder = f"{scratch_folder(spark, 'feed')}/events"
     files_per_batch = spark.sparkContext.defaultParallelism
     batches = max(min_batches, math.ceil(events.count() / (files_per_batch * EVENTS_PER_FILE)))
-    # A stream sends all copies of an event to one task. A stored table may hold very many, so fold them first.
-    events.distinct().repartitionByRange(batches * files_per_batch, "received_at", "event_id").write.parquet(folder)
+    # The row's position spreads even the copies of a single event over many files.
+    numbered = events.withColumn("position", F.monotonically_increasing_id())
+    by_arrival = numbered.repartitionByRange(batches * files_per_batch, "received_at", "position")
+    by_arrival.drop("position").write.parquet(folder)
 
     files = filesystem.matching_paths(spark, f"{folder}/part-*")
     files.sort(key=lambda path: int(path.rpartition("/part-")[2].partition("-")[0]))

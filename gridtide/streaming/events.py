@@ -1,10 +1,17 @@
-"""The live feed: a folder of Parquet files of single events, written in order of arrival.
+"""The live feed: a folder of Parquet files of single events, written roughly in order of arrival.
 
-Whether an event is on time depends only on its own two times, never on which batch it falls into, so
-results are the same however the feed is cut into batches.
+Spark's own de-duplication silently drops whatever is behind its watermark. So each micro-batch is instead compared
+with the stored ids of the events received at the same times. However late a file comes, each of its events is
+used or set aside with a reason, exactly once.
 """
 
-from dataclasses import dataclass
+import json
+import logging
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +20,22 @@ from gridtide import filesystem
 from gridtide.errors import MissingInputError
 from gridtide.functions.labels import first_label, holds
 from gridtide.functions.measures import is_missing
-from gridtide.functions.times import plus_hours, to_instant
+from gridtide.functions.times import date_of, plus_hours
 from gridtide.schema import MEASURES, TABLE_SCHEMAS
+from gridtide.sinks.batch_table import BatchTable
+from gridtide.streaming.runner import checkpoint_of, run_streams
+
+logger = logging.getLogger(__name__)
 
 ALLOWED_LATENESS_HOURS = 2
+REFUSED_EVENTS = "refused_events"
 # The kind of event that counts towards each measure.
 KINDS = dict(zip(MEASURES, ("sms_in", "sms_out", "call_in", "call_out", "internet"), strict=True))
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Where events arrive, the most files that one batch takes, and how far they may be out of order."""
+    """Where events arrive, the most files that one batch takes, and how long an hour waits for files out of order."""
 
     folder: str
     files_per_batch: int | None = None
@@ -38,8 +50,33 @@ class Feed:
         return reader.parquet(str(self.folder))
 
 
+@dataclass
+class Progress:
+    """A job's figures over all its batches and restarts, and the ``notes`` that it carries from batch to batch."""
+
+    batches: int = 0
+    input_rows: int = 0
+    redelivered: int = 0
+    used: int = 0
+    refused: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def report(self) -> dict[str, Any]:
+        return {name: value for name, value in asdict(self).items() if name != "notes"}
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The new, usable events of one micro-batch, the latest ``event_ts`` among them, and the job's notes."""
+
+    number: int
+    events: DataFrame
+    latest: datetime
+    notes: dict[str, Any]
+
+
 def fault(check_timing: bool) -> Column:
-    """Why an event cannot be used, or null if it can."""
+    """Why an event cannot be used, or null if it can. That depends on its own two times, never on its batch."""
     faults = {
         "missing_cell": F.col("cell_id").isNull(),
         "missing_time": F.col("event_ts").isNull(),
@@ -52,35 +89,85 @@ def fault(check_timing: bool) -> Column:
     return first_label(faults)
 
 
-def _once_each(events: DataFrame, clock: str, delay_minutes: int) -> DataFrame:
-    """Drop redeliveries. Copies carry the same times, so an id is forgotten once its time is closed."""
-    # Spark already counts an event that lies exactly on the watermark as late, hence the extra second.
-    delay = f"{delay_minutes} minutes 1 second"
-    timed = events.withColumn("instant", to_instant(clock)).withWatermark("instant", delay)
-    return timed.dropDuplicates(["event_id", "instant"])
-
-
-def usable_events(spark: SparkSession, feed: Feed) -> DataFrame:
-    """Each well-formed event once, however late or early it is."""
-    events = feed.read(spark).where(fault(check_timing=False).isNull())
-    return _once_each(events, "received_at", feed.disorder_minutes)
+def amount_of(measure: str) -> Column:
+    """The event's amount if it counts towards ``measure``, else null."""
+    return F.when(F.col("kind") == KINDS[measure], F.col("amount"))
 
 
-def on_time_events(spark: SparkSession, feed: Feed) -> DataFrame:
-    """Each well-formed, punctual event once, with a watermark on its event time ``instant``.
+@dataclass(frozen=True)
+class _SeenEvents:
+    """The ids that each batch brought, and per date which span of ``received_at`` each batch covers.
 
-    Events dated ahead are removed first, so they cannot push the watermark past honest ones.
+    Copies of an event share their ``received_at``, so a batch is compared only with those whose span meets its own.
     """
-    events = feed.read(spark).where(fault(check_timing=True).isNull())
-    return _once_each(events, "event_ts", 60 * ALLOWED_LATENESS_HOURS + feed.disorder_minutes)
-
-
-def refused_events(spark: SparkSession, feed: Feed, check_timing: bool) -> DataFrame:
-    """Each event with a fault once, with its ``reason``."""
-    events = feed.read(spark).withColumn("reason", fault(check_timing)).where(F.col("reason").isNotNull())
-    return _once_each(events, "received_at", feed.disorder_minutes).drop("instant")
 
+    spark: SparkSession
+    folder: str
 
-def amount_of(measure: str) -> Column:
-    """The event's amount if it counts towards ``measure``, else null."""
-    return F.when(F.col("kind") == KINDS[measure], F.col("amount"))
+    @property
+    def ids(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/ids")
+
+    def overlapping(self, batch: int, day: str, first: str, last: str) -> list[int]:
+        """Note a batch's span on one date, and return the earlier batches whose spans meet it."""
+        path = f"{self.folder}/{day}.json"
+        spans = filesystem.read_json(self.spark, path) if filesystem.exists(self.spark, path) else []
+        earlier = [span for span in spans if span[0] < batch]
+        filesystem.put_file(self.spark, path, json.dumps([*earlier, [batch, first, last]]))
+        return [number for number, start, end in earlier if start <= last and first <= end]
+
+    def unseen(self, batch: int, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The events that no earlier batch brought, once each, and the number of rows."""
+        bounds = (F.min("received_at").cast("string"), F.max("received_at").cast("string"))
+        days = rows.groupBy(date_of("received_at").cast("string")).agg(*bounds, F.count("*")).collect()
+        earlier = {number for *span, _ in days for number in self.overlapping(batch, *map(str, span))}
+        known = self.ids.read("event_id bigint", sorted(earlier))
+        return rows.distinct().join(known, "event_id", "left_anti"), sum(count for *_, count in days)
+
+
+def consume(
+    spark: SparkSession,
+    feed: Feed,
+    output: str,
+    name: str,
+    reason: Callable[[dict[str, Any]], Column],
+    use: Callable[[Batch], None],
+    every: str | None = None,
+) -> Progress:
+    """Run a job over a feed: set aside each new event that has a ``reason``, given the notes, and ``use`` the others.
+
+    Spark repeats an unfinished batch with the same files, so ``use`` should write to a ``BatchTable``.
+    """
+    checkpoint = checkpoint_of(output, name)
+    seen = _SeenEvents(spark, f"{checkpoint}/seen")
+
+    def progress_file(batch: int) -> str:
+        return f"{checkpoint}/progress/{batch:012d}.json"
+
+    def take(rows: DataFrame, number: int) -> None:
+        progress = Progress(**filesystem.read_json(spark, progress_file(number - 1))) if number else Progress()
+        unseen, input_rows = seen.unseen(number, rows)
+        events = unseen.withColumn("reason", reason(progress.notes)).persist()
+        try:
+            counted = events.groupBy("reason").agg(F.count("*"), F.max("event_ts")).collect()
+            outcomes = {why: (count, latest) for why, count, latest in counted}
+            used, latest = outcomes.pop(None, (0, None))
+            refused = Counter({why: count for why, (count, _) in outcomes.items()})
+            seen.ids.append(number, events.select("event_id"))
+            if refused:
+                BatchTable(spark, f"{output}/{REFUSED_EVENTS}").append(number, events.dropna(subset="reason"))
+            if used:
+                use(Batch(number, events.where(F.isnull("reason")).drop("reason"), latest, progress.notes))
+        finally:
+            events.unpersist()
+        progress.batches += 1
+        progress.input_rows += input_rows
+        progress.redelivered += input_rows - used - refused.total()
+        progress.used += used
+        progress.refused = dict(refused + Counter(progress.refused))
+        filesystem.put_file(spark, progress_file(number), json.dumps(asdict(progress)))
+        logger.info("%s: %s", name, progress.report())
+
+    run_streams([feed.read(spark).writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)], every)
+    last = filesystem.last_match(spark, f"{checkpoint}/progress/[0-9]*.json")
+    return Progress(**filesystem.read_json(spark, last)) if last else Progress()

@@ -1,73 +1,72 @@
 """Cell-hour sums and alerts from live events.
 
-An hour is closed once no punctual event for it can still arrive. It is then appended to the job's table,
-exactly once and for good. Hours that are still open stay in the stream's state, and a job's result shows
-them after the closed ones without writing them, so a later run can still complete them.
+Each batch stores its own sums. An hour is closed once no punctual event for it is still expected: its sums are then
+added up and appended to the job's table, once and for good. An event that comes for a closed hour is set aside as
+``hour_closed``. A job's result also shows the hours that are still open, without writing them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from gridtide import filesystem
-from gridtide.errors import GridtideError
-from gridtide.functions.measures import totals
-from gridtide.functions.times import from_instant, plus_hours
+from gridtide.functions.measures import sum_or_zero, sums, totals
+from gridtide.functions.times import hour_start, plus_hours
 from gridtide.operators.alerts import DEFAULT_RULES, AlertRules, one_row_per_alert
-from gridtide.schema import HOURLY_KEY, MEASURES
+from gridtide.schema import HOURLY_KEY, MEASURES, TABLE_SCHEMAS
+from gridtide.sinks.batch_table import BatchTable
 from gridtide.sinks.releases import JobResult, OutputFolder
 from gridtide.sources.tables import Source, read_hourly
-from gridtide.streaming.events import Feed, amount_of, on_time_events, refused_events
-from gridtide.streaming.runner import append_to, checkpoint_of, read_appended, run_streams
+from gridtide.streaming.events import ALLOWED_LATENESS_HOURS, Batch, Feed, amount_of, consume, fault
 
+_SUMS = f"{TABLE_SCHEMAS['hourly_history']}, event_count bigint"
 
-def _open_windows(windows: DataFrame, checkpoint: str) -> DataFrame:
-    """The rows of a windowed aggregation of sums and counts that are still in its state."""
-    state = windows.sparkSession.read.format("statestore").load(checkpoint)
-    aggregates = windows.drop("window", "cell_id").schema.toNullable()
-    return state.select("key.*", F.col("value").cast(aggregates).alias("value")).select("window", "cell_id", "value.*")
+
+def _is_closed(time: str, notes: dict[str, Any]) -> Column:
+    return F.col(time) < F.lit(notes["open_from"]).cast("timestamp_ntz") if "open_from" in notes else F.lit(False)
 
 
 def _run_by_hour(
-    windows: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
-    output: str,
-    name: str,
-    every: str | None,
-    beside: Sequence[DataStreamWriter] = (),
+    spark: SparkSession, feed: Feed, output: str, name: str, finish: Callable[[DataFrame], DataFrame], every: str | None
 ) -> JobResult:
-    """Append ``finish`` of the closed windows to a table; ``ts`` is the start of a window's last hour."""
-    if set(str(output)) & set(" %#?"):
-        raise GridtideError(f"Spark cannot read a stream's state from a path with a space, %, # or ?: {output}")
-
-    def rows_of(aggregated: DataFrame) -> DataFrame:
-        hours = aggregated.withColumn("ts", plus_hours(from_instant("window.end"), -1))
-        return finish(hours.drop("window").withColumnRenamed("cell_id", "grid_id"))
-
-    closed = rows_of(windows)
-    progress = run_streams(windows.sparkSession, [append_to(closed, output, name), *beside], every)
-    table, checkpoint = read_appended(closed, output, name), checkpoint_of(output, name)
-    if filesystem.any_match(windows.sparkSession, f"{checkpoint}/commits/[0-9]*"):
-        table = table.unionByName(rows_of(_open_windows(windows, checkpoint)))
-    return JobResult(table, progress, output)
+    """Append ``finish`` of the cell-hours that close to the table ``name``; it also sees the hour before them."""
+    partial_sums, table = BatchTable(spark, f"{output}/{name}_partial_sums"), BatchTable(spark, f"{output}/{name}")
+    patience = timedelta(hours=ALLOWED_LATENESS_HOURS, minutes=feed.disorder_minutes)
+
+    def open_rows(notes: dict[str, Any]) -> DataFrame:
+        stored = partial_sums.read(_SUMS, [batch for batch, _ in notes.get("latest_by_batch", ())])
+        hours = stored.groupBy(*HOURLY_KEY).agg(*sums(*MEASURES, "event_count")).withColumns(totals())
+        return finish(hours).where(~_is_closed("ts", notes))
+
+    def reason(notes: dict[str, Any]) -> Column:
+        return F.coalesce(fault(check_timing=True), F.when(_is_closed("event_ts", notes), "hour_closed"))
+
+    def add(batch: Batch) -> None:
+        cell_hours = batch.events.groupBy(F.col("cell_id").alias("grid_id"), hour_start("event_ts").alias("ts"))
+        amounts = (sum_or_zero(amount_of(measure)).alias(measure) for measure in MEASURES)
+        partial_sums.append(batch.number, cell_hours.agg(*amounts, F.count("*").alias("event_count")))
+        notes, open_from = batch.notes, (batch.latest - patience).replace(minute=0, second=0, microsecond=0)
+        notes.setdefault("latest_by_batch", []).append((batch.number, str(batch.latest)))
+        if str(open_from) > notes.get("open_from", ""):
+            rows = open_rows(notes)
+            notes["open_from"], needed_from = str(open_from), str(open_from - timedelta(hours=1))
+            notes["latest_by_batch"] = [entry for entry in notes["latest_by_batch"] if entry[1] >= needed_from]
+            table.append(batch.number, rows.where(_is_closed("ts", notes)))
+
+    progress = consume(spark, feed, output, name, reason, add, every)
+    still_open = open_rows(progress.notes)
+    return JobResult(table.read(still_open.schema).unionByName(still_open), progress.report(), output)
 
 
 def summarize_hours(spark: SparkSession, feed: Feed, output: str, every: str | None = None) -> JobResult:
     """Keep the cell-hour summary current, and set late, early and unusable events aside with a reason."""
-    windows = (
-        on_time_events(spark, feed)
-        .groupBy(F.window("instant", "1 hour"), "cell_id")
-        .agg(*(F.sum(amount_of(name)).alias(name) for name in MEASURES), F.count("*").alias("event_count"))
-    )
 
     def finish(hours: DataFrame) -> DataFrame:
-        filled = hours.fillna(0, list(MEASURES)).withColumns(totals())
-        return filled.select(*HOURLY_KEY, *MEASURES, "total_activity", "event_count")
+        return hours.select(*HOURLY_KEY, *MEASURES, "total_activity", "event_count")
 
-    set_aside = append_to(refused_events(spark, feed, check_timing=True), output, "refused_events")
-    return _run_by_hour(windows, finish, output, "hourly_summary", every, [set_aside])
+    return _run_by_hour(spark, feed, output, "hourly_summary", finish, every)
 
 
 def alert_against_baseline(
@@ -87,42 +86,28 @@ def alert_against_baseline(
     if baselines is None:
         median = F.median("total_activity").alias("baseline_activity")
         baselines = folder.publish("baselines", read_hourly(spark, history).groupBy("grid_id").agg(median)).table
-    windows = (
-        on_time_events(spark, feed)
-        .groupBy(F.window("instant", "1 hour"), "cell_id")
-        .agg(F.sum("amount").alias("current_activity"))
-    )
 
     def finish(hours: DataFrame) -> DataFrame:
+        judged = hours.withColumnRenamed("total_activity", "current_activity").join(baselines, "grid_id")
         fired = rules.against_baseline(F.col("current_activity"), F.col("baseline_activity"))
-        alerts = one_row_per_alert(hours.join(baselines, "grid_id"), fired)
+        alerts = one_row_per_alert(judged, fired)
         return alerts.select(*HOURLY_KEY, "alert_type", "current_activity", "baseline_activity")
 
-    return _run_by_hour(windows, finish, output, "baseline_alerts", every)
+    return _run_by_hour(spark, feed, output, "baseline_alerts", finish, every)
 
 
 def alert_on_spikes(
     spark: SparkSession, feed: Feed, output: str, every: str | None = None, rules: AlertRules = DEFAULT_RULES
 ) -> JobResult:
-    """Raise an alert when a cell's whole hour far exceeds the hour before it.
-
-    Two-hour windows that slide by one hour hold both sums, so Spark's own aggregation state carries the
-    previous hour across batches and restarts, and a hot cell is summed before the shuffle.
-    """
-    in_last_hour = F.col("instant") >= F.col("window.start") + F.expr("INTERVAL 1 HOUR")
-    windows = (
-        on_time_events(spark, feed)
-        .withColumn("window", F.window("instant", "2 hours", "1 hour"))
-        .select("window", "cell_id", "amount", in_last_hour.alias("in_last_hour"))
-        .groupBy("window", "cell_id")
-        .agg(
-            F.sum(F.when(F.col("in_last_hour"), F.col("amount"))).alias("current_activity"),
-            F.sum(F.when(~F.col("in_last_hour"), F.col("amount"))).alias("previous_activity"),
-        )
-    )
+    """Raise an alert when a cell's whole hour far exceeds the hour before it."""
 
     def finish(hours: DataFrame) -> DataFrame:
-        alerts = one_row_per_alert(hours, rules.against_previous(F.col("current_activity"), F.col("previous_activity")))
+        series = Window.partitionBy("grid_id").orderBy("ts")
+        follows = F.lag("ts").over(series) == plus_hours(F.col("ts"), -1)
+        previous = F.when(follows, F.lag("total_activity").over(series))
+        judged = hours.withColumns({"current_activity": F.col("total_activity"), "previous_activity": previous})
+        fired = rules.against_previous(F.col("current_activity"), F.col("previous_activity"))
+        alerts = one_row_per_alert(judged, fired)
         return alerts.select(*HOURLY_KEY, "alert_type", "current_activity", "previous_activity")
 
-    return _run_by_hour(windows, finish, output, "spike_alerts", every)
+    return _run_by_hour(spark, feed, output, "spike_alerts", finish, every)

@@ -1,49 +1,56 @@
-"""One current row per cell for a live dashboard."""
+"""One current row per cell for a live dashboard.
+
+A batch writes only the cells that it changed. Readers merge those changes into the last full copy of the state.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.times import from_instant
+from gridtide.functions.measures import sums
+from gridtide.functions.times import hour_start
 from gridtide.operators.ranking import top_per_group
-from gridtide.sinks.releases import JobResult, OutputFolder
-from gridtide.streaming.events import Feed, on_time_events
-from gridtide.streaming.runner import checkpoint_of, run_streams
-
-STATE_TABLE = "grid_state"
-
-
-def _upsert(folder: OutputFolder, changed: DataFrame) -> None:
-    """Publish the state with each cell's most advanced row.
-
-    Changed rows carry whole sums rather than increments, so applying a batch again after a stop counts
-    nothing twice, and a late event for an earlier hour loses against the stored row.
-    """
-    changed.persist()
-    try:
-        if changed.count():
-            stored = folder.find(STATE_TABLE)
-            rows = changed if stored is None else changed.unionByName(stored)
-            newest = top_per_group(rows, ["grid_id"], 1, F.desc("last_event_ts"), F.desc("current_events"))
-            folder.publish(STATE_TABLE, newest.drop("rank"))
-    finally:
-        changed.unpersist()
-
-
-def track_cells(spark: SparkSession, feed: Feed, output: str, every: str | None = None) -> JobResult:
-    """After each batch, upsert every changed cell's latest event time and the activity of that hour."""
-    changes = (
-        on_time_events(spark, feed)
-        .groupBy(F.window("instant", "1 hour"), F.col("cell_id").alias("grid_id"))
-        .agg(
-            F.max("event_ts").alias("last_event_ts"),
-            F.sum("amount").alias("current_activity"),
-            F.count("*").alias("current_events"),
-        )
-        .withColumn("current_hour", from_instant("window.start"))
-        .select("grid_id", "last_event_ts", "current_hour", "current_activity", "current_events")
+from gridtide.sinks.batch_table import BatchTable
+from gridtide.sinks.releases import JobResult
+from gridtide.streaming.events import Batch, Feed, consume, fault
+
+STATE_TABLE, CHANGES = "grid_state", "grid_state_changes"
+
+_LAYOUT = (
+    "grid_id bigint, last_event_ts timestamp_ntz, current_hour timestamp_ntz, "
+    "current_activity double, current_events bigint"
+)
+
+
+def _latest_hours(parts: DataFrame) -> DataFrame:
+    """Add up the parts of each cell's latest hour, so that an event for an earlier hour changes nothing."""
+    hours = parts.groupBy("grid_id", hour_start("last_event_ts").alias("current_hour")).agg(
+        F.max("last_event_ts").alias("last_event_ts"), *sums("current_activity", "current_events")
     )
-    folder = OutputFolder(spark, output)
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_of(output, STATE_TABLE))
-    progress = run_streams(spark, [writer.foreachBatch(lambda changed, _: _upsert(folder, changed))], every)
-    state = folder.find(STATE_TABLE)
-    return JobResult(spark.createDataFrame([], changes.schema) if state is None else state, progress, output)
+    latest = top_per_group(hours, ["grid_id"], 1, F.desc("current_hour"))
+    return latest.select("grid_id", "last_event_ts", "current_hour", "current_activity", "current_events")
+
+
+def read_cell_state(spark: SparkSession, output: str) -> DataFrame:
+    """Each cell's latest event time and the activity of that hour, as ``track_cells`` has stored them."""
+    copies, changes = BatchTable(spark, f"{output}/{STATE_TABLE}"), BatchTable(spark, f"{output}/{CHANGES}")
+    copied = copies.last_batch()
+    since = changes.read(_LAYOUT, range(copied + 1, changes.last_batch() + 1))
+    return _latest_hours(copies.read(_LAYOUT, [copied]).unionByName(since))
+
+
+def track_cells(
+    spark: SparkSession, feed: Feed, output: str, every: str | None = None, compact_every: int = 120
+) -> JobResult:
+    """Upsert the changed cells after each batch, and fold the changes into a full copy every so many batches."""
+    copies, changes = BatchTable(spark, f"{output}/{STATE_TABLE}"), BatchTable(spark, f"{output}/{CHANGES}")
+
+    def upsert(batch: Batch) -> None:
+        parts = batch.events.withColumn("current_events", F.lit(1)).withColumnsRenamed(
+            {"cell_id": "grid_id", "event_ts": "last_event_ts", "amount": "current_activity"}
+        )
+        changes.append(batch.number, _latest_hours(parts))
+        if batch.number - copies.last_batch() >= compact_every:
+            copies.append(batch.number, read_cell_state(spark, output))
+
+    progress = consume(spark, feed, output, STATE_TABLE, lambda notes: fault(check_timing=True), upsert, every)
+    return JobResult(read_cell_state(spark, output), progress.report(), output)

@@ -7,9 +7,10 @@ from gridtide.functions.measures import sums
 from gridtide.functions.times import hour_start
 from gridtide.operators.cleaning import clean_records, rejected_records
 from gridtide.schema import MEASURES, RAW_MEASURES, TABLE_SCHEMAS
+from gridtide.sinks.batch_table import BatchTable
 from gridtide.sinks.releases import JobResult
 from gridtide.sources.daily_files import LIVE_RECORDS, read_daily_files, read_live_records
-from gridtide.streaming.events import Feed, amount_of, refused_events, usable_events
+from gridtide.streaming.events import Batch, Feed, amount_of, consume, fault
 from gridtide.streaming.runner import append_to, read_appended, run_streams
 
 
@@ -24,16 +25,19 @@ def land_events(spark: SparkSession, feed: Feed, zone: str, every: str | None =
     Late events land too, since the batch sums whatever the zone holds. Unusable ones are quarantined with
     a reason. The result is everything landed so far, summed per hour, cell and country.
     """
-    records = usable_events(spark, feed).select(
-        hour_start("event_ts").cast("string").alias("datetime"),
-        F.col("cell_id").alias("cellid"),
-        F.col("country_code").alias("countrycode"),
-        *(_as_decimal_text(amount_of(name)).alias(raw) for name, raw in zip(MEASURES, RAW_MEASURES, strict=True)),
-    )
-    quarantine = append_to(refused_events(spark, feed, check_timing=False), zone, "refused_events")
-    progress = run_streams(spark, [append_to(records, zone, LIVE_RECORDS, "csv"), quarantine], every)
+
+    def land(batch: Batch) -> None:
+        records = batch.events.select(
+            hour_start("event_ts").cast("string").alias("datetime"),
+            F.col("cell_id").alias("cellid"),
+            F.col("country_code").alias("countrycode"),
+            *(_as_decimal_text(amount_of(name)).alias(raw) for name, raw in zip(MEASURES, RAW_MEASURES, strict=True)),
+        )
+        BatchTable(spark, f"{zone}/{LIVE_RECORDS}").append(batch.number, records, "csv")
+
+    progress = consume(spark, feed, zone, LIVE_RECORDS, lambda notes: fault(check_timing=False), land, every)
     landed = read_live_records(spark, zone).groupBy("datetime", "cellid", "countrycode").agg(*sums(*RAW_MEASURES))
-    return JobResult(landed, progress, zone)
+    return JobResult(landed, progress.report(), zone)
 
 
 def _watch(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -55,7 +59,7 @@ def split_arriving_files(
     """
     records = _watch(spark, str(source), files_per_batch)
     streams = {"clean": clean_records(records), "rejected": rejected_records(records)}
-    progress = run_streams(spark, [append_to(stream, output, sink) for sink, stream in streams.items()], every)
+    run_streams([append_to(stream, output, sink) for sink, stream in streams.items()], every)
     clean, rejected = (
         read_appended(stream, output, sink).withColumn("sink", F.lit(sink)) for sink, stream in streams.items()
     )
@@ -64,4 +68,4 @@ def split_arriving_files(
         .groupBy("source_file", "sink")
         .agg(F.count("*").alias("row_count"), *sums("total_activity"))
     )
-    return JobResult(held, progress, output)
+    return JobResult(held, {"clean_rows": clean.count(), "rejected_rows": rejected.count()}, output)

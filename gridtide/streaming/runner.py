@@ -1,28 +1,22 @@
 """Run streaming queries. Each keeps its progress under its job's output folder, so a job resumes by itself."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridtide.session import runs_in_one_process
-
 logger = logging.getLogger(__name__)
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def checkpoint_of(output: str, name: str) -> str:
     return f"{output}/checkpoints/{name}"
 
 
-def append_to(stream: DataFrame, output: str, name: str, file_format: str = "parquet") -> DataStreamWriter:
+def append_to(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
     """Append a stream to the table ``name``. Spark's commit log there shows every row exactly once."""
-    return stream.writeStream.format(file_format).options(
-        path=f"{output}/{name}", checkpointLocation=checkpoint_of(output, name)
-    )
+    writer = stream.writeStream.format("parquet")
+    return writer.options(path=f"{output}/{name}", checkpointLocation=checkpoint_of(output, name))
 
 
 def read_appended(stream: DataFrame, output: str, name: str) -> DataFrame:
@@ -30,36 +24,8 @@ def read_appended(stream: DataFrame, output: str, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/{name}")
 
 
-def _progress(query: StreamingQuery) -> dict[str, int]:
-    batches = query.recentProgress
-    skipped = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-    if skipped:
-        logger.warning("%d rows came after their time had been closed: redeliveries, or a feed out of order", skipped)
-    return {
-        "batches": sum(batch.numInputRows > 0 for batch in batches),
-        "input_rows": sum(batch.numInputRows for batch in batches),
-        "rows_behind_watermark": skipped,
-    }
-
-
-@contextmanager
-def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """Start streams with one state store per core where a single machine would get Spark's default of 200.
-
-    Adaptive execution never merges state partitions. A query copies the setting when it starts.
-    """
-    if not runs_in_one_process(spark) or spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
-
-
-def run_streams(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | None = None) -> dict[str, int]:
-    """Run the queries of one job side by side, and return the first one's recent progress.
+def run_streams(writers: Sequence[DataStreamWriter], every: str | None = None) -> None:
+    """Run the queries of one job side by side.
 
     They process what has arrived and stop, or with an interval such as "1 minute" run until one of them
     fails or is stopped.
@@ -67,13 +33,11 @@ def run_streams(spark: SparkSession, writers: Sequence[DataStreamWriter], every:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        with _state_sized_to_machine(spark):
-            for writer in writers:
-                queries.append(writer.trigger(**trigger).start())
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
         finished = any if every else all
         while not finished([query.awaitTermination(1) for query in queries]):
             logger.debug("streams are running")
-        return _progress(queries[0])
     finally:
         for query in queries:
             query.stop()

@@ -3,8 +3,10 @@
 Its times span 2024-03-10 02:00 to 03:00, an hour that the test session's time zone skips.
 """
 
+import json
 import random
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +19,7 @@ HOURS = 220
 PATCH = range(1, 13)
 CROWD = range(100, 122)
 HUGE_ID = 2**40
+_FAULTY_HOUR_PARTS = ((1, -7, None), (at(0), at(146.5), None), (1.0, -1.0, NAN, INFINITY, None))
 ODD_TIMES = (
     None,
     "",
@@ -121,6 +124,8 @@ def _uploads():
     bodies += [geojson(*(feature(5, shape) for shape in shapes), feature(6, [*ring, [[0, 0]], "bad hole"]))]
     bodies += [geojson(None, 7, [], {}, {"properties": 1, "geometry": []}, feature(7, ring), feature(7, square(6, 6)))]
     bodies += [geojson(feature(7, square(8, 8)), feature(900, [[[1e-3, -2]]])), f" \n{good}\n"]
+    bodies += [good + ',"x":1', good + ',{"seal":true}]', geojson(json.dumps(feature(2, ring)))]
+    bodies += [geojson(feature(2, [json.dumps(ring[0])]), {**feature(8, ring), "note": 'a "quote" \\'})]
     return [(place, "abc", at(-(place // 2)), body) for place, body in enumerate(bodies)]
 
 
@@ -182,8 +187,16 @@ def awkward_rows() -> dict[str, list]:
     rng = random.Random(7)
     runs, log = _runs_and_log(rng)
     weights = (0.011, 0.44, 0.02, 0.12, 0.003, 0.35)
+    history = list(_history(rng))
+    faulty_hours = [(cell, ts, value, 1.0, 1.0, 1.0, 1.0) for cell, ts, value in product(*_FAULTY_HOUR_PARTS)]
+    stored = (1.0, None, NAN, 0.0, INFINITY)
     return {
-        "hourly_history": list(_history(rng)),
+        "hourly_history": history,
+        "hourly_backfill": [*history[:200], *history[:5], *faulty_hours],
+        "stored_features": [
+            (cell, at(cell / 7), stored[cell % 5], 0.5, cell % 4 or None, 1.0, 1.0, stored[cell % 3], "OK")
+            for cell in (*PATCH[2:], *range(30, 120, 15))
+        ],
         "grid_cells": _cells(),
         "raw_activity": _records(rng),
         "landing_lines": _landing_lines(),

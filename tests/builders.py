@@ -1,11 +1,13 @@
 """Small inputs for tests. All of them are made up."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.schema import DAILY_FILE_HEADER, TABLE_SCHEMAS
@@ -43,6 +45,13 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """A data folder with the given rows of the standard tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), _SCHEMAS[name])
 
@@ -98,3 +107,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def files_under(folder: Path | str, pattern: str = "part-*") -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in sorted(Path(folder).rglob(pattern)) if path.is_file()}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Give files a wrong checksum for a while, so that any attempt by Spark to read them fails."""
+    checksums = [path.with_name(f".{path.name}.crc") for path in files]
+    before = {path: path.read_bytes() for path in checksums if path.exists()}
+    for path in checksums:
+        path.write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    yield
+    for path in checksums:
+        path.unlink()
+    for path, content in before.items():
+        path.write_bytes(content)

@@ -47,7 +47,7 @@ def test_the_batch_publishes_three_outputs_and_accounts_for_its_input(spark, fol
     assert [result.report[name] for name in counts] == [5, 2, 3, 7, 2, 1]
     release = Path(result.path)
     assert json.loads((release / "_report.json").read_text()) == result.report
-    assert {path.parent.name for path in files_under(release / "clean_activity")} == {
+    assert {path.parent.name for path in files_under(release / "table=clean_activity")} == {
         "activity_date=2024-03-12",
         "activity_date=2024-03-13",
     }
@@ -68,7 +68,7 @@ def test_a_rerun_gives_the_same_table_and_a_failed_run_publishes_nothing(spark,
     with pytest.raises(DataQualityError, match="4 rows for 2 keys"):
         run_activity_batch(spark, *folders)
 
-    assert OutputFolder(spark, folders[2]).current() == [f"file:{second.path}"]
+    assert OutputFolder(spark, folders[2]).current() == [second.path]
     assert rows_of(read_hourly(spark, folders[2] / "hourly_summary")) == first
 
 
@@ -96,7 +96,7 @@ def test_the_lenient_batch_repairs_negatives_and_carries_outlines(spark, folders
     result = run_clamped_batch(spark, *folders)
     assert rows_of(result.table, "grid_id", "total_activity", "geometry") == [(1, 30.0, square(0, 0)), (2, 10.0, None)]
     assert result.report["rejected_rows"] == 1
-    assert len({path.parent for path in files_under(f"{result.path}/hourly_summary")}) == 2
+    assert len({path.parent for path in files_under(f"{result.path}/table=hourly_summary")}) == 2
 
 
 def test_every_record_is_either_clean_or_rejected(spark, awkward_tables):

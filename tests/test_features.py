@@ -87,7 +87,8 @@ def test_appending_equals_a_full_rebuild_however_often_it_runs(spark, tmp_path,
     assert set(build_features(spark, history, tmp_path).report["unusable_values"].values()) == {0}
     appended = [append_features(spark, history, everything, tmp_path).report["rows"] for _ in range(2)]
     assert appended == [everything.count() - history.count(), 0]
-    assert_same_rows(OutputFolder(spark, tmp_path).read(FEATURE_TABLE).toArrow(), feature_table(everything).toArrow())
+    stored = OutputFolder(spark, tmp_path).read(FEATURE_TABLE).drop("activity_date")
+    assert_same_rows(stored.toArrow(), feature_table(everything).toArrow())
 
 
 def test_the_serving_table_refuses_a_missing_feature_by_name(spark, tmp_path):

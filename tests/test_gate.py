@@ -15,7 +15,7 @@ from gridtide.sinks.releases import OutputFolder
 from gridtide.sources.daily_files import read_records
 from gridtide.sources.landing import read_landing
 from gridtide.sources.tables import read_hourly
-from tests.builders import GOOD_LINE, daily_name, files_under, rows_of, write_daily_file
+from tests.builders import GOOD_LINE, at, daily_name, files_under, rows_of, table, unreadable, write_daily_file
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def zone(tmp_path):
 
 
 def routed(zone, route: str) -> list[bytes]:
-    return [content for path, content in files_under(zone).items() if f"route={route}" in path.parts]
+    return [content for path, content in files_under(zone, "*.csv").items() if route in path.parts]
 
 
 def test_each_fault_is_named_and_only_good_files_reach_the_raw_zone(spark, landing, zone):
@@ -88,14 +88,14 @@ def test_a_file_placed_in_the_zone_by_hand_counts_as_accepted(spark, landing, zo
 
 def test_a_restart_routes_and_logs_nothing_twice(spark, landing, zone, monkeypatch):
     write_daily_file(landing, daily_name(1), GOOD_LINE)
-    route_lines = ingestion._route_lines
+    route_files = ingestion._route_files
 
     def stop_after_routing(*arguments):
-        route_lines(*arguments)
+        route_files(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ingestion, "_route_lines", stop_after_routing)
+        patch.setattr(ingestion, "_route_files", stop_after_routing)
         route_deliveries(spark, landing, zone)
 
     assert route_deliveries(spark, landing, zone).report == {"deliveries": {"VALID": 1}}
@@ -104,28 +104,54 @@ def test_a_restart_routes_and_logs_nothing_twice(spark, landing, zone, monkeypat
     assert read_records(spark, zone).count() == 1
 
 
-def test_a_long_file_is_read_and_written_by_many_tasks_and_stays_the_same(spark, landing, zone, settings):
+def test_files_keep_every_byte_in_the_raw_zone_and_in_quarantine(spark, landing, zone):
+    good = f"{DAILY_FILE_HEADER}\n{GOOD_LINE}\n".encode()
+    accepted = [good.replace(b"\n", b"\r\n"), b"\xef\xbb\xbf" + good, good.rstrip(), b"\n" + good]
+    refused = [*(content + b"\r\n\xff junk" for content in accepted), b"\xef\xbb\xbf", b"\n"]
+    for day, content in enumerate(accepted + refused, 1):
+        (landing / daily_name(day)).write_bytes(content)
+    route_deliveries(spark, landing, zone)
+    assert (routed(zone, "accepted"), sorted(routed(zone, "quarantine"))) == (accepted, sorted(refused))
+    records = rows_of(read_records(spark, zone), "source_file", "internet")
+    assert records == [(daily_name(day), 5.0) for day in (1, 2, 3, 4)]
+
+
+def test_a_file_that_is_rewritten_after_its_check_is_not_accepted(spark, landing, zone, monkeypatch):
+    write_daily_file(landing, daily_name(1), GOOD_LINE)
+    route_files = ingestion._route_files
+
+    def rewrite_first(*arguments):
+        write_daily_file(landing, daily_name(1), "junk")
+        route_files(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="was rewritten"):
+        patch.setattr(ingestion, "_route_files", rewrite_first)
+        route_deliveries(spark, landing, zone)
+    assert route_deliveries(spark, landing, zone).report == {"deliveries": {"REJECTED": 1}}
+
+
+def test_a_long_file_is_checked_by_many_tasks_and_stays_one_file(spark, landing, zone, settings):
     lines = [f"2024-03-12 00:00:00,{cell},214,{'1' * (cell % 9)},,,,5" for cell in range(3000)]
     original = write_daily_file(landing, daily_name(1), *lines)
-    settings({"spark.sql.files.maxPartitionBytes": "9000"})
+    settings({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
 
-    numbered = rows_of(read_landing(spark, landing), "line_no", "line_text")
-    assert numbered == list(enumerate([DAILY_FILE_HEADER, *lines], 1))
-    route_deliveries(spark, landing, zone, lines_per_part=250)
-    assert len(routed(zone, "accepted")) == 13
-    assert b"".join(routed(zone, "accepted")) == original.read_bytes()
-    assert rows_of(read_records(spark, zone), "cellid") == [(cell,) for cell in range(3000)]
+    in_order = [text for _, text in rows_of(read_landing(spark, landing), "line_no", "line_text")]
+    assert in_order == [DAILY_FILE_HEADER, *lines]
+    far_apart = [(daily_name(1), at(0), 10_000 * place, text) for place, text in enumerate(in_order)]
+    for source, target in ((landing, zone / "a"), (table(spark, "landing_lines", far_apart[::-1]), zone / "b")):
+        route_deliveries(spark, source, target)
+        assert routed(target, "accepted") == [original.read_bytes()]
+        assert rows_of(read_records(spark, target), "cellid") == [(cell,) for cell in range(3000)]
 
 
 def test_routed_files_are_not_read_again(spark, landing, zone):
     write_daily_file(landing, daily_name(1), GOOD_LINE)
     log = route_deliveries(spark, landing, zone).table
     write_daily_file(landing, daily_name(2), GOOD_LINE)
-    # A wrong checksum makes any attempt to read the first file fail.
-    (landing / f".{daily_name(1)}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_landing(spark, landing)
-    assert rows_of(log.union(route_deliveries(spark, landing, zone).table), "status") == [("VALID",), ("VALID",)]
+    with unreadable([landing / daily_name(1)]):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            read_landing(spark, landing).collect()
+        assert rows_of(log.union(route_deliveries(spark, landing, zone).table), "status") == [("VALID",), ("VALID",)]
 
 
 def test_adding_accepted_files_day_by_day_equals_one_batch(spark, landing, zone, tmp_path):
@@ -138,9 +164,9 @@ def test_adding_accepted_files_day_by_day_equals_one_batch(spark, landing, zone,
         route_deliveries(spark, landing, zone)
         touched += [[date.day for date in add_accepted_files(spark, zone, tmp_path / "hourly").report["dates"]]]
     assert touched == [[11], [12], [12, 13]]
-    assert add_accepted_files(spark, zone, tmp_path / "hourly").report == {"gate_runs": 0, "dates": []}
+    assert add_accepted_files(spark, zone, tmp_path / "hourly").report == {"dates": []}
     rebuilt = hourly_summary(clean_records(read_records(spark, zone)))
-    assert rows_of(read_hourly(spark, tmp_path / "hourly")) == rows_of(rebuilt)
+    assert rows_of(read_hourly(spark, tmp_path / "hourly"), *rebuilt.columns) == rows_of(rebuilt)
 
 
 def test_an_empty_landing_folder_routes_nothing(spark, landing, zone):

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.serving import answer_lookups
+from gridtide.operators import serving
+from gridtide.plans.feature_store import append_features, look_up_profiles
+from gridtide.plans.hourly_table import refresh_dates
+from gridtide.plans.warehouse import load_star, load_with_surrogate_keys, read_star
 from gridtide.queries.catalog import all_queries
-from tests.builders import cell_map, hourly_table
+from gridtide.sources.tables import read_hourly
+from tests.builders import at, cell_map, hourly_table, table, unreadable
 
 QUERIES = all_queries()
 
@@ -62,21 +66,51 @@ def test_each_time_is_parsed_once(spark, sample_tables, plan_of):
     assert plan_of(QUERIES["daily_grid_activity"](spark, sample_tables)).count("as timestamp_ntz") == 1
 
 
-def test_a_hot_cell_among_lookups_is_split_when_nothing_can_be_broadcast(spark, settings, plan_of):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
-        }
-    )
-    lookups = spark.range(200_000).select(
+@pytest.mark.parametrize("store", ["table", "star"])
+def test_questions_about_now_open_only_the_dates_they_need(spark, tmp_path, plan_of, store):
+    history, cells = hourly_table(spark, {1: [4.0] * 24 * 12}), cell_map(spark, {1: None})
+    if store == "table":
+        refresh_dates(spark, history, tmp_path)
+    else:
+        load_star(spark, history, cells, tmp_path)
+    hourly = read_hourly(spark, tmp_path) if store == "table" else read_star(spark, tmp_path)
+    by_date = sorted(tmp_path.rglob("activity_date=*/part-*"))
+    assert len(by_date) == 12
+    assert re.search(r"PartitionFilters: \[[^]]*2024-03-15", plan_of(serving.hotspots(hourly)))
+    with unreadable(by_date[:-1]):
+        assert serving.hotspots(hourly).first().ts == at(287)
+    with unreadable(by_date[:-2]):
+        request = table(spark, "grid_lookups", [(1, 1, at(270), None, None)])
+        assert len(serving.answer_lookups(request, hourly, cells).collect()) == 24
+        assert len(serving.cell_activity(hourly, 1, at(270)).collect()) == 24
+    with unreadable(by_date[:-8]):
+        assert serving.movers_by_growth(hourly).first().growth == 0
+        assert append_features(spark, hourly, hourly_table(spark, {1: {288: 4.0}}), tmp_path / "f").report["rows"] == 1
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            serving.overview(hourly).collect()
+
+
+def test_an_append_compares_with_the_stored_facts_of_its_own_dates_only(spark, tmp_path):
+    cells = cell_map(spark, {1: None})
+    load_with_surrogate_keys(spark, hourly_table(spark, {1: {0: 4.0, 24: 4.0}}), cells, tmp_path)
+    with unreadable(tmp_path.rglob("activity_date=2024-03-04/part-*")):
+        facts = load_with_surrogate_keys(spark, hourly_table(spark, {1: {24: 4.0, 25: 4.0}}), cells, tmp_path).table
+    assert facts.count() == 3
+
+
+def test_a_hot_cell_among_lookups_is_split_without_adaptive_execution(spark, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    lookups = spark.range(20_000).select(
         F.col("id").alias("lookup_id"),
         F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("grid_id"),
         F.lit(None).cast("timestamp_ntz").alias("as_of"),
         F.lit(None).cast("date").alias("on_date"),
         F.lit(None).cast("int").alias("at_hour"),
     )
-    answers = answer_lookups(lookups, hourly_table(spark, {1: [4.0]}), cell_map(spark, {1: None}))
-    assert answers.toArrow().num_rows == 200_000
-    assert "skew=true" in plan_of(answers)
+    cells = cell_map(spark, {1: None})
+    answers = serving.answer_lookups(lookups, hourly_table(spark, {1: [4.0]}), cells)
+    assert answers.toArrow().num_rows == 20_000
+    assert re.search(r"hashpartitioning\(grid_id#\w+, day#\w+, _salt", plan_of(answers))
+    profiles = look_up_profiles(spark, lookups, cells, table(spark, "stored_features", []))
+    per_task = profiles.groupBy(F.spark_partition_id(), "status").count().collect()
+    assert max(count for *_, count in per_task) < 7500

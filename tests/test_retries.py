@@ -4,8 +4,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from gridtide.plans.activity_batch import CLEAN_RECORDS, run_activity_batch
+from gridtide.plans.activity_batch import run_activity_batch
 from gridtide.plans.alerting import export_alerts
+from gridtide.plans.clean_layer import CLEAN_RECORDS
 from gridtide.plans.ingestion import route_deliveries
 from gridtide.queries.inputs import load_cells, load_hourly, load_raw
 from gridtide.sinks.database import Database
@@ -43,7 +44,7 @@ def test_the_gate_routes_each_line_once(spark, awkward_tables, tmp_path, flaky):
     calm = route_deliveries(spark, lines, tmp_path / "calm")
     retried = route_deliveries(spark, flaky(lines), tmp_path / "retried")
     assert retried.report == calm.report
-    assert list(files_under(retried.path, "part-*.txt").values()) == list(files_under(calm.path, "part-*.txt").values())
+    assert list(files_under(retried.path, "*.csv").values()) == list(files_under(calm.path, "*.csv").values()) != []
 
 
 def test_alerts_and_their_floor_stay_the_same(spark, awkward_tables, tmp_path, flaky):
@@ -53,5 +54,5 @@ def test_alerts_and_their_floor_stay_the_same(spark, awkward_tables, tmp_path, f
 
 def test_a_failed_insert_leaves_no_rows_in_the_database(spark, flaky):
     database = Database(Database.embedded(spark).url, connections=2, batch_size=10)
-    database.replace_table("numbers", flaky(spark.range(0, 1000, 1, 2)))
-    assert database.read_table(spark, "numbers", "id", 0, 1000).count() == 1000
+    staged = database.stage_table("numbers", flaky(spark.range(0, 1000, 1, 2)))
+    assert database.read_table(spark, staged, "id", 0, 1000).count() == 1000

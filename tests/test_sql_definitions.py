@@ -1,6 +1,7 @@
 """Every query that has a SQL definition gives the same rows, on ordinary and on awkward tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -11,8 +12,11 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_definitio
 
 
 @pytest.fixture(scope="module")
-def folders(sample_tables, awkward_tables):
-    return {"sample": sample_tables, "awkward": awkward_tables}
+def folders(request, awkward_tables):
+    found = {"awkward": awkward_tables}
+    with suppress(pytest.skip.Exception):
+        found["sample"] = request.getfixturevalue("sample_tables")
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -24,13 +28,13 @@ def results(request, spark, folders):
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases if case["tables"] in folders}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(results, folders, name, tables):
-    expected = connect(folders[tables]).sql(sql_definition(name)).to_arrow_table()
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = connect(request.getfixturevalue(f"{tables}_tables")).sql(sql_definition(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(results[name, tables].result(), expected)

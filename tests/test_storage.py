@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gridtide.errors import DataQualityError, GridtideError, MissingInputError
 from gridtide.functions.times import to_instant
@@ -79,6 +80,15 @@ def test_refreshing_replaces_whole_dates_and_touches_no_stored_file(spark, tmp_p
     assert {path.parent.name for path in files_under(tmp_path).keys() - before.keys()} == {"activity_date=2024-03-05"}
 
 
+def test_a_plain_reader_fails_rather_than_show_replaced_rows(spark, tmp_path):
+    for total in (4.0, 8.0):
+        refresh_dates(spark, hourly_table(spark, {1: [total]}), tmp_path)
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+    assert rows_of(read_hourly(spark, tmp_path), "total_activity") == [(8.0,)]
+    assert len(OutputFolder(spark, tmp_path).superseded()) == 1
+
+
 def test_merging_replaces_by_key_and_can_be_repeated(spark, tmp_path):
     upsert_hours(spark, hourly_table(spark, {1: {0: 4.0, 24: 4.0, 25: 4.0}}), tmp_path)
     restated = hourly_table(spark, {1: {25: 8.0, 26: 12.0}})
@@ -95,4 +105,4 @@ def test_a_merge_that_repeats_a_key_leaves_the_table_as_it_was(spark, tmp_path):
     faulty = hourly_table(spark, {1: {0: 8.0, 24: 8.0}}).union(hourly_table(spark, {1: {24: 9.0}}))
     with pytest.raises(DataQualityError):
         upsert_hours(spark, faulty, tmp_path)
-    assert rows_of(read_hourly(spark, tmp_path)) == rows_of(stored)
+    assert rows_of(read_hourly(spark, tmp_path), *stored.columns) == rows_of(stored)

@@ -2,12 +2,12 @@
 
 import threading
 import time
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from gridtide.errors import GridtideError
 from gridtide.queries.catalog import sql_definition
 from gridtide.queries.inputs import load_hourly
 from gridtide.sources.daily_files import read_records
@@ -21,11 +21,6 @@ from tests.builders import GOOD_LINE, arrow_table, at, daily_name, files_under,
 from tests.comparison import assert_same_rows, connect
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(settings):
-    settings({"spark.sql.shuffle.partitions": "2"})
-
-
 @pytest.fixture
 def feed(tmp_path):
     (tmp_path / "feed").mkdir()
@@ -58,10 +53,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stream_resumes_after_stops_and_crashes(spark, awkward_tables, feed, tmp_path, settings, name):
-    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+def test_a_stream_resumes_after_stops_and_crashes(spark, awkward_tables, feed, tmp_path, name):
     events = pq.read_table(f"{awkward_tables}/live_events.parquet").sort_by("received_at")
-    history, output = load_hourly(spark, awkward_tables), tmp_path / "out"
+    history, output = load_hourly(spark, awkward_tables), tmp_path / "my out"
     # The slices overlap, so events are also delivered again after a restart.
     for start, length in ((0, 500), (450, 400), (800, None)):
         if start == 800:
@@ -71,16 +65,49 @@ def test_a_stream_resumes_after_stops_and_crashes(spark, awkward_tables, feed, t
     assert_same_rows(result.table.toArrow(), connect(awkward_tables).sql(sql_definition(name)).to_arrow_table())
 
 
-def test_many_small_batches_on_rocksdb_lose_no_event(spark, awkward_tables, tmp_path, settings):
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    settings({"spark.sql.streaming.stateStore.providerClass": provider})
+def test_many_small_batches_lose_no_event_and_all_count_in_the_report(spark, awkward_tables, tmp_path, settings):
+    settings({"spark.sql.streaming.numRecentProgressUpdates": "2"})
     feed = feed_from_table(load_table(spark, awkward_tables, "live_events"), min_batches=7)
     result = summarize_hours(spark, feed, str(tmp_path))
-    assert (result.report["batches"], result.report["rows_behind_watermark"]) == (7, 0)
+    assert (result.report["batches"], result.report["input_rows"]) == (7, spark.read.parquet(feed.folder).count())
+    assert "hour_closed" not in result.report["refused"]
     expected = connect(awkward_tables).sql(sql_definition("stream_hourly_summary")).to_arrow_table()
     assert_same_rows(result.table.toArrow(), expected)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_file_that_comes_hours_out_of_order_loses_no_event(spark, feed, tmp_path, name):
+    first = [event(1, 0.5, 0.5), event(2, 12, 12), event(3, 1, 1, -1.0)]
+    lagging = [*first, event(4, 11.8, 11.8), event(5, 0.6, 0.6), event(5, 0.6, 0.6), event(6, 1, 1, -1.0)]
+    for events in (first, [event(7, 12.1, 12.1)], lagging, lagging):
+        deliver(feed, arrow_table("live_events", events))
+        result = JOBS[name](spark, feed, hourly_table(spark, {1: [9.0]}), str(tmp_path / "out"))
+
+    closes_hours = name not in ("stream_events_to_raw_zone", "stream_live_grid_state")
+    refused = [(3, "bad_amount"), *[(5, "hour_closed")] * closes_hours, (6, "bad_amount")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "refused_events")), "event_id", "reason") == refused
+    counts = {"batches": 4, "input_rows": 18, "redelivered": 11, "used": 7 - len(refused)}
+    assert result.report == counts | {"refused": Counter(reason for _, reason in refused)}
+    amounts = {
+        "stream_events_to_raw_zone": ("internet", [1.0, 2.0, 2.0]),
+        "stream_hourly_summary": ("total_activity", [1.0, 1.0, 2.0]),
+        "stream_baseline_alerts": ("current_activity", [1.0, 1.0, 2.0]),
+    }
+    column, expected = amounts.get(name, ("current_activity", [2.0]))
+    assert [amount for (amount,) in rows_of(result.table, column)] == expected
+
+
+def test_the_live_state_writes_only_changed_cells_between_full_copies(spark, feed, tmp_path):
+    in_every_cell = [(cell, at(0), at(0), cell, 214, "internet", 1.0) for cell in range(1, 51)]
+    deliver(feed, arrow_table("live_events", in_every_cell))
+    for number in (51, 52, 53):
+        deliver(feed, arrow_table("live_events", [event(number, 0.5, 0.5)]))
+    state = track_cells(spark, Feed(feed.folder, files_per_batch=1), str(tmp_path), compact_every=3).table
+    assert rows_of(state, "grid_id", "current_events") == [(1, 4), *((cell, 1) for cell in range(2, 51))]
+    changes, copies = (spark.read.parquet(str(tmp_path / name)) for name in ("grid_state_changes", "grid_state"))
+    assert (changes.count(), rows_of(copies.select("batch").distinct())) == (53, [(2,)])
+
+
 def test_only_a_whole_hour_is_written_as_an_alert(spark, feed, tmp_path):
     def run(history):
         result = alert_against_baseline(spark, feed, history, str(tmp_path))
@@ -122,7 +149,7 @@ def test_arriving_files_are_split_once(spark, tmp_path):
     for day in (12, 13):
         write_daily_file(tmp_path / "in", daily_name(day), GOOD_LINE, GOOD_LINE, "soon,1,214,1,1,1,1,1")
         result = split_arriving_files(spark, tmp_path / "in", str(tmp_path / "out"))
-        assert result.report["batches"] == 1
+        assert result.report == {"clean_rows": 2 * (day - 11), "rejected_rows": day - 11}
     sinks = (("clean", 2, 30.0), ("rejected", 1, None))
     assert rows_of(result.table) == [(daily_name(day), *sink) for day in (12, 13) for sink in sinks]
     assert set(rows_of(spark.read.parquet(str(tmp_path / "out" / "rejected")), "reason")) == {("bad_timestamp",)}
@@ -133,19 +160,13 @@ def test_an_empty_feed_gives_no_rows(spark, feed, tmp_path, name):
     assert JOBS[name](spark, feed, hourly_table(spark, {1: [4.0]}), str(tmp_path / "out")).table.collect() == []
 
 
-def test_an_output_path_whose_state_could_not_be_read_is_refused_at_once(spark, feed, tmp_path):
-    with pytest.raises(GridtideError, match="with a space"):
-        alert_on_spikes(spark, feed, str(tmp_path / "my alerts"))
-    assert not (tmp_path / "my alerts").exists()
-
-
 def test_a_continuous_job_runs_until_one_of_its_queries_is_stopped(spark, feed, tmp_path):
     results = []
     job = threading.Thread(target=lambda: results.append(land_events(spark, feed, str(tmp_path / "zone"), "1 second")))
     job.start()
     deliver(feed, arrow_table("live_events", [event(1, 0, 0)]))
     deadline = time.monotonic() + 120
-    while not (tmp_path / "zone/checkpoints/live/commits/1").exists() and time.monotonic() < deadline:
+    while not (tmp_path / "zone/checkpoints/live/commits/0").exists() and time.monotonic() < deadline:
         time.sleep(0.2)
     spark.streams.active[0].stop()
     job.join(120)
