@@ -6,24 +6,22 @@ on one point. Nothing here lists the pairs of cells at such a point.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.geometry import LATITUDE, LONGITUDE
 from gridtide.functions.labels import first_label
-from gridtide.functions.measures import sum_or_zero, sums
+from gridtide.functions.measures import sum_or_zero
 from gridtide.functions.times import plus_hours, time_literal
 from gridtide.operators.anomalies import episodes, is_anomalous
 from gridtide.operators.components import links_within, with_component
+from gridtide.operators.frames import during
 from gridtide.operators.geography import mapped_cells
+from gridtide.operators.skew import hot_keys, join_salted
 from gridtide.schema import HOURLY_KEY
 from gridtide.sinks.scratch import materialize
 
-# Up to this many cells on a point are paired; beyond it they are counted as a crowd, just as exactly.
-CROWD_ABOVE = 16
-
 _POINT = ["longitude", "latitude"]
-_TALLY = ("neighbours", "anomalous_neighbours", "score_sum")
 
 
 def _cell_points(cells: DataFrame) -> DataFrame:
@@ -33,72 +31,61 @@ def _cell_points(cells: DataFrame) -> DataFrame:
     return points.select("grid_id", point[LONGITUDE].alias("longitude"), point[LATITUDE].alias("latitude")).distinct()
 
 
-def _tallies(scores: DataFrame) -> DataFrame:
-    """What each scored row adds to the figures of a neighbour."""
-    return scores.select(
-        *HOURLY_KEY,
-        F.lit(1).alias("neighbours"),
-        is_anomalous().cast("int").alias("anomalous_neighbours"),
-        F.col("anomaly_score").alias("score_sum"),
-    )
-
-
-def _crowd_tallies(anomalous: DataFrame, scores: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Tallies over the neighbours met at crowded points.
+def _contacts(cells: DataFrame) -> DataFrame:
+    """One row per cell and ``contact``, a set of cells that share a point, with the cell's ``larger`` contacts.
 
-    Cells on the same crowded points have the same neighbours there. So scores are summed once per such
-    ``crowd``, a cell takes the sums of all crowds that touch its own, and its own row is taken off.
+    Two cells may meet at several contacts. They are counted at the largest, the only one where their lists of larger
+    contacts have nothing in common. Those lists are short and few at a crowded contact, because it comes first.
     """
-    touches = crowds.select("crowd", F.explode("points").alias("point")).distinct()
-    touching = touches.join(touches.withColumnRenamed("crowd", "other"), "point").select("crowd", "other").distinct()
-    in_crowds = _tallies(scores).join(crowds.withColumnRenamed("crowd", "other"), "grid_id")
-    per_crowd = in_crowds.groupBy("other", "ts").agg(*sums(*_TALLY))
-    around = materialize(per_crowd.join(touching, "other").groupBy("crowd", "ts").agg(*sums(*_TALLY)))
-    members = anomalous.join(crowds, "grid_id")
-    own = _tallies(members).withColumns({name: -F.col(name) for name in _TALLY})
-    return members.join(around, ["crowd", "ts"]).select(*HOURLY_KEY, *_TALLY).unionByName(own)
-
-
-def _neighbour_tallies(anomalous: DataFrame, scores: DataFrame, cells: DataFrame, crowd_above: int) -> DataFrame:
-    """Rows that add up, per anomalous cell-hour, to the tallies over its neighbours, each counted once."""
     points = _cell_points(cells)
-    sizes = materialize(points.groupBy(*_POINT).count().where(F.col("count") > 1))
-    crowded = sizes.where(F.col("count") > crowd_above)
-    corners = points.join(sizes.where(F.col("count") <= crowd_above), _POINT, "left_semi")
-    pairs = (
-        corners.join(corners.withColumnRenamed("grid_id", "neighbour"), _POINT)
-        .where(F.col("grid_id") != F.col("neighbour"))
-        .select("grid_id", "neighbour")
-        .distinct()
+    hashes = (F.bit_xor(F.xxhash64("grid_id", F.lit(seed))) for seed in range(2))
+    members = F.array(F.count("*"), F.min("grid_id"), F.max("grid_id"), *hashes)
+    shared = points.groupBy(*_POINT).agg(members.alias("contact")).where(F.col("contact")[0] > 1)
+    by_size = F.sort_array(F.collect_set("contact"), asc=False)
+    listed = points.join(materialize(shared), _POINT).groupBy("grid_id").agg(by_size.alias("contacts"))
+    return listed.select("*", F.posexplode("contacts").alias("place", "contact")).select(
+        "grid_id", "contact", F.slice("contacts", 1, F.col("place")).alias("larger")
     )
 
-    def over(pairs: DataFrame) -> DataFrame:
-        theirs = _tallies(scores).withColumnRenamed("grid_id", "neighbour")
-        return anomalous.select(*HOURLY_KEY).join(pairs, "grid_id").join(theirs, ["neighbour", "ts"]).drop("neighbour")
-
-    if crowded.isEmpty():
-        return over(pairs)
-    crowds = materialize(
-        points.join(crowded, _POINT, "left_semi")
-        .groupBy("grid_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("points"))
-        .withColumn("crowd", F.sha2(F.to_json("points"), 256))
+
+def _magnitude() -> Column:
+    """Anomalous scores of one magnitude are within a factor of 1000 of each other."""
+    return F.when(is_anomalous(), F.floor(F.log(1000.0, "anomaly_score")))
+
+
+def _neighbour_tallies(anomalous: DataFrame, scores: DataFrame, cells: DataFrame) -> DataFrame:
+    """Rows that add up, per anomalous cell-hour, to the tallies over its neighbours, each counted once.
+
+    Scores are summed per contact, and only for the hours in which one of its cells is anomalous. They are summed
+    apart by magnitude, so taking a cell's own score off again cannot wipe out far smaller ones.
+    """
+    contacts = materialize(_contacts(cells))
+    hot = hot_keys(contacts, "contact")
+    asking = anomalous.join(contacts, "grid_id")
+    wanted = join_salted(contacts, asking.select("contact", "ts").distinct(), "contact", "grid_id", hot=hot)
+    groups = (
+        wanted.join(scores, list(HOURLY_KEY))
+        .groupBy("contact", "ts", F.col("larger").alias("their_larger"), _magnitude().alias("magnitude"))
+        .agg(F.count("*").alias("cells"), F.sum("anomaly_score").alias("total"))
     )
-    in_touching_crowds = (
-        pairs.join(crowds, "grid_id")
-        .join(crowds.toDF("neighbour", "other_points", "other"), "neighbour")
-        .where(F.arrays_overlap("points", "other_points"))
+    met = join_salted(asking, groups, ["contact", "ts"], "grid_id", hot=hot)
+    is_own = (F.col("larger") == F.col("their_larger")) & F.col("magnitude").eqNullSafe(_magnitude())
+    others = F.col("cells") - is_own.cast("int")
+    without_own = F.nanvl(F.col("total") - F.when(is_own, F.col("anomaly_score")).otherwise(0.0), F.col("total"))
+    return met.where(~F.arrays_overlap("larger", "their_larger") & (others > 0)).select(
+        *HOURLY_KEY,
+        others.alias("neighbours"),
+        F.when(F.isnotnull("magnitude"), others).alias("anomalous_neighbours"),
+        without_own.alias("score_sum"),
     )
-    other_pairs = pairs.join(in_touching_crowds, ["grid_id", "neighbour"], "left_anti")
-    return over(other_pairs).unionByName(_crowd_tallies(anomalous, scores, crowds))
 
 
-def spillover(scored: DataFrame, cells: DataFrame, crowd_above: int = CROWD_ABOVE) -> DataFrame:
+def spillover(scored: DataFrame, cells: DataFrame) -> DataFrame:
     """For each anomalous cell-hour, whether its neighbours were anomalous too: localized or area-wide."""
     scores = materialize(scored.select(*HOURLY_KEY, "anomaly_score").where(F.col("anomaly_score").isNotNull()))
     anomalous = scores.where(is_anomalous())
     tallied = (
-        anomalous.unionByName(_neighbour_tallies(anomalous, scores, cells, crowd_above), allowMissingColumns=True)
+        anomalous.unionByName(_neighbour_tallies(anomalous, scores, cells), allowMissingColumns=True)
         .groupBy(*HOURLY_KEY)
         .agg(
             F.max("anomaly_score").alias("anomaly_score"),
@@ -139,8 +126,8 @@ def incidents(scored: DataFrame, cells: DataFrame) -> DataFrame:
 
 def zones(hourly: DataFrame, cells: DataFrame, as_of: datetime | None, threshold: float | None) -> DataFrame:
     """Each cell that reaches ``threshold`` at ``as_of``, with the contiguous zone of such cells around it."""
-    is_high = (F.col("ts") == time_literal(as_of)) & (F.col("total_activity") >= threshold)
-    high = hourly.where(is_high).select("grid_id", "total_activity")
+    current = during(hourly, time_literal(as_of), time_literal(as_of))
+    high = current.where(F.col("total_activity") >= threshold).select("grid_id", "total_activity")
     links = links_within(_cell_points(cells).join(high, "grid_id", "left_semi"), "grid_id", _POINT)
     members = materialize(with_component(high, "grid_id", links))
     per_zone = members.groupBy("component").agg(

@@ -8,16 +8,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridtide.operators.anomalies import with_anomaly_scores
 from gridtide.operators.components import connected_components
 from gridtide.operators.medians import medians_of_earlier_rows, with_median_of_others
 from gridtide.operators.quantiles import exact_quantile, exact_quantiles
 from gridtide.operators.ranking import number_rows, top
+from gridtide.operators.skew import join_salted
 from gridtide.operators.spatial import spillover
-from gridtide.queries.catalog import sql_definition
-from gridtide.queries.inputs import load_cells, load_hourly
 from tests.builders import at, cell_map, hourly_table, rows_of, square
-from tests.comparison import assert_same_rows, connect
+
+SCORES = "grid_id bigint, ts timestamp_ntz, anomaly_score double"
 
 
 @pytest.mark.parametrize("bins", [4, 65_536])
@@ -81,11 +80,38 @@ def test_components_of_chains_stars_and_rings(spark, settings, monkeypatch, edge
     assert all(component in nodes for component, nodes in groups)
 
 
-@pytest.mark.parametrize("crowd_above", [1, 3, 1000])
-def test_crowds_and_pairs_count_the_same_neighbours(spark, awkward_tables, crowd_above):
-    scored = with_anomaly_scores(load_hourly(spark, awkward_tables))
-    expected = connect(awkward_tables).sql(sql_definition("neighbour_spillover")).to_arrow_table()
-    assert_same_rows(spillover(scored, load_cells(spark, awkward_tables), crowd_above).toArrow(), expected)
+def test_each_neighbour_counts_once_however_the_shapes_overlap(spark):
+    rng = random.Random(5)
+    shapes = {cell: {(float(int(rng.paretovariate(0.4))), 0.0) for _ in range(4)} for cell in range(120)}
+    scores = {cell: float(rng.randrange(8)) for cell in shapes}
+    scored = spark.createDataFrame([(cell, at(0), score) for cell, score in scores.items()], SCORES)
+    found = spillover(scored, cell_map(spark, {cell: [list(map(list, shape))] for cell, shape in shapes.items()}))
+    around = {
+        cell: [scores[other] for other in shapes if other != cell and shapes[other] & shapes[cell]] for cell in shapes
+    }
+    assert rows_of(found, "grid_id", "neighbours", "anomalous_neighbours", "mean_neighbour_score") == [
+        (cell, len(theirs), sum(score > 3 for score in theirs), sum(theirs) / len(theirs) if theirs else None)
+        for cell, theirs in around.items()
+        if scores[cell] > 3
+    ]
+
+
+def test_a_huge_own_score_leaves_the_neighbours_mean_alone_in_any_crowd(spark):
+    own_scores = {2: 1e17, 16: 1e17, 17: 1e17, 40: float("inf")}
+    members = [(100 * size + place, size) for size in own_scores for place in range(size)]
+    rows = [(cell, at(0), 0.5 if cell % 100 else own_scores[size]) for cell, size in members]
+    cells = cell_map(spark, {cell: square(10 * size, 0) for cell, size in members})
+    found = spillover(spark.createDataFrame(rows, SCORES), cells)
+    assert rows_of(found, "neighbours", "mean_neighbour_score") == [(size - 1, 0.5) for size in own_scores]
+
+
+def test_a_salted_join_spreads_a_hot_key_and_gives_the_plain_result(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(8000).selectExpr("id", "CASE WHEN id % 10 > 0 THEN 6 WHEN id > 0 THEN id END AS key")
+    lookup = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    joined = join_salted(rows, lookup, "key", spread_by="id", how="left")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()) < 3000
 
 
 def test_a_shape_shared_by_very_many_cells_is_not_paired(spark):
