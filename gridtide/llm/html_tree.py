@@ -47,6 +47,8 @@ _MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A number beyond Unicode, which may even be too long for Python to convert. It decodes to U+FFFD, as 0 does.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -117,7 +119,7 @@ class _TreeBuilder:
             self._close_from(self.open_by_tag[tag][-1])
 
     def text(self, source: str) -> None:
-        text, links = unescape(source), self.open_by_tag["a"]
+        text, links = unescape(_HUGE_REFERENCE.sub("&#0;", source)), self.open_by_tag["a"]
         node = Node(TEXT, self.stack[-1], len(self.nodes) + 1, text=text, block=self.block, chars=len(text.strip()))
         node.link_chars = node.chars if links and self.nodes[links[-1]].is_link else 0
         self.nodes.append(node)

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.batches import map_column, ship_library, slices
+from gridtide.llm.batches import map_column, slices
 from gridtide.llm.documents import filter_rows, text_or_empty, with_fields
 from gridtide.llm.ftrl import Example, Ftrl, fit_temperature, softmax
+from gridtide.shipping import ship_library
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4

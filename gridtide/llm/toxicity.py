@@ -112,8 +112,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """Words that mostly toxic texts contain, weighted by the log odds that they add.
 
-    Each toxic text blames only its strongest candidates. That keeps out the harmless words of a text that is copied
-    many times. Known insults stay unless the labels clear them.
+    Each toxic text blames only its strongest candidates, and a word must be blamed more often than clean texts use
+    it. That keeps out the harmless words of a text that is copied many times. Known insults stay unless the labels
+    clear them.
     """
     sizes = dict(examples.groupBy("toxic").count().collect())
     share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
@@ -131,8 +132,8 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     candidates = materialize(ranked.orderBy(~is_known, F.desc("weight"), "word").limit(MAX_LEARNED_WORDS))
     suspects = uses.where("toxic").join(F.broadcast(candidates.where(is_telling)), "word")
     blamed = top_per_group(suspects, ["doc_id"], WORDS_BLAMED_PER_DOCUMENT, F.desc("weight"), "word")
-    in_different_texts = F.min("text_hash") < F.max("text_hash")
-    learned = blamed.groupBy("word", "weight").agg(in_different_texts.alias("general")).where("general")
+    is_general = (F.min("text_hash") < F.max("text_hash")) & (F.count("*") > F.max(clean))
+    learned = blamed.groupBy("word", "weight").agg(is_general.alias("general")).where("general")
     cleared = candidates.where(is_known & (clean > toxic + MIN_TOXIC_DOCUMENTS)).collect()
     insults = dict.fromkeys(set(KNOWN_INSULTS) - {row["word"] for row in cleared}, DEFAULT_WEIGHT)
     return insults | {word: max(weight, insults.get(word, 0.0)) for word, weight, _ in learned.collect()}

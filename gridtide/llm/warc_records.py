@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridtide.llm.batches import ROW_BYTES, SLICE_BYTES, ship_library
+from gridtide.llm.batches import ROW_BYTES, SLICE_BYTES
+from gridtide.shipping import ship_library
 
 # The WARC header behind each text column.
 WARC_FIELDS = {
