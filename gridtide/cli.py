@@ -20,13 +20,17 @@ from gridtide.operators.examples import Labelling
 from gridtide.plans import (
     activity_batch,
     alerting,
+    clean_layer,
     daily_run,
+    daily_scoring,
+    dashboard,
     feature_store,
     hourly_table,
     ingestion,
     learning_run,
     maps,
     quality,
+    retention,
     run_status,
     scoring,
     training,
@@ -56,8 +60,10 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "day": daily_run.run_day,
     "gate": ingestion.route_deliveries,
     "batch": activity_batch.run_activity_batch,
+    "batch-refresh": activity_batch.refresh_activity,
     "batch-clamped": activity_batch.run_clamped_batch,
     "clean": activity_batch.publish_clean_records,
+    "clean-refresh": clean_layer.refresh_clean_layer,
     "quarantine": activity_batch.quarantine_records,
     "daily-totals": activity_batch.export_daily_totals,
     "usage": usage_summary.summarize_usage,
@@ -71,10 +77,12 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "flatten-uploads": maps.flatten_uploads,
     "update-map": maps.update_map,
     "warehouse-load": warehouse.load_star,
+    "warehouse-refresh": warehouse.refresh_star,
     "warehouse-append": warehouse.append_new_hours,
     "warehouse-surrogate": warehouse.load_with_surrogate_keys,
     "warehouse-publish": warehouse.publish_to_database,
     "warehouse-sql": warehouse.query_warehouse,
+    "dashboard": dashboard.refresh_dashboard,
     "overview": serving.overview,
     "cell": serving.cell_activity,
     "hotspots": serving.hotspots,
@@ -86,20 +94,26 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "features": feature_store.build_features,
     "features-append": feature_store.append_features,
     "features-newest": feature_store.publish_newest_features,
+    "profiles": feature_store.look_up_profiles,
     "train": training.train_model,
     "model-info": training.describe_model,
     "score": scoring.score_risk,
+    "score-days": daily_scoring.score_new_days,
     "score-requests": scoring.answer_risk_requests,
     "daily-risk": scoring.publish_daily_risk,
     "learn": learning_run.run_learning,
     "run-statuses": run_status.publish_run_statuses,
     "status": run_status.read_status,
+    "status-view": run_status.view_statuses,
+    "retention-plan": retention.plan_retention,
+    "retention": retention.apply_retention,
     "stream-files": raw_zone.split_arriving_files,
     "stream-land": raw_zone.land_events,
     "stream-hours": hourly.summarize_hours,
     "stream-alerts": hourly.alert_against_baseline,
     "stream-spikes": hourly.alert_on_spikes,
     "stream-state": live_state.track_cells,
+    "live-state": live_state.read_cell_state,
     "query": run_query,
 }
 

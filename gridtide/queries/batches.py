@@ -32,8 +32,8 @@ def usage_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which invariants the raw records' hourly summary keeps: unique keys, whole hours and ids on the map."""
-    return check_hourly_table(load_arrived_hours(spark, data_dir), *id_range(load_cells(spark, data_dir)))
+    """Which invariants the stored, unchecked backfill keeps, such as unique keys, whole hours and ids on the map."""
+    return check_hourly_table(load_table(spark, data_dir, "hourly_backfill"), *id_range(load_cells(spark, data_dir)))
 
 
 def date_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

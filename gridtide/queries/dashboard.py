@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.operators import serving
 from gridtide.operators.evidence import map_statuses
-from gridtide.operators.features import newest_features
-from gridtide.operators.frames import latest_time
-from gridtide.operators.star_schema import cell_rows
+from gridtide.plans.dashboard import refresh_dashboard
+from gridtide.plans.feature_store import look_up_profiles
+from gridtide.plans.warehouse import load_star
 from gridtide.queries.inputs import load_cells, load_hourly
+from gridtide.sinks.scratch import scratch_folder
 from gridtide.sources.tables import load_table
 
 
@@ -23,10 +24,16 @@ def grid_activity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_profile_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every drill-down request, its cell's location and newest features, or why there are none."""
-    hourly = load_hourly(spark, data_dir)
-    lookups, cells = load_table(spark, data_dir, "grid_lookups"), cell_rows(load_cells(spark, data_dir))
-    return serving.describe_cells(lookups, cells, newest_features(hourly, latest_time(hourly)))
+    """For every drill-down request, its cell's location and stored features, or which of them are missing."""
+    lookups, features = (load_table(spark, data_dir, name) for name in ("grid_lookups", "stored_features"))
+    return look_up_profiles(spark, lookups, load_cells(spark, data_dir), features)
+
+
+def warehouse_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the dashboard's five panels, answered from the star schema after the history has been loaded."""
+    warehouse = scratch_folder(spark, "warehouse")
+    load_star(spark, load_hourly(spark, data_dir), load_cells(spark, data_dir), warehouse)
+    return refresh_dashboard(spark, warehouse, scratch_folder(spark, "dashboard")).table
 
 
 def current_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Delivered files, the gate and the health of runs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.errors import GridtideError
+from gridtide.operators.frames import latest_time
 from gridtide.operators.health import area_states, audit_ingestion
 from gridtide.plans.daily_run import UnhealthyRunError, run_day
 from gridtide.plans.ingestion import read_unchecked_records, route_deliveries
-from gridtide.plans.run_status import publish_run_statuses
+from gridtide.plans.retention import plan_retention
+from gridtide.plans.run_status import publish_run_statuses, view_statuses
 from gridtide.sinks.scratch import scratch_folder
 from gridtide.sources.tables import load_table
 
@@ -62,3 +66,18 @@ def area_health_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each area's data can be trusted now: HEALTHY, DEGRADED or FAILED."""
     runs, log = load_table(spark, data_dir, "job_runs"), load_table(spark, data_dir, "ingestion_log")
     return area_states(runs, log, load_table(spark, data_dir, "grid_cells"))
+
+
+def run_status_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's latest stored status record and its freshness as of the last run, or an unhealthy default."""
+    runs, folder = load_table(spark, data_dir, "job_runs"), scratch_folder(spark, "status")
+    publish_run_statuses(spark, runs, load_table(spark, data_dir, "ingestion_log"), folder)
+    return view_statuses(spark, folder, load_table(spark, data_dir, "grid_cells"), latest_time(runs, "run_ts"))
+
+
+def zone_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep, archive or delete each stored item, 60 days after the last file was logged."""
+    log, runs, landing = (load_table(spark, data_dir, name) for name in ("ingestion_log", "job_runs", "landing_lines"))
+    last_entry = latest_time(log, "processed_at")
+    now = last_entry and last_entry + timedelta(days=60)
+    return plan_retention(spark, log, runs, landing, scratch_folder(spark, "retention"), now).table

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.operators import profiling
 from gridtide.plans.activity_batch import publish_clean_records, quarantine_records
+from gridtide.plans.clean_layer import describe_layer, refresh_clean_layer
 from gridtide.plans.quality import find_repeated_keys, reconcile_summaries
 from gridtide.queries.inputs import load_clean, load_raw
 from gridtide.sinks.scratch import scratch_folder
@@ -62,3 +63,8 @@ def approx_active_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell-hours on which the strict and the lenient summary of the same records disagree."""
     return reconcile_summaries(spark, load_raw(spark, data_dir), scratch_folder(spark, "reconciliation")).table
+
+
+def clean_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the clean layer holds per date and source file after it has been built one day of files at a time."""
+    return describe_layer(refresh_clean_layer(spark, load_raw(spark, data_dir), scratch_folder(spark, "clean")).table)

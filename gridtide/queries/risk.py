@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.operators.anomalies import with_anomaly_scores
 from gridtide.operators.features import with_features
 from gridtide.operators.risk import count_levels, rank_for_attention, with_risk
+from gridtide.plans.daily_scoring import score_new_days
 from gridtide.plans.scoring import answer_risk_requests, publish_daily_risk, score_risk
-from gridtide.queries.inputs import load_hourly, load_newest_model
+from gridtide.queries.inputs import load_hourly, load_newest_model, load_raw
 from gridtide.sinks.scratch import scratch_folder
 from gridtide.sources.tables import load_table, table_path
 
@@ -38,3 +39,10 @@ def risk_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caller's feature row with its score, or with the names of its faulty features."""
     models = load_table(spark, data_dir, "risk_models")
     return answer_risk_requests(spark, table_path(data_dir, "risk_requests"), models)
+
+
+def daily_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk table after each new day of the raw records has been scored, with that day's attention ranks."""
+    records, history = load_raw(spark, data_dir), load_hourly(spark, data_dir)
+    models = load_table(spark, data_dir, "risk_models")
+    return score_new_days(spark, records, history, models, scratch_folder(spark, "daily-scores")).table

@@ -6,7 +6,8 @@ FROM (
            count(*) FILTER (grid_id NOT BETWEEN (SELECT min(cell_id) FROM grid_cells)
                                             AND (SELECT max(cell_id) FROM grid_cells)) AS ids_in_map_range,
            count(*) FILTER (NOT isfinite(greatest(sms_in, sms_out, call_in, call_out, internet_activity))
-                            OR least(sms_in, sms_out, call_in, call_out, internet_activity) < 0) AS measures_valid
-    FROM arrived_hours
+                            OR least(sms_in, sms_out, call_in, call_out, internet_activity) < 0
+                            OR sms_in + sms_out + call_in + call_out + internet_activity IS NULL) AS measures_valid
+    FROM hourly_backfill
 ) UNPIVOT (failing_rows FOR invariant
            IN (keys_present, keys_unique, times_on_the_hour, ids_in_map_range, measures_valid))

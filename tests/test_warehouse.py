@@ -2,6 +2,7 @@ import pytest
 
 from gridtide.errors import DataQualityError, MissingInputError
 from gridtide.operators import serving
+from gridtide.plans.dashboard import refresh_dashboard
 from gridtide.plans.warehouse import (
     DIM_GRID,
     DIM_TIME,
@@ -40,6 +41,20 @@ def test_a_load_replaces_all_three_tables(spark, tmp_path, hourly, cells):
     assert dict(query_warehouse(spark, tmp_path, sql).collect()) == {"Monday": 4.0, "Tuesday": 8.0}
 
 
+def test_the_dashboard_counts_no_fact_after_as_of_and_lists_only_mapped_cells(spark, tmp_path, hourly, cells):
+    load_star(spark, hourly, cells, tmp_path / "star")
+    panels = refresh_dashboard(spark, tmp_path / "star", tmp_path / "panels", as_of=at(30)).table
+    assert rows_of(panels, "panel", "rank", "grid_id", "ts", "hour_of_day", "activity", "active_grids") == [
+        ("hotspots", 1, 1, at(30), None, 8.0, None),
+        ("hourly_trend", 1, None, None, 6, 20.0, None),
+        ("hourly_trend", 2, None, None, 0, 4.0, None),
+        ("internet_windows", 1, None, at(30), None, 10.0, None),
+        ("internet_windows", 2, None, at(0), None, 2.0, None),
+        ("overview", 1, 1, at(30), 6, 24.0, 1),
+        ("top_grids", 1, 1, None, None, 12.0, None),
+    ]
+
+
 def test_a_load_refuses_empty_inputs_and_repeated_facts(spark, tmp_path, hourly, cells):
     for inputs in ((hourly.limit(0), cells), (hourly, cells.limit(0)), (tmp_path / "absent", cells)):
         with pytest.raises(MissingInputError):
@@ -87,14 +102,17 @@ def test_a_second_surrogate_load_keeps_old_keys_and_assigns_new_ones(spark, tmp_
     assert second == sorted([*first, (3, at(0), 1, 3), (3, at(7), 4, 3)])
 
 
-def test_publishing_to_a_database_twice_gives_the_same_tables(spark, hourly, cells, settings):
+def test_publishing_to_a_database_can_be_repeated_and_a_failure_leaves_the_old_tables(spark, hourly, cells, settings):
     database = Database.embedded(spark)
     settings({"spark.gridtide.jdbc.url": database.url, "spark.gridtide.jdbc.connections": "2"})
     expected = [(DIM_GRID, 2, 2, None), (DIM_TIME, 3, 3, None), (FACTS, 4, 4, 40.0)]
     for named in (database, None):
         assert rows_of(publish_to_database(spark, hourly, cells, named).table) == expected
     with pytest.raises(DataQualityError, match="dim_grid is empty"):
-        publish_to_database(spark, hourly, cell_map(spark, {None: None}))
+        publish_to_database(spark, hourly.limit(1), cell_map(spark, {None: None}))
+    with pytest.raises(Exception, match="ABSENT_STAGING"):
+        database.swap_in(spark, [DIM_GRID, "absent"])
+    assert [spark.read.jdbc(database.url, name).count() for name, *_ in expected] == [2, 3, 4]
 
 
 def test_publishing_needs_a_named_database(spark, hourly, cells):
