@@ -36,6 +36,8 @@ FURNITURE_WORDS = _words(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe"
 )
+# Words that make a header an article's own, as in "post-header".
+ARTICLE_WORDS = _words("article entry post section story")
 
 _MARKUP = re.compile(
     r"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z ) )
@@ -97,7 +99,8 @@ class _TreeBuilder:
 
     def _is_furniture(self, tag: str, attributes: str) -> bool:
         words, hidden = _hints(attributes)
-        if (tag == "header" or "header" in words) and not self._innermost(["article", "main"]):
+        is_header = tag == "header" or (tag == "div" and "header" in words)
+        if is_header and ARTICLE_WORDS.isdisjoint(words) and not self._innermost(["article", "main"]):
             return True
         return hidden or tag in FURNITURE_TAGS or (tag in BLOCKS and not FURNITURE_WORDS.isdisjoint(words))
 

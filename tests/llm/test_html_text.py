@@ -17,7 +17,8 @@ COMMENTS = "".join(f"<div><p>{prose(seed, 200)}</p></div>" for seed in range(9))
     [
         f"<div>{LINKS}</div><div><div><h1>Title</h1>{BODY}</div><div>{LINKS}<p>Buy more</p></div></div><div>© Us</div>",
         f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}{LINKS}<td>We use cookies to count you.</table>",
-        f"<div>{LINKS}</div><div><h1>Title</h1><div>{'<br><br>'.join(PARAGRAPHS)}</div></div><div>Imprint</div>",
+        f"<div>{LINKS}</div><div><div class=post-header><h1>Title</h1></div>"
+        f"<div>{'<br><br>'.join(PARAGRAPHS)}</div></div><div>Imprint</div>",
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div>{BODY}</div>"
         f"<div class='top-ad'>Sale</div><form>Sign up</form></article><section id=readerComments>{COMMENTS}</section>",
         f"<form><div class='page with-sidebar'><aside>{prose(1)}</aside><div><h1>Title</h1>{BODY}</div></div></form>",
