@@ -74,7 +74,11 @@ RiskModel = LogisticModel | TreeModel
 
 
 def _fit_logistic(weighted: DataFrame, version: str) -> LogisticModel:
-    intercept, *coefficients = fit_coefficients(weighted, FEATURES)
+    # Each pass then reads only the narrow train rows. A lost block is rebuilt from the stored examples.
+    try:
+        intercept, *coefficients = fit_coefficients(weighted.persist(), FEATURES)
+    finally:
+        weighted.unpersist()
     return LogisticModel(version, intercept, dict(zip(FEATURES, coefficients, strict=True)))
 
 

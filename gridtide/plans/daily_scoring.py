@@ -55,12 +55,13 @@ def score_new_days(spark: SparkSession, records: Source, history: Source, model:
     The result is the whole risk table, with each row's rank on its date's attention list if it has one.
     """
     folder, saved, past = OutputFolder(spark, output), load_model(spark, model), read_hourly(spark, history)
-    new = materialize(hourly_summary(after(clean_records(read_records(spark, records)), latest_time(past))))
+    history_end = latest_time(past)
+    new = materialize(hourly_summary(after(clean_records(read_records(spark, records)), history_end)))
     known = past.drop(DATE_COLUMN).unionByName(new)
     days = sorted(set(distinct_dates(new, date_of("ts"))) - set(folder.snapshot().dates(RISK_SCORES)))
     for day in days:
         with folder.release(addition=True) as release:
-            _append_day(release, materialize(_score_day(known, day, saved)))
+            _append_day(release, materialize(after(_score_day(known, day, saved), history_end)))
     published = folder.snapshot()
     if (scores := published.find(RISK_SCORES)) is None:
         scores = _score_day(new, date.max, saved).limit(0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.measures import sum_or_zero
+from gridtide.functions.measures import sum_or_zero, sums, totals
 from gridtide.functions.times import hour_start
 from gridtide.operators.checks import check_hourly_table, require
 from gridtide.operators.cleaning import clean_records
@@ -12,7 +12,7 @@ from gridtide.operators.frames import figures
 from gridtide.operators.geography import id_range
 from gridtide.operators.profiling import repeated_record_keys
 from gridtide.operators.reconciliation import compare_by_key, compare_totals
-from gridtide.schema import HOURLY_KEY
+from gridtide.schema import HOURLY_KEY, MEASURES
 from gridtide.sinks.releases import JobResult, OutputFolder
 from gridtide.sinks.scratch import materialize
 from gridtide.sources.daily_files import read_records
@@ -52,11 +52,13 @@ def reconcile_summaries(
     if name_contains is not None:
         raw = raw.where(F.col("source_file").contains(name_contains))
 
-    def summed(clean: DataFrame) -> DataFrame:
-        return clean.groupBy(*HOURLY_KEY).agg(*(F.sum(total).alias(name) for name, total in _COMPARED.items()))
-
-    strict = summed(clean_records(raw))
-    lenient = summed(clean_records(raw, negatives="clamp").withColumn("ts", hour_start("ts")))
+    # One pass serves both sides: rows with a negative measure are summed apart from the others.
+    flagged = clean_records(raw, negatives="keep").withColumn("negative", F.least(*MEASURES) < 0)
+    clamped = flagged.withColumns({name: F.greatest(name, F.lit(0.0)) for name in MEASURES}).withColumns(totals())
+    renamed = clamped.withColumnsRenamed({total: name for name, total in _COMPARED.items()})
+    summed = materialize(renamed.groupBy(*HOURLY_KEY, "negative").agg(*sums(*_COMPARED)))
+    strict = summed.where(~F.col("negative")).drop("negative")
+    lenient = summed.groupBy("grid_id", hour_start("ts").alias("ts")).agg(*sums(*_COMPARED))
     with OutputFolder(spark, output).release() as release:
         compared = release.write_table("comparison", compare_by_key(strict, lenient, HOURLY_KEY, list(_COMPARED)))
         release.report(**compare_totals(compared, list(_COMPARED)))
