@@ -71,18 +71,17 @@ def _content_roots(nodes: list[Node]) -> set[int]:
     body = nodes[0]
     path = _path_to_body(nodes, body.best)
     threshold = min(nodes[index].density for index in path)
-    roots, headline, index = {body.best}, None, 0
+    roots, index = {body.best}, 0
     while index < len(nodes):
         node = nodes[index]
-        if node.tag == "h1" and index < body.best and not node.is_furniture:
-            headline = index
         passes = node.density >= threshold and not node.is_furniture
         if passes and node.best_sum >= MIN_SHARE_OF_BEST * body.best_sum:
             roots.add(node.best)
         index = index + 1 if passes else node.end
-    if any(node.tag == "h1" for node in nodes[body.best : nodes[body.best].end]):
-        headline = None
-    return roots | {next((index for index in path if nodes[index].tag == "article"), headline)} - {None}
+    articles = (index for index in path if nodes[index].tag == "article")
+    backwards = reversed(range(nodes[body.best].end))
+    headlines = (index for index in backwards if nodes[index].tag == "h1" and not nodes[index].is_furniture)
+    return roots | {next(itertools.chain(articles, headlines), body.best)}
 
 
 def _is_menu(node: Node) -> bool:

@@ -133,10 +133,11 @@ class _TreeBuilder:
         return self.nodes
 
 
-def _acquit_wrappers(nodes: list[Node]) -> None:
+def _settle_furniture(nodes: list[Node]) -> None:
     """Unmark what merely wraps the content, such as a page-wide form or ``class="with-sidebar"``.
 
-    A wrapper is or holds the main element, or holds a headline and most of the page's text.
+    A wrapper is or holds the main element, or holds a headline and most of the page's text. Whatever lies inside
+    real furniture is marked too.
     """
     chars_before, headlines_before, mains_before = [0], [0], [0]
     for node in nodes:
@@ -148,6 +149,7 @@ def _acquit_wrappers(nodes: list[Node]) -> None:
             is_bulk = 2 * (chars_before[node.end] - chars_before[index]) > chars_before[-1]
             has_headline = headlines_before[node.end] > headlines_before[index]
             node.is_furniture = not (mains_before[node.end] > mains_before[index] or (is_bulk and has_headline))
+        node.is_furniture |= nodes[node.parent].is_furniture
 
 
 def parse_page(html: str) -> list[Node]:
@@ -169,5 +171,5 @@ def parse_page(html: str) -> list[Node]:
             tree.start(tag, match["attributes"])
     tree.text(html[position:])
     nodes = tree.finish()
-    _acquit_wrappers(nodes)
+    _settle_furniture(nodes)
     return nodes
