@@ -24,11 +24,13 @@ def join_salted(
     spread_by: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    one_per_key: bool = False,
 ) -> DataFrame:
     """An inner or left join in which no task gets all ``rows`` with a hot value of the first key.
 
     Those rows are dealt out by their ``spread_by`` column, and only their partners in ``lookup`` are copied. Unless
     the ``hot`` keys are known already, ``rows`` is read twice more to find them, so pass a stored table.
+    ``one_per_key`` drops repeats from ``lookup`` within the join's own shuffle.
     """
     key, *other_keys = [keys] if isinstance(keys, str) else keys
     hot = hot_keys(rows, key) if hot is None else hot
@@ -39,7 +41,8 @@ def join_salted(
 
     dealt = salted(rows, F.pmod(F.hash(spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, *other_keys, "_salt"], how).drop("_salt")
+    salted_keys = [key, *other_keys, "_salt"]
+    return dealt.join(copied.dropDuplicates(salted_keys) if one_per_key else copied, salted_keys, how).drop("_salt")
 
 
 def split_into_ranges(rows: DataFrame, *order: str) -> DataFrame:

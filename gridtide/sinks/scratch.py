@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,9 @@ from gridtide import filesystem
 from gridtide.errors import MissingInputError
 from gridtide.session import runs_in_one_process
 
+# The folders that ``materialize`` has made inside the innermost ``short_lived_tables`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -41,4 +47,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Its size is also known when a join is planned: Spark broadcasts it if it is under the broadcast
     threshold, and otherwise shuffles both sides, which lets adaptive execution split hot keys.
     """
-    return write_and_reload(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+    folder = scratch_folder(rows.sparkSession, "table")
+    _made_in_block.get([]).append(folder)
+    return write_and_reload(rows, f"{folder}/rows")
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends, rather than with the application."""
+    token = _made_in_block.set(folders := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            filesystem.remove_temporary_folder(spark, folder)

@@ -4,13 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from gridtide import filesystem
 from gridtide.errors import DataQualityError, GridtideError, MissingInputError
 from gridtide.functions.times import to_instant
 from gridtide.plans.hourly_table import refresh_dates, upsert_hours
 from gridtide.plans.quality import verify_hourly_table
 from gridtide.schema import TOTALS
 from gridtide.sinks.releases import OutputFolder
-from gridtide.sinks.scratch import materialize, scratch_folder
+from gridtide.sinks.scratch import materialize, scratch_folder, short_lived_tables
 from gridtide.sources.tables import read_hourly
 from tests.builders import at, cell_map, files_under, hourly_table, rows_of
 
@@ -49,6 +50,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in (first, *materialize(spark.range(3)).inputFiles()))
 
 
+def test_only_the_tables_of_a_short_lived_block_are_removed(spark, tmp_path):
+    lasting = materialize(spark.range(1))
+    with short_lived_tables(spark):
+        (short_lived,) = materialize(lasting.coalesce(1)).inputFiles()
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert (filesystem.exists(spark, short_lived), lasting.count(), tmp_path.exists()) == (False, 1, True)
+
+
 def test_the_hourly_table_reads_alike_from_parquet_and_csv(spark, tmp_path):
     hourly = hourly_table(spark, {1: {0: 4.0, 146.5: 8.0}})
     stored = hourly.drop(*TOTALS).withColumnRenamed("ts", "timestamp")
