@@ -61,9 +61,9 @@ class Belief(NamedTuple):
 
 
 # A rule rarely objects to a good text but misses most kinds of junk. The ranges keep that meaning of the two classes
-# when a corpus is all clean, all junk, or flooded by copies of one text.
+# when a corpus is all clean, all junk, or flooded by copies of one text, and they give no single rule a veto.
 GOOD_SHARE = Belief(0.8, 0.5, 0.99)
-ACCURACY_ON_GOOD = Belief(0.99, 0.9, 0.9995)
+ACCURACY_ON_GOOD = Belief(0.99, 0.9, 0.998)
 ACCURACY_ON_BAD = Belief(0.35, 0.15, 0.6)
 
 
