@@ -78,9 +78,9 @@ class Snapshot:
             return self.spark.read.parquet(*self.locations(name, after)) if name in self.folders else None
         schema, locations = StructType.fromJson(self.schemas[name]), self.locations(name, after)
         reader = self.spark.read.schema(schema)
-        if any(f"/{DATE_COLUMN}=" in folder for folder in self.folders[name]):
-            reader = reader.option("basePath", self.root)
-        table = reader.parquet(*locations).select(*schema.names)
+        if not any(f"/{DATE_COLUMN}=" in folder for folder in self.folders[name]):
+            return reader.parquet(*locations)
+        table = reader.option("basePath", self.root).parquet(*locations).select(*schema.names)
         dates = self.dates(name, after)
         return table.withMetadata(DATE_COLUMN, {LAST_DATE: str(dates[-1])}) if dates else table
 

@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def write_and_reload(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from its files."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
