@@ -46,7 +46,9 @@ def keep_winners(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> D
 
     def keep(rows: DataFrame) -> DataFrame:
         content = F.xxhash64("text", F.to_json(F.struct(*rows.drop("text").columns)))
-        keyed = rows.withColumn("key", F.struct(F.isnull("doc_id").alias("missing"), "doc_id", content.alias("hash")))
+        # Keys come back from storage with nullable fields. A cast in the join would shuffle the texts a second time.
+        stored_type = f"struct<missing: boolean, doc_id: {dict(rows.dtypes)['doc_id']}, hash: bigint>"
+        keyed = rows.withColumn("key", F.struct(F.isnull("doc_id"), "doc_id", content).cast(stored_type))
         winners = choose(keyed.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"))
         return keyed.dropDuplicates(["key"]).join(winners, "key", "left_semi")
 

@@ -49,5 +49,12 @@ def test_a_third_of_all_rows_as_copies_is_merged_in_many_parts(spark):
     assert dict(kept_by_size.collect()) == {1: 4000, 2000: 1}
 
 
+def test_picking_the_kept_rows_shuffles_the_texts_once(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_exact_duplicates(documents(spark, ["a", "a"])).explain()
+    above_texts, *_ = capsys.readouterr().out.partition("Scan")
+    assert above_texts.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert find_exact_duplicates(documents(spark, [])).collect() == []
