@@ -36,18 +36,19 @@ def _label_blocks(edges: DataFrame, seed: int) -> DataFrame:
     return hashed.mapInArrow(label, "block bigint, node bigint, root bigint")
 
 
-def _merge_into_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``, the lowest-hashing of its roots, and the ``root_leader`` of each root.
-
-    One window holds a row per block and the other at most one block, so a hub overloads neither.
-    """
+def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """The labelled blocks with each node's ``leader``, the lowest-hashing of its roots. A hub has one row per block."""
     same_node = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(seed)), "block")
-    led = _label_blocks(edges, seed).withColumns(
+    return _label_blocks(edges, seed).withColumns(
         {"leader": F.first("root").over(same_node), "is_first": F.row_number().over(same_node) == 1}
     )
-    own_leader = F.when(F.col("node") == F.col("root"), F.col("leader"))
-    root_leader = F.max(own_leader).over(Window.partitionBy("block", "root"))
-    return materialize(led.select("node", "leader", "is_first", root_leader.alias("root_leader")))
+
+
+def _contract(led: DataFrame) -> DataFrame:
+    """Link the leaders of the nodes that reach one root in a block to the leader of that root."""
+    leaders = led.groupBy("block", "root", "leader").agg(F.bool_or(F.col("node") == F.col("root")).alias("leads_root"))
+    root_leader = F.max(F.when(F.col("leads_root"), F.col("leader"))).over(Window.partitionBy("block", "root"))
+    return leaders.select(F.col("leader").alias("a"), root_leader.alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,13 +59,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant share (randomised contraction, Bögeholz, Brand and Todor 2020). Passes read stored tables, so a
     repeated task sees the same blocks.
     """
-    proper = F.col("a") != F.col("b")
-    edges = materialize(edges.select("a", "b").where(proper))
     merges = []
-    while not merges or not edges.isEmpty():
-        merged = _merge_into_leaders(edges, seed=len(merges))
-        merges.append(merged.where("is_first").select("node", "leader"))
-        edges = merged.select(F.col("leader").alias("a"), F.col("root_leader").alias("b")).where(proper)
+    for seed in itertools.count():
+        led = materialize(_elect_leaders(materialize(edges.select("a", "b").where(F.col("a") != F.col("b"))), seed))
+        merges.append(led.where("is_first").select("node", "leader"))
+        if led.where(F.col("leader") != F.col("root")).isEmpty():
+            break
+        edges = _contract(led)
     labels = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
         joined = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
