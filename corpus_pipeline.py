@@ -12,7 +12,8 @@ from gridtide.llm.language_id import keep_identified, train_language_model
 from gridtide.llm.quality import keep_good_quality
 from gridtide.llm.queries import read_corpus_table, training_pieces
 from gridtide.llm.simhash import drop_near_duplicates
-from gridtide.sinks.scratch import materialize
+from gridtide.sinks.releases import MAIN_TABLE, OutputFolder
+from gridtide.sinks.scratch import scratch_folder, short_lived_tables
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +53,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each reads what the one before kept from shared Parquet files."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each reads what the one before kept from shared Parquet files.
+
+    In a ``workspace`` those files outlast the application, and a run that was stopped goes on after its last
+    finished stage. Take a new one for another corpus.
+    """
+    docs, workspace = read_corpus_table(spark, sf_dir, "documents"), workspace or scratch_folder(spark, "corpus")
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        output = OutputFolder(spark, f"{workspace}/{name}")
+        if not output.current():
+            with short_lived_tables(spark):
+                output.publish(MAIN_TABLE, stage(spark, docs, sf_dir))
+        docs = output.read(MAIN_TABLE)
     return last(spark, docs, sf_dir)
