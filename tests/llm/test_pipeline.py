@@ -31,10 +31,13 @@ def test_each_stage_drops_its_own_cases_and_leaves_all_columns_alone(spark, corp
         assert {value for row in rows for value in row[1:]} == {"mine"}
 
 
-def test_a_run_packs_each_clean_document_once_although_rows_repeat(spark, corpus, tmp_path):
+def test_a_run_packs_each_clean_document_once_and_a_restart_repeats_no_stage(spark, corpus, tmp_path, monkeypatch):
     without_id = documents(spark, [prose(99)], [None], lang=[None])
     corpus.union(corpus).union(without_id).write.parquet(f"{tmp_path}/documents.parquet")
-    openings = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    *finished, packing = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, None) for name, _ in finished), packing])
+    openings = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").where("start = 0")
     assert [row.doc_id for row in openings.orderBy("doc_id").collect()] == [None, *range(CLEAN)]
 
 
