@@ -56,6 +56,12 @@ def during(rows: DataFrame, start: Column | None, end: Column | None, time: str
     return rows
 
 
+def at_time(rows: DataFrame, moment: Column) -> DataFrame:
+    """The rows of exactly one time, read from its date alone."""
+    on_its_date = rows.where(F.col(DATE_COLUMN) == moment.cast("date")) if DATE_COLUMN in rows.columns else rows
+    return on_its_date.where(F.col("ts") == moment)
+
+
 def after(rows: DataFrame, moment: datetime | None, time: str = "ts") -> DataFrame:
     """The rows later than ``moment``, or all if there is no such moment."""
     if moment is None:

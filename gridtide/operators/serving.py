@@ -12,7 +12,7 @@ from gridtide.functions.labels import all_labels, first_label
 from gridtide.functions.measures import is_missing, sums
 from gridtide.functions.times import date_of, hours_between, plus_hours, time_literal
 from gridtide.operators.features import RECENT, features_at
-from gridtide.operators.frames import during, figures, latest_time, on_dates
+from gridtide.operators.frames import at_time, during, figures, latest_time, on_dates
 from gridtide.operators.geography import cell_locations, listed_ids
 from gridtide.operators.ranking import top, top_per_group
 from gridtide.operators.rollups import daily_grid_totals
@@ -70,8 +70,7 @@ def most_internet_dominated(hourly: DataFrame, limit: int = 20, above_share: flo
 
 def hotspots(hourly: DataFrame, as_of: datetime | None = None, limit: int = 10) -> DataFrame:
     """The busiest cells of one hour."""
-    moment = _moment(hourly, as_of)
-    rows = during(hourly, moment, moment).select("grid_id", "ts", *_activity_columns())
+    rows = at_time(hourly, _moment(hourly, as_of)).select("grid_id", "ts", *_activity_columns())
     return top(rows, limit, F.desc("total_activity"), "grid_id").withColumn("status", F.lit("high_activity"))
 
 
@@ -87,7 +86,7 @@ def graded_alerts(
     The ``severity`` filter ignores case and narrows the list after the cut; it never pulls more cells in.
     """
     if as_of is not None:
-        hourly = during(hourly, time_literal(as_of), time_literal(as_of))
+        hourly = at_time(hourly, time_literal(as_of))
     alerts = top_per_group(hourly, ["ts"], limit, F.desc("total_activity"), "grid_id").select(
         "ts", "rank", "grid_id", severity_grade().alias("severity"), F.lit("open").alias("status"), *_activity_columns()
     )

@@ -15,7 +15,7 @@ from gridtide.functions.measures import sum_or_zero
 from gridtide.functions.times import plus_hours, time_literal
 from gridtide.operators.anomalies import episodes, is_anomalous
 from gridtide.operators.components import links_within, with_component
-from gridtide.operators.frames import during
+from gridtide.operators.frames import at_time
 from gridtide.operators.geography import mapped_cells
 from gridtide.operators.skew import hot_keys, join_salted
 from gridtide.schema import HOURLY_KEY
@@ -126,7 +126,7 @@ def incidents(scored: DataFrame, cells: DataFrame) -> DataFrame:
 
 def zones(hourly: DataFrame, cells: DataFrame, as_of: datetime | None, threshold: float | None) -> DataFrame:
     """Each cell that reaches ``threshold`` at ``as_of``, with the contiguous zone of such cells around it."""
-    current = during(hourly, time_literal(as_of), time_literal(as_of))
+    current = at_time(hourly, time_literal(as_of))
     high = current.where(F.col("total_activity") >= threshold).select("grid_id", "total_activity")
     links = links_within(_cell_points(cells).join(high, "grid_id", "left_semi"), "grid_id", _POINT)
     members = materialize(with_component(high, "grid_id", links))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.measures import sum_or_zero
 from gridtide.functions.times import time_literal
-from gridtide.operators.frames import during, latest_time
+from gridtide.operators.frames import at_time, during, latest_time
 from gridtide.operators.ranking import top
 from gridtide.operators.serving import severity_grade
 from gridtide.plans.warehouse import DIM_GRID, DIM_TIME, timed_facts
@@ -39,7 +39,7 @@ def dashboard_panels(facts: DataFrame, grids: DataFrame, as_of: datetime | None)
     places = grids.select("grid_id", *_PLACE)
     by_time, by_cell = sums.where(F.isnotnull("ts")), sums.select("grid_id", "activity").join(places, "grid_id")
     by_hour = by_time.groupBy(F.hour("ts").alias("hour_of_day")).agg(F.sum("activity").alias("activity"))
-    current = during(facts, moment, moment).select(
+    current = at_time(facts, moment).select(
         "grid_id", "ts", F.col("total_activity").alias("activity"), severity_grade().alias("severity")
     )
     panels = {

@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 ALLOWED_LATENESS_HOURS = 2
 REFUSED_EVENTS = "refused_events"
+# A small batch is handled by few tasks, so that it doesn't leave a tiny file per shuffle partition.
+MIN_EVENTS_PER_TASK = 50_000
 # The kind of event that counts towards each measure.
 KINDS = dict(zip(MEASURES, ("sms_in", "sms_out", "call_in", "call_out", "internet"), strict=True))
 
@@ -147,7 +149,8 @@ def consume(
     def take(rows: DataFrame, number: int) -> None:
         progress = Progress(**filesystem.read_json(spark, progress_file(number - 1))) if number else Progress()
         unseen, input_rows = seen.unseen(number, rows)
-        events = unseen.withColumn("reason", reason(progress.notes)).persist()
+        tasks = input_rows // MIN_EVENTS_PER_TASK + 1
+        events = unseen.withColumn("reason", reason(progress.notes)).coalesce(tasks).persist()
         try:
             counted = events.groupBy("reason").agg(F.count("*"), F.max("event_ts")).collect()
             outcomes = {why: (count, latest) for why, count, latest in counted}
