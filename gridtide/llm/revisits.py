@@ -120,7 +120,7 @@ def resolve_revisits(records: DataFrame, renewable: Collection[str] = RENEWABLE_
     )
     # A revisit without a response joins on its own key, which matches nothing and spreads such rows.
     revisits = revisits.withColumn("source_key", F.coalesce("source_key", "key"))
-    matched = join_salted(revisits, sources.dropDuplicates(["source_key"]), "source_key", spread_by="key", how="left")
+    matched = join_salted(revisits, sources, "source_key", spread_by="key", how="left", one_per_key=True)
     outcomes = {
         "no_earlier_response": F.isnull("source_date"),
         "no_validator": F.isnull("agree"),
