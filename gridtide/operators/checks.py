@@ -24,11 +24,19 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
-def count_unique(rows: DataFrame, keys: Sequence[str], table: str, **conditions: Column) -> dict[str, int]:
-    """Fail if a key repeats, naming one that does; otherwise count the ``rows`` and those that meet each condition."""
+def count_unique(
+    rows: DataFrame, keys: Sequence[str], table: str, counting: str | None = None, **conditions: Column
+) -> dict[str, int]:
+    """Fail if a key repeats, naming one that does; otherwise count the ``rows`` and those that meet each condition.
+
+    If ``counting`` names one of the keys, a condition counts the different values of that key instead of rows.
+    """
     flags = (F.bool_or(condition).alias(name) for name, condition in conditions.items())
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("rows"), *flags)
-    counts = {name: F.count_if(name) for name in conditions}
+    counts = {
+        name: F.count_distinct(F.when(F.col(name), F.col(counting))) if counting else F.count_if(name)
+        for name in conditions
+    }
     found = figures(per_key, rows=sum_or_zero("rows"), keys=F.count("*"), **counts)
     if (different := found.pop("keys")) != found["rows"]:
         example = duplicate_keys(rows, keys).first().asDict()

@@ -6,6 +6,7 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.concurrency import side_by_side
 from gridtide.functions.labels import holds
 from gridtide.functions.times import plus_hours, time_literal
 from gridtide.operators.alerts import HIGH_ACTIVITY, apply_floor, with_rule_flags
@@ -112,10 +113,14 @@ def high_activity_examples(
 
     ``paired`` replaces the default pairs of freshly built features and next hours.
     """
-    rows, cut = _split_in_time(pair_with_next_hour(with_features(hourly)) if paired is None else paired, labelling)
+    pairs = pair_with_next_hour(with_features(hourly)) if paired is None else paired
     if labelling.threshold_from_train:
-        hourly = hourly.where(F.col("ts") < time_literal(cut))
-    threshold = labelling.threshold_of(hourly)
+        rows, cut = _split_in_time(pairs, labelling)
+        threshold = labelling.threshold_of(hourly.where(F.col("ts") < time_literal(cut)))
+    else:
+        (rows, _), threshold = side_by_side(
+            hourly.sparkSession, lambda: _split_in_time(pairs, labelling), lambda: labelling.threshold_of(hourly)
+        )
     return _labelled(rows, "high_activity", F.col("outcome") >= threshold, threshold)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.concurrency import side_by_side
 from gridtide.errors import MissingInputError
 from gridtide.functions.times import calendar_columns
-from gridtide.operators.checks import require, require_unique
+from gridtide.operators.checks import count_unique, require
 from gridtide.operators.cleaning import NegativePolicy, clean_records, rejected_records
 from gridtide.operators.frames import named
 from gridtide.operators.geography import mapped_cells
@@ -50,12 +51,14 @@ def _add_activity(release: Release, records: DataFrame, cells: DataFrame) -> Dat
         .observe(computed, F.count("*").alias("rows")),
         replace=True,
     )
-    stored_rows = require_unique(summary, HOURLY_KEY, HOURLY_SUMMARY)
+    stored, _ = side_by_side(
+        release.spark,
+        lambda: count_unique(summary, HOURLY_KEY, HOURLY_SUMMARY, counting="grid_id", unmatched=~F.col("has_geometry")),
+        lambda: _write_daily_totals(release, summary),
+    )
     if release.written_dates(HOURLY_SUMMARY):
-        require(stored_rows == computed.get["rows"], f"{HOURLY_SUMMARY} lost or gained rows while it was stored")
-    _write_daily_totals(release, summary)
-    unmatched = summary.where(~F.col("has_geometry")).select("grid_id").distinct()
-    release.report(summary_rows=stored_rows, unmatched_grids=unmatched.count())
+        require(stored["rows"] == computed.get["rows"], f"{HOURLY_SUMMARY} lost or gained rows while it was stored")
+    release.report(summary_rows=stored["rows"], unmatched_grids=stored["unmatched"])
     return summary
 
 

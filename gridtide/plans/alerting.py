@@ -4,6 +4,7 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
+from gridtide.concurrency import side_by_side
 from gridtide.operators.alerts import (
     DEFAULT_RULES,
     AlertRules,
@@ -27,14 +28,19 @@ def export_alerts(spark: SparkSession, hourly: Source, output: str, rules: Alert
     watched = summarize_floor(floor)
     with OutputFolder(spark, output).release() as release:
         alerts = release.write_table("alerts", raise_alerts(rows, floor, rules).drop("floor_value"))
-        release.write_csv("alerts_csv", alerts)
-        release.write_json("alerts_json", alerts)
-        types = {row.alert_type: row for row in summarize_types(alerts, watched["grid_hours"]).collect()}
+        per_type, noisiest, *_ = side_by_side(
+            spark,
+            lambda: summarize_types(alerts, watched["grid_hours"]).collect(),
+            lambda: most_alerted(alerts).collect(),
+            lambda: release.write_csv("alerts_csv", alerts),
+            lambda: release.write_json("alerts_json", alerts),
+        )
+        types = {row.alert_type: row for row in per_type}
         release.report(
             **watched,
             alerts_by_type={name: row.alert_count for name, row in types.items()},
             alerts_per_grid_hour=types["ALL"].alert_ratio,
-            most_alerted=[row.asDict() for row in most_alerted(alerts).collect()],
+            most_alerted=[row.asDict() for row in noisiest],
         )
     return release.result(alerts)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.concurrency import side_by_side
 from gridtide.operators.features import with_features
 from gridtide.operators.risk import daily_risk, rank_for_attention, score_requests, validate_scores, with_risk
 from gridtide.schema import FEATURES, HOURLY_KEY
@@ -34,10 +35,11 @@ def score_risk(
     scored = with_risk(rows, saved).select(*HOURLY_KEY, "risk_score", "risk_level", "model_version", *extras)
     with OutputFolder(spark, output).release() as release:
         scores = release.write_dated(RISK_SCORES, scored)
+        levels, urgent = side_by_side(spark, lambda: validate_scores(scores), rank_for_attention(scores).collect)
         release.report(
             model_version=saved.version,
-            rows_per_level=validate_scores(scores),
-            needs_attention=[row.asDict() for row in rank_for_attention(scores).collect()],
+            rows_per_level=levels,
+            needs_attention=[row.asDict() for row in urgent],
         )
     return release.result(scores)
 

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.concurrency import side_by_side
 from gridtide.operators.examples import (
     DEFAULT_LABELLING,
     Examples,
@@ -39,13 +40,15 @@ def train_on_examples(examples: Examples, output: str, kind: str, version: str =
     The result holds the predictions for the test rows.
     """
     spark = examples.rows.sparkSession
-    model = fit(kind, examples.train, examples.label, version)
+    model, splits = side_by_side(
+        spark, lambda: fit(kind, examples.train, examples.label, version), lambda: report_splits(examples)
+    )
     metrics = evaluate({kind: model}, examples.test, examples.label).first().asDict()
     if metrics["leakage_warning"]:
         logger.warning("a test accuracy of %.3f is suspiciously high; look for leakage", metrics["accuracy"])
     with OutputFolder(spark, output).release() as release:
         save_model(spark, model, release.new_folder(MODEL))
-        release.report(**metrics, weights=model.weights, splits=report_splits(examples))
+        release.report(**metrics, weights=model.weights, splits=splits)
     predictions = with_prediction(examples.test, model)
     return release.result(predictions.select("grid_id", "feature_timestamp", examples.label, "risk_score", "predicted"))
 

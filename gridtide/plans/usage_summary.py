@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.concurrency import side_by_side
 from gridtide.functions.measures import sums, totals
 from gridtide.functions.times import hour_start
 from gridtide.operators.cleaning import filled_measures, has_keys, has_negative, with_parsed_time
@@ -68,7 +69,10 @@ def summarize_usage(spark: SparkSession, records: Source, output: str) -> JobRes
         files = release.write_table("file_figures", _judge_files(cell_hours))
         passed = files.where(F.col("status") == "OK")
         exported = cell_hours.where(F.col("grid_id").isNotNull()).join(passed, "source_file", "left_semi")
-        release.write_csv("grid_hour_summary", exported.drop(*_COUNTS))
-        release.write_csv("grid_summary", grid_totals(exported, "source_file"))
-        release.write_csv("daily_summary", daily_totals(exported, "source_file"))
+        side_by_side(
+            spark,
+            lambda: release.write_csv("grid_summary", grid_totals(exported, "source_file")),
+            lambda: release.write_csv("daily_summary", daily_totals(exported, "source_file")),
+            lambda: release.write_csv("grid_hour_summary", exported.drop(*_COUNTS)),
+        )
     return release.result(files)

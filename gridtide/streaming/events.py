@@ -11,12 +11,14 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import filesystem
+from gridtide.concurrency import side_by_side
 from gridtide.errors import MissingInputError
 from gridtide.functions.labels import first_label, holds
 from gridtide.functions.measures import is_missing
@@ -141,7 +143,7 @@ def consume(
     Spark repeats an unfinished batch with the same files, so ``use`` should write to a ``BatchTable``.
     """
     checkpoint = checkpoint_of(output, name)
-    seen = _SeenEvents(spark, f"{checkpoint}/seen")
+    seen, set_aside = _SeenEvents(spark, f"{checkpoint}/seen"), BatchTable(spark, f"{output}/{REFUSED_EVENTS}")
 
     def progress_file(batch: int) -> str:
         return f"{checkpoint}/progress/{batch:012d}.json"
@@ -156,11 +158,13 @@ def consume(
             outcomes = {why: (count, latest) for why, count, latest in counted}
             used, latest = outcomes.pop(None, (0, None))
             refused = Counter({why: count for why, (count, _) in outcomes.items()})
-            seen.ids.append(number, events.select("event_id"))
+            writes = [partial(seen.ids.append, number, events.select("event_id"))]
             if refused:
-                BatchTable(spark, f"{output}/{REFUSED_EVENTS}").append(number, events.dropna(subset="reason"))
+                writes.append(partial(set_aside.append, number, events.dropna(subset="reason")))
             if used:
-                use(Batch(number, events.where(F.isnull("reason")).drop("reason"), latest, progress.notes))
+                usable = events.where(F.isnull("reason")).drop("reason")
+                writes.append(partial(use, Batch(number, usable, latest, progress.notes)))
+            side_by_side(spark, *writes)
         finally:
             events.unpersist()
         progress.batches += 1
