@@ -62,20 +62,35 @@ class Examples:
         return self.rows.where(F.col("split") == "test")
 
 
-def pair_with_next_hour(rows: DataFrame, outcome: str = "total_activity") -> DataFrame:
-    """The hourly rows whose cell has a row exactly one hour later, with that row's time and ``outcome``.
+def with_next_hour(rows: DataFrame, outcome: str = "total_activity") -> DataFrame:
+    """Add the time and ``outcome`` of the cell's row exactly one hour later, or nulls if there is none.
 
-    It uses the features' own sort, so pairing rows that have just got their features needs no shuffle.
+    It uses the features' own sort, so rows that have just got their features need no further shuffle.
     """
     next_hour = Period(1, 1).frame
-    paired = with_clock(rows).withColumns(
+    return with_clock(rows).withColumns(
         {"label_timestamp": F.max("ts").over(next_hour), "outcome": F.max(outcome).over(next_hour)}
     )
-    return paired.where(F.col("label_timestamp").isNotNull()).withColumnRenamed("ts", "feature_timestamp")
+
+
+def pair_with_next_hour(rows: DataFrame, outcome: str = "total_activity") -> DataFrame:
+    """The hourly rows whose cell has a row exactly one hour later, with that row's time and ``outcome``."""
+    return with_next_hour(rows, outcome).dropna(subset="label_timestamp").withColumnRenamed("ts", "feature_timestamp")
+
+
+def feature_table_with_outcomes(hourly: DataFrame) -> DataFrame:
+    """The feature table, with the time and total of each row's next hour beside it."""
+    rows = with_next_hour(with_features(hourly)).withColumnRenamed("ts", "feature_timestamp")
+    return rows.select("grid_id", "feature_timestamp", *FEATURES, "label_timestamp", "outcome")
 
 
 def join_with_next_hour(features: DataFrame, hourly: DataFrame) -> DataFrame:
-    """What ``pair_with_next_hour`` gives, for a feature table that was saved apart from the hourly table."""
+    """What ``pair_with_next_hour`` gives, for a feature table that was saved apart from the hourly table.
+
+    A table that was saved with its outcomes needs no join.
+    """
+    if "outcome" in features.columns:
+        return features.dropna(subset="label_timestamp")
     outcomes = hourly.select(
         "grid_id",
         plus_hours(F.col("ts"), -1).alias("feature_timestamp"),

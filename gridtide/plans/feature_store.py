@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.operators.checks import require
+from gridtide.operators.examples import feature_table_with_outcomes
 from gridtide.operators.features import LOOKBACK_HOURS, feature_table, newest_features, unusable_counts
 from gridtide.operators.frames import after, figures, latest_time
 from gridtide.operators.serving import describe_cells
@@ -26,9 +27,13 @@ def _report_unusable(release: Release, features: DataFrame) -> list[str]:
     return [name for name, count in counts.items() if count]
 
 
-def build_features(spark: SparkSession, hourly: Source, output: str) -> JobResult:
-    """Publish the six trailing features of every cell and hour."""
-    features = feature_table(read_hourly(spark, hourly))
+def build_features(spark: SparkSession, hourly: Source, output: str, with_outcomes: bool = False) -> JobResult:
+    """Publish the six trailing features of every cell and hour.
+
+    ``with_outcomes`` saves the next hour's time and total beside them, which spares training a join of two tables.
+    """
+    rows = read_hourly(spark, hourly)
+    features = feature_table_with_outcomes(rows) if with_outcomes else feature_table(rows)
     with OutputFolder(spark, output).release() as release:
         stored = release.write_dated(FEATURE_TABLE, features, FEATURE_TIME)
         _report_unusable(release, stored)

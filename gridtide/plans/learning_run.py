@@ -57,7 +57,7 @@ def run_learning(
         return train_on_examples(examples, f"{workspace}/training", kind)
 
     stages = {
-        "features": lambda: build_features(spark, rows, f"{workspace}/features"),
+        "features": lambda: build_features(spark, rows, f"{workspace}/features", with_outcomes=True),
         "train": train,
         "anomalies": lambda: score_anomalies(spark, rows, anomalies.path),
         "check": lambda: _try_one_prediction(spark, features, model),
