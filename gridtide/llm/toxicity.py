@@ -10,13 +10,12 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.llm.abuse_grammar import CLAUSE_ENDS, Transducer, clause_grammar
 from gridtide.llm.batches import map_column
 from gridtide.llm.documents import text_or_empty, with_fields
-from gridtide.operators.ranking import top_per_group
 from gridtide.sinks.scratch import materialize
 
 # The English words of each class that the grammar reads.
@@ -101,26 +100,48 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFr
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The stored texts of at most ``max_examples`` labelled ids, drawn by hash, so no text is shuffled."""
+    """At most ``max_examples`` different labelled texts, stored once each. Only the drawn texts are shuffled."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return materialize(texts.join(F.broadcast(drawn), "doc_id").withColumn("text_hash", F.xxhash64("text")))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    copies = texts.drop("text").join(verdicts, "doc_id").groupBy("text_hash")
+    different = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    drawn = different.orderBy("text_hash").limit(max_examples)
+    return materialize(texts.join(F.broadcast(drawn), ["doc_id", "text_hash"]).drop("doc_id").distinct())
+
+
+def _blame(suspects: DataFrame) -> dict[str, float]:
+    """The weights of the words that several toxic texts blame, and more of them than clean texts use the word.
+
+    A text blames its candidates from the heaviest down, until ``WORDS_BLAMED_PER_DOCUMENT`` of them are accepted, so
+    a rejected word takes no other's place. All words are judged anew until nothing changes. That always ends, because
+    the verdict on a word depends only on those before it.
+    """
+    in_text = Window.partitionBy("text_hash").orderBy(F.desc("weight"), "word")
+    places_taken = F.count("accepted").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    is_general = (F.col("count") >= MIN_TOXIC_DOCUMENTS) & (F.col("count") > F.col("in_clean"))
+    previous, accepted = {}, dict(suspects.select("word", "weight").distinct().collect())
+    while accepted != previous:
+        words = suspects.sparkSession.createDataFrame(pa.table({"word": pa.array(list(accepted), pa.string())}))
+        marked = suspects.join(F.broadcast(words.withColumn("accepted", F.lit(True))), "word", "left")
+        blamed = marked.withColumn("taken", places_taken).where(F.col("taken") < WORDS_BLAMED_PER_DOCUMENT)
+        general = blamed.groupBy("word", "weight", "in_clean").count().where(is_general)
+        previous, accepted = accepted, dict(general.select("word", "weight").collect())
+    return accepted
 
 
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """Words that mostly toxic texts contain, weighted by the log odds that they add.
 
     Each toxic text blames only its strongest candidates, and a word must be blamed more often than clean texts use
-    it. That keeps out the harmless words of a text that is copied many times. Known insults stay unless the labels
+    it. That keeps out the harmless words of a text with many near copies. Known insults stay unless the labels
     clear them.
     """
     sizes = dict(examples.groupBy("toxic").count().collect())
     share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
     lowered = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-    uses = examples.select("doc_id", "text_hash", "toxic", F.explode(words).alias("word"))
+    uses = examples.select("text_hash", "toxic", F.explode(words).alias("word"))
     toxic, clean, is_known = F.col("in_toxic"), F.col("in_clean"), F.col("word").isin(KNOWN_INSULTS)
     counts = uses.groupBy("word").agg(
         F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
@@ -131,12 +152,10 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     ranked = counts.where(is_known | (is_telling & is_free)).withColumn("weight", weight)
     candidates = materialize(ranked.orderBy(~is_known, F.desc("weight"), "word").limit(MAX_LEARNED_WORDS))
     suspects = uses.where("toxic").join(F.broadcast(candidates.where(is_telling)), "word")
-    blamed = top_per_group(suspects, ["doc_id"], WORDS_BLAMED_PER_DOCUMENT, F.desc("weight"), "word")
-    is_general = (F.min("text_hash") < F.max("text_hash")) & (F.count("*") > F.max(clean))
-    learned = blamed.groupBy("word", "weight").agg(is_general.alias("general")).where("general")
+    learned = _blame(materialize(suspects.select("text_hash", "word", "weight", "in_clean")))
     cleared = candidates.where(is_known & (clean > toxic + MIN_TOXIC_DOCUMENTS)).collect()
     insults = dict.fromkeys(set(KNOWN_INSULTS) - {row["word"] for row in cleared}, DEFAULT_WEIGHT)
-    return insults | {word: max(weight, insults.get(word, 0.0)) for word, weight, _ in learned.collect()}
+    return insults | {word: max(weight, insults.get(word, 0.0)) for word, weight in learned.items()}
 
 
 def _calibrate(scored: DataFrame, prior_strength: float = 0.25, steps: int = 200) -> tuple[float, float]:
@@ -156,10 +175,10 @@ def _calibrate(scored: DataFrame, prior_strength: float = 0.25, steps: int = 200
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, grammar: Transducer | None = None
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``max_examples`` ids of ``labels``, whose ``toxic`` is 0 or 1.
+    """Learn from at most ``max_examples`` different texts with an id in ``labels``, whose ``toxic`` is 0 or 1.
 
-    Four fifths of the texts give the lexicon and the others calibrate it. Null labels and ids are ignored, and an id
-    with both labels counts as toxic. Without labels the result is the default model.
+    Four fifths of the texts give the lexicon and the others calibrate it. Null labels and ids are ignored. Copies
+    count once, and a text with both labels counts as toxic. Without labels the result is the default model.
     """
     examples = _examples(docs, labels, max_examples)
     held_back = F.pmod("text_hash", F.lit(5)) == 0

@@ -68,6 +68,31 @@ def test_labels_teach_new_insults_and_clear_harmless_ones(spark):
     assert [score >= 0.5 for score in by_id(with_toxicity(unseen, model), "score")] == [True, True, False, False, False]
 
 
+EVERYDAY_WORDS = "table chair window garden river bridge"
+CLEAN = [f"{prose(seed, 30)} {EVERYDAY_WORDS * (seed < 60)} {'grumblor' * (seed >= 548)}" for seed in range(560)]
+TOXIC = [f"{prose(1000 + seed, 30)} {EVERYDAY_WORDS} grumblor" for seed in range(40)]
+# By its hash this text teaches the lexicon rather than the calibration.
+COPIED = f"{prose(996, 60)} {EVERYDAY_WORDS} moron"
+
+
+def train_on(spark, clean, toxic, **options):
+    docs = documents(spark, clean + toxic)
+    labels = docs.select("doc_id", (F.col("doc_id") >= len(clean)).cast("int").alias("toxic"))
+    return train_toxicity_model(docs, labels, **options)
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near-copies"])
+def test_a_text_that_is_a_third_of_the_labels_crowds_out_no_insult(spark, ending):
+    model = train_on(spark, CLEAN, TOXIC + [COPIED + ending.format(number) for number in range(300)])
+    assert "grumblor" in model.insults
+    assert model.insults.keys().isdisjoint(EVERYDAY_WORDS.split())
+
+
+def test_copies_count_once_in_the_draw_the_weights_and_the_calibration(spark):
+    once, copied = (train_on(spark, CLEAN, TOXIC + [COPIED] * copies, max_examples=400) for copies in (1, 300))
+    assert once == copied
+
+
 def test_without_labels_the_default_model_stays(spark):
     docs = documents(spark, ["idiot"])
     assert train_toxicity_model(docs, docs.selectExpr("doc_id", "int(NULL) AS toxic")) == ToxicityModel()
