@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,11 +15,11 @@ from gridtide.llm.html_tree import TEXT, Node, parse_page
 CONTAINERS = frozenset({"body", "main", "article", "section", "div", "center", "form", "td"})
 LIST_LIKE = frozenset({"ul", "ol", "div", "section", "table"})
 
-# A second subtree is content only if its density sum reaches this share of the best one's.
-MIN_SHARE_OF_BEST = 0.5
 # Several links that make up this share of an element's text are a menu.
 MENU_LINK_SHARE = 0.8
 
+_COOKIE_NOTICE = re.compile(r"\s*(we use|(this|our) (web)?site uses) cookies\b", re.IGNORECASE)
+
 
 def _composite_density(node: Node, page_link_share: float) -> float:
     """Characters per tag, scaled by how rare links are in the node and how common on the page."""
@@ -62,8 +63,20 @@ def _path_to_body(nodes: list[Node], index: int) -> list[int]:
     return path
 
 
+def _cookie_notices(nodes: list[Node]) -> set[int]:
+    """The elements whose only text, links aside, announces cookies. They are furniture even if nothing names them."""
+    notices = set()
+    for node in nodes:
+        if not node.is_furniture and _COOKIE_NOTICE.match(node.text):
+            index = node.parent
+            while index not in notices and nodes[index].chars - nodes[index].link_chars == node.chars:
+                notices.add(index)
+                index = nodes[index].parent
+    return notices
+
+
 def _content_roots(nodes: list[Node]) -> set[int]:
-    """The subtree with the greatest density sum, and other strong ones that pass its threshold.
+    """The subtree with the greatest density sum, and the best container of every node that passes its threshold.
 
     The threshold is the lowest density on the way from that subtree up to the body. An article element is never taken
     in part, and a subtree without one gets the headline before it.
@@ -71,11 +84,12 @@ def _content_roots(nodes: list[Node]) -> set[int]:
     body = nodes[0]
     path = _path_to_body(nodes, body.best)
     threshold = min(nodes[index].density for index in path)
-    roots, index = {body.best}, 0
+    roots, notices, index = {body.best}, _cookie_notices(nodes), 0
     while index < len(nodes):
         node = nodes[index]
         passes = node.density >= threshold and not node.is_furniture
-        if passes and node.best_sum >= MIN_SHARE_OF_BEST * body.best_sum:
+        has_container = node.best_sum >= 0
+        if passes and has_container and node.best not in notices:
             roots.add(node.best)
         index = index + 1 if passes else node.end
     articles = (index for index in path if nodes[index].tag == "article")

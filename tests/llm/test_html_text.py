@@ -34,6 +34,23 @@ def test_an_article_in_two_dense_parts_is_taken_whole():
     assert main_text(page).split("\n") == PARAGRAPHS * 2
 
 
+@pytest.mark.parametrize("sizes", [(10, 3), (3, 10), (2, 20, 5)])
+def test_unequal_sections_without_an_article_element_all_stay(sizes):
+    paragraph = PARAGRAPHS[0]
+    sections = "".join(f"<section>{f'<p>{paragraph}</p>' * size}</section>" for size in sizes)
+    page = f"<nav>{LINKS}</nav><main><h1>Title</h1>{sections}</main><div>Imprint</div>"
+    assert main_text(page).split("\n") == ["Title", *[paragraph] * sum(sizes)]
+
+
+def test_a_short_part_stays_unless_it_is_only_a_cookie_notice():
+    recipe = ["We use cookies for the base of this cake.", "Crush them and press them into the tin."]
+    page = (
+        f"<div>{LINKS}</div><div>{BODY * 3}</div><div><p>{recipe[0]}<p>{recipe[1]}</div><div>{LINKS * 8}</div>"
+        "<div><p>This site uses cookies to count its visitors and to remember them.</p></div>"
+    )
+    assert main_text(page).split("\n") == PARAGRAPHS * 3 + recipe
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
