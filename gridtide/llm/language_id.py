@@ -100,7 +100,10 @@ def _inverse_document_frequencies(labelled: DataFrame, total: int) -> np.ndarray
 
 
 def _sample(labelled: DataFrame, model: LanguageModel, sizes: dict[str, int], max_examples: int) -> list[Example]:
-    """At most ``max_examples`` different texts in hash order, about equally many of each language."""
+    """At most ``max_examples`` different texts in hash order, about equally many of each language.
+
+    Copies are drawn together, so ``sizes`` must count each language's different texts rather than its rows.
+    """
     shares = F.create_map(*(F.lit(part) for lang, n in sizes.items() for part in (lang, max_examples / len(sizes) / n)))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     drawn = labelled.where(draw < shares[F.col("lang")]).distinct()
@@ -122,10 +125,12 @@ def train_language_model(docs: DataFrame, max_examples: int = 4000, optimizer: F
     """
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    by_language = labelled.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    counts = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+    sizes = {lang: texts for lang, _, texts in counts}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    model = LanguageModel(tuple(sizes), _inverse_document_frequencies(labelled, sum(sizes.values())))
+    model = LanguageModel(tuple(sizes), _inverse_document_frequencies(labelled, sum(rows for _, rows, _ in counts)))
     if not sizes:
         return model
     examples = _sample(labelled, model, sizes, max_examples)

@@ -42,6 +42,22 @@ def test_document_frequencies_cover_all_rows_and_not_just_the_sample(model, trai
     np.testing.assert_allclose(model.idf, 1 + np.log((1 + len(training_texts)) / (1 + counts)), rtol=1e-6)
 
 
+def test_copies_do_not_shrink_the_sample_of_their_language(spark, training_texts):
+    samples = []
+
+    class Recording(Ftrl):
+        def fit(self, examples, *shape):
+            samples.append([example.label for example in examples])
+            return super().fit(examples, *shape)
+
+    for copies in (0, 90):
+        docs = documents(spark, training_texts + training_texts[-1:] * copies, lang=LANGUAGES + ["cc"] * copies)
+        trained = train_language_model(docs, max_examples=60, optimizer=Recording())
+        assert trained.idf.max() == pytest.approx(1 + np.log(1 + len(training_texts) + copies))
+    assert samples[0] == samples[1]
+    assert samples[1].count(trained.languages.index("cc")) >= 5
+
+
 def test_without_labels_nothing_is_known_and_only_letterless_texts_go(spark):
     docs = documents(spark, ["words", "123"], lang=[None, None])
     blank = train_language_model(docs)
