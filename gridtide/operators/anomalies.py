@@ -5,7 +5,7 @@ A baseline is any function that takes the hourly table and adds ``baseline_activ
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from gridtide.functions.times import MICROS_PER_HOUR, date_of, epoch_micros, plu
 from gridtide.operators.medians import (
     medians_of_earlier_rows,
     with_cell_median,
+    with_median_known_by_date,
     with_median_of_other_hours,
     with_median_of_others,
 )
@@ -60,6 +61,30 @@ def past_only_baseline(hourly: DataFrame) -> DataFrame:
     return _bucket_or(medians_of_earlier_rows(hourly), "past_median", "past_rows")
 
 
+def cells_with_unseen_hours(hourly: DataFrame, first_date: date) -> DataFrame:
+    """The cells that from ``first_date`` on report at an hour of day at which they never did before."""
+    hour_bit, is_new = F.call_function("shiftleft", F.lit(1), F.hour("ts")), date_of("ts") >= first_date
+    unseen = F.bit_or(hour_bit) != F.bit_or(F.when(is_new, 0).otherwise(hour_bit))
+    return hourly.groupBy("grid_id").agg(unseen.alias("unseen")).where("unseen").select("grid_id")
+
+
+def day_by_day_baseline(first_date: date, unseen_hours: bool = True) -> Baseline:
+    """The hour-of-day baseline as it stood at the end of each row's own date; null before ``first_date``.
+
+    Only cells with ``unseen_hours`` can fall back on the median of all their rows. For others, that sort is spared.
+    """
+
+    def baseline(hourly: DataFrame) -> DataFrame:
+        bucket, cell = ("bucket_median", "bucket_rows"), ("known_median", "known_rows")
+        rows = hourly.withColumn("hour_of_day", F.hour("ts"))
+        rows = with_median_known_by_date(rows, ["grid_id", "hour_of_day"], first_date, *bucket)
+        if not unseen_hours:
+            return _bucket_or(rows, *bucket)
+        return _bucket_or(with_median_known_by_date(rows, ["grid_id"], first_date, *cell), *cell).drop(*cell)
+
+    return baseline
+
+
 BASELINES = {"hour_of_day": hour_of_day_baseline, "within_day": within_day_baseline, "past_only": past_only_baseline}
 
 

@@ -63,12 +63,16 @@ def _variability() -> Column:
     return root / F.sqrt(rows)
 
 
-def with_features(hourly: DataFrame, recent: Period = RECENT, earlier: Period = EARLIER) -> DataFrame:
-    """Add the features, ``recent_rows`` and ``earlier_mean`` to every row, with one shuffle and one sort."""
+def with_features(
+    hourly: DataFrame, recent: Period = RECENT, earlier: Period = EARLIER, since: Column | None = None
+) -> DataFrame:
+    """Add the features, ``recent_rows`` and ``earlier_mean`` to every row, with one shuffle and one sort.
+
+    Rows before ``since`` are only looked back on and are left out of the result.
+    """
     total, rows = F.col("total_activity"), F.count("*")
     summed = ("total_activity", "internet_activity")
     for_variability = {
-        "recent_totals": F.collect_list(total).over(recent.frame),
         "recent_squares": recent.increase(F.sum(total * total)),
         "all_squares": F.sum(total * total).over(recent.up_to_end),
     }
@@ -79,11 +83,12 @@ def with_features(hourly: DataFrame, recent: Period = RECENT, earlier: Period =
         "active_hours": recent.increase(F.count_if(total > 0)).cast("int"),
         "earlier_mean": F.try_divide(earlier.sum("total_activity"), earlier.increase(rows)),
     }
+    running = with_lost_digits(with_clock(hourly), *summed).withColumns(statistics | for_variability)
+    in_reach = during(running, None if since is None else plus_hours(since, min(recent.start, 0)), None)
     return _derive_features(
-        with_lost_digits(with_clock(hourly), *summed)
-        .withColumns(statistics | for_variability)
+        during(in_reach.withColumn("recent_totals", F.collect_list(total).over(recent.frame)), since, None)
         .withColumns({"recent_peak": F.array_max("recent_totals"), "variability": _variability()})
-        .drop(*for_variability, *(f"{name}_lost" for name in summed))
+        .drop("recent_totals", *for_variability, *(f"{name}_lost" for name in summed))
     )
 
 

@@ -5,6 +5,7 @@ cell's rows are bounded by the calendar (8,784 a year) however hot the cell was
 """
 
 from collections.abc import Iterator, Sequence
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -83,6 +84,34 @@ def with_median_of_other_hours(rows: DataFrame, median: str, count: str) -> Data
     )
 
 
+def with_median_known_by_date(
+    rows: DataFrame, group: Sequence[str], first_date: date, median: str, count: str
+) -> DataFrame:
+    """Give rows from ``first_date`` on what ``with_median_of_others`` would if the table ended with their own date.
+
+    Older rows get nulls. They all share the first place in the order, so nothing is listed for them.
+    """
+    total, is_new, others = F.col("total_activity"), F.col("_day") > 0, F.col(count)
+    by_day = Window.partitionBy(*group).orderBy("_day")
+    earlier = F.collect_list(total).over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    same_day = F.collect_list(F.when(is_new, total)).over(by_day.rangeBetween(0, 0))
+    known = {"_known": F.sort_array(F.concat(earlier, same_day)), count: F.count("*").over(by_day) - 1}
+
+    def other(place: Column) -> Column:
+        # Null totals take the first places but are not listed.
+        at = place - (others + 1 - F.array_size("_known"))
+        value, following = (F.get("_known", (at + step).cast("int")) for step in (0, 1))
+        return F.when(total.isNull() | (value >= total), following).otherwise(value)
+
+    lower, upper = other(F.shiftright(others - 1, 1)), other(F.shiftright(others, 1))
+    return (
+        rows.withColumn("_day", F.greatest(F.datediff(date_of("ts"), F.lit(first_date)) + 1, F.lit(0)))
+        .withColumns({name: F.when(is_new, value) for name, value in known.items()})
+        .withColumn(median, F.when(others % 2 == 1, lower).when(others > 0, (lower + upper) / 2))
+        .drop("_day", "_known")
+    )
+
+
 def medians_of_earlier_rows(hourly: DataFrame) -> DataFrame:
     """Each row's total with the median and count of its cell's earlier rows: all, and at its hour of day.
 

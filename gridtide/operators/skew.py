@@ -1,4 +1,6 @@
-"""Spread keys that hold a large share of all rows over many tasks."""
+"""Spread large tables, and keys that hold a large share of all rows, over many tasks."""
+
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,20 @@ from pyspark.sql import functions as F
 from gridtide.session import shuffle_partitions
 from gridtide.sinks.scratch import materialize
 
+# About how many rows one task takes through a chain of windows. It doesn't show in any result.
+ROWS_PER_TASK = 500_000
+
+
+def spread_by_size(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition ``rows`` for windows over ``keys``, so that a larger table gets more tasks rather than larger ones.
+
+    Every sort in a chain of windows holds all rows of its task at once. Spark sizes tasks by compressed shuffle
+    bytes, a small fraction of that, and never beyond the session's number of partitions. The rows are counted
+    first, so pass a stored table.
+    """
+    tasks, cores = ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * ceil(tasks / cores), *keys) if tasks > 1 else rows
+
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that would fill over half a shuffle partition, and how many ``_salts`` each needs.

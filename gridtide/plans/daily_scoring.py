@@ -5,14 +5,16 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.concurrency import side_by_side
 from gridtide.functions.times import date_of, plus_hours, time_literal
-from gridtide.operators.anomalies import with_anomaly_scores
+from gridtide.operators.anomalies import Baseline, cells_with_unseen_hours, day_by_day_baseline, with_anomaly_scores
 from gridtide.operators.cleaning import clean_records
 from gridtide.operators.features import LOOKBACK_HOURS, with_features
 from gridtide.operators.frames import after, distinct_dates, during, latest_time
 from gridtide.operators.models import RiskModel
 from gridtide.operators.risk import rank_for_attention, validate_scores, with_risk
 from gridtide.operators.rollups import hourly_summary
+from gridtide.operators.skew import spread_by_size
 from gridtide.plans.feature_store import FEATURE_TABLE, FEATURE_TIME
 from gridtide.plans.scoring import RISK_SCORES
 from gridtide.schema import DATE_COLUMN, FEATURES, HOURLY_KEY
@@ -27,25 +29,44 @@ ATTENTION_LISTS = "attention"
 _SCORES = (*HOURLY_KEY, "run_date", "risk_score", "risk_level", "model_version", "anomaly_score", "anomaly_direction")
 
 
-def _score_day(known: DataFrame, day: date, model: RiskModel) -> DataFrame:
-    """One date's rows with their features and scores, from what is known up to its end.
+def _score_cells(known: DataFrame, first: date, baseline: Baseline, model: RiskModel) -> DataFrame:
+    """The rows from a date on, with their features and scores.
 
     Anomaly baselines take a cell's whole past and features only its last week. Both share one shuffle.
     """
-    start, end = (time_literal(datetime.combine(day, moment)) for moment in (time.min, time.max))
-    last_week = during(with_anomaly_scores(during(known, None, end)), plus_hours(start, -LOOKBACK_HOURS), None)
-    scored = with_risk(during(with_features(last_week), start, None), model)
+    start = time_literal(datetime.combine(first, time.min))
+    judged = with_anomaly_scores(spread_by_size(known, "grid_id"), baseline)
+    last_week = during(judged, plus_hours(start, -LOOKBACK_HOURS), None)
+    scored = with_risk(with_features(last_week, since=start), model)
     return scored.withColumns({"run_date": date_of("ts"), "anomaly_direction": F.col("direction")}).select(
         *_SCORES, *FEATURES
     )
 
 
+def _score_days(known: DataFrame, first: date, model: RiskModel) -> DataFrame:
+    """Score all dates from ``first`` on at once, each from what is known up to its own end."""
+    sparse = materialize(cells_with_unseen_hours(known, first)).toDF("sparse_id")
+    listed = F.col("grid_id").eqNullSafe(F.col("sparse_id"))
+    regular, others = (
+        _score_cells(known.join(sparse, listed, how), first, day_by_day_baseline(first, unseen_hours), model)
+        for how, unseen_hours in (("left_anti", False), ("left_semi", True))
+    )
+    return regular.unionByName(others)
+
+
 def _append_day(release: Release, scored: DataFrame) -> None:
     features = scored.select("grid_id", F.col("ts").alias(FEATURE_TIME), *FEATURES)
-    release.write_dated(FEATURE_TABLE, features, FEATURE_TIME, regroup=False)
-    scores = release.write_dated(RISK_SCORES, scored.select(*_SCORES), regroup=False)
-    release.report(rows_per_level=validate_scores(scores))
-    release.write_dated(ATTENTION_LISTS, rank_for_attention(scores), regroup=False)
+    scores, _ = side_by_side(
+        release.spark,
+        lambda: release.write_dated(RISK_SCORES, scored.select(*_SCORES), regroup=False),
+        lambda: release.write_dated(FEATURE_TABLE, features, FEATURE_TIME, regroup=False),
+    )
+    levels, _ = side_by_side(
+        release.spark,
+        lambda: validate_scores(scores),
+        lambda: release.write_dated(ATTENTION_LISTS, rank_for_attention(scores), regroup=False),
+    )
+    release.report(rows_per_level=levels)
 
 
 def score_new_days(spark: SparkSession, records: Source, history: Source, model: Source, output: str) -> JobResult:
@@ -57,14 +78,16 @@ def score_new_days(spark: SparkSession, records: Source, history: Source, model:
     folder, saved, past = OutputFolder(spark, output), load_model(spark, model), read_hourly(spark, history)
     history_end = latest_time(past)
     new = materialize(hourly_summary(after(clean_records(read_records(spark, records)), history_end)))
-    known = past.drop(DATE_COLUMN).unionByName(new)
+    known = past.drop(DATE_COLUMN).where(F.col("ts").isNotNull()).unionByName(new)
     days = sorted(set(distinct_dates(new, date_of("ts"))) - set(folder.snapshot().dates(RISK_SCORES)))
-    for day in days:
-        with folder.release(addition=True) as release:
-            _append_day(release, materialize(after(_score_day(known, day, saved), history_end)))
+    if days:
+        scored = materialize(after(_score_days(known, days[0], saved), history_end), "run_date")
+        for day in days:
+            with folder.release(addition=True) as release:
+                _append_day(release, scored.where(F.col("run_date") == day))
     published = folder.snapshot()
     if (scores := published.find(RISK_SCORES)) is None:
-        scores = _score_day(new, date.max, saved).limit(0)
+        scores = _score_days(new, date.max, saved).limit(0)
         lists = rank_for_attention(scores)
     else:
         lists = published.read(ATTENTION_LISTS)

@@ -34,14 +34,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def write_and_reload(rows: DataFrame, path: str) -> DataFrame:
+def write_and_reload(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read from its files."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table.
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with a folder per value of any ``partition_by`` columns.
 
     Unlike a cache, the table outlives lost executors and gives every reader the very same values.
     Its size is also known when a join is planned: Spark broadcasts it if it is under the broadcast
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     _made_in_block.get([]).append(folder)
-    return write_and_reload(rows, f"{folder}/rows")
+    return write_and_reload(rows, f"{folder}/rows", *partition_by)
 
 
 @contextmanager
