@@ -81,7 +81,7 @@ def route_deliveries(
     if earlier_log is not None:
         accepted.append(_valid_names(read_table(spark, earlier_log)))
     if earlier_records is not None:
-        accepted.append(read_records(spark, earlier_records).select("source_file"))
+        accepted.append(read_records(spark, earlier_records).select("source_file").distinct())
 
     entries = judge_deliveries(inspect_deliveries(lines), reduce(DataFrame.union, accepted)).withColumns(
         {"processed_at": time_literal(utc_now()), "run_id": F.lit(run_id).cast("bigint")}

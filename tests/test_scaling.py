@@ -5,10 +5,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.errors import DataQualityError
 from gridtide.functions.times import date_of
 from gridtide.operators.anomalies import day_by_day_baseline, hour_of_day_baseline
+from gridtide.operators.checks import count_unique
 from gridtide.plans import daily_scoring
-from tests.builders import at, hourly_table, record, rows_of, table
+from gridtide.plans.activity_batch import run_activity_batch
+from gridtide.plans.warehouse import refresh_star
+from gridtide.session import OPEN_FILES_SETTING, unsorted_writes
+from tests.builders import at, cell_map, hourly_table, record, rows_of, table
 
 MODEL = ("a", at(0), -2.0, 0.1, 0.0, 0.0, 0.0, 0.0, 0.0)
 
@@ -51,3 +56,36 @@ def test_day_by_day_baselines_equal_those_of_a_table_that_ends_on_each_date(spar
         expected = hour_of_day_baseline(hourly.where(date_of("ts") <= day))
         got, wanted = (rows.where(date_of("ts") == day) for rows in (found, expected))
         assert rows_of(got, "grid_id", "ts", *columns) == rows_of(wanted, "grid_id", "ts", *columns)
+
+
+def test_a_summary_stored_by_date_reaches_the_warehouse_without_being_regrouped(spark, tmp_path, calls_of):
+    records = table(spark, "raw_activity", [record(str(at(hour))) for hour in (0, 0, 24)])
+    cells = cell_map(spark, {1: None})
+    run_activity_batch(spark, records, cells, tmp_path / "activity")
+    hints = calls_of(type(records), "hint")
+    facts = refresh_star(spark, tmp_path / "activity", cells, tmp_path / "star").table
+    assert rows_of(facts, "activity_date", "total_activity") == [(at(0).date(), 30.0), (at(24).date(), 15.0)]
+    assert "rebalance" not in [name for _, name, *_ in hints]
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark, settings):
+    with unsorted_writes(spark):
+        with pytest.raises(OSError), unsorted_writes(spark):
+            raise OSError("disk full")
+        assert int(spark.conf.get(OPEN_FILES_SETTING)) > 1
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    settings({OPEN_FILES_SETTING: "0"})
+    with unsorted_writes(spark):
+        assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+    assert spark.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_keys_are_counted_exactly_whatever_the_cell_ids(spark, kind):
+    ids, keys = [None, 0, 1, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63)], ["grid_id", "hour"]
+    rows = spark.createDataFrame([(cell, hour) for cell in ids for hour in range(3)], "grid_id bigint, hour int")
+    rows, late = rows.withColumn("grid_id", F.col("grid_id").cast(kind)), F.col("hour") > 0
+    for counting, expected in ((None, 20), ("grid_id", 9), ("hour", 2)):
+        assert count_unique(rows, keys, "rows", counting, late=late) == {"rows": 30, "late": expected}
+    with pytest.raises(DataQualityError, match="33 rows for 30 keys"):
+        count_unique(rows.union(rows.where(F.col("grid_id").isNull())), keys, "rows")
