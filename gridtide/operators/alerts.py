@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from gridtide.functions.labels import holds, label_slots, translate
 from gridtide.functions.measures import sum_or_zero
 from gridtide.operators.frames import figures, with_every_label
-from gridtide.operators.medians import with_cell_median, with_median_of_others
+from gridtide.operators.medians import with_median_of_others
 from gridtide.operators.periods import with_clock
 from gridtide.operators.quantiles import exact_quantile, exact_quantiles
 from gridtide.operators.ranking import top
+from gridtide.operators.skew import spread_by_size
 from gridtide.sinks.scratch import materialize
 
 HIGH_ACTIVITY, ACTIVITY_DROP, ACTIVITY_SPIKE = "HIGH_ACTIVITY", "ACTIVITY_DROP", "ACTIVITY_SPIKE"
@@ -79,8 +80,12 @@ def with_rule_flags(
     rows and reuse their median and their sort.
     """
     series = ["grid_id", *period]
-    rows = hourly.join(floor.select(*series, "floor_value", "kept"), series)
-    rows = with_median_of_others(rows, series, "cell_median", "cell_rows") if period else with_cell_median(rows)
+    floors = floor.select(*series, "floor_value", "kept")
+    if period or "cell_median" not in hourly.columns:
+        rows = spread_by_size(hourly, *series).join(floors, series)
+        rows = with_median_of_others(rows, series, "cell_median", "cell_rows")
+    else:
+        rows = hourly.join(floors, series)
     current = F.col("total_activity")
     previous = F.lag(current).over(Window.partitionBy(*series).orderBy("clock"))
     fired = rules.against_baseline(current, F.col("cell_median")) | rules.against_previous(current, F.col("previous"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.times import MICROS_PER_HOUR, date_of, epoch_micros, from_epoch_micros
+from gridtide.operators.skew import spread_by_size
 
 
 def _whole(ordered: WindowSpec) -> WindowSpec:
@@ -52,7 +53,7 @@ def with_cell_median(hourly: DataFrame) -> DataFrame:
     """
     if "cell_median" in hourly.columns:
         return hourly
-    return with_median_of_others(hourly, ["grid_id"], "cell_median", "cell_rows")
+    return with_median_of_others(spread_by_size(hourly, "grid_id"), ["grid_id"], "cell_median", "cell_rows")
 
 
 def with_median_of_other_hours(rows: DataFrame, median: str, count: str) -> DataFrame:

@@ -1,19 +1,23 @@
 """What a job costs as its input grows: passes over the history, rows per task and bytes moved."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridtide.errors import DataQualityError
 from gridtide.functions.times import date_of
+from gridtide.operators import skew
 from gridtide.operators.anomalies import day_by_day_baseline, hour_of_day_baseline
 from gridtide.operators.checks import count_unique
 from gridtide.plans import daily_scoring
 from gridtide.plans.activity_batch import run_activity_batch
 from gridtide.plans.warehouse import refresh_star
+from gridtide.queries.catalog import all_queries
 from gridtide.session import OPEN_FILES_SETTING, unsorted_writes
-from tests.builders import at, cell_map, hourly_table, record, rows_of, table
+from tests.builders import at, cell_map, hourly_table, record, rows_of, table, write_tables
 
 MODEL = ("a", at(0), -2.0, 0.1, 0.0, 0.0, 0.0, 0.0, 0.0)
 
@@ -89,3 +93,23 @@ def test_keys_are_counted_exactly_whatever_the_cell_ids(spark, kind):
         assert count_unique(rows, keys, "rows", counting, late=late) == {"rows": 30, "late": expected}
     with pytest.raises(DataQualityError, match="33 rows for 30 keys"):
         count_unique(rows.union(rows.where(F.col("grid_id").isNull())), keys, "rows")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "recurring_anomaly_hours",
+    ],
+)
+def test_a_larger_history_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch, capsys, calls_of, name):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    history = [(cell, at(hour), 1.0, 1.0, 1.0, 1.0, 1.0) for cell in range(tasks) for hour in range(5)]
+    others = dict.fromkeys(("grid_cells", "job_runs", "ingestion_log"), ())
+    folder = write_tables(tmp_path, hourly_history=history, risk_models=[MODEL], **others)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
+    written = calls_of(DataFrameWriter, "__init__")
+    all_queries()[name](spark, folder).explain()
+    for _, rows in written:
+        rows.explain()
+    (plan,) = (plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "_place" in plan)
+    assert len(re.findall(rf"Exchange hashpartitioning\(grid_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)) == 1
