@@ -99,6 +99,7 @@ def test_keys_are_counted_exactly_whatever_the_cell_ids(spark, kind):
     "name",
     [
         "recurring_anomaly_hours",
+        "anomaly_threshold_sweep",
     ],
 )
 def test_a_larger_history_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch, capsys, calls_of, name):
