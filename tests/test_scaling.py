@@ -102,6 +102,7 @@ def test_keys_are_counted_exactly_whatever_the_cell_ids(spark, kind):
         "anomaly_threshold_sweep",
         "batch_risk_scoring",
         "signal_agreement",
+        "signal_review",
     ],
 )
 def test_a_larger_history_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch, capsys, calls_of, name):
