@@ -84,12 +84,16 @@ def feature_table_with_outcomes(hourly: DataFrame) -> DataFrame:
     return rows.select("grid_id", "feature_timestamp", *FEATURES, "label_timestamp", "outcome")
 
 
+def has_outcomes(features: DataFrame) -> bool:
+    return "outcome" in features.columns
+
+
 def join_with_next_hour(features: DataFrame, hourly: DataFrame) -> DataFrame:
     """What ``pair_with_next_hour`` gives, for a feature table that was saved apart from the hourly table.
 
     A table that was saved with its outcomes needs no join.
     """
-    if "outcome" in features.columns:
+    if has_outcomes(features):
         return features.dropna(subset="label_timestamp")
     outcomes = hourly.select(
         "grid_id",
@@ -100,10 +104,11 @@ def join_with_next_hour(features: DataFrame, hourly: DataFrame) -> DataFrame:
     return features.join(outcomes, ["grid_id", "feature_timestamp"])
 
 
-def _split_in_time(paired: DataFrame, labelling: Labelling) -> tuple[DataFrame, datetime | None]:
+def _split_in_time(paired: DataFrame, labelling: Labelling, stored: bool = False) -> tuple[DataFrame, datetime | None]:
     """Store the pairs, check their gap and mark the earlier ones as train; a random split would leak."""
     features = [name for name in FEATURES if name in paired.columns]
-    rows = materialize(paired.select("grid_id", "feature_timestamp", "label_timestamp", *features, "outcome"))
+    rows = paired.select("grid_id", "feature_timestamp", "label_timestamp", *features, "outcome")
+    rows = rows if stored else materialize(rows)
     labelled_at = F.col("label_timestamp")
     found = figures(
         rows,
@@ -122,19 +127,22 @@ def _labelled(rows: DataFrame, label: str, positive: Column, threshold: float |
 
 
 def high_activity_examples(
-    hourly: DataFrame, labelling: Labelling = DEFAULT_LABELLING, paired: DataFrame | None = None
+    hourly: DataFrame, labelling: Labelling = DEFAULT_LABELLING, paired: DataFrame | None = None, stored: bool = False
 ) -> Examples:
     """Examples labelled ``high_activity`` if the next hour's total reaches the threshold.
 
-    ``paired`` replaces the default pairs of freshly built features and next hours.
+    ``paired`` replaces the default pairs of freshly built features and next hours. If they come straight from a
+    ``stored`` table, no copy of them is made.
     """
     pairs = pair_with_next_hour(with_features(hourly)) if paired is None else paired
     if labelling.threshold_from_train:
-        rows, cut = _split_in_time(pairs, labelling)
+        rows, cut = _split_in_time(pairs, labelling, stored)
         threshold = labelling.threshold_of(hourly.where(F.col("ts") < time_literal(cut)))
     else:
         (rows, _), threshold = side_by_side(
-            hourly.sparkSession, lambda: _split_in_time(pairs, labelling), lambda: labelling.threshold_of(hourly)
+            hourly.sparkSession,
+            lambda: _split_in_time(pairs, labelling, stored),
+            lambda: labelling.threshold_of(hourly),
         )
     return _labelled(rows, "high_activity", F.col("outcome") >= threshold, threshold)
 

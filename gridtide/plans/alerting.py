@@ -15,7 +15,7 @@ from gridtide.operators.alerts import (
     summarize_types,
 )
 from gridtide.operators.anomalies import BASELINES, Baseline, anomaly_table
-from gridtide.sinks.releases import JobResult, OutputFolder
+from gridtide.sinks.releases import JobResult, OutputFolder, grouped_by_date
 from gridtide.sources.tables import Source, read_hourly
 
 ANOMALY_SCORES = "anomaly_scores"
@@ -57,7 +57,8 @@ def score_anomalies(
     """
     if not callable(baseline) and baseline not in BASELINES:
         raise ValueError(f"unknown baseline {baseline}; choose from {', '.join(BASELINES)}")
-    scores = anomaly_table(read_hourly(spark, hourly), baseline if callable(baseline) else BASELINES[baseline])
+    add_baseline = baseline if callable(baseline) else BASELINES[baseline]
+    scores = anomaly_table(read_hourly(spark, hourly), lambda rows: grouped_by_date(add_baseline(rows)))
     with OutputFolder(spark, output).release() as release:
-        stored = release.write_dated(ANOMALY_SCORES, scores)
+        stored = release.write_dated(ANOMALY_SCORES, scores, regroup=False)
     return release.result(stored)

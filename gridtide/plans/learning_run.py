@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from gridtide.operators.checks import require
-from gridtide.operators.examples import high_activity_examples, join_with_next_hour
+from gridtide.operators.examples import has_outcomes, high_activity_examples, join_with_next_hour
 from gridtide.operators.risk import score_requests
 from gridtide.plans.alerting import ANOMALY_SCORES, score_anomalies
 from gridtide.plans.feature_store import FEATURE_TABLE, build_features
@@ -53,7 +53,8 @@ def run_learning(
     anomalies = OutputFolder(spark, f"{workspace}/anomalies")
 
     def train() -> JobResult:
-        examples = high_activity_examples(rows, paired=join_with_next_hour(read_table(spark, features), rows))
+        saved = read_table(spark, features)
+        examples = high_activity_examples(rows, paired=join_with_next_hour(saved, rows), stored=has_outcomes(saved))
         return train_on_examples(examples, f"{workspace}/training", kind)
 
     stages = {

@@ -26,13 +26,14 @@ def score_risk(
     """
     saved = load_model(spark, model)
     rows = read_table(spark, features).withColumnRenamed("feature_timestamp", "ts")
-    rows = with_types(rows, _KEY_TYPES | dict.fromkeys(FEATURES, "double"))
+    # Scored first, a row takes one number into the join instead of six.
+    rows = with_risk(with_types(rows, _KEY_TYPES | dict.fromkeys(FEATURES, "double")), saved)
     if anomalies is not None:
         kinds = _KEY_TYPES | _ANOMALY_TYPES
         deviations = with_types(read_table(spark, anomalies), kinds).select(*kinds)
         rows = rows.drop(*_ANOMALY_TYPES).join(deviations, list(HOURLY_KEY), "left")
     extras = ["anomaly_score", F.col("direction").alias("anomaly_direction")] if "anomaly_score" in rows.columns else []
-    scored = with_risk(rows, saved).select(*HOURLY_KEY, "risk_score", "risk_level", "model_version", *extras)
+    scored = rows.select(*HOURLY_KEY, "risk_score", "risk_level", "model_version", *extras)
     with OutputFolder(spark, output).release() as release:
         scores = release.write_dated(RISK_SCORES, scored)
         levels, urgent = side_by_side(spark, lambda: validate_scores(scores), rank_for_attention(scores).collect)

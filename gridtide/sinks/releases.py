@@ -45,6 +45,11 @@ def _dates_of(folders: list[str]) -> list[date]:
     return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
 
 
+def grouped_by_date(rows: DataFrame, time: str = "ts") -> DataFrame:
+    """Bring the rows of each date together in tasks of even size. Columns derived afterwards are never shuffled."""
+    return rows.withColumn(DATE_COLUMN, date_of(time)).hint("rebalance", DATE_COLUMN)
+
+
 @dataclass(frozen=True)
 class JobResult:
     """What a job hands back: its main table, the figures it reports and the folder it wrote."""
@@ -122,7 +127,7 @@ class Release(Snapshot):
         Turn ``regroup`` off to spare that shuffle where tasks hold few dates anyway, as with daily files.
         """
         dated, path = rows.withColumn(DATE_COLUMN, date_of(time)), f"{self.path}/table={name}"
-        grouped = dated.hint("rebalance", DATE_COLUMN) if regroup else dated
+        grouped = grouped_by_date(rows, time) if regroup else dated
         with unsorted_writes(self.spark):
             grouped.write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
         written = {posixpath.basename(found) for found in filesystem.matching_paths(self.spark, f"{path}/*=*")}

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from gridtide.errors import DataQualityError
 from gridtide.functions.times import date_of
-from gridtide.operators import skew
+from gridtide.operators import examples, skew
 from gridtide.operators.anomalies import day_by_day_baseline, hour_of_day_baseline
 from gridtide.operators.checks import count_unique
 from gridtide.plans import daily_scoring
 from gridtide.plans.activity_batch import run_activity_batch
+from gridtide.plans.learning_run import run_learning
 from gridtide.plans.warehouse import refresh_star
 from gridtide.queries.catalog import all_queries
 from gridtide.session import OPEN_FILES_SETTING, unsorted_writes
@@ -118,3 +119,12 @@ def test_a_larger_history_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch,
         rows.explain()
     (plan,) = (plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "_place" in plan)
     assert len(re.findall(rf"Exchange hashpartitioning\(grid_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)) == 1
+
+
+def test_the_learning_run_copies_no_saved_features_and_shuffles_no_explanations(spark, tmp_path, calls_of):
+    hourly = hourly_table(spark, {cell: [10.0**cell + hour % 5 for hour in range(96)] for cell in range(1, 5)})
+    copies, hints = calls_of(examples, "materialize"), calls_of(type(hourly), "hint")
+    result = run_learning(spark, hourly, tmp_path, kind="tree")
+    assert result.table.dropna().count() == 384
+    assert copies == []
+    assert ["reason" in rows.columns for rows, name, *_ in hints if name == "rebalance"] == [False] * 3
