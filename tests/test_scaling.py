@@ -105,6 +105,8 @@ def test_keys_are_counted_exactly_whatever_the_cell_ids(spark, kind):
         "signal_agreement",
         "signal_review",
         "attention_report",
+        "grid_evidence",
+        "top_alerting_grids",
     ],
 )
 def test_a_larger_history_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch, capsys, calls_of, name):
