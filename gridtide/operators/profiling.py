@@ -12,9 +12,12 @@ from gridtide.functions.parsing import parse_time
 from gridtide.functions.times import date_of
 from gridtide.operators.cleaning import clean_records, has_negative, is_clean, null_counts, with_parsed_time
 from gridtide.operators.frames import named
+from gridtide.operators.skew import spread_all_but_hot_keys
 from gridtide.schema import MEASURES, RECORD_FIELDS
 from gridtide.sinks.scratch import materialize
 
+_RECORD_KEY = ("ts", "grid_id", "country_code")
+
 
 def audit_files(records: DataFrame) -> DataFrame:
     """Per file: rows read, kept and rejected, cells kept, and nulls per measure before filling."""
@@ -102,17 +105,39 @@ def check_cadence(records: DataFrame) -> DataFrame:
     )
 
 
-def repeated_record_keys(records: DataFrame) -> DataFrame:
-    """Time, cell and country keys with several rows, and how many of those rows really differ."""
-    key = ["ts", "grid_id", "country_code"]
-    versions = clean_records(records, negatives="keep").groupBy(*key, *MEASURES).count()
+def _repeats_by_sorting(clean: DataFrame) -> DataFrame:
+    """Sort each key's rows by their measures: the dense rank of the last row is the number of versions."""
+    in_order = Window.partitionBy(*_RECORD_KEY).orderBy(*MEASURES)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        clean.withColumn("row_count", F.count("*").over(whole_key))
+        .where(F.col("row_count") > 1)
+        .withColumns({"place": F.row_number().over(in_order), "version": F.dense_rank().over(in_order)})
+        .where(F.col("place") == F.col("row_count"))
+        .select(*_RECORD_KEY, "row_count", F.col("version").cast("bigint").alias("distinct_versions"))
+    )
+
+
+def _repeats_by_grouping(clean: DataFrame) -> DataFrame:
+    """Count each version first, so that the rows of one key never have to meet in one task."""
+    versions = clean.groupBy(*_RECORD_KEY, *MEASURES).count()
     return (
-        versions.groupBy(*key)
+        versions.groupBy(*_RECORD_KEY)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_versions"))
         .where(F.col("row_count") > 1)
     )
 
 
+def repeated_record_keys(records: DataFrame) -> DataFrame:
+    """Time, cell and country keys with several rows, and how many of those rows really differ.
+
+    Where keys hardly repeat, grouping combines nothing and holds every row in a hash table. So only hot keys are
+    grouped, and all others are sorted in tasks of bounded size. The keys are read once beforehand to tell them apart.
+    """
+    ordinary, hot = spread_all_but_hot_keys(clean_records(records, negatives="keep"), *_RECORD_KEY)
+    return _repeats_by_sorting(ordinary).unionByName(_repeats_by_grouping(hot))
+
+
 def count_country_records(records: DataFrame) -> DataFrame:
     """Per cell and hour of day: the records that name a country, and the different countries."""
     return (

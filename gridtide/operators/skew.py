@@ -1,6 +1,7 @@
 """Spread large tables, and keys that hold a large share of all rows, over many tasks."""
 
 from math import ceil
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from gridtide.sinks.scratch import materialize
 
 # About how many rows one task takes through a chain of windows. It doesn't show in any result.
 ROWS_PER_TASK = 500_000
+# Keys that are too many to be counted one by one are counted in this many hash buckets.
+KEY_BUCKETS = 4096
 
 
 def spread_by_size(rows: DataFrame, *keys: str) -> DataFrame:
@@ -23,6 +26,20 @@ def spread_by_size(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores * ceil(tasks / cores), *keys) if tasks > 1 else rows
 
 
+def spread_all_but_hot_keys(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key into tasks of bounded size, and the rows of hot keys as they are.
+
+    A key is hot if its hash bucket exceeds the usual one by a fifth of a task. Finding those buckets takes one pass
+    over the keys, in memory that does not grow with them. Without a hot key, the second table reads nothing.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(KEY_BUCKETS))
+    is_hot = bucket.isin([number for number, size in sizes.items() if size > usual + ROWS_PER_TASK / 5])
+    tasks = max(ceil(sum(sizes.values()) / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.where(~is_hot).repartition(tasks, *keys), rows.where(is_hot)
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that would fill over half a shuffle partition, and how many ``_salts`` each needs.
 

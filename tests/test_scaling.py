@@ -12,6 +12,7 @@ from gridtide.functions.times import date_of
 from gridtide.operators import examples, skew
 from gridtide.operators.anomalies import day_by_day_baseline, hour_of_day_baseline
 from gridtide.operators.checks import count_unique
+from gridtide.operators.profiling import repeated_record_keys
 from gridtide.plans import daily_scoring
 from gridtide.plans.activity_batch import run_activity_batch
 from gridtide.plans.learning_run import run_learning
@@ -130,3 +131,48 @@ def test_the_learning_run_copies_no_saved_features_and_shuffles_no_explanations(
     assert result.table.dropna().count() == 384
     assert copies == []
     assert ["reason" in rows.columns for rows, name, *_ in hints if name == "rebalance"] == [False] * 3
+
+
+def test_more_records_are_checked_for_repeats_in_more_tasks_and_no_hash_table(spark, tmp_path, monkeypatch, capsys):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    write_tables(tmp_path, raw_activity=[record(cell=cell) for cell in range(50 * tasks)])
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    repeated_record_keys(spark.read.parquet(str(tmp_path / "raw_activity.parquet"))).explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)]
+    assert [plan.count(step) for step in ("FileScan", "Sort [", "Aggregate")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_kept_out_of_the_sorted_tasks(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    rows = spark.range(20_000).select(F.when(F.col("id") % 5 > 0, F.col("id")).otherwise(hot_key).alias("key"))
+    ordinary, hot = skew.spread_all_but_hot_keys(rows, "key")
+    per_task = [count for _, count in ordinary.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) <= 1000
+    assert 4000 <= hot.count() == 20_000 - sum(per_task) < 4100
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 15, 1000], ids=["all keys hot", "one key hot", "no key hot"])
+def test_repeated_keys_are_the_same_whichever_keys_are_hot(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    # Made-up records, with faulty keys and measures on purpose.
+    time, nan, inf = str(at(0)), float("nan"), float("inf")
+    last_measures = {
+        (time, 1, 214): [None, nan, 0.0, -0.0, -1.0, inf, inf],
+        (time, 1, None): [1.0, 1.0],
+        (time, 1, 0): [1.0],
+        (time, 2, None): [1.0, 2.0],
+        (time, None, 214): [1.0, 1.0],
+        (None, 1, 214): [1.0, 1.0],
+        ("2024-02-30 00:00:00", 1, 214): [1.0, 1.0],
+    }
+    rows = [
+        (*key, 1.0, None, 1.0, 1.0, value, f"{place}.csv")
+        for key, values in last_measures.items()
+        for place, value in enumerate(values)
+    ]
+    found = repeated_record_keys(table(spark, "raw_activity", rows))
+    assert rows_of(found) == [(at(0), 1, None, 2, 1), (at(0), 1, 214, 7, 3), (at(0), 2, None, 2, 2)]
+    assert found.dtypes[3:] == [("row_count", "bigint"), ("distinct_versions", "bigint")]
+    assert repeated_record_keys(table(spark, "raw_activity", [])).collect() == []
