feature_distribution: make fewer passes over the stored features

Symptom: After one read of the history, the stored features were read in full three times, and more often on large tables.
Evidence: Counts, mean and spread had a scan of their own. Every further quartile pass went over all values again, joined quartiles that were already settled, and built each bin's histogram twice.
Fix: The first histogram also gives counts, mean, spread and range. Later passes go through each open bin once, and read a copy of just those bins when more than one pass is still needed.
Effect: at 1 GB of input CPU 617 -> 483 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 2.88 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2362 -> 1803 s, shuffle 3.11 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 32.46 -> 17.29 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 648 -> 516 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 2.88 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,9 +3,12 @@
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the values stay where
 they are: each pass builds a histogram of bounded size, finds the bin that holds a wanted rank, and the
 next pass looks into that bin alone. Millions of values take two passes, and no input takes more than five.
+Passes after the second read a copy of just the wanted bins, unless those hold most of the values.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,25 +16,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.measures import is_finite
-from gridtide.operators.frames import named
-from gridtide.sinks.scratch import materialize
+from gridtide.operators.frames import named, single_row
+from gridtide.sinks.scratch import materialize, short_lived_tables
 
 _BANDS_PER_DOUBLING = 512
 _SMALLEST_EXPONENT = -1075
 BINS_PER_PASS = 65_536
+SUMMARY = ("value_count", "mean", "stddev", "min_value", "max_value")
 
 
 def _band(value: Column) -> Column:
     """An order-preserving logarithmic bin that needs no knowledge of the values' range."""
     magnitude = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BANDS_PER_DOUBLING)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    # Zero has no logarithm. A band that is never null also spares joins from computing it again to test for that.
+    return F.coalesce(F.when(value > 0, magnitude).otherwise(-magnitude).cast("int"), F.lit(0))
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bin_key: Column, total_over: Sequence[str]) -> DataFrame:
+def _histogram(
+    values: DataFrame, keys: Sequence[str], bin_key: Column, total_over: Sequence[str], **more: Column
+) -> DataFrame:
     """Each bin's size and value range, the values in all bins ``before`` it and the ``total`` of all bins."""
     in_order = Window.partitionBy(*total_over).orderBy("low")
     bins = values.groupBy(*keys, bin_key).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *named(more)
     )
     every_bin = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return bins.withColumns(
@@ -39,6 +46,21 @@ def _histogram(values: DataFrame, keys: Sequence[str], bin_key: Column, total_ov
     )
 
 
+def _summarized_histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The histogram of bands with each group's ``SUMMARY``. Its variance is that within plus that between the bands."""
+    bands = _histogram(values, by, F.col("band"), by, band_sum=F.sum("value"), band_variance=F.var_pop("value"))
+    group, size, total = Window.partitionBy(*by), F.col("size"), F.col("total")
+    squares = size * (F.col("band_variance") + (F.col("band_sum") / size - F.col("mean")) ** 2)
+    return bands.withColumn("mean", F.sum("band_sum").over(group) / total).withColumns(
+        {
+            "value_count": total,
+            "stddev": F.sqrt(F.try_divide(F.sum(squares).over(group), total - 1)),
+            "min_value": F.min("low").over(group),
+            "max_value": F.max("high").over(group),
+        }
+    )
+
+
 def _brackets(histogram: DataFrame, carried: Sequence[str]) -> pa.Table:
     """For each wanted ``rank``: the bin that holds it, and its rank there. A bin's two ends are known values."""
     rank, size = F.col("rank") - F.col("before"), F.col("size")
@@ -48,44 +70,68 @@ def _brackets(histogram: DataFrame, carried: Sequence[str]) -> pa.Table:
         "low": F.coalesce(known, "low"),
         "high": F.coalesce(known, "high"),
     }
-    return histogram.where((rank >= 0) & (rank < size)).select(*carried, size, *named(bracket)).toArrow()
+    return histogram.where((rank >= 0) & (rank < size)).select(*carried, size, "total", *named(bracket)).toArrow()
 
 
-def _order_statistics(values: DataFrame, probabilities: Sequence[float], by: Sequence[str], bins: int) -> pa.Table:
+def _worth_copying(pending: pa.Table, quantiles: int, bins: int) -> bool:
+    """Whether some bin is too large to finish in one pass, and all of them together hold at most half the values."""
+    usual_share = pc.sum(pending["size"]).as_py() / pc.sum(pending["total"]).as_py()
+    return pc.max(pending["size"]).as_py() > bins and quantiles * usual_share <= 0.5
+
+
+def _order_statistics(
+    values: DataFrame, probabilities: Sequence[float], by: Sequence[str], bins: int, summary: Sequence[str]
+) -> pa.Table:
     """The values (``low``) just below (``side`` 0) and just above (``side`` 1) each quantile's position."""
-    search = [*by, "probability", "side"]
-    carried = [*search, "fraction", "band"]
+    spark, band, parent = values.sparkSession, [*by, "band"], [*by, "parent"]
+    carried = [*band, "probability", "side", "fraction", *summary]
     position = F.col("probability") * (F.col("total") - 1)
     found = _brackets(
-        _histogram(values, by, F.col("band"), by)
+        (_summarized_histogram(values, by) if summary else _histogram(values, by, F.col("band"), by))
         .withColumn("probability", F.explode(F.lit([float(share) for share in probabilities])))
         .withColumn("fraction", position - F.floor(position))
         .select("*", F.posexplode(F.array(F.floor(position), F.ceil(position))).alias("side", "rank")),
         carried,
     )
-    while pc.any(pc.less(found["low"], found["high"])).as_py():
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        is_small = (F.col("size") <= bins) | (low == high)
-        finer_bin = F.when(is_small, value).otherwise(F.floor((value - low) / (high - low) * bins))
-        nearby = values.where(value.between(pc.min(found["low"]).as_py(), pc.max(found["high"]).as_py()))
-        inside = nearby.join(values.sparkSession.createDataFrame(found), [*by, "band"]).where(value.between(low, high))
-        found = _brackets(_histogram(inside, [*carried, "rank"], finer_bin.alias("bin"), search), carried)
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    finer_bin = F.when(F.col("size") <= bins, value).otherwise(F.floor((value - low) / (high - low) * bins))
+    is_open, has_keys = pc.field("low") < pc.field("high"), reduce(and_, (pc.field(key).is_valid() for key in band))
+    # Filtering leaves empty chunks, and Spark drops the rows of an Arrow table that follow two of them.
+    while (pending := found.filter(is_open).combine_chunks()).num_rows:
+        open_bins = spark.createDataFrame(pending.group_by([*band, "low", "high", "size"]).aggregate([]))
+        values = values.where(value.between(pc.min(pending["low"]).as_py(), pc.max(pending["high"]).as_py()))
+        if _worth_copying(pending, len(probabilities), bins):
+            in_its_bin = [*(values[key] == open_bins[key] for key in band), value.between(low, high)]
+            values = materialize(values.join(open_bins, in_its_bin, "left_semi"))
+        inside = values.join(open_bins, band).where(value.between(low, high)).withColumn("parent", low)
+        ranks = spark.createDataFrame(pending).select(*carried, "rank", low.alias("parent"))
+        narrowed = _brackets(_histogram(inside, parent, finer_bin.alias("bin"), parent).join(ranks, parent), carried)
+        # A group with a null key joins no values, so its settled sides go too rather than stay without a partner.
+        found = pa.concat_tables([found.filter(~is_open & has_keys), narrowed], promote_options="default")
     return found
 
 
 def exact_quantiles(
-    rows: DataFrame, column: str, probabilities: Sequence[float], by: Sequence[str] = (), bins: int = BINS_PER_PASS
+    rows: DataFrame,
+    column: str,
+    probabilities: Sequence[float],
+    by: Sequence[str] = (),
+    bins: int = BINS_PER_PASS,
+    summary: Sequence[str] = (),
 ) -> DataFrame:
     """The linearly interpolated ``quantile`` of a column's finite values, per group and ``probability``.
 
-    ``rows`` is read once per pass and must give the same values each time, so store sums first. Two rows
+    ``rows`` is read more than once and must give the same values each time, so store sums first. Two rows
     per group and probability are fetched between passes: ``by`` is for dates or names, not for cells.
+    ``summary`` adds any of the group's figures in ``SUMMARY``, which take no pass of their own.
     """
     values = rows.where(is_finite(column)).select(*by, F.col(column).cast("double").alias("value"))
-    sides = _order_statistics(values.withColumn("band", _band(F.col("value"))), probabilities, by, bins)
-    pairs = sides.group_by([*by, "probability", "fraction"]).aggregate([("low", "min"), ("low", "max")])
+    with short_lived_tables(rows.sparkSession):
+        sides = _order_statistics(values.withColumn("band", _band(F.col("value"))), probabilities, by, bins, summary)
+    kept = [*by, "probability", *summary]
+    pairs = sides.group_by([*kept, "fraction"]).aggregate([("low", "min"), ("low", "max")])
     below, above, fraction = (pairs[name].to_numpy() for name in ("low_min", "low_max", "fraction"))
-    quantiles = pairs.select([*by, "probability"]).append_column("quantile", [below + (above - below) * fraction])
+    quantiles = pairs.select(kept).append_column("quantile", [below + (above - below) * fraction])
     return rows.sparkSession.createDataFrame(quantiles)
 
 
@@ -98,22 +144,21 @@ def exact_quantile(rows: DataFrame, column: str, probability: float) -> float |
 def describe_columns(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """One row per column, named in ``label``: finite and other values, mean, spread and exact quartiles."""
     stored = materialize(rows.select(*(F.col(name).cast("double") for name in columns)))
-    values = stored.select(F.posexplode(F.array(*columns)).alias("column", "value"))
-    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    found = exact_quantiles(values, "value", list(shares.values()), by=["column"]).collect()
-    quartiles = {(columns[row.column], row.probability): row.quantile for row in found}
-
-    def described(name: str) -> Column:
-        good = F.when(is_finite(name), F.col(name))
+    # A last column that is finite in every row counts the rows in the same pass.
+    values = stored.select(F.posexplode(F.array(*columns, F.lit(0.0))).alias("column", "value"))
+    shares = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
+    found = [{"value_count": 0} for _ in range(len(columns) + 1)]
+    for row in exact_quantiles(values, "value", list(shares), by=["column"], summary=SUMMARY).collect():
+        found[row.column] |= row.asDict() | {shares[row.probability]: row.quantile}
+    row_count = found.pop()["value_count"]
+    titles = ("mean", "stddev", "min_value", *shares.values(), "max_value")
+
+    def described(name: str, figures: dict[str, float | None]) -> Column:
         return F.struct(
             F.lit(name).alias(label),
-            F.count(good).alias("value_count"),
-            F.count_if(good.isNull()).alias("bad_count"),
-            F.avg(good).alias("mean"),
-            F.stddev_samp(good).alias("stddev"),
-            F.min(good).alias("min_value"),
-            *(F.lit(quartiles.get((name, share))).cast("double").alias(title) for title, share in shares.items()),
-            F.max(good).alias("max_value"),
+            F.lit(figures["value_count"]).cast("bigint").alias("value_count"),
+            F.lit(row_count - figures["value_count"]).cast("bigint").alias("bad_count"),
+            *(F.lit(figures.get(title)).cast("double").alias(title) for title in titles),
         )
 
-    return stored.agg(F.array(*map(described, columns)).alias("columns")).select(F.inline("columns"))
+    return single_row(rows.sparkSession, columns=F.array(*map(described, columns, found))).select(F.inline("columns"))

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.functions.measures import is_finite
 from gridtide.operators.components import connected_components
 from gridtide.operators.medians import medians_of_earlier_rows, with_median_of_others
-from gridtide.operators.quantiles import exact_quantile, exact_quantiles
+from gridtide.operators.quantiles import describe_columns, exact_quantile, exact_quantiles
 from gridtide.operators.ranking import number_rows, top
 from gridtide.operators.skew import join_salted
 from gridtide.operators.spatial import spillover
@@ -43,6 +44,34 @@ def test_the_quantile_of_nothing_is_none(spark):
     assert exact_quantile(spark.range(1), "id", 0.5) == 0.0
 
 
+def test_a_null_group_gets_no_quantile_from_one_side_alone(spark):
+    rows = [(name, value) for name in ("a", None) for value in (1.0, 1.0001, 1.0002)]
+    frame = spark.createDataFrame(rows, "name string, x double")
+    assert rows_of(exact_quantiles(frame, "x", [0.25], ["name"])) == [("a", 0.25, pytest.approx(1.00005))]
+
+
+def test_columns_are_described_by_their_finite_values(spark):
+    rng, bad = np.random.default_rng(2), [None, float("nan"), float("inf"), float("-inf")] * 200
+    columns = {
+        "signed": [*rng.normal(size=500), 0.0, -0.0],
+        "narrow": [*(1e6 + rng.random(500))],
+        "wide": [*(10.0 ** rng.uniform(-100, 100, 500))],
+        "constant": [0.1] * 600,
+        "one": [3.0],
+        "none": [],
+    }
+    frame = spark.createDataFrame(pa.table({name: [*values, *bad][:600] for name, values in columns.items()}))
+    found = {name: figures for name, *figures in describe_columns(frame, list(columns), "name").collect()}
+    assert found.pop("none") == [0, 600, *[None] * 7]
+    assert found.pop("one") == [1, 599, 3.0, None, *[3.0] * 5]
+    for name, figures in found.items():
+        values, moments = columns[name], frame.where(is_finite(name)).agg(F.avg(name), F.stddev_samp(name)).first()
+        expected = [len(values), 600 - len(values), *moments, *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])]
+        assert figures == pytest.approx(expected, rel=1e-9, abs=0)
+    for empty in (frame.limit(0), frame.repartition("one").where("one = 0")):
+        assert rows_of(describe_columns(empty, ["one"], "name")) == [("one", 0, 0, *[None] * 7)]
+
+
 def test_the_median_of_others_for_every_small_group_size(spark):
     rng = random.Random(2)
     cells = {cell: [float(rng.randrange(5)) for _ in range(1 + cell % 8)] for cell in range(80)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtide.errors import DataQualityError
 from gridtide.functions.times import date_of
-from gridtide.operators import examples, skew
+from gridtide.operators import examples, quantiles, skew
 from gridtide.operators.anomalies import day_by_day_baseline, hour_of_day_baseline
 from gridtide.operators.checks import count_unique
 from gridtide.operators.profiling import repeated_record_keys
@@ -41,6 +41,17 @@ def calls_of(monkeypatch):
     return watch
 
 
+def counting_reads(rows, counter):
+    """The same rows, which add one to ``counter`` each time that one of them is read."""
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 def test_new_dates_share_one_pass_over_the_history(spark, tmp_path, calls_of):
     passes = calls_of(daily_scoring, "with_anomaly_scores")
     raw = [record(str(at(24 * day)), cell, (0.0, 0.0, 0.0, 4.0, 4.0 * day)) for day in (1, 2, 3) for cell in (1, 2, 3)]
@@ -176,3 +187,20 @@ def test_repeated_keys_are_the_same_whichever_keys_are_hot(spark, monkeypatch, r
     assert rows_of(found) == [(at(0), 1, None, 2, 1), (at(0), 1, 214, 7, 3), (at(0), 2, None, 2, 2)]
     assert found.dtypes[3:] == [("row_count", "bigint"), ("distinct_versions", "bigint")]
     assert repeated_record_keys(table(spark, "raw_activity", [])).collect() == []
+
+
+def test_describing_columns_reads_the_stored_values_twice(spark, monkeypatch):
+    reads, store = spark.sparkContext.accumulator(0), quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda rows: counting_reads(store(rows), reads))
+    (described,) = quantiles.describe_columns(spark.range(20_001), ["id"], "name").collect()
+    assert (described.mean, described.p25, described.max_value) == (10_000, 5000, 20_000)
+    assert reads.value == 2 * 20_001
+
+
+@pytest.mark.parametrize(("start", "copied"), [(0, True), (10**12, False)])
+def test_later_quantile_passes_read_a_copy_of_their_bins_if_those_are_small(spark, calls_of, start, copied):
+    reads, copies = spark.sparkContext.accumulator(0), calls_of(quantiles, "materialize")
+    values = counting_reads(spark.range(start, start + 200_001), reads)
+    assert quantiles.exact_quantiles(values, "id", [0.7], bins=16).first().quantile == start + 140_000
+    assert reads.value == (2 if copied else 3) * 200_001
+    assert 0 < copies[0][0].count() <= 12_501
