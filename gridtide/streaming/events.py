@@ -14,7 +14,7 @@ from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import filesystem
@@ -24,6 +24,7 @@ from gridtide.functions.labels import first_label, holds
 from gridtide.functions.measures import is_missing
 from gridtide.functions.times import date_of, plus_hours
 from gridtide.schema import MEASURES, TABLE_SCHEMAS
+from gridtide.session import shuffle_partitions
 from gridtide.sinks.batch_table import BatchTable
 from gridtide.streaming.runner import checkpoint_of, run_streams
 
@@ -33,6 +34,8 @@ ALLOWED_LATENESS_HOURS = 2
 REFUSED_EVENTS = "refused_events"
 # A small batch is handled by few tasks, so that it doesn't leave a tiny file per shuffle partition.
 MIN_EVENTS_PER_TASK = 50_000
+# Until a batch is counted, its files' size stands in for that. This errs low, towards more and smaller tasks.
+MIN_BYTES_PER_EVENT = 4
 # The kind of event that counts towards each measure.
 KINDS = dict(zip(MEASURES, ("sms_in", "sms_out", "call_in", "call_out", "internet"), strict=True))
 
@@ -98,6 +101,32 @@ def amount_of(measure: str) -> Column:
     return F.when(F.col("kind") == KINDS[measure], F.col("amount"))
 
 
+def _tasks_by_file_size(rows: DataFrame) -> int:
+    """How many tasks a batch needs at most, told without reading it."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(size // (MIN_BYTES_PER_EVENT * MIN_EVENTS_PER_TASK) + 1, shuffle_partitions(rows.sparkSession))
+
+
+def _counted(rows: DataFrame, read: Observation) -> DataFrame:
+    """The same rows, counted in ``read`` as they pass. The count is ``exact`` unless a finished task ran again."""
+    # The lower 33 bits of a row's position count from 0 in each task.
+    start = F.when(F.col("position") % 2**33 == 0, F.col("position"))
+    exact = F.count(start) == F.array_size(F.collect_set(start))
+    numbered = rows.withColumn("position", F.monotonically_increasing_id())
+    return numbered.observe(read, F.count("*").alias("rows"), exact.alias("exact")).drop("position")
+
+
+def _tally(events: DataFrame) -> list[Row]:
+    """Per date of arrival and reason: the events, their span of arrival and the latest usable ``event_ts``."""
+    groups = events.groupBy(date_of("received_at").cast("string").alias("day"), "reason")
+    return groups.agg(
+        F.count("*").alias("events"),
+        F.min("received_at").cast("string").alias("first"),
+        F.max("received_at").cast("string").alias("last"),
+        F.max(F.when(F.isnull("reason"), F.col("event_ts"))).alias("latest"),
+    ).collect()
+
+
 @dataclass(frozen=True)
 class _SeenEvents:
     """The ids that each batch brought, and per date which span of ``received_at`` each batch covers.
@@ -120,13 +149,13 @@ class _SeenEvents:
         filesystem.put_file(self.spark, path, json.dumps([*earlier, [batch, first, last]]))
         return [number for number, start, end in earlier if start <= last and first <= end]
 
-    def unseen(self, batch: int, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The events that no earlier batch brought, once each, and the number of rows."""
-        bounds = (F.min("received_at").cast("string"), F.max("received_at").cast("string"))
-        days = rows.groupBy(date_of("received_at").cast("string")).agg(*bounds, F.count("*")).collect()
-        earlier = {number for *span, _ in days for number in self.overlapping(batch, *map(str, span))}
-        known = self.ids.read("event_id bigint", sorted(earlier))
-        return rows.distinct().join(known, "event_id", "left_anti"), sum(count for *_, count in days)
+    def known_ids(self, batch: int, tally: list[Row]) -> DataFrame | None:
+        """Note a batch's spans, and return the ids of the earlier batches that they meet, or None without any."""
+        earlier = set()
+        for day in {row.day for row in tally}:
+            bounds = [str(bound) for row in tally if row.day == day for bound in (row.first, row.last)]
+            earlier.update(self.overlapping(batch, str(day), min(bounds), max(bounds)))
+        return self.ids.read("event_id bigint", sorted(earlier)) if earlier else None
 
 
 def consume(
@@ -150,23 +179,32 @@ def consume(
 
     def take(rows: DataFrame, number: int) -> None:
         progress = Progress(**filesystem.read_json(spark, progress_file(number - 1))) if number else Progress()
-        unseen, input_rows = seen.unseen(number, rows)
-        tasks = input_rows // MIN_EVENTS_PER_TASK + 1
-        events = unseen.withColumn("reason", reason(progress.notes)).coalesce(tasks).persist()
+        # This is the only read of the batch's files. Its spans and counts come from the events that are kept here.
+        read = Observation()
+        distinct = _counted(rows, read).distinct().coalesce(_tasks_by_file_size(rows))
+        arrived = unseen = distinct.withColumn("reason", reason(progress.notes)).persist()
         try:
-            counted = events.groupBy("reason").agg(F.count("*"), F.max("event_ts")).collect()
-            outcomes = {why: (count, latest) for why, count, latest in counted}
-            used, latest = outcomes.pop(None, (0, None))
-            refused = Counter({why: count for why, (count, _) in outcomes.items()})
+            tally = _tally(arrived)
+            input_rows = read.get["rows"] if tally and read.get["exact"] else rows.count()
+            tasks = input_rows // MIN_EVENTS_PER_TASK + 1
+            if (known := seen.known_ids(number, tally)) is not None:
+                unseen = arrived.join(known, "event_id", "left_anti").coalesce(tasks).persist()
+                tally = _tally(unseen)
+                arrived.unpersist()
+            refused = sum((Counter({row.reason: row.events}) for row in tally), Counter())
+            used = refused.pop(None, 0)
+            events = unseen.coalesce(tasks)
             writes = [partial(seen.ids.append, number, events.select("event_id"))]
             if refused:
                 writes.append(partial(set_aside.append, number, events.dropna(subset="reason")))
             if used:
                 usable = events.where(F.isnull("reason")).drop("reason")
+                latest = max(row.latest for row in tally if row.reason is None)
                 writes.append(partial(use, Batch(number, usable, latest, progress.notes)))
             side_by_side(spark, *writes)
         finally:
-            events.unpersist()
+            unseen.unpersist()
+            arrived.unpersist()
         progress.batches += 1
         progress.input_rows += input_rows
         progress.redelivered += input_rows - used - refused.total()

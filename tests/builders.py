@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.schema import DAILY_FILE_HEADER, TABLE_SCHEMAS
@@ -105,6 +106,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in frame.select(*columns).coalesce(1).sortWithinPartitions(*columns).collect()]
 
 
+def counting_reads(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, which add one to ``counter`` each time that one of them is read."""
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 def files_under(folder: Path | str, pattern: str = "part-*") -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in sorted(Path(folder).rglob(pattern)) if path.is_file()}
 

@@ -19,7 +19,7 @@ from gridtide.plans.learning_run import run_learning
 from gridtide.plans.warehouse import refresh_star
 from gridtide.queries.catalog import all_queries
 from gridtide.session import OPEN_FILES_SETTING, unsorted_writes
-from tests.builders import at, cell_map, hourly_table, record, rows_of, table, write_tables
+from tests.builders import at, cell_map, counting_reads, hourly_table, record, rows_of, table, write_tables
 
 MODEL = ("a", at(0), -2.0, 0.1, 0.0, 0.0, 0.0, 0.0, 0.0)
 
@@ -41,17 +41,6 @@ def calls_of(monkeypatch):
     return watch
 
 
-def counting_reads(rows, counter):
-    """The same rows, which add one to ``counter`` each time that one of them is read."""
-
-    def counted(batches):
-        for batch in batches:
-            counter.add(batch.num_rows)
-            yield batch
-
-    return rows.mapInArrow(counted, rows.schema)
-
-
 def test_new_dates_share_one_pass_over_the_history(spark, tmp_path, calls_of):
     passes = calls_of(daily_scoring, "with_anomaly_scores")
     raw = [record(str(at(24 * day)), cell, (0.0, 0.0, 0.0, 4.0, 4.0 * day)) for day in (1, 2, 3) for cell in (1, 2, 3)]

@@ -7,17 +7,29 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql.streaming import DataStreamWriter
 
 from gridtide.queries.catalog import sql_definition
 from gridtide.queries.inputs import load_hourly
 from gridtide.sources.daily_files import read_records
 from gridtide.sources.tables import load_table
 from gridtide.streaming.backfill import feed_from_table
-from gridtide.streaming.events import Feed
+from gridtide.streaming.events import Feed, _counted, _tally
 from gridtide.streaming.hourly import alert_against_baseline, alert_on_spikes, summarize_hours
 from gridtide.streaming.live_state import track_cells
 from gridtide.streaming.raw_zone import land_events, split_arriving_files
-from tests.builders import GOOD_LINE, arrow_table, at, daily_name, files_under, hourly_table, rows_of, write_daily_file
+from tests.builders import (
+    GOOD_LINE,
+    arrow_table,
+    at,
+    counting_reads,
+    daily_name,
+    files_under,
+    hourly_table,
+    rows_of,
+    write_daily_file,
+)
 from tests.comparison import assert_same_rows, connect
 
 
@@ -97,6 +109,57 @@ def test_a_file_that_comes_hours_out_of_order_loses_no_event(spark, feed, tmp_pa
     assert [amount for (amount,) in rows_of(result.table, column)] == expected
 
 
+def test_each_batch_is_read_once_and_leaves_nothing_cached(spark, feed, tmp_path, monkeypatch):
+    reads, for_each_batch = spark.sparkContext.accumulator(0), DataStreamWriter.foreachBatch
+
+    def counted(writer, take):
+        return for_each_batch(writer, lambda rows, number: take(counting_reads(rows, reads), number))
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", counted)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for events in ([event(1, 0, 0), event(2, 1, 1, -1.0)], [event(1, 0, 0), event(3, 1, 1)], [event(4, 9, 9)]):
+        deliver(feed, arrow_table("live_events", events))
+        result = alert_against_baseline(spark, feed, hourly_table(spark, {1: [9.0]}), str(tmp_path / "out"))
+    assert rows_of(result.table, "ts", "current_activity") == [(at(hour), 1.0) for hour in (0, 1, 9)]
+    assert reads.value == result.report["input_rows"] == 5
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize(("events_per_task", "tasks"), [(50_000, 1), (5, 8)])
+def test_the_tasks_of_a_batch_follow_its_size(spark, feed, tmp_path, monkeypatch, events_per_task, tasks):
+    found = []
+
+    def watched(events):
+        found.append(events.rdd.getNumPartitions())
+        return _tally(events)
+
+    monkeypatch.setattr("gridtide.streaming.events._tally", watched)
+    monkeypatch.setattr("gridtide.streaming.events.MIN_EVENTS_PER_TASK", events_per_task)
+    deliver(feed, arrow_table("live_events", [event(number, 0, 0) for number in range(100)]))
+    assert summarize_hours(spark, feed, str(tmp_path)).report["input_rows"] == 100
+    assert found == [tasks]
+
+
+def test_rows_counted_by_tasks_that_ran_twice_are_not_trusted(spark):
+    once, twice = Observation(), Observation()
+    _counted(spark.range(100), once).collect()
+    # A sort runs the tasks before it twice, first to sample them, as Spark also does after losing an executor.
+    _counted(spark.range(100), twice).sort("id", ascending=False).collect()
+    assert (once.get, twice.get) == ({"rows": 100, "exact": True}, {"rows": 200, "exact": False})
+
+
+def test_reused_ids_and_null_keys_are_counted_and_set_aside(spark, feed, tmp_path):
+    # Made-up events that break the feed's promises: an id with two amounts, no id, no arrival time, nothing at all.
+    odd = [event(1, 0, 0), event(1, 0, 0, 2.0), event(None, 0, 0, 4.0), (2, at(0), None, 1, 214, "internet", 8.0)]
+    for events in ([*odd, *odd, (None,) * 7], [], [*odd, event(1, 0.5, 0.5, 16.0)]):
+        deliver(feed, arrow_table("live_events", events))
+        result = summarize_hours(spark, feed, str(tmp_path))
+    assert rows_of(result.table, "total_activity", "event_count") == [(19.0, 5)]
+    counts = {"batches": 3, "input_rows": 14, "redelivered": 8, "used": 5}
+    assert result.report == counts | {"refused": {"missing_cell": 1}}
+    assert rows_of(spark.read.parquet(str(tmp_path / "refused_events"))) == [(*(None,) * 7, "missing_cell", 0)]
+
+
 def test_the_live_state_writes_only_changed_cells_between_full_copies(spark, feed, tmp_path):
     in_every_cell = [(cell, at(0), at(0), cell, 214, "internet", 1.0) for cell in range(1, 51)]
     deliver(feed, arrow_table("live_events", in_every_cell))
